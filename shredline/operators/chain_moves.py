@@ -1,0 +1,127 @@
+"""From which pages a scan along links would be accepted, for all pages at once.
+
+The filled pages of a run form trees: a page's parent is the page that it links to, and a root is
+a page at which a scan ends well. A scan from a page delivers that page and its ancestors. A walk
+around the trees that notes when it enters and leaves each page turns "is an ancestor of" into
+"encloses", so that running aggregates can answer for every start without walking from each.
+"""
+
+from pyspark.sql import DataFrame
+
+from shredline.functions.sql_text import literal
+from shredline.operators.chains import follow_links
+from shredline.operators.frames import RUN, aggregate, select, union_all
+from shredline.operators.scans import PageIndex, chain_high_water
+from shredline.operators.windows import with_preceding
+from shredline.plans import ChainPaging
+from shredline.sinks.folders import Scratch
+
+# The common parent of a run's roots. Pages are named by their response ids.
+_TOP = "'top'"
+
+
+def chain_moves(
+    index: PageIndex, row_keys: DataFrame, row_count: int, paging: ChainPaging, scratch: Scratch
+) -> DataFrame:
+    """Every move of every run, as its ``origin`` and the ``mark`` that it reaches.
+
+    Args:
+        index: The pages of the runs.
+        row_keys: The ``response_id``, ``row_key`` and ``invalid`` of each model row.
+        row_count: The number of those rows.
+        paging: How the pages are linked and resumed.
+        scratch: Where the walk is saved.
+    """
+    walk_size = 2 * index.size + 1
+    nodes = _walk_nodes(_trees(index.pages, paging), scratch, walk_size)
+    walk = follow_links(nodes, RUN, scratch, walk_size).where("response_id IS NOT NULL")
+    walk = scratch.save(walk.select(*RUN, "step", "response_id", "request", "mark", "enters"))
+
+    spoiled = select(_spoiled_pages(walk, row_keys, row_count, scratch), "*", spoiled="true")
+    enclosed = with_preceding(
+        walk.join(spoiled, "response_id", "left"),
+        {
+            "spoiled_above": ("sum", "IF(spoiled, IF(enters, 1, -1), 0)"),
+            "root": ("max", "IF(mark IS NULL, NULL, struct(step, mark))"),
+        },
+        by=RUN,
+        order=["step"],
+        scratch=scratch,
+        at_most=walk_size,
+    )
+    clean = enclosed.where("enters AND spoiled IS NULL AND coalesce(spoiled_above, 0) = 0")
+    starts = select(clean, *RUN, start="struct(request)", mark="coalesce(mark, root.mark)")
+    return _origins(index.pages, paging).join(starts, [*RUN, "start"]).drop("start")
+
+
+def _trees(pages: DataFrame, paging: ChainPaging) -> DataFrame:
+    """Filled pages with their ``parent``; a root has the ``mark`` that scans through it reach."""
+    targets = select(pages, *RUN, link="request", target_id="response_id", target_state="state")
+    linked = pages.where("state = 'filled'").join(targets, [*RUN, "link"], "left")
+    reached = chain_high_water("coalesce(link, request)", "link IS NULL", paging)
+    trees = select(
+        linked,
+        *RUN,
+        "response_id",
+        "request",
+        parent=f"IF(target_state = 'filled', string(target_id), {_TOP})",
+        mark=f"IF(coalesce(target_state, 'blank') = 'blank', {reached}, NULL)",
+    )
+    return trees.where(f"parent != {_TOP} OR mark IS NOT NULL")
+
+
+def _walk_nodes(trees: DataFrame, scratch: Scratch, at_most: int) -> DataFrame:
+    """Link the entering and leaving of each page. Pages that lead to no root are never reached.
+
+    Entering a page leads into its greatest child, and leaving a child into the next smaller one.
+    Where there is none, the walk leaves the parent.
+    """
+    events = select(trees, "*", enters="explode(array(true, false))")
+    events = select(events, "*", family="IF(enters, string(response_id), parent)").drop("parent")
+    tops = select(trees.select(*RUN).distinct(), "*", enters="true", family=_TOP)
+    ordered = with_preceding(
+        union_all([events, tops]),
+        {"next_child": ("max", "response_id")},
+        by=[*RUN, "family"],
+        order=["enters", "response_id"],
+        scratch=scratch,
+        at_most=at_most,
+    )
+    return select(
+        ordered,
+        *RUN,
+        "response_id",
+        "request",
+        "mark",
+        "enters",
+        node="IF(enters, 'enter ' || family, 'leave ' || response_id)",
+        link="coalesce('enter ' || next_child, 'leave ' || family)",
+        is_start="response_id IS NULL",
+    )
+
+
+def _spoiled_pages(walk: DataFrame, row_keys: DataFrame, row_count: int, scratch: Scratch) -> DataFrame:
+    """Pages with an invalid row, or with a key that comes again in them or in an ancestor."""
+    spans = aggregate(walk, [*RUN, "response_id"], entered_at="min(step)", left_at="max(step)")
+    rows = with_preceding(
+        row_keys.join(spans, "response_id"),
+        {"open_until": ("max", "left_at")},
+        by=[*RUN, "row_key"],
+        order=["entered_at"],
+        scratch=scratch,
+        at_most=row_count,
+    )
+    return rows.where("invalid OR open_until > entered_at").select("response_id").distinct()
+
+
+def _origins(pages: DataFrame, paging: ChainPaging) -> DataFrame:
+    """For each mark that a run might find, and for none, the request at which it would start."""
+    start = "link" if paging.resume == "skip" else "request"
+    marked = pages.where(f"request IS NOT NULL AND {start} IS NOT NULL")
+    unmarked = pages.where(f"request <=> {literal(paging.first)}")
+    return union_all(
+        [
+            select(marked, *RUN, origin="request", start=f"struct({start} AS request)"),
+            select(unmarked, *RUN, start="struct(request)"),
+        ]
+    )

@@ -1,0 +1,110 @@
+"""From which offsets a scan in blocks would be accepted, for all offsets at once.
+
+A block can begin at any page. Scans that end at the same last block differ only in how early they
+start, so each of them is accepted exactly if it starts after the last bad row of the longest one.
+"""
+
+from pyspark.sql import DataFrame
+
+from shredline.operators.frames import RUN, aggregate, select
+from shredline.operators.scans import PageIndex, is_page_offset
+from shredline.operators.windows import with_preceding
+from shredline.plans import OffsetPaging
+from shredline.sinks.folders import Scratch
+
+# Marks have at most 18 digits, so no scan comes near a page twice as far out.
+_MARK_LIMIT = 10**18
+
+
+def offset_moves(
+    index: PageIndex, row_keys: DataFrame, row_count: int, paging: OffsetPaging, scratch: Scratch
+) -> DataFrame:
+    """Every move of every run, as its ``origin`` and the ``mark`` that it reaches.
+
+    Args:
+        index: The pages of the runs.
+        row_keys: The ``response_id``, ``etl_position``, ``row_key`` and ``invalid`` of each row.
+        row_count: The number of those rows.
+        paging: The sizes of pages and blocks.
+        scratch: Where the scans are saved.
+    """
+    pages = index.pages.where(
+        f"""state != 'blank' AND {is_page_offset("request", paging)}
+        AND request > -{paging.page_size} AND request < {2 * _MARK_LIMIT}"""
+    )
+    scans = scratch.save(_scans(pages, paging, scratch, index.size))
+    bad_rows = _bad_rows(pages, row_keys, row_count, scratch)
+
+    in_blocks = select(bad_rows, "*", first_page=_earlier_pages(paging, paging.block_pages))
+    delivered = in_blocks.join(scans, [*RUN, "first_page"]).where(
+        f"bad_once_read < last_block + {paging.block_size}"
+    )
+    last_bad = aggregate(delivered, [*RUN, "last_block"], bad="max(struct(request, etl_position))")
+
+    starts = select(
+        scans.join(last_bad, [*RUN, "last_block"], "left"),
+        "*",
+        origin=f"explode(sequence(first_page, first_page + {paging.page_size - 1}))",
+    )
+    accepted = starts.where(
+        f"""origin < least(reached, {_MARK_LIMIT}) AND (
+            bad IS NULL
+            OR first_page > bad.request
+            OR first_page = bad.request AND origin - first_page > bad.etl_position
+        )"""
+    )
+    return select(accepted, *RUN, origin="string(origin)", mark="string(reached)")
+
+
+def _earlier_pages(paging: OffsetPaging, count: int) -> str:
+    """A generator of a page's offset and the offsets before it, ``count`` in all."""
+    step = paging.page_size
+    return f"explode(sequence(request - {(count - 1) * step}, request, {step}))"
+
+
+def _scans(pages: DataFrame, paging: OffsetPaging, scratch: Scratch, page_count: int) -> DataFrame:
+    """For each ``first_page`` of a scan that succeeds, its ``last_block`` and what it ``reached``."""
+    inside = f"request < first_page + {paging.block_size}"
+    blocks = aggregate(
+        select(pages, "*", first_page=_earlier_pages(paging, 2 * paging.block_pages)),
+        [*RUN, "first_page"],
+        has_pages=f"any({inside})",
+        is_followed=f"any(NOT {inside})",
+        is_broken=f"any({inside} AND state = 'broken')",
+        is_short=f"any({inside} AND record_count < {paging.page_size})",
+        end_offset=f"max(IF({inside}, request + record_count, NULL))",
+    )
+    blocks = select(
+        blocks.where("has_pages"),
+        "*",
+        phase=f"pmod(first_page, {paging.block_size})",
+        stop="IF(is_broken OR is_short OR NOT is_followed, struct(first_page, is_broken), NULL)",
+    )
+    backwards = dict(order=["first_page"], descending=True, scratch=scratch, at_most=page_count)
+    blocks = with_preceding(blocks, {"later_stop": ("min", "stop")}, by=[*RUN, "phase"], **backwards)
+    succeeding = select(
+        blocks.where("NOT coalesce(stop, later_stop).is_broken"),
+        "*",
+        last_block="coalesce(stop, later_stop).first_page",
+    )
+    scans = with_preceding(
+        succeeding, {"later_end": ("max", "end_offset")}, by=[*RUN, "phase", "last_block"], **backwards
+    )
+    return select(scans, *RUN, "first_page", "last_block", reached="greatest(end_offset, later_end)")
+
+
+def _bad_rows(pages: DataFrame, row_keys: DataFrame, row_count: int, scratch: Scratch) -> DataFrame:
+    """Rows that spoil a scan which delivers them and gets as far as the page ``bad_once_read``."""
+    rows = with_preceding(
+        row_keys.join(pages.select(*RUN, "response_id", "request"), "response_id"),
+        {"repeated_at": ("min", "request")},
+        by=[*RUN, "row_key"],
+        order=["request", "etl_position"],
+        descending=True,
+        scratch=scratch,
+        at_most=row_count,
+    )
+    rows = select(
+        rows, *RUN, "request", "etl_position", bad_once_read="IF(invalid, request, repeated_at)"
+    )
+    return rows.where("bad_once_read IS NOT NULL")

@@ -1,0 +1,109 @@
+"""Where each run of a backlog resumes, found without taking the runs one by one.
+
+A run starts at the mark that the source's earlier runs left, and moves it only if what it
+delivers from there is accepted. That sounds sequential, but what a run would do from each
+possible mark depends on that run alone. So all *moves* (this run takes the mark from here to
+there) are listed in parallel, at most one per page or record. The moves that really happen form
+one chain per source, which starts at the stored mark.
+"""
+
+from pyspark.sql import DataFrame
+
+from shredline.functions.hashing import key_text
+from shredline.functions.sql_text import literal
+from shredline.operators.answers import request_key
+from shredline.operators.chain_moves import chain_moves
+from shredline.operators.chains import follow_links
+from shredline.operators.frames import RUN, select, union_all
+from shredline.operators.offset_moves import offset_moves
+from shredline.operators.scans import PageIndex, resume_offset
+from shredline.operators.shred import IS_VALID, prepare_for_stage, shred
+from shredline.operators.windows import with_preceding
+from shredline.plans import Endpoint, OffsetPaging
+from shredline.sinks.folders import Scratch
+
+
+def possible_moves(
+    pages: DataFrame, index: PageIndex, endpoint: Endpoint, scratch: Scratch
+) -> DataFrame:
+    """Each ``origin`` from which a run delivers valid rows with distinct keys and reaches a ``mark``.
+
+    The origin is a mark as text, or null for a source that has none.
+    """
+    row_keys = union_all(
+        select(
+            prepare_for_stage(shred(pages, endpoint, model), model),
+            "response_id",
+            "etl_position",
+            row_key=f"concat({literal(model.name)}, {key_text(model)})",
+            invalid=f"NOT {IS_VALID}",
+        )
+        for model in endpoint.models
+    )
+    list_moves = offset_moves if isinstance(endpoint.paging, OffsetPaging) else chain_moves
+    return list_moves(index, *scratch.save_counted(row_keys), endpoint.paging, scratch)
+
+
+def resume_marks(
+    moves: DataFrame, index: PageIndex, stored: DataFrame, endpoint: Endpoint, scratch: Scratch
+) -> DataFrame:
+    """The ``mark`` from which each run starts, as an ``origin`` too, and where it ``moved_to``.
+
+    Args:
+        moves: The moves that runs may make.
+        index: The pages of the runs.
+        stored: The committed ``mark`` of each ``source_name`` that has one.
+        endpoint: The endpoint that the runs belong to.
+        scratch: Where intermediate results are saved.
+    """
+    moves, move_count = scratch.save_counted(moves)
+    runs = index.pages.select(*RUN).distinct()
+    as_origin = "mark"
+    if isinstance(endpoint.paging, OffsetPaging):
+        as_origin = f"string({resume_offset('mark', endpoint.paging)})"
+    sources = runs.select("source_name").distinct().join(stored, "source_name", "left")
+    arrivals = union_all(
+        [moves.select(*RUN, "mark").distinct(), select(sources, "source_name", mark=as_origin)]
+    )
+
+    # Having arrived at a mark, a source leaves it by the first later run that can move from it.
+    events = union_all(
+        [
+            select(arrivals, *RUN, "mark", at=request_key("mark"), is_arrival="true"),
+            select(moves, *RUN, "mark", at=request_key("origin"), is_arrival="false"),
+        ]
+    )
+    linked = with_preceding(
+        events,
+        {"link": ("min", "IF(is_arrival, NULL, struct(run_at, mark))")},
+        by=["source_name", "at"],
+        order=["run_at", "is_arrival"],
+        descending=True,
+        scratch=scratch,
+        at_most=2 * move_count + 1,
+    )
+    nodes = select(
+        linked.where("is_arrival"),
+        "source_name",
+        "link",
+        node="struct(run_at, mark)",
+        is_start="run_at IS NULL",
+    )
+    made = follow_links(nodes, ["source_name"], scratch, min(move_count, index.size) + 1)
+    made = select(made, "source_name", run_at="node.run_at", moved_to="node.mark")
+    marks = carry_marks(runs.join(made, list(RUN), "left"), stored, scratch, index.size)
+    return scratch.save(select(marks, "*", origin=as_origin))
+
+
+def carry_marks(runs: DataFrame, stored: DataFrame, scratch: Scratch, at_most: int) -> DataFrame:
+    """Add each run's ``mark``: the last that an earlier run ``moved_to``, or else the stored one."""
+    after_moves = with_preceding(
+        runs,
+        {"_last_move": ("max", "IF(moved_to IS NULL, NULL, struct(run_at, moved_to))")},
+        by=["source_name"],
+        order=["run_at"],
+        scratch=scratch,
+        at_most=at_most,
+    )
+    joined = after_moves.join(select(stored, "source_name", _stored="mark"), "source_name", "left")
+    return select(joined, *runs.columns, mark="coalesce(_last_move.moved_to, _stored)")

@@ -1,0 +1,263 @@
+"""Scans: which of a run's landed pages its paging rule delivers, and whether the run is whole.
+
+Scans read only a narrow index of the pages, never their content.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shredline.functions.sql_text import literal
+from shredline.functions.urls import params_url, path_url
+from shredline.operators.answers import REQUEST, request_key
+from shredline.operators.chains import follow_links
+from shredline.operators.frames import RUN, aggregate, select
+from shredline.plans import ChainPaging, CursorPaging, LookupPaging, OffsetPaging
+from shredline.sinks.folders import Scratch
+
+_PAGE = (*REQUEST, "request", "response_id", "record_count")
+
+
+@dataclass(frozen=True)
+class PageIndex:
+    """What paging needs to know of each answer, saved.
+
+    Attributes:
+        pages: One row per request, with its ``state``, ``fault``, ``record_count`` and ``link``,
+            and the ``mark`` from which its run resumes.
+        size: The number of pages, which bounds every group made from them.
+    """
+
+    pages: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, answers: DataFrame, scratch: Scratch) -> PageIndex:
+        """The index of parsed answers, with every run starting from its first page."""
+        pages, size = scratch.save_counted(answers.select(*_PAGE, "state", "fault", "link"))
+        return cls(select(pages, "*", mark=literal(None)), size)
+
+    def resuming_from(self, marks: DataFrame) -> PageIndex:
+        """This index with the ``mark`` of each source, or of each run if they have ``run_at``."""
+        on = [name for name in RUN if name in marks.columns]
+        marked = self.pages.drop("mark").join(marks.select(*on, "mark"), on, "left")
+        return replace(self, pages=marked)
+
+
+@dataclass(frozen=True)
+class Scan:
+    """The result of scanning every run.
+
+    Attributes:
+        runs: One row per run, with ``fault``, why its scan failed, and ``high_water``, the
+            position that it reached. Each is null if there is none.
+        pages: The delivered pages of the runs without a fault. Their records before
+            ``first_position`` were delivered by an earlier run.
+    """
+
+    runs: DataFrame
+    pages: DataFrame
+
+
+@dataclass(frozen=True)
+class ChainScan(Scan):
+    """A scan along links. Its pages have a ``page_number``, and its runs an ``ending``.
+
+    Attributes:
+        visits: Every request made, with its run's ending: blank, broken, no_link or loop. That
+            includes the requests of failed runs, and a last one that nothing landed for.
+    """
+
+    visits: DataFrame
+
+
+def scan_pages(index: PageIndex, paging: OffsetPaging | ChainPaging, scratch: Scratch) -> Scan:
+    """Scan the runs of a paged listing."""
+    if isinstance(paging, OffsetPaging):
+        return scan_offsets(index, paging, scratch)
+    return scan_chain(index, paging, scratch)
+
+
+def resume_offset(mark: str, paging: OffsetPaging) -> str:
+    """The offset of the first record to deliver; null if the mark is no offset."""
+    return rf"""CASE
+        WHEN {mark} IS NULL THEN {paging.start_offset}L
+        WHEN {mark} RLIKE r'\A[0-9]{{1,18}}\z' THEN try_cast({mark} AS bigint)
+    END"""
+
+
+def is_page_offset(offset: str, paging: OffsetPaging) -> str:
+    """Whether a page begins at an offset."""
+    return f"pmod({offset}, {paging.page_size}) = {paging.start_offset % paging.page_size}"
+
+
+def scan_offsets(index: PageIndex, paging: OffsetPaging, scratch: Scratch) -> Scan:
+    """Deliver each run's pages through the first block that is blank, short or broken.
+
+    A blank block has no rows to find it by. So each page also nominates block 0 and the block
+    after its own, and the scan ends at the least block that stops it or is only nominated.
+    """
+    pages = select(index.pages, "*", start=resume_offset("mark", paging))
+    first_page = f"(start - pmod(start - {paging.start_offset}, {paging.page_size}))"
+    counts = f"state != 'blank' AND request >= {first_page} AND {is_page_offset('request', paging)}"
+    pages = select(
+        pages, "*", block=f"IF({counts}, (request - {first_page}) div {paging.block_size}, NULL)"
+    )
+    nominations = select(pages, "*", nominee="explode(array(0L, block, block + 1))")
+    blocks = aggregate(
+        nominations.where("nominee IS NOT NULL"),
+        [*RUN, "nominee"],
+        shortest="min(record_count) FILTER (WHERE block = nominee)",
+        broken_at="min(request) FILTER (WHERE block = nominee AND state = 'broken')",
+    )
+    ends = aggregate(
+        blocks.where(f"broken_at IS NOT NULL OR coalesce(shortest, 0) < {paging.page_size}"),
+        RUN,
+        last_block="min(nominee)",
+        broken_at="min_by(broken_at, nominee)",
+    )
+    scanned = scratch.save(
+        select(
+            pages.join(ends, list(RUN)),
+            *_PAGE,
+            "start",
+            fault="""IF(
+                start IS NULL,
+                concat('the watermark "', mark, '" is not an offset'),
+                concat('the page at offset ', broken_at, ' is broken')
+            )""",
+            delivered="broken_at IS NULL AND block <= last_block",
+        )
+    )
+    reached = "greatest(max(start), max(IF(delivered, request + record_count, NULL)))"
+    return Scan(
+        runs=aggregate(
+            scanned,
+            RUN,
+            fault="max(fault)",
+            high_water=f"IF(max(fault) IS NULL, string({reached}), NULL)",
+        ),
+        pages=select(
+            scanned.where("delivered"), *_PAGE, first_position="greatest(start - request, 0)"
+        ),
+    )
+
+
+def chain_high_water(last_request: str, ends_without_link: str, paging: ChainPaging) -> str:
+    """The position that a successful scan along links reaches.
+
+    A cursor is kept even if its page was blank, since new records will appear there. A URL is
+    kept only if its page ended the listing by having no link.
+    """
+    if isinstance(paging, CursorPaging):
+        return f"nullif({last_request}, {literal(paging.first)})"
+    return f"IF({ends_without_link}, {last_request}, NULL)"
+
+
+def scan_chain(index: PageIndex, paging: ChainPaging, scratch: Scratch) -> ChainScan:
+    """Deliver the filled pages that each run's links lead through, from its mark or first page."""
+    pages = select(index.pages, "*", start=f"coalesce(mark, {literal(paging.first)})")
+    path = scratch.save(follow_links(_chain_nodes(pages, paging), RUN, scratch, index.size + 1))
+
+    last_pages = aggregate(
+        path, RUN, last="max_by(struct(step, request, state, next_request, link_found), step)"
+    )
+    ends = select(
+        pages.select(*RUN, "start").distinct().join(last_pages, list(RUN), "left"),
+        *RUN,
+        ending="""CASE
+            WHEN last.state = 'broken' THEN 'broken'
+            WHEN last.link_found THEN 'loop'
+            WHEN last.state = 'filled' AND last.next_request IS NULL THEN 'no_link'
+            ELSE 'blank'
+        END""",
+        last_request="IF(last IS NULL, start, coalesce(last.next_request, last.request))",
+        unanswered_step="""CASE
+            WHEN last IS NULL THEN 0
+            WHEN last.next_request IS NOT NULL AND NOT last.link_found THEN last.step + 1
+        END""",
+    )
+    high_water = chain_high_water("last_request", "ending = 'no_link'", paging)
+    runs = select(
+        ends,
+        "*",
+        fault="""CASE ending
+            WHEN 'broken' THEN concat(nvl('page ' || last_request, 'the first page'), ' is broken')
+            WHEN 'loop' THEN concat('the links return to page ', last_request)
+        END""",
+        high_water=f"IF(ending IN ('blank', 'no_link'), {high_water}, NULL)",
+    )
+    runs = scratch.save(runs)
+
+    visited = select(path, *_PAGE, "state", page_number="step").join(runs, list(RUN))
+    answered = select(
+        visited,
+        *RUN,
+        "page_number",
+        "request",
+        "ending",
+        record_count="IF(state = 'filled', record_count, 0)",
+    )
+    unanswered = select(
+        runs.where("unanswered_step IS NOT NULL"),
+        *RUN,
+        "ending",
+        page_number="unanswered_step",
+        request="last_request",
+        record_count="0",
+    )
+    delivered = visited.where("state = 'filled' AND fault IS NULL")
+    return ChainScan(
+        runs=runs,
+        pages=select(delivered, *_PAGE, "page_number", first_position="0"),
+        visits=answered.unionByName(unanswered),
+    )
+
+
+def _chain_nodes(pages: DataFrame, paging: ChainPaging) -> DataFrame:
+    """Pages as linked nodes. To skip a marked page, a blank copy with its link is the start."""
+    skips = "mark IS NOT NULL" if paging.resume == "skip" else "false"
+    copies = f"explode(IF({skips} AND request = mark, array(false, true), array(false)))"
+    nodes = select(
+        select(pages, "*", is_copy=copies),
+        *_PAGE,
+        node="IF(is_copy, 'resume', request_key)",
+        is_start=f"IF({skips}, is_copy, request <=> start)",
+        next_request="IF(is_copy OR state = 'filled', link, NULL)",
+        state="IF(is_copy AND state = 'filled', 'blank', state)",
+    )
+    return select(nodes, "*", link=f"nullif({request_key('next_request')}, '')")
+
+
+def lookup_url(paging: LookupPaging, columns: list[str]) -> str:
+    """The URL that a row with these value columns asks for; null if one of its values is."""
+    if paging.value_in == "path":
+        return path_url(paging.url)
+    return params_url(paging.url, columns)
+
+
+def lookup_requests(
+    spark: SparkSession, paging: LookupPaging, inputs: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The run and ``request`` URL of each row of a lookup's query, repeats included."""
+    rows = spark.sql(paging.query, **inputs)
+    values = [name for name in rows.columns if name not in RUN]
+    return select(rows, *RUN, request=lookup_url(paging, values))
+
+
+def scan_lookups(index: PageIndex, requests: DataFrame, scratch: Scratch) -> Scan:
+    """Deliver the answers to each run's requests, unless one of them is absent or unreadable."""
+    answers = index.pages.select(*_PAGE, "fault")
+    matched = scratch.save(requests.distinct().join(answers, [*RUN, "request"], "left"))
+    problem = "IF(response_id IS NULL, ' has no answer', ' is unreadable: ' || fault)"
+    runs = aggregate(matched, RUN, fault=f"min(concat(request, {problem}))")
+    delivered = matched.where("response_id IS NOT NULL").join(
+        runs.where("fault IS NULL"), list(RUN), "semi"
+    )
+    return Scan(
+        runs=select(runs, "*", high_water=literal(None)),
+        pages=select(delivered, *_PAGE, first_position="0"),
+    )
