@@ -1,6 +1,7 @@
 """Quoting for names and values that are spliced into Spark SQL."""
 
 from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 
 
 def quoted(name: str) -> str:
@@ -24,3 +25,8 @@ def literal(text: str | None) -> str:
         return "CAST(NULL AS string)"
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
     return f"'{escaped}'"
+
+
+def instant(moment: datetime) -> str:
+    """A timestamp constant. A time without a zone is taken as UTC."""
+    return f"TIMESTAMP_LTZ '{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"

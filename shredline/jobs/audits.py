@@ -18,7 +18,8 @@ from shredline.jobs.common import (
     with_model_name,
 )
 from shredline.loading.reading import Delivery
-from shredline.operators.audits import audit_grain, duplicate_samples, run_audit_query
+from shredline.operators.audit_queries import run_audit_query
+from shredline.operators.audits import audit_grain, duplicate_samples
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.shred import IS_VALID, valid_rows
 from shredline.plans import Endpoint, Model
@@ -181,7 +182,7 @@ def _audit_run_grains(spark: SparkSession, data_dir: str, *audited: tuple[Endpoi
         per_run = delivery.complete_runs.join(found, _RUN, "left")
         return with_model_name(per_run.fillna(0, counts).fillna(1, ["grain_unique"]), model)
 
-    keys_only = [replace(endpoint, models=[model.only(*model.keys)]) for endpoint, model in audited]
+    keys_only = [endpoint.keys_only(model) for endpoint, model in audited]
     report = for_each_endpoint(
         spark, keys_only, lambda endpoint: from_delivery(spark, data_dir, endpoint, grains)
     )

@@ -9,8 +9,9 @@ from shredline.functions.sql_text import literal
 from shredline.loading.reading import Backlog, Delivery, Reading
 from shredline.loading.staging import Stage, stage_backlog
 from shredline.operators.answers import parse_answers, settle, summarise_responses
-from shredline.operators.frames import select, union_all
+from shredline.operators.frames import cached, union_all
 from shredline.operators.scans import PageIndex
+from shredline.operators.shred import shred
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch
@@ -61,9 +62,23 @@ def for_each_endpoint(
     return union_all(concurrently(spark, [partial(labelled, endpoint) for endpoint in endpoints]))
 
 
+def for_each_model(
+    spark: SparkSession, data_dir: str, endpoint: Endpoint, compute: Callable[[DataFrame, Model], DataFrame]
+) -> DataFrame:
+    """The results for the rows of each model in all answers, from one parse of the bodies."""
+    pages = answers_of(spark, data_dir, endpoint)
+    results = union_all(
+        with_model_name(compute(shred(pages, endpoint, model), model), model) for model in endpoint.models
+    )
+    if len(endpoint.models) == 1:
+        return results
+    with cached(pages):
+        return Scratch.until_exit(spark).save(results)
+
+
 def with_model_name(rows: DataFrame, model: Model) -> DataFrame:
-    """The rows with a ``model`` column."""
-    return select(rows, "*", model=literal(model.name))
+    """The rows after a ``model`` column."""
+    return rows.selectExpr(f"{literal(model.name)} AS model", "*")
 
 
 def published_before(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:

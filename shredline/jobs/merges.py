@@ -1,5 +1,7 @@
 """What merges do to production tables, and what they leave behind."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import PRODUCTS, TICKERS, WEATHER
@@ -7,7 +9,7 @@ from shredline.catalog.payments import CHARGE
 from shredline.catalog.quotes import TICKER
 from shredline.catalog.shop import PRODUCT, REVIEW
 from shredline.functions.hashing import row_hash
-from shredline.functions.sql_text import literal, quoted
+from shredline.functions.sql_text import instant, literal, quoted
 from shredline.jobs.common import (
     answers_of,
     published_before,
@@ -27,7 +29,7 @@ from shredline.sinks.folders import Scratch
 
 
 def merge_latest_snapshot(
-    spark: SparkSession, data_dir: str, merged_at: str = "2025-03-15T00:00:00Z"
+    spark: SparkSession, data_dir: str, merged_at: datetime = datetime(2025, 3, 15, tzinfo=UTC)
 ) -> DataFrame:
     """Catch the tickers table up in one merge of each key's newest valid version.
 
@@ -41,7 +43,7 @@ def merge_latest_snapshot(
         newest(sent.select(*TICKER.columns, *order), TICKER.keys, order),
         *TICKER.columns,
         etl_row_hash=row_hash(TICKER),
-        run_at=f"TIMESTAMP_LTZ {literal(merged_at)}",
+        run_at=instant(merged_at),
         source_name="'snapshot'",
     )
     merged = merge_reporting_actions(

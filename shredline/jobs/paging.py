@@ -111,6 +111,7 @@ def scan_chain_resume(spark: SparkSession, data_dir: str, resume: Resume = "rere
     """
     scratch = Scratch.until_exit(spark)
     watermarks = LandingZone(spark, data_dir).table(WATERMARK_TABLE)
+    page_number = "page_number + 1" if resume == "skip" else "page_number"
 
     def resumed(endpoint: Endpoint) -> DataFrame:
         index = index_of(spark, data_dir, endpoint, scratch)
@@ -120,10 +121,10 @@ def scan_chain_resume(spark: SparkSession, data_dir: str, resume: Resume = "rere
             scan_chain(marked, replace(endpoint.paging, resume=resume), scratch).pages,
             "source_name",
             "run_at",
-            "page_number",
-            "request",
-            "record_count",
-            skipped="page_number = 0",
+            page_number=page_number,
+            request="request",
+            record_count="record_count",
+            skipped=f"{page_number} = 0",
         )
 
     return for_each_endpoint(spark, [CHARGES, TICKERS], resumed)

@@ -1,32 +1,25 @@
 """Estimates over a backlog in one pass, to size merges and to choose keys and limits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shredline.catalog import CHARGES, PRODUCTS, TICKERS, WEATHER, payments, quotes, shop, weather
-from shredline.jobs.common import answers_of, with_model_name
-from shredline.operators.frames import union_all
+from shredline.catalog import CHARGES, PRODUCTS, TICKERS, WEATHER, payments, weather
+from shredline.jobs.common import answers_of, for_each_endpoint, for_each_model
 from shredline.operators.profiling import estimate_keys, estimate_quantiles, profile_columns
-from shredline.operators.shred import valid_rows
-from shredline.plans import Endpoint, Model
-
-_LARGE_TABLES = (
-    (PRODUCTS, shop.PRODUCT),
-    (PRODUCTS, shop.REVIEW),
-    (CHARGES, payments.CHARGE),
-    (TICKERS, quotes.TICKER),
-    (WEATHER, weather.HOURLY),
-)
+from shredline.operators.shred import IS_VALID, valid_rows
+from shredline.plans import Model
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different keys the backlog holds for each large table. Only keys are read."""
 
-    def keys(endpoint: Endpoint, model: Model) -> DataFrame:
-        rows = valid_rows(answers_of(spark, data_dir, endpoint), endpoint, model.only(*model.keys))
-        return with_model_name(estimate_keys(rows, model), model)
+    def keys(rows: DataFrame, model: Model) -> DataFrame:
+        return estimate_keys(rows.where(IS_VALID), model)
 
-    estimates = union_all(keys(endpoint, model) for endpoint, model in _LARGE_TABLES)
-    return estimates.select("model", "row_count", "approx_keys")
+    large = [PRODUCTS.keys_only(), CHARGES.keys_only(), TICKERS.keys_only(), WEATHER.keys_only(weather.HOURLY)]
+    of_endpoint = partial(for_each_model, spark, data_dir, compute=keys)
+    return for_each_endpoint(spark, large, of_endpoint).drop("endpoint_name")
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

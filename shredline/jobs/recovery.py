@@ -1,12 +1,14 @@
 """Getting back to a right table: a full refresh, and rehearsals of loads that stop halfway."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import INVOICES, TICKERS
 from shredline.catalog.billing import INVOICE, INVOICE_LINE
 from shredline.catalog.quotes import TICKER
 from shredline.functions.hashing import hex_text
-from shredline.functions.sql_text import literal
+from shredline.functions.sql_text import instant
 from shredline.jobs.common import backlog_of, read_target, warehouse_from
 from shredline.loading import Load, load_backlog
 from shredline.operators.frames import select
@@ -21,7 +23,7 @@ def rebuild_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_before_commit(
-    spark: SparkSession, data_dir: str, stopped_at: str = "2025-02-01T00:00:00Z"
+    spark: SparkSession, data_dir: str, stopped_at: datetime = datetime(2025, 2, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Stop a ticker load between publishing and committing its marks, then load everything.
 
@@ -30,7 +32,7 @@ def restart_before_commit(
     """
     warehouse = warehouse_from(spark, data_dir, TICKER, watermarks=True)
     backlog = backlog_of(spark, data_dir, TICKERS)
-    Load.begin(warehouse, backlog.where(f"run_at < TIMESTAMP_LTZ {literal(stopped_at)}")).publish()
+    Load.begin(warehouse, backlog.where(f"run_at < {instant(stopped_at)}")).publish()
 
     restarted = Warehouse(spark, warehouse.path)
     load_backlog(restarted, backlog)

@@ -1,17 +1,18 @@
 """Validation reports: every error, the first error of a run, and errors by column."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, INVOICES, LISTINGS, PRODUCTS, TICKERS
 from shredline.catalog.shop import REVIEW
-from shredline.jobs.common import answers_of, for_each_endpoint, from_delivery, with_model_name
+from shredline.jobs.common import answers_of, for_each_endpoint, for_each_model, from_delivery, with_model_name
 from shredline.loading.reading import Delivery
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.profiling import count_column_errors
 from shredline.operators.shred import IS_VALID, VALUE_ERRORS, shred
-from shredline.plans import Endpoint, Field, Model
+from shredline.plans import Field, Model
 
 _PLACE = ("etl_position AS position", "coalesce(get(etl_child_positions, 0), -1) AS child_position")
 
@@ -26,30 +27,17 @@ REVIEW_RULES = {
 def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation error in the paged endpoints, with its place in the response."""
 
-    def errors(endpoint: Endpoint) -> DataFrame:
-        pages = answers_of(spark, data_dir, endpoint)
-        return union_all(
-            with_model_name(shred(pages, endpoint, model), model).selectExpr(
-                "model", "response_id", *_PLACE, "inline(etl_errors)"
-            )
-            for model in endpoint.models
-        )
+    def errors(rows: DataFrame, _: Model) -> DataFrame:
+        return rows.selectExpr("response_id", *_PLACE, "inline(etl_errors)")
 
-    return for_each_endpoint(spark, [PRODUCTS, CHARGES, TICKERS], errors).drop("endpoint_name")
+    of_endpoint = partial(for_each_model, spark, data_dir, compute=errors)
+    return for_each_endpoint(spark, [PRODUCTS, CHARGES, TICKERS], of_endpoint).drop("endpoint_name")
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column of every listing's models, how often it is null, missing or mistyped."""
-
-    def counts(endpoint: Endpoint) -> DataFrame:
-        pages = answers_of(spark, data_dir, endpoint)
-        return union_all(
-            with_model_name(count_column_errors(shred(pages, endpoint, model), model), model)
-            for model in endpoint.models
-        )
-
-    report = for_each_endpoint(spark, LISTINGS, counts)
-    return report.selectExpr("model", "* EXCEPT (endpoint_name, model)")
+    of_endpoint = partial(for_each_model, spark, data_dir, compute=count_column_errors)
+    return for_each_endpoint(spark, LISTINGS, of_endpoint).drop("endpoint_name")
 
 
 def first_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:

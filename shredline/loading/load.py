@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +18,7 @@ from shredline.operators.frames import select
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch, unique_name
-from shredline.sinks.table import Receipt
+from shredline.sinks.table import Receipt, Table, Version
 from shredline.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -89,58 +89,61 @@ class Load:
         scratch = Scratch(warehouse.spark, f"stage-{endpoint.name}")
         log.info("%s: staging in %s", endpoint.name, scratch.path)
         if endpoint.incremental:
-            stage = stage_from_marks(backlog, _committed_marks(warehouse, endpoint), scratch)
+            stage = stage_from_marks(backlog, current_marks(warehouse, endpoint), scratch)
             _update_watermarks(warehouse, endpoint, watermarks.stage_positions, stage.runs)
         else:
             stage = stage_backlog(backlog, scratch)
         return cls(warehouse, endpoint, stage, scratch, unique_name("load"), reset)
 
-    def publish(self, models: Sequence[Model] | None = None) -> None:
+    def publish(self, models: Sequence[Model] | None = None, keep_rows_of: Collection[str] = ()) -> None:
         """Merge the accepted runs into the tables of all models, or of some.
 
         The merges are written side by side and then committed one by one, parents first.
+        ``keep_rows_of`` names models whose tables a reset must not empty.
         """
         models = self.endpoint.models if models is None else models
         tables = [self.warehouse.target(model) for model in models]
-        merge = partial(
-            prepare_merge, scratch=self.scratch, run_count=self.stage.run_count, reset=self.reset
-        )
-        merges = [
-            partial(merge, table, self.stage.accepted(model), model)
-            for table, model in zip(tables, models)
-        ]
+
+        def merge(table: Table, model: Model) -> Version:
+            reset = self.reset and model.name not in keep_rows_of
+            rows = self.stage.accepted(model)
+            return prepare_merge(table, rows, model, self.scratch, self.stage.run_count, reset)
+
+        merges = [partial(merge, table, model) for table, model in zip(tables, models)]
         for table, version in zip(tables, concurrently(self.warehouse.spark, merges)):
             table.commit(version)
 
     def finish(self) -> LoadReport:
         """Keep the stages of refused runs, log all runs, commit their marks and drop the stage."""
+        steps = [self._log_and_commit]
         if any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
-            keep = [partial(self._keep_refused, model) for model in self.endpoint.models]
-            concurrently(self.warehouse.spark, keep)
-        runs = select(
-            self.stage.runs,
-            "*",
-            endpoint_name=literal(self.endpoint.name),
-            load_id=literal(self.load_id),
-        )
-        run_log = self.warehouse.run_log(self.endpoint)
-        if self.endpoint.incremental:
-            run_log.append(runs, Receipt(self.endpoint.name, self.load_id))
-            _commit_logged_positions(self.warehouse, self.endpoint)
-        else:
-            run_log.append(runs)
+            steps += [partial(self._keep_refused, model) for model in self.endpoint.models]
+        concurrently(self.warehouse.spark, steps)
         self.scratch.discard()
-        logged = run_log.read().where(f"load_id = {literal(self.load_id)}")
+        logged = _logged_runs(self.warehouse, self.endpoint, self.load_id)
         report = LoadReport(self.endpoint, self.stage.outcomes, logged)
         log.info("%s: %d runs published, %d refused", self.endpoint.name, report.accepted, report.refused)
         return report
 
+    def _log_and_commit(self) -> None:
+        name = self.endpoint.name
+        runs = select(self.stage.runs, "*", endpoint_name=literal(name), load_id=literal(self.load_id))
+        moves_marks = Receipt(name, self.load_id) if self.endpoint.incremental else None
+        self.warehouse.run_log(self.endpoint).append(runs, moves_marks)
+        if moves_marks:
+            _commit_logged_positions(self.warehouse, self.endpoint)
+
     def _keep_refused(self, model: Model) -> None:
         rows = select(self.stage.kept(model), "*", etl_load_id=literal(self.load_id))
         self.warehouse.kept_stage(model).append(rows.drop("etl_errors", "etl_request"))
 
 
-def _committed_marks(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
+def _logged_runs(warehouse: Warehouse, endpoint: Endpoint, load_id: str) -> DataFrame:
+    return warehouse.run_log(endpoint).read().where(f"load_id = {literal(load_id)}")
+
+
+def current_marks(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
+    """The committed ``mark`` of each source of an endpoint. Creates the table if it is missing."""
     with warehouse.watermark_lock:
         warehouse.watermarks().create(watermarks.WATERMARK_COLUMNS)
     _commit_logged_positions(warehouse, endpoint)
@@ -152,11 +155,10 @@ def _commit_logged_positions(warehouse: Warehouse, endpoint: Endpoint) -> None:
 
     The next load calls this too, in case its predecessor stopped between logging and committing.
     """
-    run_log = warehouse.run_log(endpoint)
-    load_id = run_log.current().receipts.get(endpoint.name)
+    load_id = warehouse.run_log(endpoint).current().receipts.get(endpoint.name)
     if load_id is None or warehouse.watermarks().holds(receipt := Receipt(endpoint.name, load_id)):
         return
-    runs = run_log.read().where(f"load_id = {literal(load_id)}")
+    runs = _logged_runs(warehouse, endpoint, load_id)
     _update_watermarks(warehouse, endpoint, watermarks.commit_positions, runs, receipt)
 
 

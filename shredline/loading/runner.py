@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.sql_text import literal
-from shredline.loading.load import LoadReport, load_backlog
+from shredline.errors import SettingError
+from shredline.functions.sql_text import instant
+from shredline.loading.load import Load, LoadReport
 from shredline.loading.reading import Backlog
 from shredline.operators.frames import union_all
-from shredline.plans import Endpoint, Registry
+from shredline.plans.service import Registry, Selection
 from shredline.session import concurrently
 from shredline.sinks.warehouse import Warehouse
 from shredline.sources.landing import LandingZone
@@ -76,8 +77,11 @@ def load_all(
             load. A run is loaded once, so this is how to wait for pages that land late.
         reset: Rebuild the tables from all landed runs.
     """
-    load = partial(_load_in_turn, zone=zone, warehouse=warehouse, runs=_before(until), reset=reset)
-    parts = concurrently(zone.spark, [partial(load, service.endpoints) for service in registry.services])
+    loads = [
+        partial(_load_in_turn, registry.select(service.name), zone, warehouse, until, reset)
+        for service in registry.services
+    ]
+    parts = concurrently(zone.spark, loads)
     summary = Summary(
         [report for part in parts for report in part.reports],
         {name: error for part in parts for name, error in part.errors.items()},
@@ -102,34 +106,31 @@ def load_source(
 
     Raises:
         UnknownNameError: If there is no such source or endpoint; it lists those there are.
-        ValueError: If one account would reset the tables that it shares with the others.
+        SettingError: If one account would reset the tables that it shares with the others.
     """
-    service = registry.service_of(source)
-    endpoints = [service.endpoint(endpoint)] if endpoint else service.endpoints
-    runs = _before(until)
-    if source != service.name:
-        if reset:
-            raise ValueError(f"tables are shared by all accounts; reset {service.name} instead")
-        runs += f" AND source_name = {literal(source)}"
-    summary = _load_in_turn(endpoints, zone, warehouse, runs, reset)
+    selection = registry.select(source, endpoint)
+    if reset and selection.account:
+        raise SettingError(f"tables are shared by all accounts; reset {selection.service.name} instead")
+    summary = _load_in_turn(selection, zone, warehouse, until, reset)
     log.info("%s: %s", source, summary)
     return summary
 
 
-def _before(until: datetime | None) -> str:
-    if until is None:
-        return "true"
-    return f"run_at < TIMESTAMP_LTZ '{until.replace(tzinfo=until.tzinfo or UTC).isoformat()}'"
-
-
 def _load_in_turn(
-    endpoints: Sequence[Endpoint], zone: LandingZone, warehouse: Warehouse, runs: str, reset: bool
+    selection: Selection, zone: LandingZone, warehouse: Warehouse, until: datetime | None, reset: bool
 ) -> Summary:
-    reports, errors = [], {}
-    for endpoint in endpoints:
+    """An error stops only its own endpoint. Of endpoints that share a table, only the first resets it."""
+    reports, errors, filled = [], {}, set()
+    for endpoint in selection.endpoints:
+        tables = {model.name for model in endpoint.models}
         try:
-            backlog = Backlog.landed_in(zone, endpoint).where(runs)
-            reports.append(load_backlog(warehouse, backlog, reset))
+            backlog = Backlog.landed_in(zone, endpoint).where(selection.condition)
+            if until:
+                backlog = backlog.where(f"run_at < {instant(until)}")
+            load = Load.begin(warehouse, backlog, reset)
+            load.publish(keep_rows_of=filled)
+            reports.append(load.finish())
+            filled |= tables
         except Exception as error:
             log.exception("%s: the load stopped", endpoint.name)
             errors[endpoint.name] = error

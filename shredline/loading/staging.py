@@ -83,23 +83,12 @@ def stage_from_marks(backlog: Backlog, stored_marks: DataFrame, scratch: Scratch
     """Stage every run from where its source's last accepted run ended.
 
     The stage's runs also have ``mark_before`` and ``mark_after``.
-
-    Invalid rows and repeated keys are foreseen when the marks are worked out. An audit query can
-    only be asked afterwards. If one refuses a run that was expected to move its mark, that move is
-    struck out and the backlog is staged again.
     """
-    endpoint = backlog.endpoint
     with Reading(backlog, scratch) as reading:
-        moves = possible_moves(reading.pages, reading.index, endpoint, scratch)
-        while True:
-            marks = resume_marks(moves, reading.index, stored_marks, endpoint, scratch)
-            stage = stage_delivery(reading.deliver(marks), scratch)
-            refused = stage.runs.where("outcome = 'audit'")
-            undone = marks.where("moved_to IS NOT NULL").join(refused, list(RUN), "semi")
-            if not stage.outcomes["audit"] or undone.isEmpty():
-                break
-            struck_out = select(undone, *RUN, "origin", mark="moved_to")
-            moves = scratch.save(moves.select(*struck_out.columns).subtract(struck_out))
+        if reading.index.has_later_runs:
+            stage = _stage_successive_runs(reading, stored_marks, scratch)
+        else:
+            stage = stage_delivery(reading.deliver(stored_marks), scratch)
     moved = select(stage.runs, "*", moved_to="IF(outcome = 'ok', high_water, NULL)")
     runs = select(
         carry_marks(moved, stored_marks, scratch, stage.run_count),
@@ -107,4 +96,25 @@ def stage_from_marks(backlog: Backlog, stored_marks: DataFrame, scratch: Scratch
         mark_before="mark",
         mark_after="coalesce(moved_to, mark)",
     )
-    return replace(stage, runs=runs)
+    return replace(stage, runs=scratch.save(runs))
+
+
+def _stage_successive_runs(reading: Reading, stored_marks: DataFrame, scratch: Scratch) -> Stage:
+    """Work out the mark that each run will find, and stage it from there.
+
+    That foresees invalid rows and repeated keys, but an audit query can only be asked afterwards.
+    If one refuses a run that was expected to move its mark, that move is struck out and the
+    backlog is staged again.
+    """
+    endpoint = reading.backlog.endpoint
+    moves = possible_moves(reading.pages, reading.index, endpoint, scratch)
+    while True:
+        marks = resume_marks(moves, reading.index, stored_marks, endpoint, scratch)
+        stage = stage_delivery(reading.deliver(marks), scratch)
+        if not stage.outcomes["audit"]:
+            return stage
+        refused = marks.join(stage.runs.where("outcome = 'audit'"), list(RUN), "semi")
+        struck_out = select(refused.where("moved_to IS NOT NULL"), *RUN, "origin", mark="moved_to")
+        if struck_out.isEmpty():
+            return stage
+        moves = scratch.save(moves.select(*struck_out.columns).subtract(struck_out))

@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import column_list, literal, quoted
+from shredline.operators.audit_queries import run_audit_query
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.shred import IS_VALID
 from shredline.plans import Endpoint, Model
 
-NO_RESULT = "audit query gave no row"
-
 
 def audit_grain(rows: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Whether the keys identify the rows of a table, or of each group of ``per`` columns.
@@ -46,60 +45,6 @@ def duplicate_samples(
     return select(repeated, "*", sample_rank=rank).where(f"sample_rank <= {samples}")
 
 
-def run_audit_query(
-    runs: DataFrame,
-    rows: Mapping[str, DataFrame],
-    endpoint: Endpoint,
-    audited: Model,
-    unit: Sequence[str] = RUN,
-) -> DataFrame:
-    """Evaluate a model's audit query on every run, as if the stages held that run alone.
-
-    The query becomes a lateral subquery of the runs, which Spark turns into joins and aggregates
-    keyed by run. So it runs once, however many runs there are.
-
-    Args:
-        runs: The runs to audit, also those without rows.
-        rows: The rows of each of the endpoint's models, by model name.
-        endpoint: The endpoint whose stages the query may read.
-        audited: The model that has the query.
-        unit: The columns that identify a run.
-
-    Returns:
-        A row per result row, with ``checks``: the ``audit_name``, ``audit_value`` and ``passed``
-        of each result column. Only 0 fails; null passes. A run without a result row fails.
-    """
-    same_run = " AND ".join(f"staged.{name} = audited_run.{name}" for name in unit)
-    stages = ", ".join(
-        f"""{model.stage_name} AS (
-            SELECT {column_list(model.columns)} FROM {{{model.stage_name}}} AS staged
-            WHERE {same_run}
-        )"""
-        for model in endpoint.models
-    )
-    query = audited.audit.strip("; \t\r\n").replace("{table}", audited.stage_name)
-    results = runs.sparkSession.sql(
-        f"""SELECT audited_run.*, audit.result FROM {{runs}} AS audited_run
-        LEFT JOIN LATERAL (
-            WITH {stages}
-            SELECT struct(*) AS result FROM (
-                {query.replace("{", "{{").replace("}", "}}")}
-            )
-        ) AS audit""",
-        runs=runs.select(*unit),
-        **{model.stage_name: rows[model.name] for model in endpoint.models},
-    )
-    checks = ", ".join(
-        _check(name, f"try_cast(result.{quoted(name)} AS double)")
-        for name in results.schema["result"].dataType.names
-    )
-    return select(
-        results,
-        *unit,
-        checks=f"IF(result IS NULL, array({_check(NO_RESULT, '0D')}), array({checks}))",
-    )
-
-
 def assess_runs(
     runs: DataFrame, rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str] = RUN
 ) -> DataFrame:
@@ -145,12 +90,6 @@ def assess_runs(
     return select(assessed, "*", rows_published=f"IF(outcome = 'ok', {total}, 0)")
 
 
-def _check(name: str, value: str) -> str:
-    return f"""named_struct(
-        'audit_name', {literal(name)}, 'audit_value', {value}, 'passed', NOT {value} <=> 0
-    )"""
-
-
 def _row_findings(
     rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str]
 ) -> DataFrame:

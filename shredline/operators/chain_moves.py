@@ -33,7 +33,9 @@ def chain_moves(
         scratch: Where the walk is saved.
     """
     walk_size = 2 * index.size + 1
-    nodes = _walk_nodes(_trees(index.pages, paging), scratch, walk_size)
+    linked = _with_targets(index.pages, paging)
+    trees = linked.where(f"state = 'filled' AND (parent != {_TOP} OR mark IS NOT NULL)")
+    nodes = _walk_nodes(trees.select(*RUN, "response_id", "request", "parent", "mark"), scratch, walk_size)
     walk = follow_links(nodes, RUN, scratch, walk_size).where("response_id IS NOT NULL")
     walk = scratch.save(walk.select(*RUN, "step", "response_id", "request", "mark", "enters"))
 
@@ -50,24 +52,27 @@ def chain_moves(
         at_most=walk_size,
     )
     clean = enclosed.where("enters AND spoiled IS NULL AND coalesce(spoiled_above, 0) = 0")
-    starts = select(clean, *RUN, start="struct(request)", mark="coalesce(mark, root.mark)")
-    return _origins(index.pages, paging).join(starts, [*RUN, "start"]).drop("start")
+    starts = select(clean, *RUN, "request", mark="coalesce(mark, root.mark)")
 
+    without_mark = starts.where(f"request <=> {literal(paging.first)}").drop("request")
+    if paging.resume == "skip":
+        onward = select(starts, *RUN, link="request", onward_mark="mark")
+        skipped = linked.where("link IS NOT NULL").join(onward, [*RUN, "link"], "left")
+        starts = select(skipped, *RUN, "request", mark="coalesce(onward_mark, mark)")
+    from_mark = starts.where("request IS NOT NULL AND mark IS NOT NULL")
+    return union_all([from_mark.withColumnRenamed("request", "origin"), without_mark])
 
-def _trees(pages: DataFrame, paging: ChainPaging) -> DataFrame:
-    """Filled pages with their ``parent``; a root has the ``mark`` that scans through it reach."""
+
+def _with_targets(pages: DataFrame, paging: ChainPaging) -> DataFrame:
+    """Add the filled page that each page links to, or else the ``mark`` that a scan reaches there."""
     targets = select(pages, *RUN, link="request", target_id="response_id", target_state="state")
-    linked = pages.where("state = 'filled'").join(targets, [*RUN, "link"], "left")
     reached = chain_high_water("coalesce(link, request)", "link IS NULL", paging)
-    trees = select(
-        linked,
-        *RUN,
-        "response_id",
-        "request",
+    return select(
+        pages.drop("mark").join(targets, [*RUN, "link"], "left"),
+        "*",
         parent=f"IF(target_state = 'filled', string(target_id), {_TOP})",
         mark=f"IF(coalesce(target_state, 'blank') = 'blank', {reached}, NULL)",
     )
-    return trees.where(f"parent != {_TOP} OR mark IS NOT NULL")
 
 
 def _walk_nodes(trees: DataFrame, scratch: Scratch, at_most: int) -> DataFrame:
@@ -112,16 +117,3 @@ def _spoiled_pages(walk: DataFrame, row_keys: DataFrame, row_count: int, scratch
         at_most=row_count,
     )
     return rows.where("invalid OR open_until > entered_at").select("response_id").distinct()
-
-
-def _origins(pages: DataFrame, paging: ChainPaging) -> DataFrame:
-    """For each mark that a run might find, and for none, the request at which it would start."""
-    start = "link" if paging.resume == "skip" else "request"
-    marked = pages.where(f"request IS NOT NULL AND {start} IS NOT NULL")
-    unmarked = pages.where(f"request <=> {literal(paging.first)}")
-    return union_all(
-        [
-            select(marked, *RUN, origin="request", start=f"struct({start} AS request)"),
-            select(unmarked, *RUN, start="struct(request)"),
-        ]
-    )

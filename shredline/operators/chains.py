@@ -32,8 +32,8 @@ def follow_links(nodes: DataFrame, by: Sequence[str], scratch: Scratch, at_most:
         at_most: A size that no group exceeds.
 
     Returns:
-        Those rows, with ``step`` counting from 0 and ``link_found``, whether the link names a
-        row. On the last row of a path that means a loop.
+        Those rows, with ``step`` counting from 0, ``last``, a struct of the path's last row, and
+        ``loops``, whether that row links back into the path.
     """
     limit = int(nodes.sparkSession.conf.get(MAX_CHAIN_ROWS, str(_DEFAULT_MAX_CHAIN_ROWS)))
     split = split_by_group_size(nodes, by, limit, scratch, at_most)
@@ -64,16 +64,25 @@ _PATH = """aggregate(
 )"""
 
 
+def _hop(nodes: DataFrame, by: Sequence[str]) -> str:
+    """A row without its group, as a struct that sorts by node."""
+    return f"struct(node, {column_list(name for name in nodes.columns if name not in (*by, 'node'))})"
+
+
 def _follow_in_arrays(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
-    others = column_list(name for name in nodes.columns if name not in (*by, "node"))
-    groups = aggregate(nodes, by, _hops=f"sort_array(collect_list(struct(node, {others})))")
+    groups = aggregate(nodes, by, _hops=f"sort_array(collect_list({_hop(nodes, by)}))")
     groups = evaluate_once(groups, *by, "_hops", _strides=_STRIDES)
     groups = evaluate_once(groups, *by, "_hops", "_strides", _successors=_SUCCESSORS)
-    visit = """named_struct(
-        '_hop', get(_hops, place), 'step', step, 'link_found', get(_successors, place) IS NOT NULL
-    )"""
-    visits = groups.selectExpr(*by, f"inline(transform({_PATH}, (place, step) -> {visit}))")
-    return visits.select(*by, "_hop.*", "step", "link_found")
+    groups = evaluate_once(groups, *by, "_hops", "_successors", _path=_PATH)
+    paths = evaluate_once(
+        groups,
+        *by,
+        _visits="transform(_path, place -> _hops[place])",
+        last="get(_hops, try_element_at(_path, -1))",
+        loops="get(_successors, try_element_at(_path, -1)) IS NOT NULL",
+    )
+    visits = paths.selectExpr(*by, "posexplode(_visits) AS (step, _hop)", "last", "loops")
+    return visits.select(*by, "_hop.*", "step", "last", "loops")
 
 
 def _follow_by_joins(nodes: DataFrame, by: Sequence[str], scratch: Scratch, size: int) -> DataFrame:
@@ -92,6 +101,8 @@ def _follow_by_joins(nodes: DataFrame, by: Sequence[str], scratch: Scratch, size
         onward = select(jumps, *by, _via="node", _to="_to")
         doubled = select(jumps, *on_node, _via="_to").join(onward, [*by, "_via"])
         jumps = scratch.save(doubled.drop("_via"))
-    targets = select(nodes, *by, link="node", _found="true")
-    visited = nodes.join(path, on_node).join(targets, [*by, "link"], "left")
-    return select(visited, "*", link_found="_found IS NOT NULL").drop("_found")
+    visits = scratch.save(nodes.join(path, on_node))
+    ends = select(aggregate(visits, by, last=f"max_by({_hop(nodes, by)}, step)"), "*", node="last.link")
+    ends = ends.join(visits.select(*on_node, "step"), on_node, "left")
+    ends = select(ends, *by, "last", loops="step IS NOT NULL")
+    return visits.join(ends, list(by))

@@ -78,7 +78,7 @@ def suggest_columns(answers: DataFrame, endpoint: Endpoint, scratch: Scratch) ->
         per_type, records=f"coalesce(sum(IF({is_record}, type_count, 0)), 0)"
     )
     return aggregate(
-        per_type.where(_IS_PLAIN),
+        per_type.where(f"{_IS_PLAIN} AND size(keys) > 0"),
         ["path"],
         column_name=f"array_join(transform(min(keys), key -> {snake_cased('key')}), '_')",
         json_type="min(struct(-type_count, json_type)).json_type",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import column_list, quoted
 from shredline.operators.evolution import ETL_COLUMNS
-from shredline.operators.frames import RUN, aggregate, newest, select, union_all
+from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.windows import with_preceding
 from shredline.plans import Model
 from shredline.sinks.folders import Scratch
@@ -68,10 +68,20 @@ def classify(
 
 
 def net_changes(classified: DataFrame, model: Model) -> DataFrame:
-    """The final row, as the table stores it, of each key that the backlog changes."""
-    last = newest(classified.where("etl_action != 'unchanged'"), model.keys, RUN)
-    stamped = select(last, "*", etl_updated_at="IF(etl_action = 'updated', run_at, NULL)")
-    return stamped.drop(*RUN, "etl_action")
+    """The final row, as the table stores it, of each key that the backlog changes.
+
+    The rows are usually still partitioned by key. Where a hot key was split, Spark keeps only each
+    part's last row before it shuffles.
+    """
+    changes = select(
+        classified.where("etl_action != 'unchanged'"),
+        "*",
+        etl_updated_at="IF(etl_action = 'updated', run_at, NULL)",
+        _age=f"""row_number() OVER (
+            PARTITION BY {column_list(model.keys)} ORDER BY run_at DESC, source_name DESC
+        )""",
+    )
+    return changes.where("_age = 1").drop(*RUN, "etl_action", "_age")
 
 
 def count_actions(classified: DataFrame, by: Sequence[str] = RUN) -> DataFrame:

@@ -14,7 +14,7 @@ from shredline.functions.sql_text import literal
 from shredline.functions.urls import params_url, path_url
 from shredline.operators.answers import REQUEST, request_key
 from shredline.operators.chains import follow_links
-from shredline.operators.frames import RUN, aggregate, select
+from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.plans import ChainPaging, CursorPaging, LookupPaging, OffsetPaging
 from shredline.sinks.folders import Scratch
 
@@ -29,16 +29,22 @@ class PageIndex:
         pages: One row per request, with its ``state``, ``fault``, ``record_count`` and ``link``,
             and the ``mark`` from which its run resumes.
         size: The number of pages, which bounds every group made from them.
+        has_later_runs: Whether any run began after another.
     """
 
     pages: DataFrame
     size: int
+    has_later_runs: bool
 
     @classmethod
     def of(cls, answers: DataFrame, scratch: Scratch) -> PageIndex:
         """The index of parsed answers, with every run starting from its first page."""
-        pages, size = scratch.save_counted(answers.select(*_PAGE, "state", "fault", "link"))
-        return cls(select(pages, "*", mark=literal(None)), size)
+        pages, measured = scratch.save_measured(
+            answers.select(*_PAGE, "state", "fault", "link"),
+            size="count(*)",
+            has_later_runs="NOT min(run_at) <=> max(run_at)",
+        )
+        return cls(select(pages, "*", mark=literal(None)), **measured)
 
     def resuming_from(self, marks: DataFrame) -> PageIndex:
         """This index with the ``mark`` of each source, or of each run if they have ``run_at``."""
@@ -64,7 +70,10 @@ class Scan:
 
 @dataclass(frozen=True)
 class ChainScan(Scan):
-    """A scan along links. Its pages have a ``page_number``, and its runs an ``ending``.
+    """A scan along links.
+
+    Its pages have a ``page_number``. Its runs have their ``last_request``, and ``is_waiting`` if
+    nothing has landed for that.
 
     Attributes:
         visits: Every request made, with its run's ending: blank, broken, no_link or loop. That
@@ -159,57 +168,44 @@ def chain_high_water(last_request: str, ends_without_link: str, paging: ChainPag
 
 def scan_chain(index: PageIndex, paging: ChainPaging, scratch: Scratch) -> ChainScan:
     """Deliver the filled pages that each run's links lead through, from its mark or first page."""
-    pages = select(index.pages, "*", start=f"coalesce(mark, {literal(paging.first)})")
-    path = scratch.save(follow_links(_chain_nodes(pages, paging), RUN, scratch, index.size + 1))
-
-    last_pages = aggregate(
-        path, RUN, last="max_by(struct(step, request, state, next_request, link_found), step)"
-    )
-    ends = select(
-        pages.select(*RUN, "start").distinct().join(last_pages, list(RUN), "left"),
-        *RUN,
+    path = follow_links(_chain_nodes(index.pages, paging), RUN, scratch, index.size + 1)
+    path = select(
+        path,
+        *_PAGE,
+        page_number="step - 1",
+        is_last="node = last.node",
+        last_request="IF(last.link IS NULL, last.request, last.next_request)",
+        is_waiting="last.link IS NOT NULL AND NOT loops",
         ending="""CASE
+            WHEN loops THEN 'loop'
             WHEN last.state = 'broken' THEN 'broken'
-            WHEN last.link_found THEN 'loop'
-            WHEN last.state = 'filled' AND last.next_request IS NULL THEN 'no_link'
+            WHEN last.state = 'filled' AND last.link IS NULL THEN 'no_link'
             ELSE 'blank'
         END""",
-        last_request="IF(last IS NULL, start, coalesce(last.next_request, last.request))",
-        unanswered_step="""CASE
-            WHEN last IS NULL THEN 0
-            WHEN last.next_request IS NOT NULL AND NOT last.link_found THEN last.step + 1
-        END""",
     )
-    high_water = chain_high_water("last_request", "ending = 'no_link'", paging)
+    path = scratch.save(path)
+    succeeded = "ending IN ('blank', 'no_link')"
     runs = select(
-        ends,
-        "*",
+        path.where("is_last"),
+        *RUN,
+        "last_request",
+        "is_waiting",
         fault="""CASE ending
             WHEN 'broken' THEN concat(nvl('page ' || last_request, 'the first page'), ' is broken')
             WHEN 'loop' THEN concat('the links return to page ', last_request)
         END""",
-        high_water=f"IF(ending IN ('blank', 'no_link'), {high_water}, NULL)",
-    )
-    runs = scratch.save(runs)
-
-    visited = select(path, *_PAGE, "state", page_number="step").join(runs, list(RUN))
-    answered = select(
-        visited,
-        *RUN,
-        "page_number",
-        "request",
-        "ending",
-        record_count="IF(state = 'filled', record_count, 0)",
+        high_water=f"IF({succeeded}, {chain_high_water('last_request', "ending = 'no_link'", paging)}, NULL)",
     )
+    answered = path.where("page_number >= 0").select(*RUN, "ending", "page_number", "request", "record_count")
     unanswered = select(
-        runs.where("unanswered_step IS NOT NULL"),
+        path.where("is_last AND is_waiting"),
         *RUN,
         "ending",
-        page_number="unanswered_step",
+        page_number="page_number + 1",
         request="last_request",
         record_count="0",
     )
-    delivered = visited.where("state = 'filled' AND fault IS NULL")
+    delivered = path.where(f"record_count > 0 AND {succeeded}")
     return ChainScan(
         runs=runs,
         pages=select(delivered, *_PAGE, "page_number", first_position="0"),
@@ -218,18 +214,39 @@ def scan_chain(index: PageIndex, paging: ChainPaging, scratch: Scratch) -> Chain
 
 
 def _chain_nodes(pages: DataFrame, paging: ChainPaging) -> DataFrame:
-    """Pages as linked nodes. To skip a marked page, a blank copy with its link is the start."""
-    skips = "mark IS NOT NULL" if paging.resume == "skip" else "false"
-    copies = f"explode(IF({skips} AND request = mark, array(false, true), array(false)))"
-    nodes = select(
-        select(pages, "*", is_copy=copies),
+    """Pages as linked nodes, and for each run a start node that links to its first request.
+
+    Where the marked page is skipped, the start node takes over its link, and whether it is broken.
+    """
+    skips = "max(mark) IS NOT NULL" if paging.resume == "skip" else "false"
+    starts = aggregate(
+        pages,
+        RUN,
+        request="max(mark)",
+        state=f"IF({skips} AND any(request = mark AND state = 'broken'), 'broken', 'blank')",
+        next_request=f"""IF(
+            {skips}, max(link) FILTER (WHERE request = mark), coalesce(max(mark), {literal(paging.first)})
+        )""",
+        always_links=f"NOT {skips}",
+    )
+    landed = select(
+        pages,
+        *REQUEST,
+        "request",
+        "response_id",
+        "state",
+        record_count="IF(state = 'filled', record_count, 0)",
+        next_request="IF(state = 'filled', link, NULL)",
+    )
+    return select(
+        union_all([landed, starts]),
         *_PAGE,
-        node="IF(is_copy, 'resume', request_key)",
-        is_start=f"IF({skips}, is_copy, request <=> start)",
-        next_request="IF(is_copy OR state = 'filled', link, NULL)",
-        state="IF(is_copy AND state = 'filled', 'blank', state)",
+        "state",
+        "next_request",
+        node="coalesce(request_key, 'start')",
+        link=f"IF(always_links OR next_request IS NOT NULL, {request_key('next_request')}, NULL)",
+        is_start="request_key IS NULL",
     )
-    return select(nodes, "*", link=f"nullif({request_key('next_request')}, '')")
 
 
 def lookup_url(paging: LookupPaging, columns: list[str]) -> str:

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shredline.functions.coercion import COERCIONS
 from shredline.functions.hashing import row_hash
@@ -114,13 +113,16 @@ def _shred_records(
     anchored, raw_values = _explode_to_anchor(records, model, kept)
     if objects_only:
         anchored = anchored.where("_is_object")
-    cells, cell_of = _cells(model, raw_values)
+    typed, value_of = _typed_values(model, raw_values)
     by_name = sorted(model.fields, key=lambda column: column.name)
-    values = ", ".join(f"{cell_of[name]}.value AS {quoted(name)}" for name in model.columns)
-    errors = _error_array([_value_error(column, cell_of[column.name]) for column in by_name])
+    values = ", ".join(f"{value_of[name]} AS {quoted(name)}" for name in model.columns)
+    errors = _error_array(
+        [_value_error(column, raw_values[column.name], value_of[column.name]) for column in by_name]
+    )
     # A generator, so that the optimizer does not copy all this into every filter on the errors.
-    row = f"inline(transform(array({cells}), _cells -> struct({values}, {errors} AS etl_errors)))"
-    rows = anchored.selectExpr(*map(quoted, kept), "etl_child_positions", row)
+    row = f"inline(transform(array({typed}), _typed -> struct({values}, {errors} AS etl_errors)))"
+    kept = [*kept, "etl_child_positions"]
+    rows = anchored.selectExpr(*map(quoted, kept), row)
     broken_rules = [
         f"IF(({condition}) <=> false, {_error(column, rule)}, NULL)"
         for column in by_name
@@ -129,7 +131,7 @@ def _shred_records(
     if not broken_rules:
         return rows
     checked = f"IF({IS_VALID}, {_error_array(broken_rules)}, etl_errors)"
-    return rows.withColumn("etl_errors", F.expr(checked))
+    return evaluate_once(rows, *kept, *model.columns, etl_errors=checked)
 
 
 def _explode_to_anchor(
@@ -168,31 +170,27 @@ def _explode_to_anchor(
     return anchored, inherited | values_here()
 
 
-def _cells(model: Model, raw_values: Mapping[str, str]) -> tuple[str, dict[str, str]]:
-    """A struct that types all raw values, and where each column's cell lies in it as ``_cells``.
+def _typed_values(model: Model, raw_values: Mapping[str, str]) -> tuple[str, dict[str, str]]:
+    """A struct of all typed values, and where each column lies in it under the name ``_typed``.
 
-    A cell has the typed ``value`` and whether one was ``given``. All columns of a type go through
-    one expression; with one each, a wide model's code grows too large for the JVM to compile.
+    All columns of a type go through one expression. With one each, the generated code of a wide
+    model is too large for the JVM to compile, and runs slower.
     """
-    arrays, cell_of = [], {}
+    arrays, places = [], {}
     for column_type in dict.fromkeys(column.type for column in model.fields):
         names = [column.name for column in model.fields if column.type == column_type]
-        values = ", ".join(raw_values[name] for name in names)
-        cell = f"named_struct('value', {COERCIONS[column_type]('raw')}, 'given', {is_given('raw')})"
-        arrays.append(f"'{column_type}s', transform(array({values}), raw -> {cell})")
-        cell_of |= {name: f"_cells.{column_type}s[{place}]" for place, name in enumerate(names)}
-    return f"named_struct({', '.join(arrays)})", cell_of
+        raw = ", ".join(raw_values[name] for name in names)
+        arrays.append(f"'{column_type}s', transform(array({raw}), raw -> {COERCIONS[column_type]('raw')})")
+        places |= {name: f"_typed.{column_type}s[{place}]" for place, name in enumerate(names)}
+    return f"named_struct({', '.join(arrays)})", places
 
 
-def _value_error(column: Field, cell: str) -> str:
+def _value_error(column: Field, raw: str, typed: str) -> str:
     if_absent = "NULL" if column.optional else _error(column, "missing")
     if_typed = "NULL"
     if column.max_length is not None:
-        too_long = f"char_length({cell}.value) > {column.max_length}"
-        if_typed = f"IF({too_long}, {_error(column, 'too_long')}, NULL)"
-    return f"""IF(
-        {cell}.value IS NULL, IF({cell}.given, {_error(column, "type")}, {if_absent}), {if_typed}
-    )"""
+        if_typed = f"IF(char_length({typed}) > {column.max_length}, {_error(column, 'too_long')}, NULL)"
+    return f"IF({typed} IS NULL, IF({is_given(raw)}, {_error(column, 'type')}, {if_absent}), {if_typed})"
 
 
 def _error(column: Field, error: str) -> str:

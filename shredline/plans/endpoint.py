@@ -1,7 +1,9 @@
 """Endpoints: where their responses land, where the records are and which models they feed."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from shredline.errors import DeclarationError
@@ -72,3 +74,7 @@ class Endpoint:
     def is_paged(self) -> bool:
         """Whether a run can have more than one request."""
         return not (self.paging is None or isinstance(self.paging, SinglePage))
+
+    def keys_only(self, *models: Model) -> Endpoint:
+        """This endpoint reading nothing but the key columns of some of its models, or of all."""
+        return replace(self, models=[model.only(*model.keys) for model in models or self.models])

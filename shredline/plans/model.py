@@ -104,7 +104,8 @@ class Model:
             paths unless it is given.
         audit: An aggregate SQL query over one run's rows. ``{table}`` stands for this model's
             stage, and ``stage_<model>`` names any stage of the endpoint. Every result column is
-            a named check, and a value of 0 or false refuses the run.
+            a named check, and a value of 0 or false refuses the run. For outer joins and
+            subqueries see :mod:`shredline.operators.audit_queries`.
         convert: A change applied to rows after they are validated and hashed, before staging.
     """
 

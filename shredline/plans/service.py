@@ -5,6 +5,7 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 from shredline.errors import DeclarationError, UnknownNameError
+from shredline.functions.sql_text import literal
 from shredline.plans.endpoint import Endpoint
 from shredline.plans.paging import Paging, SinglePage
 
@@ -72,6 +73,20 @@ class Service:
         return by_name[name]
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Some endpoints of a service, for one of its accounts or for all."""
+
+    service: Service
+    endpoints: Sequence[Endpoint]
+    account: str | None
+
+    @property
+    def condition(self) -> str:
+        """A SQL condition for the runs of the selected accounts."""
+        return "true" if self.account is None else f"source_name = {literal(self.account)}"
+
+
 @dataclass(frozen=True)
 class Registry:
     """All services that a deployment loads."""
@@ -90,10 +105,15 @@ class Registry:
         """Every name that selects something to load: services and their declared accounts."""
         return [name for service in self.services for name in (service.name, *service.sources)]
 
-    def service_of(self, source: str) -> Service:
-        """The service that has this name or an account of this name."""
+    def select(self, source: str, endpoint: str | None = None) -> Selection:
+        """What the name of a service or account, and optionally of one endpoint, stands for.
+
+        Raises:
+            UnknownNameError: If there is no such source or endpoint; it lists those there are.
+        """
         for service in self.services:
             if source == service.name or source in service.sources:
-                return service
+                endpoints = (service.endpoint(endpoint),) if endpoint else service.endpoints
+                return Selection(service, endpoints, None if source == service.name else source)
         available = ", ".join(self.source_names)
         raise UnknownNameError(f"there is no source {source!r}; available: {available}")

@@ -78,11 +78,11 @@ def chain_progress(index: PageIndex, paging: ChainPaging, scratch: Scratch) -> D
         "pages",
         "records",
         state="""CASE
-            WHEN unanswered_step IS NOT NULL THEN 'waiting'
+            WHEN is_waiting THEN 'waiting'
             WHEN fault IS NOT NULL THEN 'failed'
             ELSE 'complete'
         END""",
-        awaited_request="IF(unanswered_step IS NULL, NULL, last_request)",
+        awaited_request="IF(is_waiting, last_request, NULL)",
     )
 
 
