@@ -3,3 +3,21 @@
 It is slow and obvious, and shares only the declarations with the library. Tests compare the Spark
 jobs with it.
 """
+
+from inspect import isfunction
+
+from tests.sequential import loads, reads, reports
+
+# For each job by name, a function from landed tables to the rows that the job should return.
+EXPECTED = {
+    name: function
+    for module in (loads, reads, reports)
+    for name, function in vars(module).items()
+    if isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+}
+# Columns that have no single right value, and are left out of those rows.
+FREE_COLUMNS = {
+    "load_all_sources": ["message"],
+    "commit_ticker_watermarks": ["etl_updated_at"],
+    "extract_records": ["record_json"],
+}

@@ -29,6 +29,7 @@ load_weather_hourly = _final_table(WEATHER, weather.HOURLY)
 load_weather_daily = _final_table(WEATHER, weather.DAILY)
 load_transactions = _final_table(catalog.TRANSACTIONS, billing.TRANSACTION_ITEM)
 load_invoices = _final_table(INVOICES, billing.INVOICE_PAYMENT)
+publish_to_database = _final_table(catalog.POSTS)
 rebuild_tickers = _final_table(TICKERS)
 
 

@@ -127,7 +127,7 @@ def audit_scorecard(landed):
             yield source, at, name, number, value != 0, 0 not in checks.values()
 
 
-def invoice_totals(run):
+def totals_of_invoices(run):
     """Id, total, counts of lines and payments, and their sums, for each invoice of a run."""
     lines, payments = defaultdict(list), defaultdict(list)
     for row in run.rows["invoice_lines"]:
@@ -141,7 +141,7 @@ def invoice_totals(run):
 
 def audit_invoice_payments(landed):
     for run in landed.runs(INVOICES):
-        for totals in invoice_totals(run) if run.ok else ():
+        for totals in totals_of_invoices(run) if run.ok else ():
             _, total, _, _, billed, paid = totals
             yield run.source, run.at, *totals, abs(total - billed) < 0.005, abs(paid - billed) < 0.005
 
