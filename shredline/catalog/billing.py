@@ -64,13 +64,17 @@ TRANSACTION_ITEM = Model(
     ],
 )
 
-_LANDING = Landing("billing_responses", shared=True)
+
+def _endpoint(name: str, *models: Model) -> Endpoint:
+    """Both endpoints land in one table, and hold their records under their own name."""
+    return Endpoint(name, models, Landing("billing_responses", endpoint_name=name), entrypoint=name)
+
 
 SERVICE = Service(
     "billing",
     [
-        Endpoint("invoices", [INVOICE, INVOICE_LINE, INVOICE_PAYMENT], _LANDING, "invoices"),
-        Endpoint("transactions", [TRANSACTION, TRANSACTION_ITEM], _LANDING, "transactions"),
+        _endpoint("invoices", INVOICE, INVOICE_LINE, INVOICE_PAYMENT),
+        _endpoint("transactions", TRANSACTION, TRANSACTION_ITEM),
     ],
     base_url="https://billing.example",
     sources=["billing-main"],

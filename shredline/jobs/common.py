@@ -5,21 +5,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shredline.functions.sql_text import literal
+from shredline.functions.sql_text import literal, schema_text
 from shredline.loading.reading import Backlog, Delivery, Reading
 from shredline.loading.staging import Stage, stage_backlog
 from shredline.operators.answers import parse_answers, settle, summarise_responses
 from shredline.operators.frames import cached, union_all
 from shredline.operators.scans import PageIndex
 from shredline.operators.shred import shred
+from shredline.operators.watermarks import WATERMARK_COLUMNS
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch
 from shredline.sinks.warehouse import Warehouse
 from shredline.sources.landing import LandingZone
 
-WATERMARK_TABLE = "api_watermark"
-
 
 def backlog_of(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> Backlog:
     """All landed runs of an endpoint."""
@@ -86,6 +85,11 @@ def published_before(spark: SparkSession, data_dir: str, model: Model) -> DataFr
     return LandingZone(spark, data_dir).table(f"published_{model.name}")
 
 
+def watermarks_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watermark table as it was before the first landed run."""
+    return LandingZone(spark, data_dir).table("api_watermark", schema_text(WATERMARK_COLUMNS))
+
+
 def warehouse_from(
     spark: SparkSession, data_dir: str, *models: Model, watermarks: bool = False
 ) -> Warehouse:
@@ -96,8 +100,7 @@ def warehouse_from(
         for model in models
     ]
     if watermarks:
-        stored = LandingZone(spark, data_dir).table(WATERMARK_TABLE)
-        copies.append(partial(warehouse.watermarks().overwrite, stored))
+        copies.append(partial(warehouse.watermarks().overwrite, watermarks_before(spark, data_dir)))
     concurrently(spark, copies)
     return warehouse
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shredline.catalog import CHARGES, PRODUCTS, TICKERS
 from shredline.catalog.quotes import TICKER
 from shredline.jobs.common import (
-    WATERMARK_TABLE,
     backlog_of,
     for_each_endpoint,
     index_of,
     read_target,
     warehouse_from,
+    watermarks_before,
 )
 from shredline.loading import load_backlog
 from shredline.operators.frames import RUN, aggregate, select
@@ -55,7 +55,7 @@ def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     runs = aggregate(landed, WATERMARK_KEYS, runs="count(DISTINCT run_at)", last="max(run_at)")
     return select(
-        zone.table(WATERMARK_TABLE).join(runs, list(WATERMARK_KEYS), "full"),
+        watermarks_before(spark, data_dir).join(runs, list(WATERMARK_KEYS), "full"),
         *WATERMARK_KEYS,
         resume_from=MARK,
         uncommitted=f"coalesce(watermark_staged, '') != '' AND NOT watermark_staged <=> {MARK}",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import LOOKUPS_BY_PATH
-from shredline.catalog.geo import BY_PARAMS, BY_PATH, INPUT_TABLE, LOCATION
+from shredline.catalog.geo import BY_PARAMS, BY_PATH, INPUT_SCHEMA, INPUT_TABLE, LOCATION
 from shredline.jobs.common import answers_of
 from shredline.operators.frames import RUN, aggregate, select
 from shredline.operators.scans import lookup_url
@@ -15,7 +15,7 @@ _REQUEST = [*RUN, "request"]
 
 def lookup_request_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs, by path and by parameters, of each distinct address and site among the inputs."""
-    inputs = LandingZone(spark, data_dir).table(INPUT_TABLE).where("ip IS NOT NULL")
+    inputs = LandingZone(spark, data_dir).table(INPUT_TABLE, INPUT_SCHEMA).where("ip IS NOT NULL")
     values = ["ip", "site"]
     pairs = aggregate(select(inputs, "ip", site="coalesce(site, '')"), values, rows="count(*)")
     return select(
@@ -33,7 +33,7 @@ def lookup_enrich_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     Each answer is parsed once and joined as one narrow row, so that Spark can split the inputs
     of a very frequent address over several tasks. Rows without an address skip the join.
     """
-    inputs = LandingZone(spark, data_dir).table(INPUT_TABLE)
+    inputs = LandingZone(spark, data_dir).table(INPUT_TABLE, INPUT_SCHEMA)
     pages = answers_of(spark, data_dir, LOOKUPS_BY_PATH)
     locations = shred(pages, LOOKUPS_BY_PATH, LOCATION, keep=["request", "fault"], objects_only=False)
     answers = select(
@@ -60,7 +60,7 @@ def lookup_unmatched_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that the inputs call for but that never landed, and answers that nobody asked for."""
     zone = LandingZone(spark, data_dir)
     addresses = aggregate(
-        zone.table(INPUT_TABLE).where("ip IS NOT NULL"), [*RUN, "ip"], input_rows="count(*)"
+        zone.table(INPUT_TABLE, INPUT_SCHEMA).where("ip IS NOT NULL"), [*RUN, "ip"], input_rows="count(*)"
     )
     urls = f"explode(array({lookup_url(BY_PATH, ['ip'])}, {lookup_url(BY_PARAMS, ['ip'])}))"
     expected = select(addresses, *RUN, "input_rows", request=urls)

@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, PRODUCTS, TICKERS
 from shredline.functions.coercion import as_int, as_str
-from shredline.jobs.common import (
-    WATERMARK_TABLE,
-    backlog_of,
-    for_each_endpoint,
-    from_delivery,
-    index_of,
-)
+from shredline.jobs.common import backlog_of, for_each_endpoint, from_delivery, index_of, watermarks_before
 from shredline.loading.reading import Delivery, Reading
 from shredline.operators.answers import (
     REQUEST,
@@ -110,7 +104,7 @@ def scan_chain_resume(spark: SparkSession, data_dir: str, resume: Resume = "rere
     ``resume="skip"`` that page is left out.
     """
     scratch = Scratch.until_exit(spark)
-    watermarks = LandingZone(spark, data_dir).table(WATERMARK_TABLE)
+    watermarks = watermarks_before(spark, data_dir)
     page_number = "page_number + 1" if resume == "skip" else "page_number"
 
     def resumed(endpoint: Endpoint) -> DataFrame:

@@ -17,7 +17,8 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def keys(rows: DataFrame, model: Model) -> DataFrame:
         return estimate_keys(rows.where(IS_VALID), model)
 
-    large = [PRODUCTS.keys_only(), CHARGES.keys_only(), TICKERS.keys_only(), WEATHER.keys_only(weather.HOURLY)]
+    large = [endpoint.keys_only() for endpoint in (PRODUCTS, CHARGES, TICKERS)]
+    large.append(WEATHER.keys_only(weather.HOURLY))
     of_endpoint = partial(for_each_model, spark, data_dir, compute=keys)
     return for_each_endpoint(spark, large, of_endpoint).drop("endpoint_name")
 

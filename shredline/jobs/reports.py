@@ -10,8 +10,8 @@ from shredline.jobs.common import for_each_endpoint, from_delivery, stage_of
 from shredline.jobs.loads import load_charges
 from shredline.loading.reading import Delivery
 from shredline.operators import monitoring
-from shredline.operators.audits import assess_runs
-from shredline.operators.frames import RUN, aggregate, newest, select
+from shredline.operators.audits import apply_audit_queries, assess_runs
+from shredline.operators.frames import RUN, aggregate, attach, newest, select
 from shredline.plans import Endpoint
 
 
@@ -53,7 +53,7 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     observations = newest(reported, moment, RUN).drop(*RUN)
     pairs = select(
-        stage.accepted(weather.HOURLY).join(observations, moment),
+        attach(stage.accepted(weather.HOURLY), observations, moment),
         lead_hours=hours_until("run_at", "hourly_dt"),
         error="temp - observed",
     )
@@ -71,7 +71,8 @@ def _outcomes(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint])
 
     def assess(delivery: Delivery) -> DataFrame:
         rows = {model.name: delivery.rows(model) for model in delivery.endpoint.models}
-        return assess_runs(delivery.runs, rows, delivery.endpoint).select(*RUN, "outcome")
+        assessed = assess_runs(delivery.runs, rows, delivery.endpoint)
+        return apply_audit_queries(assessed, rows, delivery.endpoint).select(*RUN, "outcome")
 
     return for_each_endpoint(
         spark, endpoints, lambda endpoint: from_delivery(spark, data_dir, endpoint, assess)

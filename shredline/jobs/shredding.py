@@ -52,7 +52,7 @@ def shred_scalar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shred_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integer ``k`` in each event's JSON properties, or why there is none."""
-    events = LandingZone(spark, data_dir).table("events")
+    events = LandingZone(spark, data_dir).table("events", "event_id bigint, props string")
     shredded = shred_column(events, "props", EVENT_PROPS, keep=["event_id"])
     error = "IF(etl_malformed, 'malformed', get(etl_errors, 0).error)"
     return select(shredded, "event_id", "k", error=error)

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, INVOICES, LISTINGS, PRODUCTS, TICKERS
 from shredline.catalog.shop import REVIEW
-from shredline.jobs.common import answers_of, for_each_endpoint, for_each_model, from_delivery, with_model_name
+from shredline.jobs.common import (
+    answers_of,
+    for_each_endpoint,
+    for_each_model,
+    from_delivery,
+    with_model_name,
+)
 from shredline.loading.reading import Delivery
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.profiling import count_column_errors

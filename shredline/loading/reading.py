@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import REQUEST, parse_answers
-from shredline.operators.frames import RUN, select
+from shredline.operators.frames import RUN, attach, select
 from shredline.operators.scans import PageIndex, lookup_requests, scan_lookups, scan_pages
 from shredline.operators.shred import shred
 from shredline.plans import Endpoint, LookupPaging, Model
@@ -45,8 +45,19 @@ class Backlog:
         return self._narrowed(lambda rows: rows.where(condition))
 
     def without(self, runs: DataFrame) -> Backlog:
-        """The runs that are not among the given ones."""
-        return self._narrowed(lambda rows: rows.join(runs.select(*RUN), list(RUN), "anti"))
+        """The runs that are not among the given ones.
+
+        The earliest of them is looked up first. As a filter, it lets the scan skip the files of
+        older runs, so that a load does not read the bodies of all loads before it.
+        """
+
+        def others(rows: DataFrame) -> DataFrame:
+            return attach(rows, runs.select(*RUN), RUN, "anti")
+
+        own_runs = (self.responses if self.requests is None else self.requests).select(*RUN).distinct()
+        [earliest] = others(own_runs).selectExpr("unix_micros(min(run_at))").first()
+        recent = self.where("false" if earliest is None else f"run_at >= timestamp_micros({earliest})")
+        return recent._narrowed(others)
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Backlog:
         requests = None if self.requests is None else narrow(self.requests)

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shredline.loading.reading import Backlog, Delivery, Reading
-from shredline.operators.audits import assess_runs
-from shredline.operators.frames import RUN, select
+from shredline.operators.audits import apply_audit_queries, assess_runs
+from shredline.operators.frames import RUN, attach, select
 from shredline.operators.resume import carry_marks, possible_moves, resume_marks
 from shredline.operators.shred import prepare_for_stage
 from shredline.plans import Model
@@ -49,12 +49,12 @@ class Stage:
     def accepted(self, model: Model) -> DataFrame:
         """A model's rows from the runs that may be published."""
         refused = self.runs.where("outcome != 'ok'")
-        return self.tables[model.name].join(refused, list(self.unit), "anti")
+        return attach(self.tables[model.name], refused, self.unit, "anti")
 
     def kept(self, model: Model) -> DataFrame:
         """A model's rows from the runs that an audit refused."""
         refused = self.runs.where(f"outcome IN {KEPT_OUTCOMES}")
-        return self.tables[model.name].join(refused, list(self.unit), "semi")
+        return attach(self.tables[model.name], refused, self.unit, "semi")
 
 
 def stage_delivery(delivery: Delivery, scratch: Scratch, unit: tuple[str, ...] = RUN) -> Stage:
@@ -66,11 +66,11 @@ def stage_delivery(delivery: Delivery, scratch: Scratch, unit: tuple[str, ...] =
     models = delivery.endpoint.models
     written = concurrently(scratch.spark, [partial(write, model) for model in models])
     tables = {model.name: table for model, table in zip(models, written)}
-    runs, outcomes = scratch.save_measured(
-        assess_runs(delivery.runs, tables, delivery.endpoint, unit),
-        **{outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES},
-    )
-    return Stage(tables, runs, outcomes, unit)
+    runs = assess_runs(delivery.runs, tables, delivery.endpoint, unit)
+    if any(model.audit for model in models):
+        runs = apply_audit_queries(scratch.save(runs), tables, delivery.endpoint, unit)
+    counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
+    return Stage(tables, *scratch.save_measured(runs, **counts), unit)
 
 
 def stage_backlog(backlog: Backlog, scratch: Scratch) -> Stage:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import column_list, literal, quoted
 from shredline.operators.audit_queries import run_audit_query
-from shredline.operators.frames import RUN, aggregate, select, union_all
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.operators.shred import IS_VALID
-from shredline.plans import Endpoint, Model
+from shredline.plans import Endpoint
 
 
 def audit_grain(rows: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -59,30 +59,23 @@ def assess_runs(
     Returns:
         The runs with ``row_counts`` by model, ``rows_published``, a ``message`` that explains a
         failure, and the first ``outcome`` that applies: read (the scan failed), invalid (a row
-        has an error), grain (a key comes twice), audit (an audit query failed) or ok.
+        has an error), grain (a key comes twice) or ok.
     """
     assessed = runs.join(_row_findings(rows, endpoint, unit), list(unit), "left")
-    audited = [model for model in endpoint.models if model.audit]
-    if audited:
-        failures = _failed_audits(runs, rows, endpoint, audited, unit)
-        assessed = assessed.join(failures, list(unit), "left")
-    audit_message = "'failed audits: ' || _failed" if audited else literal(None)
     counts = {model.name: f"coalesce(_rows_{model.name}, 0)" for model in endpoint.models}
     assessed = select(
         assessed,
         *(name for name in runs.columns if name != "fault"),
-        outcome=f"""CASE
+        outcome="""CASE
             WHEN fault IS NOT NULL THEN 'read'
             WHEN _invalid > 0 THEN 'invalid'
             WHEN _repeated > 0 THEN 'grain'
-            WHEN {audit_message} IS NOT NULL THEN 'audit'
             ELSE 'ok'
         END""",
-        message=f"""coalesce(
+        message="""coalesce(
             fault,
             concat('invalid rows: ', _invalid, ', such as ', _error),
-            concat('repeated keys: ', _repeated, ', such as in ', _repeating_model),
-            {audit_message}
+            concat('repeated keys: ', _repeated, ', such as in ', _repeating_model)
         )""",
         row_counts=f"map({', '.join(f'{literal(name)}, {sql}' for name, sql in counts.items())})",
     )
@@ -90,6 +83,33 @@ def assess_runs(
     return select(assessed, "*", rows_published=f"IF(outcome = 'ok', {total}, 0)")
 
 
+def apply_audit_queries(
+    assessed: DataFrame, rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str] = RUN
+) -> DataFrame:
+    """Give the outcome ``audit`` to the runs that fail a model's query, naming all failed checks.
+
+    The queries see only runs that are ok so far, and so can rely on valid rows and distinct keys.
+    """
+    audited = [model for model in endpoint.models if model.audit]
+    if not audited:
+        return assessed
+    runs = assessed.where("outcome = 'ok'").select(*unit)
+    sound = {name: attach(staged, runs, unit, "semi") for name, staged in rows.items()}
+    results = union_all(run_audit_query(runs, sound, endpoint, model, unit) for model in audited)
+    failures = aggregate(
+        results.selectExpr(*unit, "inline(checks)").where("NOT passed"),
+        unit,
+        _failed="array_join(sort_array(collect_set(audit_name)), ', ')",
+    )
+    changed = {
+        "outcome": "IF(_failed IS NULL, outcome, 'audit')",
+        "message": "coalesce(message, 'failed audits: ' || _failed)",
+        "rows_published": "IF(_failed IS NULL, rows_published, 0)",
+    }
+    unchanged = (name for name in assessed.columns if name not in changed)
+    return select(assessed.join(failures, list(unit), "left"), *unchanged, **changed)
+
+
 def _row_findings(
     rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str]
 ) -> DataFrame:
@@ -117,16 +137,3 @@ def _row_findings(
             for model in endpoint.models
         },
     )
-
-
-def _failed_audits(
-    runs: DataFrame,
-    rows: Mapping[str, DataFrame],
-    endpoint: Endpoint,
-    audited: Sequence[Model],
-    unit: Sequence[str],
-) -> DataFrame:
-    """The runs that fail any audit query, each with the names of all its failed checks."""
-    results = union_all(run_audit_query(runs, rows, endpoint, model, unit) for model in audited)
-    failed = results.selectExpr(*unit, "inline(checks)").where("NOT passed")
-    return aggregate(failed, unit, _failed="array_join(sort_array(collect_set(audit_name)), ', ')")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
 from shredline.operators.chains import follow_links
-from shredline.operators.frames import RUN, aggregate, select, union_all
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.operators.scans import PageIndex, chain_high_water
 from shredline.operators.windows import with_preceding
 from shredline.plans import ChainPaging
@@ -57,7 +57,7 @@ def chain_moves(
     without_mark = starts.where(f"request <=> {literal(paging.first)}").drop("request")
     if paging.resume == "skip":
         onward = select(starts, *RUN, link="request", onward_mark="mark")
-        skipped = linked.where("link IS NOT NULL").join(onward, [*RUN, "link"], "left")
+        skipped = attach(linked.where("link IS NOT NULL"), onward, [*RUN, "link"], "left")
         starts = select(skipped, *RUN, "request", mark="coalesce(onward_mark, mark)")
     from_mark = starts.where("request IS NOT NULL AND mark IS NOT NULL")
     return union_all([from_mark.withColumnRenamed("request", "origin"), without_mark])
@@ -65,10 +65,11 @@ def chain_moves(
 
 def _with_targets(pages: DataFrame, paging: ChainPaging) -> DataFrame:
     """Add the filled page that each page links to, or else the ``mark`` that a scan reaches there."""
-    targets = select(pages, *RUN, link="request", target_id="response_id", target_state="state")
+    linkable = pages.where("request IS NOT NULL")
+    targets = select(linkable, *RUN, link="request", target_id="response_id", target_state="state")
     reached = chain_high_water("coalesce(link, request)", "link IS NULL", paging)
     return select(
-        pages.drop("mark").join(targets, [*RUN, "link"], "left"),
+        attach(pages.drop("mark"), targets, [*RUN, "link"], "left"),
         "*",
         parent=f"IF(target_state = 'filled', string(target_id), {_TOP})",
         mark=f"IF(coalesce(target_state, 'blank') = 'blank', {reached}, NULL)",

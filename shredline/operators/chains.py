@@ -6,12 +6,14 @@ long ones by joins.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import column_list
-from shredline.operators.frames import aggregate, evaluate_once, select
+from shredline.operators.frames import aggregate, attach, evaluate_once, select
 from shredline.operators.windows import split_by_group_size
+from shredline.session import concurrently
 from shredline.sinks.folders import Scratch
 
 MAX_CHAIN_ROWS = "spark.shredline.maxChainRows"
@@ -90,19 +92,22 @@ def _follow_by_joins(nodes: DataFrame, by: Sequence[str], scratch: Scratch, size
     on_node = [*by, "node"]
     path = select(nodes.where("is_start"), *on_node, step="0")
     jumps = select(nodes.where("link IS NOT NULL"), *on_node, _to="link")
-    stride = 1
-    while stride < size:
-        further = select(path.join(jumps, on_node), *by, node="_to", step=f"step + {stride}")
-        first_visits = aggregate(path.unionByName(further), on_node, step="min(step)")
-        path, measured = scratch.save_measured(first_visits, last_step="coalesce(max(step), 0)")
-        stride *= 2
-        if measured["last_step"] < stride - 1:
-            break
-        onward = select(jumps, *by, _via="node", _to="_to")
+    for doublings in range(1, size.bit_length() + 1):
+        further = select(path.join(jumps, on_node), *by, node="_to", step=f"step + {2 ** (doublings - 1)}")
+        longer = aggregate(path.unionByName(further), on_node, step="min(step)")
+        onward = select(jumps, *by, "_to", _via="node")
         doubled = select(jumps, *on_node, _via="_to").join(onward, [*by, "_via"])
-        jumps = scratch.save(doubled.drop("_via"))
+        (path, measured), jumps = concurrently(
+            scratch.spark,
+            [
+                partial(scratch.save_measured, longer, steps="coalesce(max(step), 0) + 1"),
+                partial(scratch.save, doubled.drop("_via")),
+            ],
+        )
+        if measured["steps"] < 2**doublings:
+            break
     visits = scratch.save(nodes.join(path, on_node))
     ends = select(aggregate(visits, by, last=f"max_by({_hop(nodes, by)}, step)"), "*", node="last.link")
     ends = ends.join(visits.select(*on_node, "step"), on_node, "left")
     ends = select(ends, *by, "last", loops="step IS NOT NULL")
-    return visits.join(ends, list(by))
+    return attach(visits, ends, by)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shredline.functions.hashing import hash_text, hex_text
 from shredline.functions.sql_text import column_list, literal, quoted
-from shredline.operators.frames import RUN, aggregate, evaluate_once, names_frame, newest, select
+from shredline.operators.frames import RUN, aggregate, attach, evaluate_once, names_frame, newest, select
 from shredline.plans import Field, Model
 
 
@@ -35,7 +35,7 @@ def abandoned_children(
         list(parent_keys),
         _parent_run="max(struct(run_at, source_name))",
     )
-    joined = newest(children, child.keys, RUN).join(last_parents, list(parent_keys))
+    joined = attach(newest(children, child.keys, RUN), last_parents, list(parent_keys))
     abandoned = joined.where("struct(run_at, source_name) < _parent_run")
     return select(abandoned, *children.columns, parent_run_at="_parent_run.run_at")
 

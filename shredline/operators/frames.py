@@ -46,6 +46,18 @@ def newest(rows: DataFrame, by: Sequence[str], order: Sequence[str], **aggregate
     return aggregate(rows, by, _last=last, **aggregates).select(*by, "_last.*", *aggregates)
 
 
+def attach(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to details that come once per key, where one key may have many of the rows.
+
+    Adaptive execution splits a hot key over several tasks only if both sides come straight from
+    a shuffle and no later step relies on the join's partitioning. Joining on a struct of the keys
+    makes sure of both. It also makes null equal to null.
+    """
+    key = f"struct({column_list(on)})"
+    keyed_details = select(details, "*", _join_key=key).drop(*on)
+    return select(rows, "*", _join_key=key).join(keyed_details, "_join_key", how).drop("_join_key")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a while. What a lost executor held is computed again."""

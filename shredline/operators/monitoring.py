@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shredline.functions.times import utc_day
-from shredline.operators.frames import aggregate, select
+from shredline.operators.frames import aggregate, attach, select
 
 _SOURCE = ["endpoint_name", "source_name"]
 
@@ -43,7 +43,7 @@ def freshness(run_log: DataFrame) -> DataFrame:
         last_outcome="max_by(outcome, run_at)",
         last_ok_at="max(run_at) FILTER (WHERE outcome = 'ok')",
     )
-    failures = run_log.where("outcome != 'ok'").join(sources.where("last_outcome != 'ok'"), _SOURCE)
+    failures = attach(run_log.where("outcome != 'ok'"), sources.where("last_outcome != 'ok'"), _SOURCE)
     recent = aggregate(
         failures.where("last_ok_at IS NULL OR run_at > last_ok_at"), _SOURCE, failures_since="count(*)"
     )

@@ -6,7 +6,7 @@ start, so each of them is accepted exactly if it starts after the last bad row o
 
 from pyspark.sql import DataFrame
 
-from shredline.operators.frames import RUN, aggregate, select
+from shredline.operators.frames import RUN, aggregate, attach, select
 from shredline.operators.scans import PageIndex, is_page_offset
 from shredline.operators.windows import with_preceding
 from shredline.plans import OffsetPaging
@@ -42,7 +42,7 @@ def offset_moves(
     last_bad = aggregate(delivered, [*RUN, "last_block"], bad="max(struct(request, etl_position))")
 
     starts = select(
-        scans.join(last_bad, [*RUN, "last_block"], "left"),
+        attach(scans, last_bad, [*RUN, "last_block"], "left"),
         "*",
         origin=f"explode(sequence(first_page, first_page + {paging.page_size - 1}))",
     )

@@ -14,7 +14,7 @@ from shredline.functions.sql_text import literal
 from shredline.functions.urls import params_url, path_url
 from shredline.operators.answers import REQUEST, request_key
 from shredline.operators.chains import follow_links
-from shredline.operators.frames import RUN, aggregate, select, union_all
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.plans import ChainPaging, CursorPaging, LookupPaging, OffsetPaging
 from shredline.sinks.folders import Scratch
 
@@ -49,7 +49,7 @@ class PageIndex:
     def resuming_from(self, marks: DataFrame) -> PageIndex:
         """This index with the ``mark`` of each source, or of each run if they have ``run_at``."""
         on = [name for name in RUN if name in marks.columns]
-        marked = self.pages.drop("mark").join(marks.select(*on, "mark"), on, "left")
+        marked = attach(self.pages.drop("mark"), marks.select(*on, "mark"), on, "left")
         return replace(self, pages=marked)
 
 
@@ -130,7 +130,7 @@ def scan_offsets(index: PageIndex, paging: OffsetPaging, scratch: Scratch) -> Sc
     )
     scanned = scratch.save(
         select(
-            pages.join(ends, list(RUN)),
+            attach(pages, ends, RUN),
             *_PAGE,
             "start",
             fault="""IF(
@@ -271,9 +271,7 @@ def scan_lookups(index: PageIndex, requests: DataFrame, scratch: Scratch) -> Sca
     matched = scratch.save(requests.distinct().join(answers, [*RUN, "request"], "left"))
     problem = "IF(response_id IS NULL, ' has no answer', ' is unreadable: ' || fault)"
     runs = aggregate(matched, RUN, fault=f"min(concat(request, {problem}))")
-    delivered = matched.where("response_id IS NOT NULL").join(
-        runs.where("fault IS NULL"), list(RUN), "semi"
-    )
+    delivered = attach(matched.where("response_id IS NOT NULL"), runs.where("fault IS NULL"), RUN, "semi")
     return Scan(
         runs=select(runs, "*", high_water=literal(None)),
         pages=select(delivered, *_PAGE, first_position="0"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredline.functions.sql_text import column_list, quoted
-from shredline.operators.frames import aggregate, select, union_all
+from shredline.operators.frames import aggregate, attach, select, union_all
 from shredline.sinks.folders import Scratch
 
 MAX_WINDOW_ROWS = "spark.shredline.maxWindowRows"
@@ -42,13 +42,12 @@ def split_by_group_size(
     """
     if at_most <= limit:
         return Split(rows)
-    keyed = select(rows, "*", _group=f"struct({column_list(by)})")
-    sizes = aggregate(keyed, ["_group"], _size="count(*)").where(f"_size > {limit}")
+    sizes = aggregate(rows, by, _size="count(*)").where(f"_size > {limit}")
     large_groups, measured = scratch.save_measured(sizes, largest="max(_size)")
     if measured["largest"] is None:
         return Split(rows)
-    small, large = (keyed.join(large_groups, "_group", how) for how in ("anti", "semi"))
-    return Split(small.drop("_group"), large.drop("_group"), measured["largest"])
+    small, large = (attach(rows, large_groups, by, how) for how in ("anti", "semi"))
+    return Split(small, large, measured["largest"])
 
 
 def with_preceding(

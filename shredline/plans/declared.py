@@ -50,7 +50,12 @@ def _object(kind: type, **nested: Reader) -> Reader:
 
 
 def _list(read_item: Reader) -> Reader:
-    return lambda declared: [read_item(item) for item in declared]
+    def read(declared: Any) -> list[Any]:
+        if not isinstance(declared, list):
+            raise DeclarationError(f"expected a list, not {declared!r}")
+        return [read_item(item) for item in declared]
+
+    return read
 
 
 def _one_of(**kinds: type) -> Reader:

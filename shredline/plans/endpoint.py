@@ -19,12 +19,12 @@ class Landing:
     Attributes:
         table: The table's name in the landing zone.
         request_column: The column with the offset, cursor or URL requested, if there is paging.
-        shared: Whether several endpoints share the table, told apart by ``endpoint_name``.
+        endpoint_name: If endpoints share the table, what its rows have in the column of this name.
     """
 
     table: str
     request_column: str | None = None
-    shared: bool = False
+    endpoint_name: str | None = None
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Endpoint:
     """One listing of a web service and the tables that it is loaded into.
 
     Attributes:
-        name: The name under which its runs are logged and its watermarks are kept.
+        name: The name, unique within a warehouse, under which its runs and watermarks are kept.
         models: The tables that each record feeds, parents first.
         landing: Where its responses land.
         entrypoint: The dotted path from a body to its records; without one, the body itself.

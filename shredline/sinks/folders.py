@@ -45,6 +45,10 @@ class Folder:
         """The path with its file system, as tools other than Spark need it."""
         return self._file_system.makeQualified(self._location).toUri().toString()
 
+    def contains(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._file_system.exists(self._hadoop_path(self._location, name))
+
     def file_sizes(self) -> dict[str, int]:
         """The bytes of each entry by name, leaving out the hidden ones that Spark ignores."""
         if not self._file_system.exists(self._location):

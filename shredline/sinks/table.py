@@ -8,17 +8,20 @@ the files that are current. A change writes new files and then the next list.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shredline.errors import ConcurrentWriteError, UnknownNameError
-from shredline.functions.sql_text import schema_text
+from shredline.functions.sql_text import quoted, schema_text
 from shredline.sinks.folders import Folder, unique_name
 
 _SMALL_FILE_BYTES = 4 << 20
 _FULL_FILE_BYTES = 32 << 20
+_MAX_SMALL_FILES = 30
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,11 @@ class Version:
     files: Mapping[str, int] = field(default_factory=dict)
     receipts: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def small_files(self) -> set[str]:
+        """The files that are cheaper to rewrite than to keep apart."""
+        return {name for name, size in self.files.items() if size < _SMALL_FILE_BYTES}
+
     def followed_by(self, **changes: object) -> Version:
         """The next state, which differs from this one in the given attributes."""
         return replace(self, number=self.number + 1, **changes)
@@ -60,12 +68,15 @@ class Table:
 
     def current(self) -> Version:
         """The table's latest committed state."""
-        latest = max(self._versions.file_sizes(), default=None)
-        return Version(**json.loads(self._versions.read_text(latest))) if latest else Version()
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
+        return Version(**json.loads(self._versions.read_text(f"{latest}.json"))) if latest else Version()
 
     def exists(self) -> bool:
         """Whether anything was ever committed to the table."""
-        return bool(self._versions.file_sizes())
+        return not self._lacks(1)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The table's rows as they are now, or in a given state; later changes do not show."""
@@ -83,7 +94,7 @@ class Table:
         if receipt:
             version = replace(version, receipts={**version.receipts, receipt.writer: receipt.batch})
         text = json.dumps(asdict(version))
-        if not self._versions.create_text(f"{version.number:012}.json", text):
+        if not self._versions.create_text(f"{version.number}.json", text):
             raise ConcurrentWriteError(f"another writer has changed {self.path}")
 
     def create(self, columns: Mapping[str, str]) -> None:
@@ -97,10 +108,11 @@ class Table:
         self.commit(base.followed_by(columns=dict(rows.dtypes), files=self._write_files(rows)))
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows, and any columns that are new."""
+        """Add rows, and any columns that are new. Small files are combined once they are many."""
         base = self.current()
         columns = {**base.columns, **dict(rows.dtypes)}
-        files = {**base.files, **self._write_files(rows)}
+        combined = base.small_files if len(base.small_files) > _MAX_SMALL_FILES else set()
+        files = self._rewrite(base, combined) | self._write_files(rows)
         self.commit(base.followed_by(columns=columns, files=files), receipt)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: Receipt | None = None) -> None:
@@ -113,17 +125,26 @@ class Table:
         Only files that hold one of the keys are rewritten, and small ones, to keep them few.
         """
         columns = {**base.columns, **dict(rows.dtypes)}
-        files = self._write_files(rows)
-        if base.files:
-            new_keys = self._read_files(files, {key: columns[key] for key in keys})
-            outdated = {name for name, size in base.files.items() if size < _SMALL_FILE_BYTES}
-            outdated |= self._files_with_keys(base.files.keys() - outdated, new_keys)
-            files |= {name: size for name, size in base.files.items() if name not in outdated}
-            if outdated:
-                remaining = self._read_files(outdated, columns).join(new_keys, list(keys), "anti")
-                file_count = 1 + sum(base.files[name] for name in outdated) // _FULL_FILE_BYTES
-                files |= self._write_files(remaining.coalesce(file_count))
-        return base.followed_by(columns=columns, files=files)
+        kept, added = base.files, self._write_files(rows)
+        if kept and added:
+            new_keys = self._read_files(added, {key: columns[key] for key in keys})
+            touched = self._files_with_keys(base.files.keys() - base.small_files, new_keys)
+            kept = self._rewrite(base, touched | base.small_files, without=new_keys)
+        return base.followed_by(columns=columns, files={**kept, **added})
+
+    def _lacks(self, version_number: int) -> bool:
+        return not self._versions.contains(f"{version_number}.json")
+
+    def _rewrite(self, base: Version, names: set[str], without: DataFrame | None = None) -> dict[str, int]:
+        """A state's files once some of them are written anew, leaving out the rows with some keys."""
+        files = {name: size for name, size in base.files.items() if name not in names}
+        if not names:
+            return files
+        rows = self._read_files(names, base.columns)
+        if without is not None:
+            rows = rows.join(without, without.columns, "anti")
+        file_count = 1 + sum(base.files[name] for name in names) // _FULL_FILE_BYTES
+        return files | self._write_files(rows.coalesce(file_count))
 
     def _files_with_keys(self, names: set[str], keys: DataFrame) -> set[str]:
         if not names:
@@ -137,9 +158,14 @@ class Table:
     def _write_files(self, rows: DataFrame) -> dict[str, int]:
         name = unique_name("data")
         folder = Folder(self.spark, f"{self.path}/{name}")
-        rows.write.parquet(folder.path)
-        return {f"{name}/{file}": size for file, size in folder.file_sizes().items()}
+        written = Observation()
+        rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder.path)
+        sizes = folder.file_sizes() if written.get["row_count"] else {}
+        return {f"{name}/{file}": size for file, size in sizes.items()}
 
     def _read_files(self, names: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in names]
+        if not paths:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         return self.spark.read.schema(schema_text(columns)).parquet(*paths)

@@ -27,7 +27,7 @@ _JSON_LINES = {
 def landing_columns(endpoint: Endpoint) -> dict[str, str]:
     """The columns, with their Spark SQL types, of the table in which an endpoint's responses land."""
     columns = {"response_id": "bigint", "source_name": "string", "run_at": "timestamp"}
-    if endpoint.landing.shared:
+    if endpoint.landing.endpoint_name:
         columns["endpoint_name"] = "string"
     if endpoint.landing.request_column:
         is_offset = isinstance(endpoint.paging, OffsetPaging)
@@ -37,8 +37,8 @@ def landing_columns(endpoint: Endpoint) -> dict[str, str]:
 
 def as_responses(landed: DataFrame, endpoint: Endpoint) -> DataFrame:
     """An endpoint's responses among the rows, stored or streaming, of its landing table."""
-    if endpoint.landing.shared:
-        landed = landed.where(f"endpoint_name = {literal(endpoint.name)}")
+    if endpoint.landing.endpoint_name:
+        landed = landed.where(f"endpoint_name = {literal(endpoint.landing.endpoint_name)}")
     request = quoted(endpoint.landing.request_column) if endpoint.is_paged else literal(None)
     return landed.selectExpr(
         "response_id",
@@ -63,9 +63,10 @@ class LandingZone:
         """The path of a Parquet table that lies beside the responses, such as a lookup's inputs."""
         return f"{self.path}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        """The rows of such a table."""
-        return self.spark.read.parquet(self.table_location(name))
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        """The rows of such a table, with a declared schema or else with that of its files."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.table_location(name))
 
     def table_stream(self, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows of such a table as a stream of the files that are added to it."""
@@ -106,7 +107,7 @@ class LandingZone:
 
     def land_responses(self, responses: DataFrame, endpoint: Endpoint) -> None:
         """Add an endpoint's responses to its landing table."""
-        named = responses.selectExpr("*", f"{literal(endpoint.name)} AS endpoint_name")
+        named = responses.selectExpr("*", f"{literal(endpoint.landing.endpoint_name)} AS endpoint_name")
         if endpoint.landing.request_column:
             named = named.withColumnRenamed("request", endpoint.landing.request_column)
         columns = landing_columns(endpoint).items()
@@ -121,7 +122,7 @@ class LandingZone:
         """
         subfolders = []
         if self.format == "json":
-            subfolders = ["endpoint_name"] * endpoint.landing.shared + ["landed_day"]
+            subfolders = ["endpoint_name", "landed_day"] if endpoint.landing.endpoint_name else ["landed_day"]
             landed = landed.selectExpr("*", f"{utc_day('landed_at')} AS landed_day")
             landed = landed.hint("rebalance", *subfolders)
         writer = landed.write.mode("append").partitionBy(*subfolders).options(**self._options)

@@ -60,7 +60,7 @@ class Responses:
                 "response_id": self._first_id + len(self.rows),
                 "source_name": source,
                 "run_at": day(run),
-                "endpoint_name": self.endpoint.name,
+                "endpoint_name": self.endpoint.landing.endpoint_name,
                 self.endpoint.landing.request_column: request,
                 "http_status": status,
                 "landed_at": day(run) + timedelta(hours=7 * (len(self.rows) % 9), microseconds=123_456),

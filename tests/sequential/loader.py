@@ -230,7 +230,7 @@ class Landed:
         """Every distinct attempt, oldest first."""
         rows = {row["response_id"]: row for row in self.table(endpoint.landing.table)}
         ordered = (rows[response_id] for response_id in sorted(rows))
-        return [row for row in ordered if row.get("endpoint_name", endpoint.name) == endpoint.name]
+        return [row for row in ordered if row.get("endpoint_name") == endpoint.landing.endpoint_name]
 
     def answers(self, endpoint):
         attempts = defaultdict(list)

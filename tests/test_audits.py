@@ -63,6 +63,11 @@ def test_earlier_checks_explain_a_run_before_its_audit_query(spark, scratch):
     assert found == ["invalid rows: 1, such as items.id: type", "repeated keys: 1, such as in items"]
 
 
+def test_a_query_never_sees_a_run_that_is_already_refused(spark, scratch):
+    audit = "SELECT assert_true(count(*) = count(DISTINCT id)) IS NULL AS distinct_ids FROM {table}"
+    assert messages(spark, scratch, audit, items(1, 2), items(1, 1))[0] is None
+
+
 def test_a_query_without_a_result_row_fails(spark, scratch):
     audit = "SELECT count(*) AS n FROM {table} WHERE name RLIKE '[0-9]{2}' HAVING count(*) > 0 -- two digits"
     assert messages(spark, scratch, audit, items(10), items(1)) == [None, "failed audits: audit query gave no row"]

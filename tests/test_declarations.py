@@ -117,6 +117,7 @@ def test_json_declares_the_same_as_python():
     [
         ("{", "not valid JSON"),
         ("[]", "as an object"),
+        ('{"services": 3}', "expected a list"),
         (declaration(entry_point="data"), "entry_point"),
         (declaration(paging={"kind": "numbered"}), "offset, cursor"),
         (declaration(paging={"kind": "offset"}), "page_size"),

@@ -113,7 +113,7 @@ def test_declared_endpoint_applies_its_rules_and_audit(job, result, landed):
     for model in endpoint.models:
         rows = Target(model).load(accepted).tuples()
         counts = (len(accepted), len(runs) - len(accepted), len(rows), sum(bool(row[-1]) for row in rows))
-        expected.append((model.name, "invoices", *counts))
+        expected.append((model.name, endpoint.name, *counts))
     assert_rows(result, expected)
 
 

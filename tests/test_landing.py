@@ -10,12 +10,12 @@ from tests.comparing import assert_rows, rows_of
 
 
 def test_responses_survive_json_lines(spark, tmp_path):
-    endpoint = replace(endpoint_of(paging=OffsetPaging(5)), landing=Landing("pages", "offset", shared=True))
+    endpoint = replace(endpoint_of(paging=OffsetPaging(5)), landing=Landing("pages", "offset", "listing"))
     responses = Responses(endpoint).add_text('[\r\n"é😀 "]', 0).add_text(None, 5, run=9, status=None)
     zone = LandingZone(spark, str(tmp_path), format="json")
     assert zone.last_response_id(endpoint) == 0
     zone.land_responses(responses.add_text("", 2**62).frame(spark), endpoint)
-    zone.land_responses(responses.frame(spark), replace(endpoint, name="other"))
+    zone.land_responses(responses.frame(spark), replace(endpoint, landing=Landing("pages", "offset", "other")))
     assert_rows(zone.responses(endpoint), rows_of(responses.frame(spark)))
     assert (tmp_path / "pages.json" / "endpoint_name=listing" / "landed_day=2025-01-09").is_dir()
     assert zone.last_response_id(endpoint) == 3

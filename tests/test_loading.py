@@ -75,6 +75,13 @@ def test_loading_in_parts_equals_loading_at_once_and_takes_each_run_once(spark,
     assert warehouse.run_log(backlog.endpoint).read().count() == 5
 
 
+def test_rows_sent_again_unchanged_leave_the_files_alone(spark, warehouse):
+    load_run(spark, warehouse, items(1, 2), run=1)
+    files = warehouse.target(ITEM).current().files
+    load_run(spark, warehouse, items(2, 1), run=2)
+    assert warehouse.target(ITEM).current().files == files
+
+
 def test_a_refused_run_keeps_its_stage_and_blocks_no_other(spark, warehouse):
     responses = Responses(endpoint_of()).add(items(1, 2, 2), source="bad").add(items(3), source="good")
     load = Load.begin(warehouse, responses.backlog(spark))

@@ -6,12 +6,13 @@ from contextlib import redirect_stdout
 import pytest
 
 from shredline import catalog
-from shredline.catalog import billing, payments, shop
+from shredline.catalog import billing, payments, shop, weather
 from shredline.jobs import audits, incremental, lookups, paging, profiles, shredding, validation
 from shredline.jobs.common import backlog_of
 from shredline.loading.reading import Reading
 from shredline.loading.staging import stage_backlog
 from shredline.operators.audit_queries import run_audit_query
+from shredline.operators.frames import aggregate, attach
 from shredline.operators.merge import classify, net_changes
 
 
@@ -23,7 +24,12 @@ def plan_of(frame):
 
 @pytest.fixture(autouse=True)
 def as_if_nothing_were_small(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.debug.maxToStringFields": "1000",
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield
@@ -65,7 +71,7 @@ def test_delivering_pages_does_not_shuffle_the_cached_documents(spark, sample_di
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
 
 
-@pytest.mark.parametrize(("endpoint", "model"), [(catalog.PRODUCTS, shop.REVIEW), (catalog.WEATHER, catalog.weather.HOURLY)])
+@pytest.mark.parametrize(("endpoint", "model"), [(catalog.PRODUCTS, shop.REVIEW), (catalog.WEATHER, weather.HOURLY)])
 def test_a_backlog_is_merged_with_one_shuffle(spark, sample_dir, scratch, endpoint, model):
     stage = stage_backlog(backlog_of(spark, sample_dir, endpoint), scratch)
     classified = classify(stage.tables[model.name], model, scratch, stage.run_count)
@@ -76,3 +82,17 @@ def test_an_audit_query_joins_stages_by_run(spark, sample_dir, scratch):
     stage = stage_backlog(backlog_of(spark, sample_dir, catalog.TRANSACTIONS), scratch)
     plan = plan_of(run_audit_query(stage.runs, stage.tables, catalog.TRANSACTIONS, billing.TRANSACTION))
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SinglePartition"))
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
+    rows = spark.range(50_000, numPartitions=8).selectExpr("IF(id % 100 = 0, id, 0) AS key", "id")
+    shares = attach(rows, aggregate(rows, ["key"], total="sum(id)"), ["key"])
+    largest = aggregate(shares, ["key"], share="max(id / total)")
+    assert len(largest.collect()) == 500
+    assert "skew=true" in plan_of(largest)
+
+
+def test_a_later_load_skips_the_files_of_logged_runs(spark, sample_dir):
+    backlog = backlog_of(spark, sample_dir, catalog.POSTS)
+    logged = backlog.where("run_at < '2025-02-01T00:00:00Z'").responses
+    assert "GreaterThanOrEqual(run_at" in plan_of(backlog.without(logged).responses)
