@@ -30,4 +30,4 @@ def trial_database(spark: SparkSession) -> Database:
         raise SettingError(f"set {DATABASE_URL} to a database that all executors can reach")
     getattr(spark._jvm, "java.lang.System").setProperty("derby.stream.error.file", os.devnull)
     url = f"jdbc:derby:memory:{unique_name('trial')};create=true"
-    return Database(spark, url, max_connections=1)
+    return Database(spark, url)

@@ -1,5 +1,6 @@
 """Getting back to a right table: a full refresh, and rehearsals of loads that stop halfway."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +17,9 @@ from shredline.sinks.warehouse import Warehouse
 
 
 def rebuild_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the tickers table by one made from every landed run, as after a fix to its model."""
+    """Rebuild the tickers table from full scans of every landed run, as after a fix to its model."""
     warehouse = warehouse_from(spark, data_dir, TICKER)
-    load_backlog(warehouse, backlog_of(spark, data_dir, TICKERS), reset=True)
+    load_backlog(warehouse, backlog_of(spark, data_dir, replace(TICKERS, incremental=False)), reset=True)
     return read_target(warehouse, TICKER)
 
 

@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from shredline.functions.sql_text import instant, literal
-from shredline.loading.load import current_marks
+from shredline.loading.bookkeeping import Books
 from shredline.operators.frames import names_frame, select
 from shredline.operators.scans import lookup_requests
 from shredline.plans import LookupPaging, Registry
@@ -39,7 +39,7 @@ def fetch_source(
             requests = lookup_requests(zone.spark, chosen.paging, zone.inputs(chosen))
             landed += fetcher.fetch_lookups(zone, requests.where(selection.condition))
         elif chosen.incremental:
-            marked = runs.join(current_marks(warehouse, chosen), "source_name", "left")
+            marked = runs.join(Books(warehouse, chosen).marks(), "source_name", "left")
             landed += fetcher.fetch_runs(zone, marked)
         else:
             landed += fetcher.fetch_runs(zone, select(runs, "*", mark=literal(None)))

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
+from shredline.loading.bookkeeping import Books
 from shredline.loading.publishing import conform_target, prepare_merge
 from shredline.loading.reading import Backlog
 from shredline.loading.staging import KEPT_OUTCOMES, Stage, stage_backlog, stage_from_marks
-from shredline.operators import watermarks
 from shredline.operators.frames import select
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch, unique_name
-from shredline.sinks.table import Receipt, Table, Version
+from shredline.sinks.table import Table, Version
 from shredline.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,8 +52,8 @@ class LoadReport:
 def load_backlog(warehouse: Warehouse, backlog: Backlog, reset: bool = False) -> LoadReport:
     """Publish the accepted runs of a backlog that are not yet in the run log.
 
-    With ``reset``, the endpoint's tables are rebuilt from all runs, each scanned from its first
-    page, and watermarks are left alone.
+    With ``reset``, the endpoint's tables, run log and watermarks are all rebuilt from the backlog,
+    as if nothing had been loaded before.
     """
     load = Load.begin(warehouse, backlog, reset)
     load.publish()
@@ -79,18 +79,19 @@ class Load:
     @classmethod
     def begin(cls, warehouse: Warehouse, backlog: Backlog, reset: bool = False) -> Load:
         """Prepare the tables, stage and audit the runs, and stage the positions that they reach."""
-        endpoint = replace(backlog.endpoint, incremental=False) if reset else backlog.endpoint
-        run_log = warehouse.run_log(endpoint)
+        endpoint = backlog.endpoint
+        books = Books(warehouse, endpoint)
         if not reset:
+            backlog = books.pending(backlog)
             for model in endpoint.models:
                 conform_target(warehouse.target(model), model)
-            if run_log.exists():
-                backlog = backlog.without(run_log.read())
+        elif endpoint.incremental:
+            books.clear_marks()
         scratch = Scratch(warehouse.spark, f"stage-{endpoint.name}")
         log.info("%s: staging in %s", endpoint.name, scratch.path)
         if endpoint.incremental:
-            stage = stage_from_marks(backlog, current_marks(warehouse, endpoint), scratch)
-            _update_watermarks(warehouse, endpoint, watermarks.stage_positions, stage.runs)
+            stage = stage_from_marks(backlog, books.marks(), scratch)
+            books.stage_marks(stage.runs)
         else:
             stage = stage_backlog(backlog, scratch)
         return cls(warehouse, endpoint, stage, scratch, unique_name("load"), reset)
@@ -115,61 +116,16 @@ class Load:
 
     def finish(self) -> LoadReport:
         """Keep the stages of refused runs, log all runs, commit their marks and drop the stage."""
-        steps = [self._log_and_commit]
+        books = Books(self.warehouse, self.endpoint)
+        steps = [partial(books.record, self.stage.runs, self.load_id, replace_log=self.reset)]
         if any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
             steps += [partial(self._keep_refused, model) for model in self.endpoint.models]
         concurrently(self.warehouse.spark, steps)
         self.scratch.discard()
-        logged = _logged_runs(self.warehouse, self.endpoint, self.load_id)
-        report = LoadReport(self.endpoint, self.stage.outcomes, logged)
+        report = LoadReport(self.endpoint, self.stage.outcomes, books.runs_of(self.load_id))
         log.info("%s: %d runs published, %d refused", self.endpoint.name, report.accepted, report.refused)
         return report
 
-    def _log_and_commit(self) -> None:
-        name = self.endpoint.name
-        runs = select(self.stage.runs, "*", endpoint_name=literal(name), load_id=literal(self.load_id))
-        moves_marks = Receipt(name, self.load_id) if self.endpoint.incremental else None
-        self.warehouse.run_log(self.endpoint).append(runs, moves_marks)
-        if moves_marks:
-            _commit_logged_positions(self.warehouse, self.endpoint)
-
     def _keep_refused(self, model: Model) -> None:
         rows = select(self.stage.kept(model), "*", etl_load_id=literal(self.load_id))
         self.warehouse.kept_stage(model).append(rows.drop("etl_errors", "etl_request"))
-
-
-def _logged_runs(warehouse: Warehouse, endpoint: Endpoint, load_id: str) -> DataFrame:
-    return warehouse.run_log(endpoint).read().where(f"load_id = {literal(load_id)}")
-
-
-def current_marks(warehouse: Warehouse, endpoint: Endpoint) -> DataFrame:
-    """The committed ``mark`` of each source of an endpoint. Creates the table if it is missing."""
-    with warehouse.watermark_lock:
-        warehouse.watermarks().create(watermarks.WATERMARK_COLUMNS)
-    _commit_logged_positions(warehouse, endpoint)
-    return watermarks.committed_marks(warehouse.watermarks().read(), endpoint.name)
-
-
-def _commit_logged_positions(warehouse: Warehouse, endpoint: Endpoint) -> None:
-    """Commit the marks of the last logged load, unless that was done.
-
-    The next load calls this too, in case its predecessor stopped between logging and committing.
-    """
-    load_id = warehouse.run_log(endpoint).current().receipts.get(endpoint.name)
-    if load_id is None or warehouse.watermarks().holds(receipt := Receipt(endpoint.name, load_id)):
-        return
-    runs = _logged_runs(warehouse, endpoint, load_id)
-    _update_watermarks(warehouse, endpoint, watermarks.commit_positions, runs, receipt)
-
-
-def _update_watermarks(
-    warehouse: Warehouse,
-    endpoint: Endpoint,
-    changed_rows: Callable[[DataFrame, DataFrame, str], DataFrame],
-    runs: DataFrame,
-    receipt: Receipt | None = None,
-) -> None:
-    table = warehouse.watermarks()
-    with warehouse.watermark_lock:
-        rows = changed_rows(table.read(), runs, endpoint.name)
-        table.upsert(rows, watermarks.WATERMARK_KEYS, receipt)

@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from shredline.errors import DeclarationError
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import REQUEST, parse_answers
 from shredline.operators.frames import RUN, attach, select
@@ -32,6 +33,12 @@ class Backlog:
     responses: DataFrame
     requests: DataFrame | None = None
 
+    def __post_init__(self) -> None:
+        if self.endpoint.incremental and not self.endpoint.is_paged:
+            raise DeclarationError(f"endpoint {self.endpoint.name} has no position to resume from")
+        if isinstance(self.endpoint.paging, LookupPaging) and self.requests is None:
+            raise DeclarationError(f"a backlog of lookup endpoint {self.endpoint.name} needs its requests")
+
     @classmethod
     def landed_in(cls, zone: LandingZone, endpoint: Endpoint) -> Backlog:
         """All runs of an endpoint in a landing zone."""

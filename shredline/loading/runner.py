@@ -106,11 +106,11 @@ def load_source(
 
     Raises:
         UnknownNameError: If there is no such source or endpoint; it lists those there are.
-        SettingError: If one account would reset the tables that it shares with the others.
+        SettingError: If a reset would drop the rows of other accounts or endpoints.
     """
     selection = registry.select(source, endpoint)
-    if reset and selection.account:
-        raise SettingError(f"tables are shared by all accounts; reset {selection.service.name} instead")
+    if reset and selection.shares_tables:
+        raise SettingError(f"others load into the same tables; reset {selection.service.name} instead")
     summary = _load_in_turn(selection, zone, warehouse, until, reset)
     log.info("%s: %s", source, summary)
     return summary

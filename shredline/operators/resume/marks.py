@@ -1,21 +1,14 @@
-"""Where each run of a backlog resumes, found without taking the runs one by one.
-
-A run starts at the mark that the source's earlier runs left, and moves it only if what it
-delivers from there is accepted. That sounds sequential, but what a run would do from each
-possible mark depends on that run alone. So all *moves* (this run takes the mark from here to
-there) are listed in parallel, at most one per page or record. The moves that really happen form
-one chain per source, which starts at the stored mark.
-"""
+"""Listing the moves of a backlog, and following them from each source's stored mark."""
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.hashing import key_text
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import request_key
-from shredline.operators.chain_moves import chain_moves
 from shredline.operators.chains import follow_links
 from shredline.operators.frames import RUN, select, union_all
-from shredline.operators.offset_moves import offset_moves
+from shredline.operators.resume.chain_moves import chain_moves
+from shredline.operators.resume.offset_moves import offset_moves
 from shredline.operators.scans import PageIndex, resume_offset
 from shredline.operators.shred import IS_VALID, prepare_for_stage, shred
 from shredline.operators.windows import with_preceding

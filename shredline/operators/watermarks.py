@@ -73,3 +73,10 @@ def commit_positions(watermarks: DataFrame, runs: DataFrame, endpoint_name: str)
         watermark_committed="_position",
         etl_updated_at="_published_at",
     )
+
+
+def clear_positions(watermarks: DataFrame, endpoint_name: str) -> DataFrame:
+    """The rows to upsert so that every source of an endpoint starts from its first page."""
+    cleared = dict.fromkeys(("watermark_committed", "watermark_staged"), literal(None))
+    rows = of_endpoint(watermarks, endpoint_name)
+    return select(rows, *WATERMARK_KEYS, "etl_created_at", "etl_updated_at", **cleared)

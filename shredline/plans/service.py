@@ -86,6 +86,13 @@ class Selection:
         """A SQL condition for the runs of the selected accounts."""
         return "true" if self.account is None else f"source_name = {literal(self.account)}"
 
+    @property
+    def shares_tables(self) -> bool:
+        """Whether accounts or endpoints of the service that are not selected feed the same tables."""
+        selected = {model.name for endpoint in self.endpoints for model in endpoint.models}
+        others = [endpoint for endpoint in self.service.endpoints if endpoint not in self.endpoints]
+        return bool(self.account) or any(model.name in selected for other in others for model in other.models)
+
 
 @dataclass(frozen=True)
 class Registry:

@@ -102,10 +102,10 @@ class Table:
         if not self.exists():
             self.commit(Version().followed_by(columns=columns))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make the table consist of these rows and columns."""
         base = self.current()
-        self.commit(base.followed_by(columns=dict(rows.dtypes), files=self._write_files(rows)))
+        self.commit(base.followed_by(columns=dict(rows.dtypes), files=self._write_files(rows)), receipt)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add rows, and any columns that are new. Small files are combined once they are many."""

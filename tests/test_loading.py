@@ -154,6 +154,15 @@ def test_the_next_load_commits_the_marks_of_one_that_stopped_after_logging(spark
     assert_rows(report.runs.select("mark_before", "rows_published", "mark_after"), [("2", 1, "3")])
 
 
+def test_a_reset_replays_incremental_runs_and_forgets_those_that_it_leaves_out(spark, warehouse):
+    responses = Responses(INCREMENTAL).add(items(*range(5)), 0).add(items(*range(5, 10)), 5)
+    backlog = responses.add(items(10), 10, run=2).add(items(10, 11), 10, run=3).backlog(spark)
+    load_backlog(warehouse, backlog)
+    load_backlog(warehouse, backlog.where("run_at < '2025-01-03T00:00:00Z'"), reset=True)
+    assert_rows(published(warehouse).select("id"), zip(range(11)))
+    assert_rows(load_backlog(warehouse, backlog).runs.select("mark_before", "rows_published"), [("11", 1)])
+
+
 @pytest.mark.parametrize("paging", [OffsetPaging(5), CursorPaging(), NextUrlPaging("/1", resume="skip")])
 def test_an_empty_backlog_creates_empty_tables(spark, warehouse, paging):
     report = load_backlog(warehouse, Responses(endpoint_of(paging=paging, incremental=True)).backlog(spark))
@@ -186,7 +195,10 @@ def test_a_reset_keeps_the_rows_of_every_endpoint_that_feeds_a_table(spark, ware
     Responses(second).add(items(2)).land(spark, tmp_path)
     zone = Responses(endpoint_of()).add(items(1)).land(spark, tmp_path)
     load_run(spark, warehouse, items(9), run=1)
-    load_all(Registry([Service("shop", [endpoint_of(), second])]), zone, warehouse, reset=True).raise_errors()
+    registry = Registry([Service("shop", [endpoint_of(), second])])
+    with pytest.raises(SettingError, match="reset shop instead"):
+        load_source(registry, zone, warehouse, "shop", "second", reset=True)
+    load_all(registry, zone, warehouse, reset=True).raise_errors()
     assert_rows(published(warehouse), [(1, day(1), None), (2, day(1), None)])
 
 
