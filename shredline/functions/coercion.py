@@ -37,7 +37,7 @@ def as_int(value: str) -> str:
     return f"""CASE
         WHEN schema_of_variant({value}) IN ('BIGINT', 'BOOLEAN') THEN try_cast({value} AS bigint)
         WHEN schema_of_variant({value}) != 'DOUBLE'
-            THEN try_cast(regexp_extract({_text(value)}, r'{_INT}') AS bigint)
+            THEN try_cast({_spelled(value, _INT)} AS bigint)
         WHEN {number} % 1 = 0 AND {number} < {2**63}D THEN try_cast({number} AS bigint)
     END"""
 
@@ -46,7 +46,7 @@ def as_float(value: str) -> str:
     """A number, a boolean, or a string that spells a number. Zero has no sign."""
     return f"""(0D + IF(
         schema_of_variant({value}) = 'STRING',
-        try_cast(regexp_extract({_text(value)}, r'{_FLOAT}') AS double),
+        try_cast({_spelled(value, _FLOAT)} AS double),
         try_cast({value} AS double)
     ))"""
 
@@ -102,6 +102,11 @@ def _text(value: str) -> str:
     return f"try_cast({value} AS string)"
 
 
+def _spelled(value: str, pattern: str) -> str:
+    """The pattern's first group, or null: a cast that fails on "" would cost an exception."""
+    return f"get(regexp_extract_all({_text(value)}, r'{pattern}'), 0)"
+
+
 def _ascii_json(text: str) -> str:
     """JSON text with everything but printable ASCII as lower-case UTF-16 escapes."""
     code_units = ascii_lower("hex(encode(piece, 'UTF-16BE'))")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shredline import catalog
 from shredline.catalog import billing, cast, forum, geo, payments, quotes, shop, weather
 from shredline.functions.sql_text import literal
-from shredline.jobs.common import backlog_of, read_target, warehouse_from
+from shredline.jobs.common import backlog_of, read_target, warehouse_from, with_model_name
 from shredline.loading import Summary, load_all, load_backlog, load_source
 from shredline.loading.lenient import load_leniently
+from shredline.operators.audits import key_conflicts
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.plans import Endpoint, Model
 from shredline.plans.declared import registry_from_json
@@ -143,11 +144,9 @@ def stage_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = load_backlog(warehouse, backlog_of(spark, data_dir, catalog.PRODUCTS)).runs
 
     def states(model: Model) -> DataFrame:
-        kept = warehouse.kept_stage(model)
-        kept_rows = kept.read() if kept.exists() else runs.where("false")
-        counted = runs.join(aggregate(kept_rows, RUN, kept="count(*)"), list(RUN), "left")
+        kept = aggregate(warehouse.kept_stage(model).read(), RUN, kept="count(*)")
         return select(
-            counted,
+            runs.join(kept, list(RUN), "left"),
             "source_name",
             "run_at",
             stage_table=literal(model.stage_name),
@@ -158,6 +157,20 @@ def stage_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(states, catalog.PRODUCTS.models))
 
 
+def kept_stage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue, and look into the stages that were kept because of repeated keys.
+
+    ``conflicting_keys`` are the repeated keys whose rows differ. Without any, the service merely
+    sent records twice; with some, the model's key is too coarse.
+    """
+    warehouse = Warehouse.fresh(spark)
+    load_backlog(warehouse, backlog_of(spark, data_dir, catalog.PRODUCTS))
+    return union_all(
+        with_model_name(key_conflicts(warehouse.kept_stage(model).read(), model.keys), model)
+        for model in catalog.PRODUCTS.models
+    )
+
+
 def _load_and_read(spark: SparkSession, data_dir: str, endpoint: Endpoint, model: Model) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     load_backlog(warehouse, backlog_of(spark, data_dir, endpoint))

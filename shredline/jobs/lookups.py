@@ -35,7 +35,7 @@ def lookup_enrich_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = LandingZone(spark, data_dir).table(INPUT_TABLE, INPUT_SCHEMA)
     pages = answers_of(spark, data_dir, LOOKUPS_BY_PATH)
-    locations = shred(pages, LOOKUPS_BY_PATH, LOCATION, keep=["request", "fault"], objects_only=False)
+    locations = shred(pages, LOOKUPS_BY_PATH, LOCATION, keep=["request", "fault"], outer=True)
     answers = select(
         locations,
         *_REQUEST,

@@ -1,4 +1,4 @@
-"""Sorting raw responses: records into a raw table, unreadable answers into quarantine."""
+"""Raw responses: their records, the unreadable ones, and how retries and arrivals went."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,10 +6,11 @@ from shredline import catalog
 from shredline.functions.json_values import field_count, json_type
 from shredline.jobs.common import answers_of, for_each_endpoint
 from shredline.operators import answers
-from shredline.operators.frames import aggregate, cached, select
-from shredline.operators.shred import valid_rows
+from shredline.operators.frames import aggregate, select
+from shredline.operators.monitoring import landing_times, recovery_by_status
+from shredline.operators.shred import IS_VALID, shred
 from shredline.plans import Endpoint, Model
-from shredline.sinks.folders import Scratch, new_shared_path
+from shredline.sinks.folders import new_shared_path
 from shredline.sinks.warehouse import Warehouse
 from shredline.sources.http import RETRIABLE_STATUSES
 from shredline.sources.landing import LandingZone
@@ -59,23 +60,27 @@ def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each failing status is cured by a retry, to decide which ones are worth retrying."""
+    zone = LandingZone(spark, data_dir)
+    return for_each_endpoint(spark, catalog.LISTINGS, lambda each: recovery_by_status(zone.responses(each)))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long runs take to land completely, to decide how long a load should wait for them."""
+    zone = LandingZone(spark, data_dir)
+    return for_each_endpoint(spark, catalog.LISTINGS, lambda each: landing_times(zone.responses(each)))
+
+
 def describe_body_files(files: DataFrame, endpoint: Endpoint, model: Model) -> DataFrame:
     """For each body file its size, whether it is JSON, its records, and the valid rows they give.
 
     Args:
         files: Responses from :func:`shredline.sources.landing.read_body_files`.
         endpoint: The endpoint that the bodies came from.
-        model: The model to try on their records.
+        model: One of its models.
     """
-    pages = answers.parse_pages(files, endpoint).drop("body")
-    with cached(pages):
-        counts = aggregate(valid_rows(pages, endpoint, model), ["response_id"], valid="count(*)")
-        described = select(
-            select(pages, "*", well_formed="document IS NOT NULL").join(counts, "response_id", "left"),
-            "response_id",
-            "body_bytes",
-            "well_formed",
-            "record_count",
-            valid_rows="coalesce(valid, 0)",
-        )
-        return Scratch.until_exit(files.sparkSession).save(described)
+    pages = select(answers.parse_pages(files, endpoint), "*", well_formed="document IS NOT NULL")
+    about_file = ["body_bytes", "well_formed", "record_count"]
+    rows = shred(pages, endpoint, model, keep=about_file, outer=True)
+    return aggregate(rows, ["response_id", *about_file], valid_rows=f"count_if({IS_VALID})")

@@ -117,15 +117,18 @@ class Load:
     def finish(self) -> LoadReport:
         """Keep the stages of refused runs, log all runs, commit their marks and drop the stage."""
         books = Books(self.warehouse, self.endpoint)
-        steps = [partial(books.record, self.stage.runs, self.load_id, replace_log=self.reset)]
-        if any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
-            steps += [partial(self._keep_refused, model) for model in self.endpoint.models]
-        concurrently(self.warehouse.spark, steps)
+        record = partial(books.record, self.stage.runs, self.load_id, replace_log=self.reset)
+        keep = [partial(self._keep_refused, model) for model in self.endpoint.models]
+        concurrently(self.warehouse.spark, [record, *keep])
         self.scratch.discard()
         report = LoadReport(self.endpoint, self.stage.outcomes, books.runs_of(self.load_id))
         log.info("%s: %d runs published, %d refused", self.endpoint.name, report.accepted, report.refused)
         return report
 
     def _keep_refused(self, model: Model) -> None:
-        rows = select(self.stage.kept(model), "*", etl_load_id=literal(self.load_id))
-        self.warehouse.kept_stage(model).append(rows.drop("etl_errors", "etl_request"))
+        kept = self.stage.kept(model).drop("etl_errors", "etl_request")
+        rows, table = select(kept, "*", etl_load_id=literal(self.load_id)), self.warehouse.kept_stage(model)
+        if any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
+            table.append(rows)
+        else:
+            table.create(dict(rows.dtypes))

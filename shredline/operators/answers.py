@@ -11,13 +11,13 @@ from shredline.functions.json_values import (
     value_at,
 )
 from shredline.functions.sql_text import literal
-from shredline.operators.frames import RUN, aggregate, newest, select
+from shredline.operators.frames import RUN, newest, select
 from shredline.plans import ChainPaging, CursorPaging, Endpoint, LookupPaging, OffsetPaging
 from shredline.plans.paths import Steps, body_steps
 
 REQUEST = (*RUN, "request_key")
+SUCCEEDED = "http_status BETWEEN 200 AND 299"
 
-_SUCCEEDED = "http_status BETWEEN 200 AND 299"
 _GAP = r"[ \t\r\n]*+"
 _EMPTY_BODY = rf"\A{_GAP}(\{{{_GAP}\}}|\[{_GAP}\]|null){_GAP}\z"
 
@@ -49,14 +49,14 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     * ``state``: as a page it is blank (the listing has ended), filled or broken.
     * ``link``: the cursor or URL of the next page.
     """
-    usable = select(responses, "*", _text=f"IF({_SUCCEEDED}, body, NULL)")
+    usable = select(responses, "*", _text=f"IF({SUCCEEDED}, body, NULL)")
     parsed = select(usable, *responses.columns, document=parse_strictly("_text"))
     return select(
         select(parsed, "*", record_count=_record_count(endpoint)),
         "*",
         fault=f"""CASE
             WHEN http_status IS NULL THEN 'timeout'
-            WHEN NOT {_SUCCEEDED} THEN 'status'
+            WHEN NOT {SUCCEEDED} THEN 'status'
             WHEN document IS NULL THEN 'malformed'
             WHEN record_count IS NULL THEN 'no_entrypoint'
         END""",
@@ -83,20 +83,19 @@ def summarise_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 def unreadable_answers(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The answers to fetch again, with their ``body``, ``fault`` and number of ``attempts``.
 
-    A blank page is not among them: it is how a paged listing ends.
+    A blank page is not among them: it is how a paged listing ends. Readable bodies are dropped
+    before the attempts are shuffled.
     """
     is_listing_page = isinstance(endpoint.paging, OffsetPaging | ChainPaging)
-    pages = parse_pages(settle(responses), endpoint)
-    unreadable = pages.where("state = 'broken'" if is_listing_page else "fault IS NOT NULL")
-    keyed = select(responses, "*", request_key=request_key("request"))
-    attempts = aggregate(keyed, REQUEST, attempts="count(DISTINCT response_id)")
-    return select(
-        unreadable.join(attempts, list(REQUEST)),
-        *(name for name in responses.columns if name != "request"),
-        "fault",
-        "attempts",
+    is_unreadable = "state = 'broken'" if is_listing_page else "fault IS NOT NULL"
+    attempts = select(
+        parse_pages(responses, endpoint),
+        *(name for name in responses.columns if name not in ("request", "body")),
         request="string(request)",
+        body=f"IF({is_unreadable}, body, NULL)",
+        fault=f"IF({is_unreadable}, fault, NULL)",
     )
+    return settle_counting_attempts(attempts).where("fault IS NOT NULL")
 
 
 def entry_steps(endpoint: Endpoint) -> Steps:

@@ -45,6 +45,14 @@ def duplicate_samples(
     return select(repeated, "*", sample_rank=rank).where(f"sample_rank <= {samples}")
 
 
+def key_conflicts(staged: DataFrame, keys: Sequence[str], per: Sequence[str] = RUN) -> DataFrame:
+    """For groups with ``repeated_keys``, how many are ``conflicting_keys``, whose rows' hashes differ."""
+    repeated = aggregate(
+        staged, [*per, *keys], _rows="count(*)", _differ="min(etl_row_hash) != max(etl_row_hash)"
+    ).where("_rows > 1")
+    return aggregate(repeated, per, repeated_keys="count(*)", conflicting_keys="count_if(_differ)")
+
+
 def assess_runs(
     runs: DataFrame, rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str] = RUN
 ) -> DataFrame:

@@ -45,6 +45,7 @@ def follow_links(nodes: DataFrame, by: Sequence[str], scratch: Scratch, at_most:
     return path.unionByName(_follow_by_joins(scratch.save(split.large), by, scratch, split.largest))
 
 
+# Powers of two, from the greatest that fits into the array down to 1.
 _STRIDES = "transform(sequence(length(bin(size(_hops))) - 1, 0), bit -> shiftleft(1, bit))"
 
 # For each row, the place of the row that it links to: a binary search in the sorted array.
@@ -55,6 +56,7 @@ _SUCCESSORS = """transform(_hops, hop -> aggregate(
     place -> IF(get(_hops, place - 1).node = hop.link, place - 1, NULL)
 ))"""
 
+# The places visited from the start. Steps beyond the end are null, and those around a loop repeat.
 _PATH = """aggregate(
     _strides,
     named_struct('path', array(int(array_position(_hops.is_start, true)) - 1), 'jump', _successors),

@@ -1,9 +1,10 @@
-"""Reports on a run log, for the people and alerts that watch over the loads."""
+"""Reports on run logs and landed responses, for the people and alerts that watch over the loads."""
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.times import utc_day
-from shredline.operators.frames import aggregate, attach, select
+from shredline.operators.answers import REQUEST, SUCCEEDED, request_key
+from shredline.operators.frames import RUN, aggregate, attach, select
 
 _SOURCE = ["endpoint_name", "source_name"]
 
@@ -48,3 +49,31 @@ def freshness(run_log: DataFrame) -> DataFrame:
         failures.where("last_ok_at IS NULL OR run_at > last_ok_at"), _SOURCE, failures_since="count(*)"
     )
     return sources.join(recent, _SOURCE, "left").fillna(0, ["failures_since"])
+
+
+def recovery_by_status(responses: DataFrame) -> DataFrame:
+    """For each ``http_status`` that is no success, whether asking again helped.
+
+    ``attempts`` had that status, ``requests`` had such an attempt, and ``recovered`` counts those
+    requests whose last attempt succeeded. A null status is a timeout.
+    """
+    keyed = select(responses, *RUN, "response_id", "http_status", request_key=request_key("request"))
+    per_status = aggregate(
+        keyed, [*REQUEST, "http_status"], attempts="count(DISTINCT response_id)", last_id="max(response_id)"
+    )
+    endings = aggregate(per_status, REQUEST, ended_well=f"max_by({SUCCEEDED}, last_id)")
+    return aggregate(
+        per_status.where(f"({SUCCEEDED}) IS NOT true").join(endings, list(REQUEST)),
+        ["http_status"],
+        attempts="sum(attempts)",
+        requests="count(*)",
+        recovered="count_if(ended_well)",
+    )
+
+
+def landing_times(responses: DataFrame) -> DataFrame:
+    """How many ``runs`` had all their responses landed ``within_hours`` of 1, 2, 4, 8 and so on."""
+    runs = aggregate(responses, RUN, micros="unix_micros(max(landed_at)) - unix_micros(run_at)")
+    full_hours = "(greatest(micros, 1) - 1) div 3600000000"
+    within = f"IF({full_hours} = 0, 1, shiftleft(1L, length(bin({full_hours}))))"
+    return aggregate(select(runs, within_hours=within), ["within_hours"], runs="count(*)")

@@ -29,7 +29,7 @@ def shred(
     endpoint: Endpoint,
     model: Model,
     keep: Sequence[str] = (),
-    objects_only: bool = True,
+    outer: bool = False,
 ) -> DataFrame:
     """One row for each object at the model's anchor in the records of the pages.
 
@@ -42,18 +42,20 @@ def shred(
       name. Only a row whose values are all in order is checked against the fields' rules.
 
     A value that its type rejects is null. The order of keys in the JSON never matters.
-    Without ``objects_only``, an anchor that is no object gives a row too, with nothing in it.
+    With ``outer``, a page without records and an anchor that is no object each give a row too,
+    with nothing in it.
     """
     kept = [*RUN, "response_id", *keep]
     records = records_array(endpoint, _record_outline(model).spark_type)
-    rows = pages.selectExpr(*kept, f"posexplode({records}) AS (etl_position, _record)")
-    return _shred_records(rows, model, [*kept, "etl_position"], objects_only)
+    explode = "posexplode_outer" if outer else "posexplode"
+    rows = pages.selectExpr(*kept, f"{explode}({records}) AS (etl_position, _record)")
+    return _shred_records(rows, model, [*kept, "etl_position"], outer)
 
 
 def shred_column(table: DataFrame, column: str, model: Model, keep: Sequence[str] = ()) -> DataFrame:
     """Shred a column in which every row holds one record as JSON text.
 
-    Rows are as from :func:`shred` without ``objects_only``, so a model without ``[*]`` gives
+    Rows are as from :func:`shred` with ``outer``, so a model without ``[*]`` gives
     exactly one for each row of the table. ``etl_malformed`` flags text that is not JSON.
     """
     parsed = select(table, *keep, _document=parse_strictly(quoted(column)))
@@ -63,7 +65,7 @@ def shred_column(table: DataFrame, column: str, model: Model, keep: Sequence[str
         etl_malformed="_document IS NULL",
         _record=value_at("_document", DOCUMENT_TOP, _record_outline(model).spark_type),
     )
-    return _shred_records(records, model, [*keep, "etl_malformed"], objects_only=False)
+    return _shred_records(records, model, [*keep, "etl_malformed"], outer=True)
 
 
 def valid_rows(pages: DataFrame, endpoint: Endpoint, model: Model) -> DataFrame:
@@ -107,11 +109,9 @@ def _record_outline(model: Model) -> Outline:
     return Outline(paths if is_covered else (*paths, anchor), "_record")
 
 
-def _shred_records(
-    records: DataFrame, model: Model, kept: Sequence[str], objects_only: bool
-) -> DataFrame:
+def _shred_records(records: DataFrame, model: Model, kept: Sequence[str], outer: bool) -> DataFrame:
     anchored, raw_values = _explode_to_anchor(records, model, kept)
-    if objects_only:
+    if not outer:
         anchored = anchored.where("_is_object")
     typed, value_of = _typed_values(model, raw_values)
     by_name = sorted(model.fields, key=lambda column: column.name)

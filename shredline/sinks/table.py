@@ -67,7 +67,7 @@ class Table:
         self._versions = Folder(spark, f"{path}/versions")
 
     def current(self) -> Version:
-        """The table's latest committed state."""
+        """The table's latest committed state, found by bisection since a stream leaves very many."""
         beyond = 1
         while not self._lacks(beyond):
             beyond *= 2

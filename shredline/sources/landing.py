@@ -17,6 +17,7 @@ from shredline.functions.times import utc_day
 from shredline.plans import Endpoint, LookupPaging, OffsetPaging
 from shredline.sinks.folders import Folder
 
+# Times keep their microseconds. A damaged line stops the read, as skipping it would lose an attempt.
 _JSON_LINES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "timeZone": "UTC",

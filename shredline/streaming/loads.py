@@ -73,7 +73,9 @@ class StreamedLoads(ABC):
             return
         new = newest(responses, ["response_id"], ["response_id"])
         if log.exists():
-            new = new.join(log.read(), "response_id", "anti")
+            # Narrowed to the batch's ids first, so that the whole log is only scanned, not shuffled.
+            seen = log.read().join(responses.select("response_id").distinct(), "response_id", "semi")
+            new = new.join(seen, "response_id", "anti")
         with cached(parse_pages(new, self.endpoint)) as pages:
             delivery = Delivery.of_single_pages(self.endpoint, pages, LOAD)
             stage = stage_delivery(delivery, scratch, LOAD)

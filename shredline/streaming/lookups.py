@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.sql_text import column_list
+from shredline.functions.sql_text import column_list, literal
 from shredline.operators.answers import parse_pages
 from shredline.operators.frames import RUN, select
 from shredline.operators.scans import lookup_url
@@ -19,7 +19,7 @@ def match_lookups(
     model: Model,
     values: Sequence[str],
     *,
-    salts: int = 8,
+    salts: int = 4,
     retention: str | None = None,
 ) -> DataFrame:
     """A stream of input rows, each once for every valid response to its request.
@@ -29,7 +29,7 @@ def match_lookups(
 
     Args:
         inputs: A stream of rows with ``source_name``, ``run_at`` and the values to look up.
-        responses: A stream of the endpoint's responses. Copies count once.
+        responses: A stream of responses. Copies count once, and other endpoints' are dropped.
         endpoint: The lookup endpoint.
         model: What to read from a response.
         values: The input columns that make up a request.
@@ -38,7 +38,8 @@ def match_lookups(
         retention: How far behind the newest run a row may arrive, such as ``"30 days"``. Without
             it nothing is too late, and nothing is ever forgotten.
     """
-    rows = shred(parse_pages(responses, endpoint), endpoint, model, keep=["request"])
+    own = responses.where(f"startswith(request, {literal(endpoint.paging.url.partition('{')[0])})")
+    rows = shred(parse_pages(own, endpoint), endpoint, model, keep=["request"])
     place = [*RUN, "response_id", "etl_child_positions"]
     answers = select(rows.where(IS_VALID), *place, "request", found=f"struct({column_list(model.columns)})")
     if retention:

@@ -137,6 +137,16 @@ def stage_lifecycle(landed):
             yield run.source, run.at, f"stage_{name}", "retired" if run.ok else "kept", staged
 
 
+def kept_stage_conflicts(landed):
+    for run in landed.runs(PRODUCTS):
+        for name, rows in run.rows.items() if run.outcome == "grain" else ():
+            hashes = defaultdict(list)
+            for row in rows:
+                hashes[row.key].append(row_hash(row.values))
+            if repeated := [set(found) for found in hashes.values() if len(found) > 1]:
+                yield name, run.at, run.source, len(repeated), sum(len(found) > 1 for found in repeated)
+
+
 def load_with_quarantine(landed):
     runs = [run for run in landed.runs(PRODUCTS) if run.scan.ok]
     for model in PRODUCTS.models:

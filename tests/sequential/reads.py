@@ -3,12 +3,13 @@
 import re
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import timedelta
 
 from shredline import catalog
 from shredline.catalog import CHARGES, INVOICES, PRODUCTS, TICKERS, WEATHER, geo
 from shredline.catalog.payments import CHARGE
 from shredline.plans.paths import EACH, path_text
-from tests.sequential.loader import lookup_url, scan_chain
+from tests.sequential.loader import Page, lookup_url, scan_chain
 from tests.sequential.values import (
     ABSENT,
     READERS,
@@ -104,6 +105,27 @@ def unreadable_responses(landed):
                 yield *_answer(endpoint, page), page.status, reason, retriable, page.attempts
 
 
+def retry_recovery(landed):
+    for endpoint in catalog.LISTINGS:
+        ended_well = {(*page.run, page.request): page.succeeded for page in landed.answers(endpoint)}
+        failures = defaultdict(list)
+        for attempt in (Page(row, endpoint) for row in landed.responses(endpoint)):
+            if not attempt.succeeded:
+                failures[attempt.status].append((*attempt.run, attempt.request))
+        for status, asked in failures.items():
+            yield endpoint.name, status, len(asked), len(set(asked)), sum(map(ended_well.get, set(asked)))
+
+
+def landing_delays(landed):
+    for endpoint in catalog.LISTINGS:
+        hours = defaultdict(lambda: 1)
+        for row in landed.responses(endpoint):
+            run = (row["run_at"], row["source_name"])
+            while row["landed_at"] > row["run_at"] + timedelta(hours=hours[run]):
+                hours[run] *= 2
+        yield from ((endpoint.name, *counted) for counted in Counter(hours.values()).items())
+
+
 def lookup_request_urls(landed):
     inputs = [row for row in landed.table("lookup_inputs") if row["ip"] is not None]
     for (ip, site), rows in Counter((row["ip"], row["site"] or "") for row in inputs).items():
