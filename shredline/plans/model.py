@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -71,7 +72,7 @@ class Field:
         if self.max_length is not None and self.spark_type != "string":
             raise DeclarationError(f"column {self.name} is no text and cannot have a max_length")
 
-    @property
+    @cached_property
     def steps(self) -> Steps:
         """The steps to the value. ``root.tags[*]`` and ``root.tags`` name the same list."""
         steps = paths.record_steps(self.path)
@@ -146,7 +147,7 @@ class Model:
         """The name of the model's stage table."""
         return f"stage_{self.name}"
 
-    @property
+    @cached_property
     def anchor_steps(self) -> Steps:
         """The steps to the objects that give one row each."""
         if self.anchor is not None:

@@ -1,6 +1,7 @@
 """The Spark session and the folders that tests share."""
 
 import os
+from functools import partial
 
 import pytest
 
@@ -53,13 +54,27 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def tiny_group_limits(spark):
+def configure(spark, request):
+    """Changes session settings for one test."""
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            request.addfinalizer(partial(spark.conf.unset, name))
+
+    return change
+
+
+@pytest.fixture
+def interpreted(configure):
+    """For tests that run many jobs on a few rows, where compiling each job would take most of the time."""
+    configure({"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"})
+
+
+@pytest.fixture
+def tiny_group_limits(configure):
     """Treat groups of more than a few rows as too large for one task."""
-    for setting in (MAX_CHAIN_ROWS, MAX_WINDOW_ROWS):
-        spark.conf.set(setting, "3")
-    yield
-    for setting in (MAX_CHAIN_ROWS, MAX_WINDOW_ROWS):
-        spark.conf.unset(setting)
+    configure({MAX_CHAIN_ROWS: "3", MAX_WINDOW_ROWS: "3"})
 
 
 @pytest.fixture(params=["small groups", "large groups"])

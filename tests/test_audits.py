@@ -11,6 +11,8 @@ from shredline.operators.audits import audit_grain, duplicate_samples
 from tests.building import ITEM, Responses, endpoint_of, items
 from tests.comparing import assert_rows, rows_of
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 PART = Model(
     "parts", [Field("id", "int", "root.id", key=True), Field("part", "int", "root.parts[*].n", key=True)]
 )

@@ -28,6 +28,8 @@ from shredline.sources.http import Http, Response
 from tests.building import ITEM, Responses, day, endpoint_of, items
 from tests.comparing import assert_rows
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 INCREMENTAL = endpoint_of(paging=OffsetPaging(page_size=5, block_pages=2), incremental=True)
 
 

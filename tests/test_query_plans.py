@@ -23,18 +23,14 @@ def plan_of(frame):
 
 
 @pytest.fixture(autouse=True)
-def as_if_nothing_were_small(spark):
+def as_if_nothing_were_small(configure):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.debug.maxToStringFields": "1000",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    configure(settings)
 
 
 @pytest.mark.parametrize(

@@ -14,6 +14,8 @@ from tests.comparing import assert_rows
 from tests.odd_tables import OddRuns
 from tests.sequential.loader import Landed
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 PAGINGS = {
     "offset": OffsetPaging(page_size=3, block_pages=2, start_offset=1),
     "cursor": CursorPaging(),

@@ -18,6 +18,8 @@ from shredline.streaming import (
 from tests.building import ITEM, Responses, day, endpoint_of, items
 from tests.comparing import assert_rows
 
+pytestmark = pytest.mark.usefixtures("interpreted")
+
 
 def catch_up(zone, handler):
     run_until_caught_up(zone.response_stream(handler.endpoint, 1), handler, handler.checkpoint)
