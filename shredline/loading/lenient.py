@@ -23,7 +23,8 @@ def load_leniently(warehouse: Warehouse, backlog: Backlog) -> DataFrame:
 
     Invalid rows go to the model's quarantine table with their run, ``etl_reason``, errors and
     raw JSON. So do all valid rows of a key that comes more than once in a run, since nothing
-    says which of them is right.
+    says which of them is right. Runs are scanned from their start and not logged, so the backlog
+    should hold only runs that are new.
 
     Returns:
         For each such run and ``model``: ``rows_read``, and how many of them were invalid,

@@ -7,13 +7,17 @@ Python. It counts within each Arrow batch, and only those counts are shuffled.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain
+from operator import getitem
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from shredline.functions.naming import snake_cased
 from shredline.operators.answers import entry_steps, parse_pages
@@ -32,13 +36,15 @@ _JSON_TYPES = {
     type(None): "null",
 }
 _IS_PLAIN = "json_type IN ('string', 'number', 'boolean')"
-_COUNT_COLUMNS = {
-    "path": ("string", pa.string()),
-    "keys": ("array<string>", pa.list_(pa.string())),
-    "json_type": ("string", pa.string()),
-    "value_count": ("bigint", pa.int64()),
-    "record_count": ("bigint", pa.int64()),
-}
+_COUNTS = pa.schema(
+    {
+        "path": pa.string(),
+        "keys": pa.list_(pa.string()),
+        "json_type": pa.string(),
+        "value_count": pa.int64(),
+        "record_count": pa.int64(),
+    }
+)
 
 
 def map_paths(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -92,14 +98,11 @@ def _count_values(
 ) -> DataFrame:
     """Partial counts by path and type. ``keys`` spells the path, with null for an array element."""
     readable = select(parse_pages(answers, endpoint).where("record_count > 0"), "body", *per)
-    types = [*readable.dtypes[1:], *((name, sql) for name, (sql, _) in _COUNT_COLUMNS.items())]
-    count = partial(
-        _count_batches,
-        entry=entry_steps(endpoint)[1:],
-        unwrap_arrays=not isinstance(endpoint.paging, LookupPaging),
-        ignored=frozenset(ignored),
-    )
-    return readable.mapInArrow(count, ", ".join(map(" ".join, types)))
+    unwrap_arrays = not isinstance(endpoint.paging, LookupPaging)
+    records_of = partial(_records, entry=entry_steps(endpoint)[1:], unwrap_arrays=unwrap_arrays)
+    schema = StructType([*readable.schema[1:], *from_arrow_schema(_COUNTS)])
+    count = partial(_count_batches, records_of=records_of, ignored=frozenset(ignored))
+    return readable.mapInArrow(count, schema)
 
 
 class _Place:
@@ -139,29 +142,36 @@ def _values(record: Any, root: _Place) -> Iterator[tuple[_Place, str]]:
                 pending.append((place.child(names), element))
 
 
+def _records(body: str, entry: Steps, unwrap_arrays: bool) -> list[Any]:
+    found = reduce(getitem, entry, json.loads(body))
+    return found if unwrap_arrays and isinstance(found, list) else [found]
+
+
+def _tally(records: Iterable[Any], root: _Place) -> list[tuple]:
+    """Rows of counts for some records."""
+    value_counts, record_counts = Counter(), Counter()
+    for record in records:
+        values = list(_values(record, root))
+        value_counts.update(values)
+        # A key that contains a dot spells the same path as a nested one; the record counts once.
+        record_counts.update({(place.path, kind): (place, kind) for place, kind in values}.values())
+    return [(at.path, at.keys, kind, n, record_counts[at, kind]) for (at, kind), n in value_counts.items()]
+
+
 def _count_batches(
-    batches: Iterator[pa.RecordBatch], entry: Steps, unwrap_arrays: bool, ignored: frozenset[Steps]
+    batches: Iterator[pa.RecordBatch], records_of: Callable[[str], list[Any]], ignored: frozenset[Steps]
 ) -> Iterator[pa.RecordBatch]:
-    """Count per page if the batch has columns besides the body, and else for the whole batch."""
+    """Tally the bodies of each batch, grouped by the columns that follow the body."""
     for batch in batches:
         root = _Place(ROOT, [], ignored)
-        counts: dict[tuple[int, _Place, str], list[int]] = defaultdict(lambda: [0, 0])
-        for row, body in enumerate(batch["body"]):
-            page = row if batch.num_columns > 1 else 0
-            found = json.loads(body.as_py())
-            for step in entry:
-                found = found[step]
-            for record in found if unwrap_arrays and isinstance(found, list) else [found]:
-                seen = set()
-                for place, json_type in _values(record, root):
-                    count = counts[page, place, json_type]
-                    count[0] += 1
-                    if (place.path, json_type) not in seen:
-                        seen.add((place.path, json_type))
-                        count[1] += 1
-        if counts:
-            rows = ((page, at.path, at.keys, kind, *n) for (page, at, kind), n in counts.items())
-            pages, *columns = zip(*rows)
-            arrays = [column.take(pa.array(pages)) for column in batch.columns[1:]]
-            arrays += [pa.array(*pair) for pair in zip(columns, (t for _, t in _COUNT_COLUMNS.values()))]
-            yield pa.record_batch(arrays, [*batch.schema.names[1:], *_COUNT_COLUMNS])
+        bodies = defaultdict(list)
+        for body, *group in zip(*(column.to_pylist() for column in batch.columns)):
+            bodies[tuple(group)].append(body)
+        rows = [
+            (*group, *counts)
+            for group, texts in bodies.items()
+            for counts in _tally(chain.from_iterable(map(records_of, texts)), root)
+        ]
+        if rows:
+            schema = pa.schema([*batch.schema.remove(0), *_COUNTS])
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)

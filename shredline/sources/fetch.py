@@ -18,6 +18,7 @@ from urllib.parse import urlencode, urljoin, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shredline.errors import SettingError
 from shredline.operators.frames import RUN, select
@@ -35,15 +36,19 @@ from shredline.sinks.folders import Scratch
 from shredline.sources.http import Client, Http, Request, Response
 from shredline.sources.landing import LandingZone
 
-_ATTEMPTS = (
-    "run_at timestamp, source_name string, request string, "
-    "http_status int, landed_at timestamp, body string"
+_ATTEMPT = pa.schema(
+    {
+        "run_at": pa.timestamp("us", "UTC"),
+        "source_name": pa.string(),
+        "request": pa.string(),
+        "http_status": pa.int32(),
+        "landed_at": pa.timestamp("us", "UTC"),
+        "body": pa.string(),
+    }
 )
-_INSTANT = pa.timestamp("us", "UTC")
-_ATTEMPT_TYPES = (_INSTANT, pa.string(), pa.string(), pa.int32(), _INSTANT, pa.string())
 _ATTEMPTS_PER_BATCH = 200
-_ABSENT = NotImplemented
 
+# The offset, cursor or URL of one request, and every attempt at it.
 Exchange = tuple[str | None, list[Response]]
 
 
@@ -80,7 +85,8 @@ class Fetcher:
         """Save the attempts before they are landed, so that no later failure repeats a request."""
         tasks = zone.spark.sparkContext.defaultParallelism
         lanes = work.repartition(tasks, "source_name", "lane").sortWithinPartitions("source_name")
-        fetched = lanes.mapInArrow(self._fetch_batches, _ATTEMPTS)
+        fetched = lanes.mapInArrow(self._fetch_batches, from_arrow_schema(_ATTEMPT))
+        # A request's attempts follow each other in one task, so these numbers keep them in order.
         place_in_task = f"monotonically_increasing_id() % {1 << 33}"
         numbered = select(fetched, "*", number=f"{place_in_task} * {tasks} + spark_partition_id()")
         with Scratch(zone.spark) as scratch:
@@ -91,10 +97,9 @@ class Fetcher:
         return attempt_count
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [column.split()[0] for column in _ATTEMPTS.split(", ")]
         work = (row for batch in batches for row in batch.to_pylist())
         for attempts in batched(self._attempts(work), _ATTEMPTS_PER_BATCH):
-            yield pa.record_batch(list(map(pa.array, zip(*attempts), _ATTEMPT_TYPES)), names)
+            yield pa.record_batch(list(map(list, zip(*attempts))), schema=_ATTEMPT)
 
     def _attempts(self, work: Iterator[dict[str, Any]]) -> Iterator[tuple]:
         for source, rows in groupby(work, key=lambda row: row["source_name"]):
@@ -172,26 +177,28 @@ class _Account:
     def _glance(self, response: Response) -> tuple[int, str | None]:
         """A page's number of records and its link, which is all that it takes to go on."""
         try:
-            body = json.loads(response.body or "") if response.succeeded else None
-        except ValueError:
-            body = None
-        records = _find(body, self._endpoint.entrypoint) if body else _ABSENT
-        if records is _ABSENT:
+            body = json.loads(response.body or "")
+            records = _find(body, self._endpoint.entrypoint)
+        except (ValueError, LookupError):
             return 0, None
-        link = _find(body, self._paging.link_path) if isinstance(self._paging, ChainPaging) else None
-        is_link = type(link) in ((str, int) if isinstance(self._paging, CursorPaging) else (str,))
-        size = len(records) if isinstance(records, list) else 1
-        return size, str(link) if is_link and link != "" else None
+        if not response.succeeded or not body:
+            return 0, None
+        return len(records) if isinstance(records, list) else 1, self._link(body)
+
+    def _link(self, body: Any) -> str | None:
+        try:
+            link = _find(body, self._paging.link_path) if isinstance(self._paging, ChainPaging) else None
+        except LookupError:
+            return None
+        link_types = (str, int) if isinstance(self._paging, CursorPaging) else (str,)
+        return str(link) if type(link) in link_types and link != "" else None
 
 
 def _find(value: Any, path: str | None) -> Any:
     for step in body_steps(path):
         if not isinstance(value, dict if isinstance(step, str) else list):
-            return _ABSENT
-        try:
-            value = value[step]
-        except LookupError:
-            return _ABSENT
+            raise LookupError(path)
+        value = value[step]
     return value
 
 
