@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import LOOKUPS_BY_PATH
 from shredline.catalog.geo import BY_PARAMS, BY_PATH, INPUT_SCHEMA, INPUT_TABLE, LOCATION
-from shredline.jobs.common import answers_of
+from shredline.operators.answers import parse_answers
 from shredline.operators.frames import RUN, aggregate, select
-from shredline.operators.scans import lookup_url
+from shredline.operators.scans import lookup_responses, lookup_url
 from shredline.operators.shred import IS_VALID, shred
 from shredline.sources.landing import LandingZone
 
@@ -33,8 +33,9 @@ def lookup_enrich_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     Each answer is parsed once and joined as one narrow row, so that Spark can split the inputs
     of a very frequent address over several tasks. Rows without an address skip the join.
     """
-    inputs = LandingZone(spark, data_dir).table(INPUT_TABLE, INPUT_SCHEMA)
-    pages = answers_of(spark, data_dir, LOOKUPS_BY_PATH)
+    zone = LandingZone(spark, data_dir)
+    inputs = zone.table(INPUT_TABLE, INPUT_SCHEMA)
+    pages = parse_answers(lookup_responses(zone.responses(LOOKUPS_BY_PATH), BY_PATH), LOOKUPS_BY_PATH)
     locations = shred(pages, LOOKUPS_BY_PATH, LOCATION, keep=["request", "fault"], outer=True)
     answers = select(
         locations,

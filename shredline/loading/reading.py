@@ -12,7 +12,7 @@ from shredline.errors import DeclarationError
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import REQUEST, parse_answers
 from shredline.operators.frames import RUN, attach, select
-from shredline.operators.scans import PageIndex, lookup_requests, scan_lookups, scan_pages
+from shredline.operators.scans import PageIndex, lookup_requests, lookup_responses, scan_lookups, scan_pages
 from shredline.operators.shred import shred
 from shredline.plans import Endpoint, LookupPaging, Model
 from shredline.sinks.folders import Scratch
@@ -42,10 +42,11 @@ class Backlog:
     @classmethod
     def landed_in(cls, zone: LandingZone, endpoint: Endpoint) -> Backlog:
         """All runs of an endpoint in a landing zone."""
-        requests = None
-        if isinstance(endpoint.paging, LookupPaging):
-            requests = lookup_requests(zone.spark, endpoint.paging, zone.inputs(endpoint))
-        return cls(endpoint, zone.responses(endpoint), requests)
+        responses, paging = zone.responses(endpoint), endpoint.paging
+        if not isinstance(paging, LookupPaging):
+            return cls(endpoint, responses)
+        requests = lookup_requests(zone.spark, paging, zone.inputs(endpoint))
+        return cls(endpoint, lookup_responses(responses, paging), requests)
 
     def where(self, condition: str) -> Backlog:
         """The runs that meet a SQL condition on ``source_name`` and ``run_at``."""
@@ -57,14 +58,10 @@ class Backlog:
         The earliest of them is looked up first. As a filter, it lets the scan skip the files of
         older runs, so that a load does not read the bodies of all loads before it.
         """
-
-        def others(rows: DataFrame) -> DataFrame:
-            return attach(rows, runs.select(*RUN), RUN, "anti")
-
         own_runs = (self.responses if self.requests is None else self.requests).select(*RUN).distinct()
-        [earliest] = others(own_runs).selectExpr("unix_micros(min(run_at))").first()
-        recent = self.where("false" if earliest is None else f"run_at >= timestamp_micros({earliest})")
-        return recent._narrowed(others)
+        [earliest] = own_runs.join(runs, list(RUN), "anti").selectExpr("unix_micros(min(run_at))").first()
+        recent = "false" if earliest is None else f"run_at >= timestamp_micros({earliest})"
+        return self.where(recent)._narrowed(lambda rows: attach(rows, runs.where(recent), RUN, "anti"))
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Backlog:
         requests = None if self.requests is None else narrow(self.requests)

@@ -5,7 +5,7 @@ Scans read only a narrow index of the pages, never their content.
 
 from shredline.operators.scans.index import PageIndex, Scan
 from shredline.operators.scans.links import chain_high_water, scan_chain
-from shredline.operators.scans.lookups import lookup_requests, lookup_url, scan_lookups
+from shredline.operators.scans.lookups import lookup_requests, lookup_responses, lookup_url, scan_lookups
 from shredline.operators.scans.offsets import is_page_offset, resume_offset, scan_offsets
 from shredline.plans import ChainPaging, OffsetPaging
 from shredline.sinks.folders import Scratch
@@ -16,6 +16,7 @@ __all__ = [
     "chain_high_water",
     "is_page_offset",
     "lookup_requests",
+    "lookup_responses",
     "lookup_url",
     "resume_offset",
     "scan_chain",

@@ -19,6 +19,14 @@ def lookup_url(paging: LookupPaging, columns: list[str]) -> str:
     return params_url(paging.url, columns)
 
 
+def lookup_responses(responses: DataFrame, paging: LookupPaging) -> DataFrame:
+    """The responses whose URL has the lookup's fixed start and end. Others need not be parsed."""
+    if paging.value_in == "params":
+        return responses.where(f"startswith(request, {literal(paging.url)})")
+    start, end = paging.url.partition("{")[0], paging.url.rpartition("}")[2]
+    return responses.where(f"startswith(request, {literal(start)}) AND endswith(request, {literal(end)})")
+
+
 def lookup_requests(
     spark: SparkSession, paging: LookupPaging, inputs: Mapping[str, DataFrame]
 ) -> DataFrame:

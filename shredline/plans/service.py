@@ -89,20 +89,20 @@ class Selection:
     @property
     def shares_tables(self) -> bool:
         """Whether accounts or endpoints of the service that are not selected feed the same tables."""
-        selected = {model.name for endpoint in self.endpoints for model in endpoint.models}
         others = [endpoint for endpoint in self.service.endpoints if endpoint not in self.endpoints]
-        return bool(self.account) or any(model.name in selected for other in others for model in other.models)
+        return bool(self.account or _tables_of(self.endpoints) & _tables_of(others))
 
 
 @dataclass(frozen=True)
 class Registry:
-    """All services that a deployment loads."""
+    """All services that a deployment loads. They run side by side, so they cannot share tables."""
 
     services: Sequence[Service]
 
     def __post_init__(self) -> None:
         endpoints = [endpoint.name for service in self.services for endpoint in service.endpoints]
-        for names in (self.source_names, endpoints):
+        tables = [name for service in self.services for name in _tables_of(service.endpoints)]
+        for names in (self.source_names, endpoints, tables):
             repeated = sorted({name for name in names if names.count(name) > 1})
             if repeated:
                 raise DeclarationError(f"declared more than once: {', '.join(repeated)}")
@@ -124,3 +124,7 @@ class Registry:
                 return Selection(service, endpoints, None if source == service.name else source)
         available = ", ".join(self.source_names)
         raise UnknownNameError(f"there is no source {source!r}; available: {available}")
+
+
+def _tables_of(endpoints: Sequence[Endpoint]) -> set[str]:
+    return {model.name for endpoint in endpoints for model in endpoint.models}

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.sql_text import column_list, literal
+from shredline.functions.sql_text import column_list
 from shredline.operators.answers import parse_pages
 from shredline.operators.frames import RUN, select
-from shredline.operators.scans import lookup_url
+from shredline.operators.scans import lookup_responses, lookup_url
 from shredline.operators.shred import IS_VALID, shred
 from shredline.plans import Endpoint, Model
 
@@ -38,8 +38,8 @@ def match_lookups(
         retention: How far behind the newest run a row may arrive, such as ``"30 days"``. Without
             it nothing is too late, and nothing is ever forgotten.
     """
-    own = responses.where(f"startswith(request, {literal(endpoint.paging.url.partition('{')[0])})")
-    rows = shred(parse_pages(own, endpoint), endpoint, model, keep=["request"])
+    pages = parse_pages(lookup_responses(responses, endpoint.paging), endpoint)
+    rows = shred(pages, endpoint, model, keep=["request"])
     place = [*RUN, "response_id", "etl_child_positions"]
     answers = select(rows.where(IS_VALID), *place, "request", found=f"struct({column_list(model.columns)})")
     if retention:

@@ -71,6 +71,7 @@ def test_anchor_is_derived_from_the_paths(paths, anchor):
         (lambda: CursorPaging(resume="never"), "reread"),
         (lambda: LookupPaging("SELECT 1", "https://x.example", "body"), "value_in"),
         (lambda: Registry([catalog.shop.SERVICE] * 2), "more than once"),
+        (lambda: Registry([Service(n, [Endpoint(n, [ITEM], Landing(n))]) for n in "ab"]), "once: items"),
     ],
 )
 def test_mistakes_are_refused(declare, complaint):
