@@ -4,7 +4,7 @@ Each function takes a VARIANT and gives the typed value, or null if the type rej
 own casts would hide bad data: they cut 1.5 to 1 and turn the number 7 into the text "7".
 """
 
-from shredline.functions.json_values import is_integer, is_object, value_at
+from shredline.functions.json_values import array_length, is_integer, is_object, value_at
 from shredline.functions.naming import ascii_lower
 from shredline.functions.value_text import float_text
 
@@ -88,6 +88,17 @@ def as_list(value: str) -> str:
     return f"CASE WHEN NOT {is_object(value, (0,))} THEN {_ascii_json(text)} END"
 
 
+def as_blank_str(value: str) -> str:
+    """The empty text wherever :func:`as_str` gives one."""
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN '' END"
+
+
+def as_blank_list(value: str) -> str:
+    """The empty text wherever :func:`as_list` gives one."""
+    return f"CASE WHEN {array_length(value)} IS NOT NULL AND NOT {is_object(value, (0,))} THEN '' END"
+
+
+BLANK_COERCIONS = {"str": as_blank_str, "list": as_blank_list}
 COERCIONS = {
     "int": as_int,
     "float": as_float,

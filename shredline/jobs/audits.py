@@ -82,7 +82,8 @@ def duplicate_key_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five of the most repeated review keys of each run, to explain a failed key audit."""
 
     def samples(delivery: Delivery) -> DataFrame:
-        repeated = duplicate_samples(delivery.rows(shop.REVIEW).where(IS_VALID), shop.REVIEW.keys)
+        reviews = delivery.rows(shop.REVIEW.without_texts()).where(IS_VALID)
+        repeated = duplicate_samples(reviews, shop.REVIEW.keys)
         return repeated.select(*_RUN, "sample_rank", *shop.REVIEW.keys, "duplicate_count")
 
     return from_delivery(spark, data_dir, catalog.PRODUCTS, samples)
@@ -91,7 +92,7 @@ def duplicate_key_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_transaction_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each run that reaches the audit, how many transactions differ from their items' sum."""
     models = [replace(model, audit=None) for model in catalog.TRANSACTIONS.models]
-    stage = stage_of(spark, data_dir, replace(catalog.TRANSACTIONS, models=models))
+    stage = stage_of(spark, data_dir, replace(catalog.TRANSACTIONS, models=models).without_texts())
     item_sums = aggregate(
         stage.accepted(billing.TRANSACTION_ITEM).withColumnRenamed("transaction_id", "id"),
         [*_RUN, "id"],
@@ -138,7 +139,7 @@ def invoice_totals(tables: Iterable[DataFrame], per: Sequence[str]) -> DataFrame
 
 def audit_invoice_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged invoice's total against its lines, and its lines against their payments."""
-    stage = stage_of(spark, data_dir, catalog.INVOICES)
+    stage = stage_of(spark, data_dir, catalog.INVOICES.without_texts())
     return select(
         invoice_totals(map(stage.accepted, catalog.INVOICES.models), per=_RUN),
         "*",

@@ -98,7 +98,7 @@ def stale_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that stay published although their product was last sent without them."""
-    stage = stage_of(spark, data_dir, PRODUCTS)
+    stage = stage_of(spark, data_dir, PRODUCTS.without_texts())
     reviews = stage.accepted(REVIEW).select(*RUN, *REVIEW.keys, "rating")
     stale = drift.abandoned_children(stage.accepted(PRODUCT), reviews, REVIEW, {"product_id": "id"})
     return select(stale, *REVIEW.keys, "rating", last_sent_at="run_at", product_sent_at="parent_run_at")

@@ -26,13 +26,14 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of charge amounts per currency, to set the limits of audit queries."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    return estimate_quantiles(_charges(spark, data_dir), "amount", ["currency"], quantiles)
+    charges = _charges(spark, data_dir, payments.CHARGE.without_texts(but=["currency"]))
+    return estimate_quantiles(charges, "amount", ["currency"], quantiles)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, lengths and distinct values of every charge column, to choose keys and limits."""
-    return profile_columns(_charges(spark, data_dir), payments.CHARGE)
+    return profile_columns(_charges(spark, data_dir, payments.CHARGE), payments.CHARGE)
 
 
-def _charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_rows(answers_of(spark, data_dir, CHARGES), CHARGES, payments.CHARGE)
+def _charges(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
+    return valid_rows(answers_of(spark, data_dir, CHARGES), CHARGES, model)

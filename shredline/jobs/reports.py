@@ -41,7 +41,7 @@ def charge_totals_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far hourly temperature forecasts were from what was later observed, by hours ahead."""
-    stage = stage_of(spark, data_dir, WEATHER)
+    stage = stage_of(spark, data_dir, WEATHER.without_texts())
     moment = ["latitude", "longitude", "hourly_dt"]
     reported = select(
         stage.accepted(weather.CURRENT),
@@ -75,5 +75,5 @@ def _outcomes(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint])
         return apply_audit_queries(assessed, rows, delivery.endpoint).select(*RUN, "outcome")
 
     return for_each_endpoint(
-        spark, endpoints, lambda endpoint: from_delivery(spark, data_dir, endpoint, assess)
+        spark, endpoints, lambda endpoint: from_delivery(spark, data_dir, endpoint.without_texts(), assess)
     )

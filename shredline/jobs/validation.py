@@ -1,7 +1,6 @@
 """Validation reports: every error, the first error of a run, and errors by column."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from shredline.loading.reading import Delivery
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.profiling import count_column_errors
 from shredline.operators.shred import IS_VALID, VALUE_ERRORS, shred
-from shredline.plans import Field, Model
+from shredline.plans import Endpoint, Field, Model
 
 _PLACE = ("etl_position AS position", "coalesce(get(etl_child_positions, 0), -1) AS child_position")
 
@@ -36,14 +35,12 @@ def validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     def errors(rows: DataFrame, _: Model) -> DataFrame:
         return rows.selectExpr("response_id", *_PLACE, "inline(etl_errors)")
 
-    of_endpoint = partial(for_each_model, spark, data_dir, compute=errors)
-    return for_each_endpoint(spark, [PRODUCTS, CHARGES, TICKERS], of_endpoint).drop("endpoint_name")
+    return _check_all_rows(spark, data_dir, [PRODUCTS, CHARGES, TICKERS], errors)
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every column of every listing's models, how often it is null, missing or mistyped."""
-    of_endpoint = partial(for_each_model, spark, data_dir, compute=count_column_errors)
-    return for_each_endpoint(spark, LISTINGS, of_endpoint).drop("endpoint_name")
+    return _check_all_rows(spark, data_dir, LISTINGS, count_column_errors)
 
 
 def first_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +58,7 @@ def first_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
                 *_PLACE,
                 "transform(etl_errors, e -> concat(e.column_name, ': ', e.error)) AS errors",
             )
-            for model in PRODUCTS.models
+            for model in delivery.endpoint.models
         )
         per_run = aggregate(
             invalid,
@@ -74,7 +71,7 @@ def first_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return per_run.select("source_name", "run_at", "first.*", "invalid_rows")
 
-    return from_delivery(spark, data_dir, PRODUCTS, first_errors)
+    return from_delivery(spark, data_dir, PRODUCTS.without_texts(), first_errors)
 
 
 def validate_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +93,17 @@ def validate_custom_rules(
     reviews = shred(answers_of(spark, data_dir, PRODUCTS), PRODUCTS, REVIEW.with_rules(rules))
     errors = reviews.selectExpr("response_id", *_PLACE, "explode(etl_errors.error) AS rule", *REVIEW.keys)
     return errors.where(f"rule NOT IN {VALUE_ERRORS}")
+
+
+def _check_all_rows(
+    spark: SparkSession,
+    data_dir: str,
+    endpoints: Iterable[Endpoint],
+    report: Callable[[DataFrame, Model], DataFrame],
+) -> DataFrame:
+    """A report on each model's rows in all answers, reached by a scan or not."""
+
+    def of_endpoint(endpoint: Endpoint) -> DataFrame:
+        return for_each_model(spark, data_dir, endpoint.without_texts(), report)
+
+    return for_each_endpoint(spark, endpoints, of_endpoint).drop("endpoint_name")

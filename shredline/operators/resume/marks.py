@@ -25,7 +25,7 @@ def possible_moves(
     """
     row_keys = union_all(
         select(
-            prepare_for_stage(shred(pages, endpoint, model), model),
+            prepare_for_stage(shred(pages, endpoint, model.without_texts()), model),
             "response_id",
             "etl_position",
             row_key=f"concat({literal(model.name)}, {key_text(model)})",

@@ -1,10 +1,11 @@
 """Shredding: from parsed JSON to the typed, validated rows of a model."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.coercion import COERCIONS
+from shredline.functions.coercion import BLANK_COERCIONS, COERCIONS
 from shredline.functions.hashing import row_hash
 from shredline.functions.json_values import (
     DOCUMENT_TOP,
@@ -176,12 +177,14 @@ def _typed_values(model: Model, raw_values: Mapping[str, str]) -> tuple[str, dic
     All columns of a type go through one expression. With one each, the generated code of a wide
     model is too large for the JVM to compile, and runs slower.
     """
+    names_by_coercion = defaultdict(list)
+    for column in model.fields:
+        names_by_coercion[(BLANK_COERCIONS if column.blank else COERCIONS)[column.type]].append(column.name)
     arrays, places = [], {}
-    for column_type in dict.fromkeys(column.type for column in model.fields):
-        names = [column.name for column in model.fields if column.type == column_type]
+    for coerce, names in names_by_coercion.items():
         raw = ", ".join(raw_values[name] for name in names)
-        arrays.append(f"'{column_type}s', transform(array({raw}), raw -> {COERCIONS[column_type]('raw')})")
-        places |= {name: f"_typed.{column_type}s[{place}]" for place, name in enumerate(names)}
+        arrays.append(f"'{coerce.__name__}', transform(array({raw}), raw -> {coerce('raw')})")
+        places |= {name: f"_typed.{coerce.__name__}[{place}]" for place, name in enumerate(names)}
     return f"named_struct({', '.join(arrays)})", places
 
 

@@ -78,3 +78,7 @@ class Endpoint:
     def keys_only(self, *models: Model) -> Endpoint:
         """This endpoint reading nothing but the key columns of some of its models, or of all."""
         return replace(self, models=[model.only(*model.keys) for model in models or self.models])
+
+    def without_texts(self) -> Endpoint:
+        """This endpoint with the same outcome for every run; see :meth:`Model.without_texts`."""
+        return replace(self, models=[model.without_texts() for model in self.models])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -46,6 +46,7 @@ class Field:
         optional: Whether the value may be null or absent.
         max_length: The most characters that a ``str`` or ``list`` may have.
         rules: SQL conditions on the typed row, by name. A row that makes one false is invalid.
+        blank: Whether a ``str`` or ``list`` is only validated, and read as "" if it is there.
     """
 
     name: str
@@ -55,6 +56,7 @@ class Field:
     optional: bool = False
     max_length: int | None = None
     rules: Mapping[str, str] = field(default_factory=dict)
+    blank: bool = False
 
     def __post_init__(self) -> None:
         check_identifier(self.name, "column")
@@ -71,6 +73,8 @@ class Field:
             raise DeclarationError(f"key column {self.name} cannot be optional")
         if self.max_length is not None and self.spark_type != "string":
             raise DeclarationError(f"column {self.name} is no text and cannot have a max_length")
+        if self.blank and not self.is_free_text:
+            raise DeclarationError(f"column {self.name} cannot be blank: its value is needed")
 
     @cached_property
     def steps(self) -> Steps:
@@ -83,6 +87,11 @@ class Field:
         """The column's type in Spark SQL."""
         return SPARK_TYPES[self.type]
 
+    @property
+    def is_free_text(self) -> bool:
+        """Whether this is a text column that is neither part of the key nor limited in length."""
+        return self.spark_type == "string" and not self.key and self.max_length is None
+
 
 def fields(
     type: str, names: str, *, under: str = paths.ROOT, prefix: str = "", optional: bool = False
@@ -165,6 +174,20 @@ class Model:
         anchor = paths.path_text(self.anchor_steps)
         return Model(self.name, [self.column(name) for name in names], anchor)
 
+    def without_texts(self, but: Collection[str] = ()) -> Model:
+        """A model with the same rows, keys and errors, whose free texts are blank except those named.
+
+        Texts are most of the cost of a row, and a job that only checks rows need not build them.
+        They stay if a rule, an audit query or a conversion might look at them.
+        """
+        if self.audit or self.convert or any(column.rules for column in self.fields):
+            return self
+        blanked = [
+            replace(column, blank=True) if column.is_free_text and column.name not in but else column
+            for column in self.fields
+        ]
+        return replace(self, fields=blanked)
+
     def with_rules(self, rules: Mapping[str, Mapping[str, str]]) -> Model:
         """This model with more rules, given by column name and then by rule name."""
         ruled = {

@@ -11,6 +11,7 @@ from shredline import Field, Model, fields
 from shredline.operators.shred import prepare_for_stage, shred, with_raw_json
 from tests.building import ITEM, Responses, day, endpoint_of, items
 from tests.comparing import assert_rows, rows_of
+from tests.odd_tables import ODD_VALUES
 
 ERRORS = "transform(etl_errors, e -> e.column_name || ': ' || e.error)"
 
@@ -97,6 +98,16 @@ def test_all_errors_of_a_row_are_listed_and_rules_come_last(spark):
     assert_rows(rows, enumerate(errors for _, errors in cases))
 
 
+def test_blank_texts_leave_keys_and_errors_as_they_are(spark):
+    model = Model("m", [Field("id", "str", "root.id", key=True), *fields("str", "note"), *fields("list", "tags")])
+    body = [{"id": "a", "note": value, "tags": value} for value in ODD_VALUES]
+    whole, blank = (shredded(spark, each, body) for each in (model, model.without_texts()))
+    compared = ["etl_position", "id", "left(note, 0)", "left(tags, 0)", ERRORS]
+    assert_rows(blank.selectExpr("etl_position", *model.columns, ERRORS), rows_of(whole.selectExpr(*compared)))
+    ruled = model.with_rules({"id": {"explained": "note != ''"}})
+    assert ruled.without_texts() == ruled
+
+
 def test_rows_are_hashed_before_their_conversion(spark):
     model = replace(ITEM, convert=lambda rows: rows.withColumn("name", F.lit("hidden")))
     body = [{"name": "é", "id": "1"}, {"id": 2.0}, {"id": 2, "name": ""}, {"name": "invalid"}]
