@@ -1,7 +1,7 @@
 """Helpers for the operators that work on Arrow batches in Python workers."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+Batches = Iterator[pa.RecordBatch]
+
 PORTION_BYTES = 1 << 20
 
 # The constants of the SplitMix64 generator: its increment, and the multipliers of its finaliser.
@@ -25,7 +27,7 @@ def portion_bounds(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[
     return pairwise([*np.flatnonzero(np.diff(portion, prepend=-1)).tolist(), len(texts)])
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+def portions(batches: Batches, column: str, max_bytes: int = PORTION_BYTES) -> Batches:
     """The same rows in batches with about ``max_bytes`` of one text column. No text is cut."""
     for batch in batches:
         for start, end in portion_bounds(batch[column], max_bytes):

@@ -6,13 +6,13 @@ them in full, so a collision cannot merge different documents. Texts are shuffle
 second time only if their digest has winners under several salts.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shredline.llm.batches import portions
+from shredline.llm.batches import Batches, portions
 from shredline.llm.documents import ascii_lower, beside, identified_texts, without
 from shredline.operators.frames import attach
 from shredline.sinks.folders import Scratch
@@ -64,7 +64,7 @@ def _salt(doc_id: str, salts: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(salts))
 
 
-def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _combine_locally(batches: Batches) -> Batches:
     """One row for each content of a batch, with the ids that have it."""
     for batch in portions(batches, "content", _LOCAL_BYTES):
         grouped = pa.table(batch).group_by(["digest", "content"], use_threads=False)

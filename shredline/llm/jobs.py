@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shredline.llm.bpe import Tokenizer, read_ranks
 from shredline.llm.chat import format_conversations
 from shredline.llm.exact_dedup import exact_duplicates
+from shredline.llm.jaccard_join import near_duplicate_groups
 from shredline.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from shredline.llm.mixing import Mix, cyclic_weights, document_sizes, mix_sources
+from shredline.llm.subwords import SubwordModel
+from shredline.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# The fifth of the documents whose labels no model sees, so that it can be judged on them.
+HELD_OUT = "crc32(CAST(doc_id AS string)) % 5 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -42,3 +49,32 @@ def standard_mix(documents: DataFrame) -> Mix:
 def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words the standard mix takes from each document."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage()
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share at least 80% of their five-word shingles, directly or through others."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every text, and report its number of tokens with checksums of both results."""
+    coded = Tokenizer(spark, read_ranks()).round_trip(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> SubwordModel:
+    """A classifier learnt from the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the probability that it is toxic, and say whether its label was held out."""
+    score = toxicity_score(toxicity_model(spark, data_dir)).alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
