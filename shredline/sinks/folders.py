@@ -45,6 +45,11 @@ class Folder:
         """The path with its file system, as tools other than Spark need it."""
         return self._file_system.makeQualified(self._location).toUri().toString()
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system, as Spark itself spells it."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def contains(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._file_system.exists(self._hadoop_path(self._location, name))
