@@ -8,9 +8,12 @@ from shredline.llm.chat import format_conversations
 from shredline.llm.exact_dedup import exact_duplicates
 from shredline.llm.jaccard_join import near_duplicate_groups
 from shredline.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from shredline.llm.main_text import extract_main_text, fit_content_model, starter_labels
 from shredline.llm.mixing import Mix, cyclic_weights, document_sizes, mix_sources
 from shredline.llm.subwords import SubwordModel
 from shredline.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from shredline.llm.warc import read_index, read_records, resolve_revisits, write_packages
+from shredline.sinks.folders import Scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -78,3 +81,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity_score(toxicity_model(spark, data_dir)).alias("score")
     scored = read_table(spark, data_dir, "documents").select("doc_id", F.expr(HELD_OUT).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to packaged web archives, read those back, and report what they hold of each page."""
+    with Scratch(spark, "archives") as folder:
+        packages = write_packages(read_table(spark, data_dir, "pages"), folder.path)
+        records = Scratch.until_exit(spark).save(read_records(read_index(packages)).drop("payload"))
+    return resolve_revisits(records).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its menus, adverts, notices and comments."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    articles = extract_main_text(pages, fit_content_model(starter_labels(pages)))
+    return articles.withColumn("n_chars", F.char_length("text").cast("long"))
