@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from shredline.llm.main_text.blocks import FURNITURE_HINT, HINTS, Forest
+from shredline.llm.main_text.blocks import CONTENT_HINT, FURNITURE_HINT, HINTS, Forest
 from shredline.llm.main_text.markup import CUE, GROUP
 
 _CUE_LENGTH = 300
@@ -28,7 +28,6 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     core = _core(forest, holder, own_prose)
     title = _title(forest, core, prose)
     cued = np.array([0 < len(text) <= _CUE_LENGTH and CUE.search(text.lower()) is not None for text in forest.text])
-    sentences = np.array([text.endswith((".", "!", "?", "。")) for text in forest.text])
     twins, twin_share = _twins(forest, blocks, length)
     first_text = np.minimum.accumulate(np.where(is_text, np.arange(len(length)), len(length) - 1)[::-1])[::-1]
 
@@ -39,6 +38,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
     size, count = _binned(length / np.maximum(blocks, 1), 1, 15, 40, 100, 250), _binned(blocks, 1, 2, 3, 6)
     to_core, to_title = _relation(forest, holder, core), _relation(forest, holder, title)
     to_story = _relation(forest, holder, _story(forest, title, prose))
+    to_landmark = _relation(forest, holder, _landmark(forest, prose))
     opening = _binned(own_length[first_text] * (forest.group[forest.parent[first_text]] != GROUP["heading"]), 1, 35)
     templates = [
         (group, hint),
@@ -59,7 +59,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, int]:
         (to_core, _binned((forest.style == forest.style[core]) & (forest.hint > 0), 1)),
         (count, _binned(forest.sum_below(cued) / np.maximum(blocks, 1), 0.01, 0.2, 0.45), _binned(cued[first_text], 1)),
         (count, _binned(forest.sum_below(forest.controls), 1)),
-        (size, _binned(forest.sum_below(sentences) / np.maximum(blocks, 1), 0.01, 0.6)),
+        (group, to_landmark),
+        (group, (forest.group[forest.parent], len(GROUP))),
     ]
     columns, total = [], 0
     for template in templates:
@@ -111,6 +112,12 @@ def _story(forest: Forest, title: np.ndarray, prose: np.ndarray) -> np.ndarray:
     return _best(forest, (above & (prose >= 2 * prose[title])) * (forest.depth + 1))
 
 
+def _landmark(forest: Forest, prose: np.ndarray) -> np.ndarray:
+    """The element with the most prose that its tag or its names declare to be content; of equals the innermost."""
+    declared = np.isin(forest.group, (GROUP["article"], GROUP["main"])) | (forest.hint == CONTENT_HINT)
+    return _best(forest, declared * (prose - 1 / (forest.depth + 2)))
+
+
 def _relation(forest: Forest, holder: np.ndarray, other: np.ndarray) -> Feature:
     node = np.arange(len(other))
     beside = holder == holder[other]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -28,7 +29,7 @@ class ContentModel:
     def content_marginals(self, forest: Forest) -> np.ndarray:
         """For each node, the probability that it is content."""
         features, _ = node_features(forest)
-        return sum_product(forest, self.weights[features].sum(axis=1), self.coupling)[:, :, CONTENT].sum(axis=1)
+        return sum_product(forest, _scores(self.weights, features), self.coupling)[:, :, CONTENT].sum(axis=1)
 
 
 def sum_product(forest: Forest, scores: np.ndarray, coupling: np.ndarray) -> np.ndarray:
@@ -38,41 +39,50 @@ def sum_product(forest: Forest, scores: np.ndarray, coupling: np.ndarray) -> np.
     subtree suits each state. Downward, the parent's marginals are spread over the child's states.
     A root counts as the child of a wrapper.
     """
-    by_depth = np.argsort(forest.depth, kind="stable")
-    levels = np.split(by_depth, np.cumsum(np.bincount(forest.depth))[:-1])
-    beliefs, joint = scores.astype(float), np.exp(coupling)[_edge_kinds(forest)]
-    for nodes in reversed(levels):
-        own = beliefs[nodes]
-        pairs = joint[nodes] * np.exp(own - own.max(axis=1, keepdims=True))[:, None, :]
-        message = pairs.sum(axis=2)
-        joint[nodes] = pairs / message[:, :, None]
-        np.add.at(beliefs, forest.parent[nodes], np.log(message))
+    order = np.argsort(forest.depth, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    parent = place[forest.parent[order]]
+    levels = [slice(*bounds) for bounds in pairwise([0, *np.cumsum(np.bincount(forest.depth))])]
+
+    beliefs = scores.T.take(order, axis=1).astype(float)
+    joint = np.exp(coupling).transpose(1, 2, 0).take(_edge_kinds(forest)[order], axis=2)
+    for level in reversed(levels):
+        joint[:, :, level] *= np.exp(beliefs[:, level] - beliefs[:, level].max(axis=0))
+        messages = joint[:, :, level].sum(axis=1)
+        joint[:, :, level] /= messages[:, None]
+        for belief, message in zip(beliefs, np.log(messages)):
+            np.add.at(belief, parent[level], message)
 
     marginals = np.zeros_like(beliefs)
-    marginals[:, WRAPPER] = 1
-    for nodes in levels:
-        joint[nodes] = pairs = joint[nodes] * marginals[forest.parent[nodes]][:, :, None]
-        marginals[nodes] = pairs.sum(axis=1)
-    return joint
+    marginals[WRAPPER] = 1
+    for level in levels:
+        joint[:, :, level] *= marginals.take(parent[level], axis=1)[:, None]
+        marginals[:, level] = joint[:, :, level].sum(axis=0)
+    return joint.take(place, axis=2).transpose(2, 0, 1)
 
 
 def train(forest: Forest, main_texts: Sequence[str], steps: int = 80, penalty: float = 0.3) -> ContentModel:
     """Fit the potentials to pages whose main text is known, with a quadratic ``penalty`` on the weights."""
     features, count = node_features(forest)
     distinct, pattern = np.unique(features, axis=0, return_inverse=True)
-    states, kinds = _states(forest, main_texts), np.eye(2)[_edge_kinds(forest)]
+    states, kinds = _states(forest, main_texts), np.eye(2).take(_edge_kinds(forest), axis=1)
     parent_states = np.where(forest.depth == 0, WRAPPER, states[forest.parent])
     weights, coupling = Adam(np.zeros((count, len(STATES)))), Adam(np.zeros((2, len(STATES), len(STATES))))
     for rate in np.linspace(0.3, 0, steps, endpoint=False):
-        errors = sum_product(forest, weights.value[distinct].sum(axis=1)[pattern], coupling.value)
+        errors = sum_product(forest, _scores(weights.value, distinct).take(pattern, axis=0), coupling.value)
         errors[np.arange(len(states)), parent_states, states] -= 1
         by_pattern = (np.bincount(pattern, column) for column in errors.sum(axis=1).T)
         gradient = [np.bincount(distinct.ravel(), column.repeat(distinct.shape[1]), count) for column in by_pattern]
         weights.descend(np.column_stack(gradient) + penalty * weights.value, rate)
-        coupling.descend(np.einsum("nk,npc->kpc", kinds, errors), 3 * rate)
+        coupling.descend(np.einsum("kn,npc->kpc", kinds, errors), 3 * rate)
     return ContentModel(weights.value.astype(np.float32), coupling.value)
 
 
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return sum(weights.take(column, axis=0) for column in features.T)
+
+
 def _edge_kinds(forest: Forest) -> np.ndarray:
     return (forest.group == GROUP["text"]).astype(int)
 
