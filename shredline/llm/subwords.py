@@ -25,6 +25,7 @@ _EDGE_PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _HASHED_BYTES = 1 << 18
 _PASSES = 5
 _WOKEN_ROWS = 400
+_LEAST_PROMISE = 1.4
 _STEPS = 120
 _LEARNING_RATE = 0.3
 
@@ -149,44 +150,46 @@ def train(
     weights: np.ndarray,
     rows: int,
     dimensions: int = 8,
-    sparsity: float = 1.5,
+    sparsity: float = 0.02,
     seed: int = 0,
 ) -> SubwordModel:
     """Fit the embeddings and the softmax layer together, by gradient descent on the cross-entropy.
 
     One word in hundreds may decide a label, so among the many subwords there are always some that
-    fit the labels by chance. A penalty of ``sparsity`` on the length of each vector holds those at
-    zero, and fades as a vector grows. That also makes training cheap: each pass wakes the rows with
-    the most telling gradients, and descends on the rows that are awake.
+    fit the labels by chance. A penalty on the length of each vector holds those at zero: it is
+    ``sparsity`` times the root of the number of texts, and fades as a vector grows. That also makes
+    training cheap: each pass wakes the rows whose presence goes with the errors of several texts,
+    and descends on the rows that are awake.
     """
     output = np.random.default_rng(seed).normal(size=(dimensions, 2))
     prior = np.log(np.bincount(labels, weights, 2) + 0.5)
     model = SubwordModel(rows, np.empty(0, np.int64), np.empty((0, dimensions)), output, prior)
-    least_shares = np.minimum.reduceat(bags.shares, starts_of(bags.words_per_text))
-    usual_share = float(np.median(least_shares))
-    short_text_discount = np.minimum(1, usual_share / least_shares)
-    noise = np.sqrt(bags.spread(weights, rows) + 2 * usual_share)
+    usual_share = float(np.median(np.minimum.reduceat(bags.shares, starts_of(bags.words_per_text))))
+    presence = bags._replace(shares=np.float32(1))
+    noise = np.sqrt(presence.spread(weights, rows) + 2)
     errors = weights * (_softmax(_margin(prior)) - labels)
     for _ in range(_PASSES):
-        promise = np.abs(bags.spread(errors * short_text_discount, rows)) / noise
-        seen = np.flatnonzero(promise)
+        promise = np.abs(presence.spread(errors, rows)) / noise
+        seen = np.flatnonzero(promise > _LEAST_PROMISE)
         awake = np.union1d(model.used_rows, seen[np.argsort(-promise[seen])[:_WOKEN_ROWS]])
         embeddings = np.zeros((len(awake), dimensions))
         embeddings[np.searchsorted(awake, model.used_rows)] = model.embeddings
         woken = replace(model, used_rows=awake, embeddings=embeddings)
-        model, errors = _descend(woken, bags, labels, weights, usual_share, sparsity)
+        model, errors = _descend(woken, bags, labels, weights, usual_share, sparsity * len(labels) ** 0.5)
     return model
 
 
 def _descend(
-    model: SubwordModel, bags: Bags, labels: np.ndarray, weights: np.ndarray, usual_share: float, sparsity: float
+    model: SubwordModel, bags: Bags, labels: np.ndarray, weights: np.ndarray, usual_share: float, penalty: float
 ) -> tuple[SubwordModel, np.ndarray]:
     """The model after some full-batch steps, and each text's weighted error.
 
-    Vectors are scaled so that a step means as much as one subword in a text of usual length. The
-    output layer keeps its norm, since growing it would only dodge the penalty.
+    Vectors are scaled so that a step means as much as one subword in a text of usual length, and
+    common subwords take smaller steps. The output layer keeps its norm, since growing it would
+    only dodge the penalty.
     """
     shares = bags.columns(model.used_rows) / usual_share
+    commonness = 1 + 5 * shares.mean(axis=0)[:, None]
     embeddings, output, bias = Adam(model.embeddings * usual_share, axis=1), Adam(model.output), Adam(model.bias)
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):
         output.value /= np.linalg.norm(_margin(output.value))
@@ -196,9 +199,9 @@ def _descend(
         row_errors = np.einsum("tr,t->r", shares, errors.astype(np.float32))
         output.descend(np.outer(row_errors @ embeddings.value, (-1, 1)), rate / 10)
         bias.descend(errors.sum() * np.array((-1, 1)), rate)
-        step = embeddings.descend(np.outer(row_errors, direction), rate)
+        step = embeddings.descend(np.outer(row_errors, direction), rate / commonness)
         lengths = np.linalg.norm(embeddings.value, axis=1, keepdims=True) + 1e-12
-        embeddings.value *= np.maximum(1 - step * sparsity / (1 + 2 * lengths) / lengths, 0)
+        embeddings.value *= np.maximum(1 - step * penalty / (1 + 2 * lengths) / lengths, 0)
     used = embeddings.value.any(axis=1)
     vectors = embeddings.value[used] / usual_share
     return SubwordModel(model.rows, model.used_rows[used], vectors, output.value, bias.value), errors
