@@ -9,6 +9,7 @@ n-grams, and so most of its vector, with the word that it imitates.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,7 +23,8 @@ from shredline.llm.batches import GOLDEN_GAMMA, portion_bounds, ranges, scramble
 NGRAM_LENGTHS = range(3, 7)
 
 _EDGE_PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-_HASHED_BYTES = 1 << 18
+_HASHED_BYTES = 1 << 15
+_WORDS_AT_A_TIME = 1 << 14
 _PASSES = 5
 _WOKEN_ROWS = 400
 _LEAST_PROMISE = 1.4
@@ -56,12 +58,15 @@ class Bags(NamedTuple):
         """The transpose of :meth:`mean`, which carries gradients from the texts back to the rows."""
         per_word, per_row = np.zeros(len(self.subwords_per_word), np.float32), np.zeros(rows, np.float32)
         np.add.at(per_word, self.words, np.repeat(per_text.astype(np.float32), self.words_per_text) * self.shares)
-        np.add.at(per_row, self.subwords, np.repeat(per_word, self.subwords_per_word))
+        for words, subwords in self._stretches():
+            np.add.at(per_row, subwords, np.repeat(per_word[words], self.subwords_per_word[words]))
         return per_row
 
     def columns(self, rows: np.ndarray) -> np.ndarray:
         """The share of some ascending embedding rows in each text, as a matrix with a line per text."""
-        found = np.flatnonzero(np.isin(self.subwords, rows, kind="table"))
+        is_wanted = np.zeros(self.subwords.max() + 1, bool)
+        is_wanted[rows[rows < len(is_wanted)]] = True
+        found = np.flatnonzero(is_wanted[self.subwords])
         column = np.searchsorted(rows, self.subwords[found])
         owners = np.searchsorted(np.cumsum(self.subwords_per_word), found, side="right")
         found_per_word = np.bincount(owners, minlength=len(self.subwords_per_word))
@@ -73,26 +78,33 @@ class Bags(NamedTuple):
             line[:] = np.bincount(column[ranges(first_found[words], counts)], np.repeat(shares, counts), len(rows))
         return matrix
 
+    def _stretches(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some words at a time with their subwords, so that no temporary array is as long as all of them."""
+        firsts = range(0, len(self.subwords_per_word), _WORDS_AT_A_TIME)
+        subwords = np.split(self.subwords, starts_of(self.subwords_per_word)[firsts][1:])
+        return zip((slice(first, first + _WORDS_AT_A_TIME) for first in firsts), subwords)
 
-def bags_of(texts: pa.Array, rows: int) -> Bags:
+
+def bags_of(texts: pa.Array | pa.ChunkedArray, rows: int) -> Bags:
     """Split texts at white space, without case and without the punctuation around words."""
-    entries, vocabularies, known = [], [], 0
+    entries, distinct = [], pa.array([], texts.type)
     for start, end in portion_bounds(texts):
-        split = pc.utf8_split_whitespace(texts[start:end].fill_null(""))
-        coded = pc.dictionary_encode(split.flatten())
+        split = pc.utf8_split_whitespace(pa.chunked_array(texts[start:end]).combine_chunks().fill_null(""))
+        spellings = pc.dictionary_encode(split.flatten())
         text = pc.list_parent_indices(split).to_numpy().astype(np.int64)
-        pairs, counts = np.unique(text << 32 | coded.indices.to_numpy(), return_counts=True)
-        entries.append((pairs.astype(np.int32) + known, counts.astype(np.float32), np.bincount(pairs >> 32)))
-        vocabularies.append(pc.utf8_trim(pc.utf8_lower(coded.dictionary), _EDGE_PUNCTUATION))
-        known += len(coded.dictionary)
-
-    vocabulary = pc.dictionary_encode(pa.concat_arrays(vocabularies))
-    spellings, counts, words_per_text = map(np.concatenate, zip(*entries))
-    words, distinct = vocabulary.indices.to_numpy()[spellings], vocabulary.dictionary
+        pairs, counts = np.unique(text << 32 | spellings.indices.to_numpy(), return_counts=True)
+        plain = pc.utf8_trim(pc.utf8_lower(spellings.dictionary), _EDGE_PUNCTUATION)
+        vocabulary = pc.dictionary_encode(pa.concat_arrays([distinct, plain]))
+        word_of_spelling, distinct = vocabulary.indices.to_numpy()[len(distinct) :], vocabulary.dictionary
+        entries.append((word_of_spelling[pairs & 0xFFFFFFFF], counts.astype(np.float32), np.bincount(pairs >> 32)))
+
+    words, shares, words_per_text = map(np.concatenate, zip(*entries))
+    entries.clear()
     hashed = (_subword_rows(distinct[start:end], rows) for start, end in portion_bounds(distinct, _HASHED_BYTES))
     subwords, subwords_per_word = map(np.concatenate, zip(*hashed))
-    totals = np.add.reduceat(subwords_per_word.astype(np.float32)[words] * counts, starts_of(words_per_text))
-    return Bags(words, counts / np.repeat(totals, words_per_text), words_per_text, subwords, subwords_per_word)
+    totals = np.add.reduceat(subwords_per_word.astype(np.float32)[words] * shares, starts_of(words_per_text))
+    shares /= np.repeat(totals, words_per_text)
+    return Bags(words, shares, words_per_text, subwords, subwords_per_word)
 
 
 def _subword_rows(words: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +200,8 @@ def _descend(
     common subwords take smaller steps. The output layer keeps its norm, since growing it would
     only dodge the penalty.
     """
-    shares = bags.columns(model.used_rows) / usual_share
+    shares = bags.columns(model.used_rows)
+    shares /= usual_share
     commonness = 1 + 5 * shares.mean(axis=0)[:, None]
     embeddings, output, bias = Adam(model.embeddings * usual_share, axis=1), Adam(model.output), Adam(model.bias)
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredline.llm.documents import identified_texts
-from shredline.llm.subwords import SubwordModel, bags_of, train
+from shredline.llm.subwords import Bags, SubwordModel, bags_of, train
 from shredline.operators.frames import aggregate, union_all
 from shredline.sinks.folders import Scratch
 
@@ -46,12 +46,12 @@ def fit_toxicity(
         drawn = union_all(known.where(F.col("toxic") == label).orderBy(shuffled).limit(most) for label, most in limits)
         examples = identified_texts(documents).join(F.broadcast(drawn), "doc_id").distinct()
         sample = _shortest_within(scratch.save(examples.withColumn("bytes", F.octet_length("text"))), max_bytes)
+        bags, classes = _examples(sample)
 
-    texts = pa.concat_arrays([pa.array([""]), *sample["text"].cast(pa.string()).chunks])
-    classes = np.append(0, sample["toxic"].to_numpy()).astype(np.int64)
+    pa.default_memory_pool().release_unused()
     class_weights = np.array([sizes["clean"] + 1, sizes["toxic"]]) / np.maximum(np.bincount(classes, minlength=2), 1)
     weights = class_weights[classes]
-    return train(bags_of(texts, _EMBEDDING_ROWS), classes, weights / weights.mean(), _EMBEDDING_ROWS, seed=seed)
+    return train(bags, classes, weights / weights.mean(), _EMBEDDING_ROWS, seed=seed)
 
 
 def toxicity_score(model: SubwordModel, text: Column | str = "text") -> Column:
@@ -69,10 +69,15 @@ def drop_toxic(documents: DataFrame, model: SubwordModel, threshold: float = THR
     return documents.where(toxicity_score(model) < threshold)
 
 
-def _shortest_within(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """As many whole texts of a bounded sample as fit, in a fixed order."""
+def _shortest_within(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """As many whole texts of a bounded sample as fit."""
     lengths = np.sort(sample.select("bytes").toArrow()["bytes"].to_numpy().astype(np.int64))
     too_long = lengths[np.cumsum(lengths) > max_bytes]
-    fitting = sample.where(F.col("bytes") < int(too_long[0])) if len(too_long) else sample
-    table = fitting.withColumn("text", F.make_valid_utf8("text")).toArrow()
-    return table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return sample.where(F.col("bytes") < int(too_long[0])) if len(too_long) else sample
+
+
+def _examples(sample: DataFrame) -> tuple[Bags, np.ndarray]:
+    """The bags and classes of the empty text and a bounded sample, in a fixed order."""
+    table = sample.withColumn("text", F.make_valid_utf8("text")).orderBy("doc_id", F.xxhash64("text")).toArrow()
+    texts = pa.chunked_array([pa.array([""], table["text"].type), *table["text"].chunks])
+    return bags_of(texts, _EMBEDDING_ROWS), np.append(0, table["toxic"].to_numpy()).astype(np.int64)
