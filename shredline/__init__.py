@@ -16,10 +16,12 @@ from shredline.plans import (
     Model,
     NextUrlPaging,
     OffsetPaging,
+    PagingRule,
     Registry,
     Service,
     SinglePage,
     fields,
+    register_paging,
 )
 from shredline.session import build_session
 from shredline.sinks.warehouse import Warehouse
@@ -43,6 +45,7 @@ __all__ = [
     "Model",
     "NextUrlPaging",
     "OffsetPaging",
+    "PagingRule",
     "Registry",
     "Service",
     "SinglePage",
@@ -52,4 +55,5 @@ __all__ = [
     "load_all",
     "load_backlog",
     "load_source",
+    "register_paging",
 ]

@@ -12,6 +12,16 @@ INVOICE = Model(
     [_INVOICE_ID, *fields("str", "invoice_date customer_name"), *fields("float", "total_amount")],
 )
 
+EXACT_INVOICE = Model(
+    "invoices",
+    [
+        _INVOICE_ID,
+        *fields("date", "invoice_date"),
+        *fields("str", "customer_name"),
+        *fields("decimal(18,2)", "total_amount"),
+    ],
+)
+
 INVOICE_LINE = Model(
     "invoice_lines",
     [

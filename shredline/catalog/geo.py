@@ -5,7 +5,7 @@ from shredline.plans import Endpoint, Field, Landing, LookupPaging, Model, Servi
 INPUT_TABLE = "lookup_inputs"
 INPUT_SCHEMA = "input_id bigint, source_name string, run_at timestamp, ip string, site string"
 
-# Anchored at the body, so that an answer without a result is an error and not merely no row.
+# All columns lie in the result, so an answer whose result is no object gives no row.
 LOCATION = Model(
     "locations",
     [
@@ -13,11 +13,10 @@ LOCATION = Model(
         *fields("str", "ip", under="root.result"),
         *fields("str", "country city", under="root.result", optional=True),
     ],
-    anchor="root",
 )
 
 _ADDRESSES = "SELECT source_name, run_at, ip FROM {lookup_inputs}"
-_LANDING = Landing("lookup_responses", request_column="request_url")
+LANDING = Landing("lookup_responses", request_column="request_url")
 
 BY_PATH = LookupPaging(_ADDRESSES, "https://geo.example/{ip}/geo/lookup", value_in="path")
 BY_PARAMS = LookupPaging(_ADDRESSES, "https://geo.example/lookup", value_in="params")
@@ -25,8 +24,8 @@ BY_PARAMS = LookupPaging(_ADDRESSES, "https://geo.example/lookup", value_in="par
 SERVICE = Service(
     "geo",
     [
-        Endpoint("lookups_by_path", [LOCATION], _LANDING, paging=BY_PATH),
-        Endpoint("lookups_by_params", [LOCATION], _LANDING, paging=BY_PARAMS),
+        Endpoint("lookups_by_path", [LOCATION], LANDING, paging=BY_PATH),
+        Endpoint("lookups_by_params", [LOCATION], LANDING, paging=BY_PARAMS),
     ],
     base_url="https://geo.example",
     sources=["geo-main"],

@@ -6,19 +6,23 @@ own casts would hide bad data: they cut 1.5 to 1 and turn the number 7 into the
 
 from shredline.functions.json_values import array_length, is_integer, is_object, value_at
 from shredline.functions.naming import ascii_lower
+from shredline.functions.oversized_json import json_text, long_text
 from shredline.functions.value_text import float_text
+from shredline.plans.model import decimal_digits
 
 # The spellings that strings may use for numbers, booleans and times.
 _SPACE = r"\p{IsWhite_Space}*"
 _INT = rf"\A{_SPACE}([+-]?[0-9]+)(\.0+)?{_SPACE}\z"
 _DECIMAL = r"([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?"
 _FLOAT = rf"(?i)\A{_SPACE}(?:[+-](?=nan))?([+-]?({_DECIMAL}|inf|infinity)|nan){_SPACE}\z"
+_EXACT = rf"(?i)\A{_SPACE}([+-]?)(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:e([+-]?[0-9]+))?{_SPACE}\z"
 _TRUE = r"(?i)\A(true|t|yes|y|on|1)\z"
 _FALSE = r"(?i)\A(false|f|no|n|off|0)\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 _OFFSET = rf"[+-]{_HOUR_MINUTE}"
 _DATE_TIME = rf"\A{_DATE}[T ]{_HOUR_MINUTE}:[0-5][0-9](\.[0-9]+)?(Z|{_OFFSET})?\z"
+_MIDNIGHT = rf"\A({_DATE})([T ]00:00:00(\.0+)?(Z|{_OFFSET})?)?\z"
 
 # JSON text up to the next comma or colon that is not inside a string.
 _UP_TO_SEPARATOR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:])'
@@ -28,7 +32,7 @@ _TEXT_PIECE = r"\\u....|\\.|[ -~&&[^\\]]+|[^ -~]+"
 
 def as_str(value: str) -> str:
     """A JSON string, unchanged."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN {_text(value)} END"
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN {_text(value)} ELSE {long_text(value)} END"
 
 
 def as_int(value: str) -> str:
@@ -75,13 +79,35 @@ def as_time(value: str) -> str:
     END"""
 
 
+def as_date(value: str) -> str:
+    """An ISO 8601 date, alone or with the time midnight in any zone, as the day that is written."""
+    return f"try_cast({_spelled(value, _MIDNIGHT)} AS date)"
+
+
+def as_decimal(value: str, precision: int, scale: int) -> str:
+    """A number, or a string that spells one, if it fits the precision and scale without rounding."""
+    sign, whole, fraction, exponent = (f"regexp_extract({_text(value)}, r'{_EXACT}', {group})" for group in range(1, 5))
+    written = f"""named_struct(
+        'sign', {sign},
+        'digits', nullif({whole} || {fraction}, ''),
+        'point', length({whole}) + coalesce(try_cast(nullif({exponent}, '') AS double), 0)
+    )"""
+    significant = "trim(BOTH '0' FROM number.digits)"
+    power = "(number.point - length(trim(TRAILING '0' FROM number.digits)))"
+    return f"""transform(array({written}), number -> CAST(CASE
+        WHEN {significant} = '' THEN '0'
+        WHEN {power} >= {-scale} AND length({significant}) + {power} <= {precision - scale}
+            THEN concat(number.sign, {significant}, 'e', int({power}))
+    END AS decimal({precision}, {scale})))[0]"""
+
+
 def as_list(value: str) -> str:
     """An array that does not start with an object, as ASCII JSON text like ``["a", null]``."""
     item_text = f"""CASE
         WHEN schema_of_variant(item) = 'STRING' OR {is_integer("item")} THEN to_json(item)
         WHEN schema_of_variant(item) RLIKE '^(DECIMAL|DOUBLE)'
             THEN {float_text("try_cast(item AS double)")}
-        ELSE regexp_replace(to_json(item), r'{_UP_TO_SEPARATOR}', '$1 ')
+        ELSE regexp_replace({json_text("item")}, r'{_UP_TO_SEPARATOR}', '$1 ')
     END"""
     items = f"transform({value_at(value, (), 'array<variant>')}, item -> {item_text})"
     text = f"concat('[', array_join({items}, ', '), ']')"
@@ -90,7 +116,7 @@ def as_list(value: str) -> str:
 
 def as_blank_str(value: str) -> str:
     """The empty text wherever :func:`as_str` gives one."""
-    return f"CASE WHEN schema_of_variant({value}) = 'STRING' THEN '' END"
+    return f"CASE WHEN schema_of_variant({value}) = 'STRING' OR {long_text(value)} IS NOT NULL THEN '' END"
 
 
 def as_blank_list(value: str) -> str:
@@ -105,10 +131,18 @@ COERCIONS = {
     "str": as_str,
     "bool": as_bool,
     "time": as_time,
+    "date": as_date,
     "list": as_list,
 }
 
 
+def coerce(value: str, column_type: str, blank: bool = False) -> str:
+    """A value as any of the column types; with ``blank``, a text type's value is only checked."""
+    if digits := decimal_digits(column_type):
+        return as_decimal(value, *digits)
+    return (BLANK_COERCIONS if blank else COERCIONS)[column_type](value)
+
+
 def _text(value: str) -> str:
     return f"try_cast({value} AS string)"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from shredline.functions.oversized_json import PART, is_well_formed, parse_oversized
 from shredline.functions.sql_text import literal, quoted
 from shredline.plans.paths import EACH, Step, Steps
 
@@ -21,11 +22,14 @@ def parse_strictly(text: str) -> str:
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of a pair, and counts only if the second element is its own checksum. As a generator,
     the parse also happens once: the optimizer cannot copy it into later filters.
+
+    A well-formed text that is beyond the parser's limits is rewritten and parsed a second time;
+    see :mod:`shredline.functions.oversized_json`.
     """
     checksum = f"xxhash64({text})"
-    pair = f"try_parse_json(concat('[', {text}, ',', {checksum}, ']'))"
-    intact = f"try_variant_get(pair, '$[1]', 'bigint') = {checksum}"
-    return f"explode_outer(filter(array({pair}), pair -> {intact}))"
+    pair = f"concat('[', {text}, ',', {checksum}, ']')"
+    parsed = f"coalesce(try_parse_json({pair}), IF({is_well_formed(text)}, {parse_oversized(pair)}, NULL))"
+    return f"explode_outer(filter(array({parsed}), pair -> try_variant_get(pair, '$[1]', 'bigint') = {checksum}))"
 
 
 def variant_steps(steps: Steps) -> str:
@@ -73,7 +77,7 @@ def field_count(value: str) -> str:
 def json_type(value: str) -> str:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``; null if absent."""
     return f"""CASE
-        WHEN {is_object(value)} THEN 'object'
+        WHEN {is_object(value)} THEN IF({value_at(value, (PART,))} IS NULL, 'object', 'string')
         WHEN {array_length(value)} IS NOT NULL THEN 'array'
         WHEN {value} IS NOT NULL THEN CASE schema_of_variant({value})
             WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'

@@ -9,14 +9,18 @@ def bool_text(value: str) -> str:
 
 
 def float_text(value: str) -> str:
-    """The short form of a double, such as ``12.0``, ``0.0001``, ``1e+16`` or ``nan``."""
+    """The shortest form of a double, such as ``12.0``, ``0.0001``, ``1e+16`` or ``nan``.
+
+    Java spells some very large and very small numbers with more digits than they need. For those,
+    the first number of digits that reads back as the same value is taken.
+    """
     text = f"string({value})"
+    spellings = f"transform(sequence(0, 16), digits -> format_string('%.' || digits || 'e', {value}))"
     return rf"""CASE
         WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 OR {value} = 0 THEN {text}
         WHEN abs({value}) >= 1e-4 AND abs({value}) < 1e16
             THEN regexp_extract(string(CAST({value} AS decimal(38, 21))), r'(.*\..+?)0*$')
-        WHEN abs({value}) < double('Infinity') THEN format_string(
-            '%se%+03d', regexp_extract({text}, r'(.*?)(\.0)?E'), int(split_part({text}, 'E', 2)))
+        WHEN abs({value}) < double('Infinity') THEN get(filter({spellings}, spelt -> double(spelt) = {value}), 0)
         ELSE replace(replace({text}, 'Infinity', 'inf'), 'NaN', 'nan')
     END"""
 

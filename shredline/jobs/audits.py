@@ -18,11 +18,12 @@ from shredline.jobs.common import (
     with_model_name,
 )
 from shredline.loading.reading import Delivery
-from shredline.operators.audit_queries import run_audit_query
+from shredline.operators.audit_queries import AuditQuery
 from shredline.operators.audits import audit_grain, duplicate_samples
 from shredline.operators.frames import RUN, aggregate, select, union_all
-from shredline.operators.shred import IS_VALID, valid_rows
+from shredline.operators.shred import IS_VALID, prepare_for_stage, valid_rows
 from shredline.plans import Endpoint, Model
+from shredline.sinks.folders import Scratch
 from shredline.sources.landing import LandingZone
 
 _RUN = ["source_name", "run_at"]
@@ -115,7 +116,8 @@ def audit_scorecard(spark: SparkSession, data_dir: str, audit: str = CHARGE_CHEC
     model = replace(payments.CHARGE, audit=audit)
     runs = LandingZone(spark, data_dir).responses(catalog.CHARGES).select(*RUN).distinct()
     charges = valid_rows(answers_of(spark, data_dir, catalog.CHARGES), catalog.CHARGES, model)
-    results = run_audit_query(runs, {model.name: charges}, catalog.CHARGES, model)
+    query = AuditQuery(runs, {model.name: prepare_for_stage(charges, model)}, catalog.CHARGES, model)
+    results = query.evaluate(Scratch.until_exit(spark))
     return results.selectExpr(
         *_RUN, "inline(checks)", "NOT array_contains(checks.passed, false) AS run_passed"
     )

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from shredline.functions.sql_text import literal, schema_text
 from shredline.loading.reading import Backlog, Delivery, Reading
 from shredline.loading.staging import Stage, stage_backlog
-from shredline.operators.answers import parse_answers, settle, summarise_responses
-from shredline.operators.frames import cached, union_all
+from shredline.operators.answers import (
+    from_answers,
+    parse_answers,
+    parse_pages,
+    settle,
+    summarise_responses,
+    with_copy_numbers,
+)
+from shredline.operators.frames import RUN, cached, union_all
 from shredline.operators.scans import PageIndex
-from shredline.operators.shred import shred
+from shredline.operators.shred import shred, shred_answers
 from shredline.operators.watermarks import WATERMARK_COLUMNS
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
@@ -30,6 +37,11 @@ def answers_of(spark: SparkSession, data_dir: str, endpoint: Endpoint) -> DataFr
     return parse_answers(LandingZone(spark, data_dir).responses(endpoint), endpoint)
 
 
+def rows_of(spark: SparkSession, data_dir: str, endpoint: Endpoint, model: Model) -> DataFrame:
+    """A model's rows in all answers, for jobs that keep little of each. No body is shuffled."""
+    return shred_answers(LandingZone(spark, data_dir).responses(endpoint), endpoint, model)
+
+
 def index_of(spark: SparkSession, data_dir: str, endpoint: Endpoint, scratch: Scratch) -> PageIndex:
     """An endpoint's page index, for jobs that need no records. No body is shuffled."""
     responses = LandingZone(spark, data_dir).responses(endpoint)
@@ -64,11 +76,15 @@ def for_each_endpoint(
 def for_each_model(
     spark: SparkSession, data_dir: str, endpoint: Endpoint, compute: Callable[[DataFrame, Model], DataFrame]
 ) -> DataFrame:
-    """The results for the rows of each model in all answers, from one parse of the bodies."""
-    pages = answers_of(spark, data_dir, endpoint)
-    results = union_all(
-        with_model_name(compute(shred(pages, endpoint, model), model), model) for model in endpoint.models
-    )
+    """The results for the rows of each model in all answers. Bodies are parsed once and not shuffled."""
+    responses = LandingZone(spark, data_dir).responses(endpoint)
+    pages = parse_pages(with_copy_numbers(responses), endpoint).select(*RUN, "response_id", "etl_copy", "document")
+
+    def result(model: Model) -> DataFrame:
+        rows = from_answers(responses, lambda _: shred(pages, endpoint, model, ["etl_copy"]))
+        return with_model_name(compute(rows, model), model)
+
+    results = union_all(map(result, endpoint.models))
     if len(endpoint.models) == 1:
         return results
     with cached(pages):

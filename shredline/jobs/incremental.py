@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, PRODUCTS, TICKERS
+from shredline.catalog.bookings import BOOKING, BOOKINGS
 from shredline.catalog.quotes import TICKER
 from shredline.jobs.common import (
     backlog_of,
@@ -14,12 +15,14 @@ from shredline.jobs.common import (
     warehouse_from,
     watermarks_before,
 )
-from shredline.loading import load_backlog
+from shredline.loading import Load, load_backlog
 from shredline.operators.frames import RUN, aggregate, select
+from shredline.operators.merge import ACTIONS, classify, count_actions
 from shredline.operators.scans import scan_pages
 from shredline.operators.watermarks import MARK, WATERMARK_COLUMNS, WATERMARK_KEYS
 from shredline.plans import Endpoint
 from shredline.sinks.folders import Scratch
+from shredline.sinks.warehouse import Warehouse
 from shredline.sources.landing import LandingZone
 
 
@@ -47,6 +50,19 @@ def load_charges_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_from_marks(spark, data_dir, CHARGES)
 
 
+def load_audited_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the bookings from their marks behind an audit; return each run's marks and what it changed.
+
+    A run with an overpaid booking is refused and moves no mark, so its records are read again.
+    """
+    load = Load.begin(Warehouse.fresh(spark), backlog_of(spark, data_dir, BOOKINGS))
+    classified = classify(load.stage.accepted(BOOKING), BOOKING, load.scratch, load.stage.run_count)
+    actions = Scratch.until_exit(spark).save(count_actions(classified))
+    load.publish()
+    runs = load.finish().runs.join(actions, list(RUN), "left").fillna(0, ACTIONS)
+    return runs.select("source_name", "run_at", "mark_before", "outcome", *ACTIONS, "mark_after")
+
+
 def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each paged source will resume, and whether it has a position that was never committed."""
     zone = LandingZone(spark, data_dir)

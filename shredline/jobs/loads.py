@@ -5,20 +5,22 @@ twice or an audit query fails. Accepted runs apply in run order: new keys are in
 replaced only if its hash differs, and nothing is deleted.
 """
 
+from dataclasses import replace
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline import catalog
 from shredline.catalog import billing, cast, forum, geo, payments, quotes, shop, weather
+from shredline.catalog.counted_pages import CountedPages
 from shredline.functions.sql_text import literal
 from shredline.jobs.common import backlog_of, read_target, warehouse_from, with_model_name
 from shredline.loading import Summary, load_all, load_backlog, load_source
 from shredline.loading.lenient import load_leniently
 from shredline.operators.audits import key_conflicts
 from shredline.operators.frames import RUN, aggregate, select, union_all
-from shredline.plans import Endpoint, Model
-from shredline.plans.declared import registry_from_json
+from shredline.plans import Endpoint, Model, register_paging
+from shredline.plans.declared import declared_paging, registry_from_json
 from shredline.sinks.warehouse import Warehouse
 from shredline.sources.landing import LandingZone
 
@@ -78,6 +80,20 @@ def load_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_and_read(spark, data_dir, catalog.INVOICES, billing.INVOICE_PAYMENT)
 
 
+def load_decimals_and_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the invoices with a calendar date and an exact total, so that no cent is lost to rounding."""
+    endpoint = replace(catalog.INVOICES, models=[billing.EXACT_INVOICE])
+    return _load_and_read(spark, data_dir, endpoint, billing.EXACT_INVOICE)
+
+
+def load_with_custom_paging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the catalogue under a registered rule that demands every page up to the total; return the run log."""
+    register_paging("counted", CountedPages)
+    endpoint = replace(catalog.PRODUCTS, paging=declared_paging({"kind": "counted", "page_size": 10}))
+    report = load_backlog(Warehouse.fresh(spark), backlog_of(spark, data_dir, endpoint))
+    return report.runs.select("source_name", "run_at", "reported_total", "outcome", "rows_published")
+
+
 def load_lookups_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the locations of the input addresses, asked for with the address in the URL path."""
     return _load_and_read(spark, data_dir, catalog.LOOKUPS_BY_PATH, geo.LOCATION)

@@ -14,6 +14,7 @@ from shredline.jobs.common import (
     answers_of,
     published_before,
     read_target,
+    rows_of,
     stage_of,
     warehouse_from,
     with_model_name,
@@ -23,7 +24,7 @@ from shredline.operators import drift
 from shredline.operators.evolution import ETL_COLUMNS
 from shredline.operators.frames import RUN, aggregate, newest, select, union_all
 from shredline.operators.merge import ACTIONS, change_history, classify, count_actions
-from shredline.operators.shred import shred, valid_rows
+from shredline.operators.shred import valid_rows
 from shredline.plans import Model
 from shredline.sinks.folders import Scratch
 
@@ -91,7 +92,7 @@ def merge_changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published tickers that no response mentions any more."""
-    sent = shred(answers_of(spark, data_dir, TICKERS), TICKERS, TICKER.only(*TICKER.keys))
+    sent = rows_of(spark, data_dir, TICKERS, TICKER.only(*TICKER.keys))
     stale = drift.unsent_rows(published_before(spark, data_dir, TICKER), sent, TICKER)
     return stale.select(*TICKER.keys, "name", "active", "last_loaded_at")
 

@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, PRODUCTS, TICKERS
 from shredline.functions.coercion import as_int, as_str
-from shredline.jobs.common import backlog_of, for_each_endpoint, from_delivery, index_of, watermarks_before
-from shredline.loading.reading import Delivery, Reading
+from shredline.jobs.common import backlog_of, for_each_endpoint, index_of, watermarks_before
+from shredline.loading.reading import Reading
 from shredline.operators.answers import (
     REQUEST,
     extract_records,
+    parse_pages,
+    records_array,
+    settle,
     settle_counting_attempts,
     summarise_responses,
 )
 from shredline.operators.frames import RUN, select
-from shredline.operators.scans import scan_chain, scan_pages
+from shredline.operators.scans import PageIndex, scan_chain, scan_pages
 from shredline.operators.watermarks import committed_marks
 from shredline.operators.windows import with_preceding
 from shredline.plans import CursorPaging, Endpoint, NextUrlPaging, OffsetPaging
@@ -42,18 +45,14 @@ def scan_offset_pages(
     spark: SparkSession, data_dir: str, paging: OffsetPaging = PRODUCTS.paging
 ) -> DataFrame:
     """The place and product id of every record that the catalogue's offset scans deliver."""
-
-    def records(delivery: Delivery) -> DataFrame:
-        return select(
-            extract_records(delivery.pages, PRODUCTS, "struct<id: variant>"),
-            "source_name",
-            "run_at",
-            page_offset="request",
-            position="position",
-            product_id=as_int("record.id"),
-        )
-
-    return from_delivery(spark, data_dir, replace(PRODUCTS, paging=paging), records)
+    scratch = Scratch.until_exit(spark)
+    ids = f"transform({records_array(PRODUCTS, 'struct<id: variant>')}, record -> {as_int('record.id')})"
+    pages = select(parse_pages(LandingZone(spark, data_dir).responses(PRODUCTS), PRODUCTS), "*", product_ids=ids)
+    index = PageIndex.of(settle(pages.drop("body", "document")), scratch, keep=["product_ids"])
+    delivered = index.pages.join(scan_pages(index, paging, scratch).pages, "response_id", "semi")
+    return delivered.selectExpr(
+        "source_name", "run_at", "request AS page_offset", "posexplode(product_ids) AS (position, product_id)"
+    )
 
 
 def scan_cursor_chain(

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shredline.catalog import CHARGES, PRODUCTS, TICKERS, WEATHER, payments, weather
-from shredline.jobs.common import answers_of, for_each_endpoint, for_each_model
+from shredline.jobs.common import for_each_endpoint, for_each_model, rows_of
 from shredline.operators.profiling import estimate_keys, estimate_quantiles, profile_columns
-from shredline.operators.shred import IS_VALID, valid_rows
+from shredline.operators.shred import IS_VALID
 from shredline.plans import Model
 
 
@@ -36,4 +36,4 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _charges(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
-    return valid_rows(answers_of(spark, data_dir, CHARGES), CHARGES, model)
+    return rows_of(spark, data_dir, CHARGES, model).where(IS_VALID)

@@ -13,6 +13,7 @@ from shredline.operators import monitoring
 from shredline.operators.audits import apply_audit_queries, assess_runs
 from shredline.operators.frames import RUN, aggregate, attach, newest, select
 from shredline.plans import Endpoint
+from shredline.sinks.folders import Scratch
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +69,12 @@ def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str, endpoints: Iterable[Endpoint]) -> DataFrame:
     """The run log that loading the endpoints would write, without staging or publishing a row."""
+    scratch = Scratch.until_exit(spark)
 
     def assess(delivery: Delivery) -> DataFrame:
         rows = {model.name: delivery.rows(model) for model in delivery.endpoint.models}
         assessed = assess_runs(delivery.runs, rows, delivery.endpoint)
-        return apply_audit_queries(assessed, rows, delivery.endpoint).select(*RUN, "outcome")
+        return apply_audit_queries(assessed, rows, delivery.endpoint, scratch).select(*RUN, "outcome")
 
     return for_each_endpoint(
         spark, endpoints, lambda endpoint: from_delivery(spark, data_dir, endpoint.without_texts(), assess)

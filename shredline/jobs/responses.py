@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shredline import catalog
 from shredline.functions.json_values import field_count, json_type
+from shredline.functions.oversized_json import json_text
 from shredline.jobs.common import answers_of, for_each_endpoint
 from shredline.operators import answers
 from shredline.operators.frames import aggregate, select
@@ -28,7 +29,7 @@ def extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
             "run_at",
             json_type=json_type("record"),
             field_count=field_count("record"),
-            record_json="to_json(record)",
+            record_json=json_text("record"),
         )
 
     endpoints = [catalog.POSTS, catalog.CHARACTERS, catalog.INVOICES, catalog.TRANSACTIONS]
@@ -63,7 +64,7 @@ def unreadable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each failing status is cured by a retry, to decide which ones are worth retrying."""
     zone = LandingZone(spark, data_dir)
-    return for_each_endpoint(spark, catalog.LISTINGS, lambda each: recovery_by_status(zone.responses(each)))
+    return for_each_endpoint(spark, catalog.LISTINGS, lambda each: recovery_by_status(zone.responses(each), each))
 
 
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:

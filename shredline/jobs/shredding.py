@@ -11,7 +11,7 @@ from shredline.catalog.payments import CHARGE
 from shredline.functions.hashing import hash_text, hex_text
 from shredline.functions.naming import ascii_lower
 from shredline.functions.sql_text import literal
-from shredline.jobs.common import answers_of
+from shredline.jobs.common import answers_of, rows_of
 from shredline.operators.frames import select
 from shredline.operators.shred import prepare_for_stage, shred, shred_column, valid_rows
 from shredline.plans import Field, Model, fields
@@ -40,13 +40,13 @@ EVENT_PROPS = Model("event_props", [Field("k", "int", "root.k")])
 
 def shred_object_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card of each charge. All columns lie in one object, so only charges with it give a row."""
-    cards = shred(answers_of(spark, data_dir, CHARGES), CHARGES, CARD)
+    cards = rows_of(spark, data_dir, CHARGES, CARD)
     return cards.selectExpr(*_RECORD, *CARD.columns)
 
 
 def shred_scalar_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice line with its labels as JSON text, so that labels do not multiply rows."""
-    lines = shred(answers_of(spark, data_dir, INVOICES), INVOICES, LINE_LABELS)
+    lines = rows_of(spark, data_dir, INVOICES, LINE_LABELS)
     return lines.selectExpr(*_RECORD, "etl_child_positions[0] AS line_position", *LINE_LABELS.columns)
 
 

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shredline.catalog import CHARGES, INVOICES, LISTINGS, PRODUCTS, TICKERS
 from shredline.catalog.shop import REVIEW
 from shredline.jobs.common import (
-    answers_of,
     for_each_endpoint,
     for_each_model,
     from_delivery,
+    rows_of,
     with_model_name,
 )
 from shredline.loading.reading import Delivery
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.profiling import count_column_errors
-from shredline.operators.shred import IS_VALID, VALUE_ERRORS, shred
+from shredline.operators.shred import IS_VALID, VALUE_ERRORS
 from shredline.plans import Endpoint, Field, Model
 
 _PLACE = ("etl_position AS position", "coalesce(get(etl_child_positions, 0), -1) AS child_position")
@@ -77,7 +77,7 @@ def first_validation_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_max_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each invoice's code against its declared length. Long codes are refused, not cut."""
     return select(
-        shred(answers_of(spark, data_dir, INVOICES), INVOICES, INVOICE_CODE),
+        rows_of(spark, data_dir, INVOICES, INVOICE_CODE),
         "response_id",
         position="etl_position",
         code="code",
@@ -90,7 +90,7 @@ def validate_custom_rules(
     spark: SparkSession, data_dir: str, rules: Mapping[str, Mapping[str, str]] = REVIEW_RULES
 ) -> DataFrame:
     """The well-typed product reviews that break a rule, one row for each rule broken."""
-    reviews = shred(answers_of(spark, data_dir, PRODUCTS), PRODUCTS, REVIEW.with_rules(rules))
+    reviews = rows_of(spark, data_dir, PRODUCTS, REVIEW.with_rules(rules))
     errors = reviews.selectExpr("response_id", *_PLACE, "explode(etl_errors.error) AS rule", *REVIEW.keys)
     return errors.where(f"rule NOT IN {VALUE_ERRORS}")
 

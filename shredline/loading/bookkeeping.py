@@ -1,16 +1,16 @@
 """What the warehouse remembers of an endpoint: which runs it has loaded, and its watermarks."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.sql_text import literal
-from shredline.loading.reading import Backlog
+from shredline.functions.sql_text import column_list, literal
+from shredline.loading.reading import ARRIVALS, Backlog
 from shredline.operators import watermarks
-from shredline.operators.frames import select
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.plans import Endpoint
-from shredline.sinks.table import Receipt
+from shredline.sinks.table import Receipt, Table, Version
 from shredline.sinks.warehouse import Warehouse
 
 
@@ -21,17 +21,34 @@ class Books:
     warehouse: Warehouse
     endpoint: Endpoint
 
-    def pending(self, backlog: Backlog) -> Backlog:
-        """The runs of a backlog that are not yet in the log."""
-        run_log = self.warehouse.run_log(self.endpoint)
-        return backlog.without(run_log.read()) if run_log.exists() else backlog
+    @property
+    def log(self) -> Table:
+        """The latest outcome of each run, with what had arrived of it by then."""
+        return self.warehouse.run_log(self.endpoint)
+
+    def due(self, backlog: Backlog) -> DataFrame:
+        """The runs of a backlog that are not in the log, or of which more has arrived since.
+
+        An incremental run starts where the one before it ended. So once a run is due, all later
+        runs of its source are. Responses that have been cleared away make no run due.
+        """
+        arrivals = backlog.arrivals()
+        entries = union_all([self.log.read(), arrivals.limit(0)])
+        logged = select(entries, *RUN, logged=f"struct({column_list(ARRIVALS)})")
+        due = arrivals.join(logged, list(RUN), "left").where(
+            """logged IS NULL
+            OR response_count > logged.response_count
+            OR last_response_id > logged.last_response_id
+            OR requests_digest != logged.requests_digest AND response_count = logged.response_count"""
+        )
+        return (_from_first(due, arrivals) if self.endpoint.incremental else due).select(*RUN)
 
     def runs_of(self, load_id: str) -> DataFrame:
-        """The runs that one load logged."""
-        return self.warehouse.run_log(self.endpoint).read().where(f"load_id = {literal(load_id)}")
+        """The runs that one load logged, unless a later load has taken them again."""
+        return self.log.read().where(f"load_id = {literal(load_id)}")
 
-    def marks(self) -> DataFrame:
-        """The committed ``mark`` of each source that has one.
+    def marks(self, before: DataFrame | None = None) -> DataFrame:
+        """The committed ``mark`` of each source that has one, now or as it was ``before`` some runs.
 
         If the last load stopped between logging its runs and committing their marks, that is
         made up for first.
@@ -40,7 +57,11 @@ class Books:
         with self.warehouse.watermark_lock:
             table.create(watermarks.WATERMARK_COLUMNS)
         self._commit_last_logged()
-        return watermarks.committed_marks(table.read(), self.endpoint.name)
+        committed = watermarks.committed_marks(table.read(), self.endpoint.name)
+        if before is None or "mark_before" not in self.log.current().columns:
+            return committed
+        rewound = aggregate(_from_first(before, self.log.read()), ["source_name"], mark="min_by(mark_before, run_at)")
+        return committed.join(rewound, "source_name", "anti").union(rewound.where("mark IS NOT NULL"))
 
     def clear_marks(self) -> None:
         """Make every source start from its first page."""
@@ -51,23 +72,32 @@ class Books:
         """Note the positions that scanned runs reached, without resuming from them yet."""
         self._upsert(lambda stored: watermarks.stage_positions(stored, runs, self.endpoint.name))
 
-    def record(self, runs: DataFrame, load_id: str, replace_log: bool = False) -> None:
-        """Log the runs of a published load, and then commit their marks if it is incremental."""
-        name, run_log = self.endpoint.name, self.warehouse.run_log(self.endpoint)
-        logged = select(runs, "*", endpoint_name=literal(name), load_id=literal(load_id))
-        write = run_log.overwrite if replace_log else run_log.append
-        write(logged, Receipt(name, load_id) if self.endpoint.incremental else None)
+    def prepare_record(self, runs: DataFrame, load_id: str, replace_log: bool = False) -> Version:
+        """Write the log entries of some runs in place of their earlier ones, without committing them."""
+        base = replace(self.log.current(), columns={}, files={}) if replace_log else self.log.current()
+        entries = select(runs, "*", endpoint_name=literal(self.endpoint.name), load_id=literal(load_id))
+        return self.log.prepare_replace(base, entries, RUN)
+
+    def record(self, prepared: Version, load_id: str) -> None:
+        """Commit the log entries of a published load, and then its marks if it is incremental."""
+        self.log.commit(prepared, Receipt(self.endpoint.name, load_id) if self.endpoint.incremental else None)
         self._commit_last_logged()
 
     def _commit_last_logged(self) -> None:
         """The log and the watermark table each hold a receipt of the last load that reached them."""
         name = self.endpoint.name
-        load_id = self.warehouse.run_log(self.endpoint).current().receipts.get(name)
+        load_id = self.log.current().receipts.get(name)
         if load_id and not self.warehouse.watermarks().holds(receipt := Receipt(name, load_id)):
-            runs = self.runs_of(load_id)
+            runs = select(self.log.read(), "*", is_new=f"load_id = {literal(load_id)}")
             self._upsert(lambda stored: watermarks.commit_positions(stored, runs, name), receipt)
 
     def _upsert(self, changed_rows: Callable[[DataFrame], DataFrame], receipt: Receipt | None = None) -> None:
         table = self.warehouse.watermarks()
         with self.warehouse.watermark_lock:
-            table.upsert(changed_rows(table.read()), watermarks.WATERMARK_KEYS, receipt)
+            table.replace(changed_rows(table.read()), watermarks.WATERMARK_KEYS, receipt=receipt)
+
+
+def _from_first(firsts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The runs that did not begin before the first run that their source has in ``firsts``."""
+    starts = aggregate(firsts, ["source_name"], _start="min(run_at)")
+    return attach(runs, starts, ["source_name"]).where("run_at >= _start")

@@ -36,7 +36,8 @@ def fetch_source(
     for chosen in selection.endpoints:
         fetcher = Fetcher(selection.service, chosen, http)
         if isinstance(chosen.paging, LookupPaging):
-            requests = lookup_requests(zone.spark, chosen.paging, zone.inputs(chosen))
+            tables = zone.inputs(chosen, warehouse.published(chosen.paging.query))
+            requests = lookup_requests(chosen.paging, tables, runs)
             landed += fetcher.fetch_lookups(zone, requests.where(selection.condition))
         elif chosen.incremental:
             marked = runs.join(Books(warehouse, chosen).marks(), "source_name", "left")

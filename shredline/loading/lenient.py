@@ -1,11 +1,12 @@
 """A lenient load, which sets bad rows aside instead of refusing the runs that carry them."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
-from shredline.loading.publishing import merge_reporting_actions
+from shredline.loading.publishing import RUN_SPAN, Publication, classify_against, conform_target
 from shredline.loading.reading import Backlog, Delivery, Reading
 from shredline.operators.frames import RUN, aggregate, select, union_all
 from shredline.operators.merge import ACTIONS
@@ -23,8 +24,8 @@ def load_leniently(warehouse: Warehouse, backlog: Backlog) -> DataFrame:
 
     Invalid rows go to the model's quarantine table with their run, ``etl_reason``, errors and
     raw JSON. So do all valid rows of a key that comes more than once in a run, since nothing
-    says which of them is right. Runs are scanned from their start and not logged, so the backlog
-    should hold only runs that are new.
+    says which of them is right. Runs are scanned from their start and not logged. Loading one
+    again replaces what it published and quarantined before.
 
     Returns:
         For each such run and ``model``: ``rows_read``, and how many of them were invalid,
@@ -33,9 +34,10 @@ def load_leniently(warehouse: Warehouse, backlog: Backlog) -> DataFrame:
     spark = warehouse.spark
     with Scratch(spark) as scratch, Reading(backlog, scratch) as reading:
         delivery = reading.deliver()
-        runs, run_count = scratch.save_counted(delivery.complete_runs)
-        load_model = partial(_load_model, warehouse, delivery, runs, run_count, scratch)
+        runs, span = scratch.save_measured(delivery.complete_runs, **RUN_SPAN)
+        load_model = partial(_load_model, warehouse, delivery, runs, span, scratch)
         counts = concurrently(spark, [partial(load_model, model) for model in backlog.endpoint.models])
+        warehouse.refresh_views()
         return Scratch.until_exit(spark).save(union_all(counts))
 
 
@@ -43,7 +45,7 @@ def _load_model(
     warehouse: Warehouse,
     delivery: Delivery,
     runs: DataFrame,
-    run_count: int,
+    span: Mapping[str, int],
     scratch: Scratch,
     model: Model,
 ) -> DataFrame:
@@ -58,13 +60,17 @@ def _load_model(
     )
     quarantined = with_raw_json(rejected, delivery.pages, delivery.endpoint, model)
     good = valid.join(repeated, run_key, "anti")
-    _, merged = concurrently(
+    table = warehouse.target(model)
+    conform_target(table, model)
+    _, version, merged = concurrently(
         warehouse.spark,
         [
-            partial(warehouse.quarantine(model.name).append, quarantined),
-            partial(merge_reporting_actions, warehouse.target(model), good, model, scratch, run_count),
+            partial(warehouse.quarantine(model.name).replace, quarantined, RUN, replaced=runs),
+            partial(Publication(warehouse, delivery.endpoint, model, runs, span, scratch).prepare, good),
+            lambda: scratch.save(classify_against(table, table.current(), good, model, scratch, span["count"])),
         ],
     )
+    table.commit(version)
     fates = union_all(
         [runs, select(rejected, *RUN, fate="etl_reason"), select(merged, *RUN, fate="etl_action")]
     )

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
 from shredline.loading.bookkeeping import Books
-from shredline.loading.publishing import conform_target, prepare_merge
+from shredline.loading.publishing import Publication, conform_target
 from shredline.loading.reading import Backlog
 from shredline.loading.staging import KEPT_OUTCOMES, Stage, stage_backlog, stage_from_marks
-from shredline.operators.frames import select
+from shredline.operators.evolution import target_columns
+from shredline.operators.frames import RUN, empty_frame, select
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch, unique_name
-from shredline.sinks.table import Table, Version
+from shredline.sinks.table import Version
 from shredline.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,9 @@ class LoadReport:
 
 
 def load_backlog(warehouse: Warehouse, backlog: Backlog, reset: bool = False) -> LoadReport:
-    """Publish the accepted runs of a backlog that are not yet in the run log.
+    """Publish the accepted runs of a backlog that are new, or have new responses since they were loaded.
 
+    However the responses are divided among loads, the tables end up as after one load of them all.
     With ``reset``, the endpoint's tables, run log and watermarks are all rebuilt from the backlog,
     as if nothing had been loaded before.
     """
@@ -70,31 +72,38 @@ class Load:
     """
 
     warehouse: Warehouse
-    endpoint: Endpoint
+    backlog: Backlog
     stage: Stage
     scratch: Scratch
     load_id: str
     reset: bool
 
+    @property
+    def endpoint(self) -> Endpoint:
+        """The endpoint that is being loaded."""
+        return self.backlog.endpoint
+
     @classmethod
     def begin(cls, warehouse: Warehouse, backlog: Backlog, reset: bool = False) -> Load:
         """Prepare the tables, stage and audit the runs, and stage the positions that they reach."""
-        endpoint = backlog.endpoint
-        books = Books(warehouse, endpoint)
+        endpoint, due = backlog.endpoint, None
+        books, scratch = Books(warehouse, endpoint), Scratch(warehouse.spark, f"stage-{endpoint.name}")
         if not reset:
-            backlog = books.pending(backlog)
             for model in endpoint.models:
                 conform_target(warehouse.target(model), model)
+            if books.log.exists():
+                due = scratch.save(books.due(backlog))
+                backlog = backlog.only(due)
         elif endpoint.incremental:
             books.clear_marks()
-        scratch = Scratch(warehouse.spark, f"stage-{endpoint.name}")
+        backlog = replace(backlog, published=audited_against(warehouse, endpoint, reset))
         log.info("%s: staging in %s", endpoint.name, scratch.path)
         if endpoint.incremental:
-            stage = stage_from_marks(backlog, books.marks(), scratch)
+            stage = stage_from_marks(backlog, books.marks(before=due), scratch)
             books.stage_marks(stage.runs)
         else:
             stage = stage_backlog(backlog, scratch)
-        return cls(warehouse, endpoint, stage, scratch, unique_name("load"), reset)
+        return cls(warehouse, backlog, stage, scratch, unique_name("load"), reset)
 
     def publish(self, models: Sequence[Model] | None = None, keep_rows_of: Collection[str] = ()) -> None:
         """Merge the accepted runs into the tables of all models, or of some.
@@ -103,32 +112,44 @@ class Load:
         ``keep_rows_of`` names models whose tables a reset must not empty.
         """
         models = self.endpoint.models if models is None else models
-        tables = [self.warehouse.target(model) for model in models]
 
-        def merge(table: Table, model: Model) -> Version:
-            reset = self.reset and model.name not in keep_rows_of
-            rows = self.stage.accepted(model)
-            return prepare_merge(table, rows, model, self.scratch, self.stage.run_count, reset)
+        def merge(model: Model) -> Version:
+            stage, reset = self.stage, self.reset and model.name not in keep_rows_of
+            publication = Publication(self.warehouse, self.endpoint, model, stage.runs, stage.span, self.scratch)
+            return publication.prepare(stage.accepted(model), reset)
 
-        merges = [partial(merge, table, model) for table, model in zip(tables, models)]
-        for table, version in zip(tables, concurrently(self.warehouse.spark, merges)):
-            table.commit(version)
+        versions = concurrently(self.warehouse.spark, [partial(merge, model) for model in models])
+        for model, version in zip(models, versions):
+            self.warehouse.target(model).commit(version)
+        self.warehouse.refresh_views()
 
     def finish(self) -> LoadReport:
         """Keep the stages of refused runs, log all runs, commit their marks and drop the stage."""
         books = Books(self.warehouse, self.endpoint)
-        record = partial(books.record, self.stage.runs, self.load_id, replace_log=self.reset)
+        runs = self.stage.runs.join(self.backlog.arrivals(), list(RUN), "left")
+        write_log = partial(books.prepare_record, runs, self.load_id, replace_log=self.reset)
         keep = [partial(self._keep_refused, model) for model in self.endpoint.models]
-        concurrently(self.warehouse.spark, [record, *keep])
+        books.record(concurrently(self.warehouse.spark, [write_log, *keep])[0], self.load_id)
         self.scratch.discard()
         report = LoadReport(self.endpoint, self.stage.outcomes, books.runs_of(self.load_id))
         log.info("%s: %d runs published, %d refused", self.endpoint.name, report.accepted, report.refused)
         return report
 
     def _keep_refused(self, model: Model) -> None:
+        """What earlier tries of these runs kept is replaced, so each run is kept once or not at all."""
+        table, sender = self.warehouse.kept_stage(model), {"etl_endpoint": literal(self.endpoint.name)}
         kept = self.stage.kept(model).drop("etl_errors", "etl_request")
-        rows, table = select(kept, "*", etl_load_id=literal(self.load_id)), self.warehouse.kept_stage(model)
-        if any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
-            table.append(rows)
+        rows = select(kept, "*", etl_load_id=literal(self.load_id), **sender)
+        if table.current().files or any(self.stage.outcomes[outcome] for outcome in KEPT_OUTCOMES):
+            table.replace(rows, [*RUN, *sender], replaced=select(self.stage.runs, *RUN, **sender))
         else:
             table.create(dict(rows.dtypes))
+
+
+def audited_against(warehouse: Warehouse, endpoint: Endpoint, reset: bool = False) -> dict[str, DataFrame]:
+    """The production tables that an endpoint's audit queries name. In a reset its own are empty."""
+    if not (queries := " ".join(model.audit for model in endpoint.models if model.audit)):
+        return {}
+    emptied = {model.name: empty_frame(warehouse.spark, target_columns(model)) for model in endpoint.models}
+    published = warehouse.published(queries)
+    return published | emptied if reset else emptied | published

@@ -1,14 +1,26 @@
 """Publishing: bring a production table up to its model, and merge staged rows into it."""
 
-from dataclasses import replace
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shredline.operators.evolution import evolve_columns, target_columns
+from shredline.functions.sql_text import column_list, literal, quoted
+from shredline.operators.evolution import ETL_COLUMNS, evolve_columns, target_columns
+from shredline.operators.frames import RUN, attach, matching, newest, select, union_all, within
 from shredline.operators.merge import classify, net_changes
-from shredline.plans import Model
+from shredline.plans import Endpoint, Model
+from shredline.session import concurrently
 from shredline.sinks.folders import Scratch
-from shredline.sinks.table import Table, Version
+from shredline.sinks.table import Receipt, Table, Version
+from shredline.sinks.warehouse import Warehouse
+
+# Aggregates that say how many runs a load takes, and when the first and the last of them began.
+RUN_SPAN = {"count": "count(*)", "first": "min(unix_micros(run_at))", "last": "max(unix_micros(run_at))"}
+
+_SENDER = (*RUN, "etl_endpoint")
+_LATEST_RUN = "latest run"
 
 
 def conform_target(table: Table, model: Model) -> None:
@@ -24,30 +36,99 @@ def classify_against(
     table: Table, base: Version, rows: DataFrame, model: Model, scratch: Scratch, run_count: int
 ) -> DataFrame:
     """What each of the rows of some accepted runs does to a state of the table."""
-    return classify(rows, model, scratch, run_count, table.read(base) if base.files else None)
-
-
-def prepare_merge(
-    table: Table, rows: DataFrame, model: Model, scratch: Scratch, run_count: int, reset: bool = False
-) -> Version:
-    """Write the merge of accepted rows into a table, and return the state to commit.
-
-    With ``reset`` they are merged into an empty table of the model's columns. Readers keep
-    seeing the old rows until the commit.
-    """
-    base = table.current()
-    if reset:
-        base = replace(base, columns=target_columns(model), files={})
-    classified = classify_against(table, base, rows, model, scratch, run_count)
-    return table.prepare_upsert(base, net_changes(classified, model), model.keys)
+    stored = within(table.read(base), rows, model.keys[0]) if base.large_files else table.read(base)
+    return classify(rows, model, scratch, run_count, stored if base.files else None)
 
 
 def merge_reporting_actions(
     table: Table, rows: DataFrame, model: Model, scratch: Scratch, run_count: int
 ) -> DataFrame:
-    """Merge accepted rows into a table, and return them with the ``etl_action`` of each."""
+    """Merge rows on top of whatever a table holds, and return them with the ``etl_action`` of each."""
     conform_target(table, model)
     base = table.current()
     classified = scratch.save(classify_against(table, base, rows, model, scratch, run_count))
     table.commit(table.prepare_upsert(base, net_changes(classified, model), model.keys))
     return classified
+
+
+@dataclass(frozen=True)
+class Publication:
+    """Brings a model's table to what all accepted runs give in run order, whenever each was loaded.
+
+    Every accepted row is added to the model's history. Runs that follow all earlier ones are then
+    simply merged into the table. Otherwise a run has come late or is loaded again, and the keys
+    that it sends now or sent before are worked out anew from their history. That also undoes a run
+    which a late response has spoiled.
+
+    The history only grows and is committed before the table, so a load may stop between the two.
+
+    Attributes:
+        runs: All runs that the load takes, refused ones too.
+        span: Their :data:`RUN_SPAN`.
+    """
+
+    warehouse: Warehouse
+    endpoint: Endpoint
+    model: Model
+    runs: DataFrame
+    span: Mapping[str, int]
+    scratch: Scratch
+
+    def prepare(self, accepted: DataFrame, reset: bool = False) -> Version:
+        """Write the table's new files, and return the state to commit. Until then readers see the old rows.
+
+        With ``reset``, the table and its history start from nothing but the model's columns.
+        """
+        model, table, history = self.model, self.warehouse.target(self.model), self.warehouse.history(self.model)
+        base, known = table.current(), history.current()
+        if reset:
+            base = replace(base, columns=target_columns(model), files={})
+        elif not self.span["count"]:
+            return base.followed_by()
+        earlier = [int(known.receipts[_LATEST_RUN])] if known.files and not reset else []
+        receipt = Receipt(_LATEST_RUN, str(max([*earlier, self.span["last"] or 0])))
+
+        sent = select(accepted, *RUN, *model.columns, "etl_row_hash", etl_endpoint=literal(self.endpoint.name))
+        inherited = table.read(replace(base, files={}) if known.files else base)
+        is_late = bool(earlier) and self.span["first"] <= earlier[0]
+        entries = union_all([inherited, sent, *([self._withdrawals(history)] if is_late else [])])
+        entries = select(entries, "*", etl_revision=str(known.number + 1))
+        if is_late:
+            entries = self.scratch.save(entries)
+            history.append(entries, receipt)
+            return self._replay(table, base, history, entries)
+        note = partial(history.overwrite if reset else history.append, entries, receipt)
+        return concurrently(self.warehouse.spark, [partial(self._merge, table, base, accepted), note])[0]
+
+    def _merge(self, table: Table, base: Version, accepted: DataFrame) -> Version:
+        classified = classify_against(table, base, accepted, self.model, self.scratch, self.span["count"])
+        return table.prepare_upsert(base, net_changes(classified, self.model), self.model.keys)
+
+    def _withdrawals(self, history: Table) -> DataFrame:
+        """An entry without a hash for each key that these runs sent when they were loaded before."""
+        recent = f"run_at >= timestamp_micros({self.span['first']}) AND etl_endpoint = {literal(self.endpoint.name)}"
+        sent = history.read().where(recent).select(*self.model.keys, *_SENDER)
+        return attach(sent, self.runs, RUN, "semi").distinct()
+
+    def _replay(self, table: Table, base: Version, history: Table, entries: DataFrame) -> Version:
+        """Change or remove the stored rows of the entries' keys, where their history now says otherwise."""
+        keys, columns = self.model.keys, [*self.model.columns, *ETL_COLUMNS]
+        retired = [name for name in base.columns if name not in columns]
+        row = f"struct({column_list(columns)})"
+        due = select(self._fold(*self.scratch.save_counted(matching(history.read(), entries, keys))), *keys, _due=row)
+        stored = select(matching(table.read(base), entries, keys), *keys, *retired, _stored=row)
+        differing = due.join(stored, keys, "full").where("NOT _due <=> _stored")
+        values = {name: f"_due.{quoted(name)}" for name in columns if name not in keys}
+        changes, count = self.scratch.save_counted(select(differing, *keys, *retired, **values))
+        if not count:
+            return base.followed_by()
+        return table.prepare_upsert(base, changes.where("etl_row_hash IS NOT NULL"), keys, replaced=changes)
+
+    def _fold(self, entries: DataFrame, count: int) -> DataFrame:
+        """The row that each key's history leaves. Entries without a run were in the table before any load."""
+        keys = self.model.keys
+        inherited = entries.where("run_at IS NULL").select(*self.model.columns, *ETL_COLUMNS)
+        latest = newest(entries.where("run_at IS NOT NULL"), [*keys, *_SENDER], ["etl_revision", "etl_row_hash"])
+        standing = newest(latest.where("etl_row_hash IS NOT NULL"), [*keys, *RUN], ["etl_revision"])
+        changed = net_changes(classify(standing, self.model, self.scratch, count, inherited), self.model)
+        return changed.unionByName(inherited.join(changed, keys, "anti"))

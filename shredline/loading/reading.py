@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,21 @@ from pyspark.sql import DataFrame
 from shredline.errors import DeclarationError
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import REQUEST, parse_answers
-from shredline.operators.frames import RUN, attach, select
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all, within
 from shredline.operators.scans import PageIndex, lookup_requests, lookup_responses, scan_lookups, scan_pages
 from shredline.operators.shred import shred
 from shredline.plans import Endpoint, LookupPaging, Model
 from shredline.sinks.folders import Scratch
+from shredline.sinks.warehouse import Warehouse
 from shredline.sources.landing import LandingZone
 
+# What the run log notes of a run's input, to tell later whether more has arrived.
+ARRIVALS = {
+    "response_count": "count(response_id)",
+    "last_response_id": "max(response_id)",
+    "requests_digest": "coalesce(bit_xor(request_digest), 0)",
+}
+
 
 @dataclass(frozen=True)
 class Backlog:
@@ -27,11 +35,13 @@ class Backlog:
         endpoint: The endpoint that was fetched.
         responses: The attempts that landed.
         requests: For a lookup endpoint, the requests that each run had to make.
+        published: The production tables that the endpoint's audit queries read, by name.
     """
 
     endpoint: Endpoint
     responses: DataFrame
     requests: DataFrame | None = None
+    published: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.endpoint.incremental and not self.endpoint.is_paged:
@@ -40,28 +50,31 @@ class Backlog:
             raise DeclarationError(f"a backlog of lookup endpoint {self.endpoint.name} needs its requests")
 
     @classmethod
-    def landed_in(cls, zone: LandingZone, endpoint: Endpoint) -> Backlog:
-        """All runs of an endpoint in a landing zone."""
+    def landed_in(cls, zone: LandingZone, endpoint: Endpoint, warehouse: Warehouse | None = None) -> Backlog:
+        """All runs of an endpoint in a landing zone. A lookup's query may name the tables of a warehouse."""
         responses, paging = zone.responses(endpoint), endpoint.paging
         if not isinstance(paging, LookupPaging):
             return cls(endpoint, responses)
-        requests = lookup_requests(zone.spark, paging, zone.inputs(endpoint))
+        tables = zone.inputs(endpoint, warehouse.published(paging.query) if warehouse else {})
+        requests = lookup_requests(paging, tables, responses.select(*RUN).distinct())
         return cls(endpoint, lookup_responses(responses, paging), requests)
 
     def where(self, condition: str) -> Backlog:
         """The runs that meet a SQL condition on ``source_name`` and ``run_at``."""
         return self._narrowed(lambda rows: rows.where(condition))
 
-    def without(self, runs: DataFrame) -> Backlog:
-        """The runs that are not among the given ones.
+    def only(self, runs: DataFrame) -> Backlog:
+        """Some of the runs. Scans skip the files of older ones, so a load does not read all bodies ever landed."""
+        return self._narrowed(lambda rows: attach(within(rows, runs, "run_at"), runs, RUN, "semi"))
 
-        The earliest of them is looked up first. As a filter, it lets the scan skip the files of
-        older runs, so that a load does not read the bodies of all loads before it.
-        """
-        own_runs = (self.responses if self.requests is None else self.requests).select(*RUN).distinct()
-        [earliest] = own_runs.join(runs, list(RUN), "anti").selectExpr("unix_micros(min(run_at))").first()
-        recent = "false" if earliest is None else f"run_at >= timestamp_micros({earliest})"
-        return self.where(recent)._narrowed(lambda rows: attach(rows, runs.where(recent), RUN, "anti"))
+    def arrivals(self) -> DataFrame:
+        """Each run with its :data:`ARRIVALS`. No body is read."""
+        landed = select(self.responses, *RUN, "response_id", request_digest="bigint(NULL)")
+        if self.requests is None:
+            return aggregate(landed.distinct(), RUN, **ARRIVALS)
+        both = union_all([landed, select(self.requests, *RUN, request_digest="xxhash64(request)")])
+        runs = aggregate(both.distinct(), RUN, **ARRIVALS, _is_asked="count(request_digest) > 0")
+        return runs.where("_is_asked").drop("_is_asked")
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> Backlog:
         requests = None if self.requests is None else narrow(self.requests)
@@ -76,11 +89,15 @@ class Delivery:
         endpoint: The endpoint that was scanned.
         runs: Every run, with the ``fault`` and ``high_water`` of its scan.
         pages: The parsed pages of the runs without a fault.
+        unit: The columns that identify a run.
+        published: The production tables that the endpoint's audit queries read, by name.
     """
 
     endpoint: Endpoint
     runs: DataFrame
     pages: DataFrame
+    unit: tuple[str, ...] = RUN
+    published: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of_single_pages(
@@ -90,7 +107,7 @@ class Delivery:
         runs = select(
             pages, *unit, fault="'the response is unreadable: ' || fault", high_water=literal(None)
         )
-        return cls(endpoint, runs, select(pages, "*", first_position="0"))
+        return cls(endpoint, runs, select(pages, "*", first_position="0"), unit)
 
     @property
     def complete_runs(self) -> DataFrame:
@@ -100,7 +117,8 @@ class Delivery:
     def rows(self, model: Model) -> DataFrame:
         """The model's rows, valid or not, each with the ``etl_request`` of its page."""
         pages = select(self.pages, "*", etl_request="request", _first="first_position")
-        rows = shred(pages, self.endpoint, model, keep=["etl_request", "_first"])
+        rest_of_unit = [name for name in self.unit if name not in (*RUN, "response_id")]
+        rows = shred(pages, self.endpoint, model, keep=["etl_request", "_first", *rest_of_unit])
         return rows.where("etl_position >= _first").drop("_first")
 
 
@@ -124,17 +142,30 @@ class Reading:
         """The pages without their content."""
         return PageIndex.of(self.pages, self.scratch)
 
-    def deliver(self, marks: DataFrame | None = None) -> Delivery:
-        """Scan every run, from its ``mark`` if it has one and else from its first page."""
-        endpoint = self.backlog.endpoint
+    def deliver(self, marks: DataFrame | None = None, index: PageIndex | None = None) -> Delivery:
+        """Scan every run, or those of a part of the index, from its ``mark`` or else from its first page."""
+        endpoint, published = self.backlog.endpoint, self.backlog.published
         if not endpoint.is_paged:
-            return Delivery.of_single_pages(endpoint, self.pages)
+            return replace(Delivery.of_single_pages(endpoint, self.pages), published=published)
+        index = index or self.index
         if isinstance(endpoint.paging, LookupPaging):
-            scan = scan_lookups(self.index, self.backlog.requests, self.scratch)
+            scan = scan_lookups(index, self.backlog.requests, self.scratch)
         else:
-            index = self.index if marks is None else self.index.resuming_from(marks)
-            scan = scan_pages(index, endpoint.paging, self.scratch)
-        return Delivery(endpoint, scan.runs, self.with_documents(scan.pages))
+            scan = scan_pages(index if marks is None else index.resuming_from(marks), endpoint.paging, self.scratch)
+        return Delivery(endpoint, scan.runs, self.with_documents(scan.pages), RUN, published)
+
+    def deliver_trials(self, trials: DataFrame) -> Delivery:
+        """Scan runs from several marks at once. Each run and ``origin`` is a unit named by its ``etl_trial``."""
+        named = select(trials, *RUN, "etl_trial", mark="origin")
+        pages = attach(self.index.pages.drop("mark"), named, RUN).drop("source_name")
+        apart = replace(self.index, pages=pages.withColumnRenamed("etl_trial", "source_name"))
+        scan = scan_pages(apart, self.backlog.endpoint.paging, self.scratch)
+        runs, pages = (
+            attach(rows.withColumnRenamed("source_name", "etl_trial"), named.drop("mark"), ["run_at", "etl_trial"])
+            for rows in (scan.runs, scan.pages)
+        )
+        unit = (*RUN, "etl_trial")
+        return Delivery(self.backlog.endpoint, runs, self.with_documents(pages), unit, self.backlog.published)
 
     def with_documents(self, pages: DataFrame) -> DataFrame:
         """Add the content to indexed pages. The cache is partitioned by request and stays put."""

@@ -73,8 +73,7 @@ def load_all(
         registry: The services to load.
         zone: Where their responses have landed.
         warehouse: Where their tables are kept.
-        until: Leave runs that began at or after this time (UTC, unless it has a zone) for a later
-            load. A run is loaded once, so this is how to wait for pages that land late.
+        until: Leave runs that began at or after this time (UTC, unless it has a zone) for a later load.
         reset: Rebuild the tables from all landed runs.
     """
     loads = [
@@ -124,7 +123,7 @@ def _load_in_turn(
     for endpoint in selection.endpoints:
         tables = {model.name for model in endpoint.models}
         try:
-            backlog = Backlog.landed_in(zone, endpoint).where(selection.condition)
+            backlog = Backlog.landed_in(zone, endpoint, warehouse).where(selection.condition)
             if until:
                 backlog = backlog.where(f"run_at < {instant(until)}")
             load = Load.begin(warehouse, backlog, reset)

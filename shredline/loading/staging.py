@@ -3,13 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 
+from shredline.loading.publishing import RUN_SPAN
 from shredline.loading.reading import Backlog, Delivery, Reading
 from shredline.operators.audits import apply_audit_queries, assess_runs
-from shredline.operators.frames import RUN, attach, select
-from shredline.operators.resume import carry_marks, possible_moves, resume_marks
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
+from shredline.operators.resume import carry_marks, likely_moves, possible_moves, resume_marks
+from shredline.operators.scans import PageIndex
 from shredline.operators.shred import prepare_for_stage
 from shredline.plans import Model
 from shredline.session import concurrently
@@ -19,6 +22,8 @@ OUTCOMES = ("ok", "read", "invalid", "grain", "audit")
 # Runs with these outcomes were staged whole and then refused, so their rows are worth a look.
 KEPT_OUTCOMES = ("grain", "audit")
 
+_MOVE = (*RUN, "origin")
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -28,18 +33,20 @@ class Stage:
         tables: The staged rows of each model, by name. Every row names its run.
         runs: One row per run, with its ``outcome``, ``message`` and row counts.
         outcomes: How many runs had each outcome.
+        span: How many runs there are, and when the first and the last began.
         unit: The columns that identify a run.
     """
 
     tables: Mapping[str, DataFrame]
     runs: DataFrame
     outcomes: Mapping[str, int]
+    span: Mapping[str, int]
     unit: tuple[str, ...] = RUN
 
     @property
     def run_count(self) -> int:
         """The number of runs, accepted or not."""
-        return sum(self.outcomes.values())
+        return self.span["count"]
 
     @property
     def accepted_runs(self) -> DataFrame:
@@ -57,20 +64,18 @@ class Stage:
         return attach(self.tables[model.name], refused, self.unit, "semi")
 
 
-def stage_delivery(delivery: Delivery, scratch: Scratch, unit: tuple[str, ...] = RUN) -> Stage:
+def stage_delivery(delivery: Delivery, scratch: Scratch) -> Stage:
     """Write one new stage table per model, then assess the runs from what was written."""
 
     def write(model: Model) -> DataFrame:
         return scratch.save(prepare_for_stage(delivery.rows(model), model), model.stage_name)
 
-    models = delivery.endpoint.models
-    written = concurrently(scratch.spark, [partial(write, model) for model in models])
-    tables = {model.name: table for model, table in zip(models, written)}
-    runs = assess_runs(delivery.runs, tables, delivery.endpoint, unit)
-    if any(model.audit for model in models):
-        runs = apply_audit_queries(scratch.save(runs), tables, delivery.endpoint, unit)
-    counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
-    return Stage(tables, *scratch.save_measured(runs, **counts), unit)
+    endpoint, unit = delivery.endpoint, delivery.unit
+    written = concurrently(scratch.spark, [partial(write, model) for model in endpoint.models])
+    tables = {model.name: table for model, table in zip(endpoint.models, written)}
+    assessed = assess_runs(delivery.runs, tables, endpoint, unit)
+    runs = apply_audit_queries(assessed, tables, endpoint, scratch, unit, delivery.published)
+    return _counted_stage(tables, runs, scratch, unit)
 
 
 def stage_backlog(backlog: Backlog, scratch: Scratch) -> Stage:
@@ -85,8 +90,8 @@ def stage_from_marks(backlog: Backlog, stored_marks: DataFrame, scratch: Scratch
     The stage's runs also have ``mark_before`` and ``mark_after``.
     """
     with Reading(backlog, scratch) as reading:
-        if reading.index.has_later_runs:
-            stage = _stage_successive_runs(reading, stored_marks, scratch)
+        if followed := _followed_runs(reading.index, scratch):
+            stage = _stage_successive_runs(reading, followed, stored_marks, scratch)
         else:
             stage = stage_delivery(reading.deliver(stored_marks), scratch)
     moved = select(stage.runs, "*", moved_to="IF(outcome = 'ok', high_water, NULL)")
@@ -99,22 +104,66 @@ def stage_from_marks(backlog: Backlog, stored_marks: DataFrame, scratch: Scratch
     return replace(stage, runs=scratch.save(runs))
 
 
-def _stage_successive_runs(reading: Reading, stored_marks: DataFrame, scratch: Scratch) -> Stage:
+def _counted_stage(tables: Mapping[str, DataFrame], runs: DataFrame, scratch: Scratch, unit: tuple[str, ...]) -> Stage:
+    counts = {outcome: f"count_if(outcome = '{outcome}')" for outcome in OUTCOMES}
+    runs, measured = scratch.save_measured(runs, **counts, **RUN_SPAN)
+    outcomes, span = ({name: measured[name] for name in names} for names in (OUTCOMES, RUN_SPAN))
+    return Stage(tables, runs, outcomes, span, unit)
+
+
+def _followed_runs(index: PageIndex, scratch: Scratch) -> PageIndex | None:
+    """The pages of the runs on whose marks a later run of the same source depends, if there are any."""
+    if not index.has_later_runs:
+        return None
+    lasts = aggregate(index.pages, ["source_name"], run_at="max(run_at)")
+    pages, size = scratch.save_counted(attach(index.pages, lasts, RUN, "anti"))
+    return replace(index, pages=pages, size=size) if size else None
+
+
+def _stage_successive_runs(reading: Reading, followed: PageIndex, stored_marks: DataFrame, scratch: Scratch) -> Stage:
     """Work out the mark that each run will find, and stage it from there.
 
     That foresees invalid rows and repeated keys, but an audit query can only be asked afterwards.
-    If one refuses a run that was expected to move its mark, that move is struck out and the
-    backlog is staged again.
+    If one refuses a run that was expected to move its mark, that source alone is staged again.
     """
     endpoint = reading.backlog.endpoint
-    moves = possible_moves(reading.pages, reading.index, endpoint, scratch)
-    while True:
-        marks = resume_marks(moves, reading.index, stored_marks, endpoint, scratch)
-        stage = stage_delivery(reading.deliver(marks), scratch)
-        if not stage.outcomes["audit"]:
-            return stage
-        refused = marks.join(stage.runs.where("outcome = 'audit'"), list(RUN), "semi")
-        struck_out = select(refused.where("moved_to IS NOT NULL"), *RUN, "origin", mark="moved_to")
-        if struck_out.isEmpty():
-            return stage
-        moves = scratch.save(moves.select(*struck_out.columns).subtract(struck_out))
+    moves = possible_moves(reading.with_documents(followed.pages), followed, endpoint, scratch)
+    marks = resume_marks(moves, reading.index, stored_marks, endpoint, scratch)
+    stage = stage_delivery(reading.deliver(marks), scratch)
+    expected = marks.where("moved_to IS NOT NULL")
+    refused = expected.join(stage.runs.where("outcome = 'audit'"), list(RUN), "semi")
+    if not stage.outcomes["audit"] or refused.isEmpty():
+        return stage
+
+    unsettled = scratch.save(refused.select("source_name").distinct())
+    theirs, others = (partial(attach, details=unsettled, on=["source_name"], how=how) for how in ("semi", "anti"))
+    index = replace(reading.index, pages=scratch.save(theirs(reading.index.pages)))
+    moves = scratch.save(attach(theirs(moves), refused, _MOVE, "anti"))
+    marks = _audited_marks(reading, index, moves, theirs(marks), stored_marks)
+    again = stage_delivery(reading.deliver(marks, index), scratch)
+    tables = {name: union_all([others(rows), again.tables[name]]) for name, rows in stage.tables.items()}
+    return _counted_stage(tables, union_all([others(stage.runs), again.runs]), scratch, RUN)
+
+
+def _audited_marks(
+    reading: Reading, index: PageIndex, moves: DataFrame, marks: DataFrame, stored_marks: DataFrame
+) -> DataFrame:
+    """Marks that rest on audited moves alone, given the ``marks`` from which the runs were last staged.
+
+    Each refusal sends the later runs of a source another way. So instead of one way at a time, a
+    pass tries the likeliest moves of every run together, twice as many as the pass before.
+    """
+    endpoint, scratch = reading.backlog.endpoint, reading.scratch
+    starts = aggregate(marks, ["source_name"], origin="min_by(origin, run_at)")
+    tried = made = marks.where("moved_to IS NOT NULL").select(*_MOVE)
+    for doubling in count(2):
+        likely = union_all([likely_moves(moves, starts, 2**doubling), made]).distinct()
+        trials = select(attach(likely, tried, _MOVE, "anti"), "*", etl_trial="to_json(array(source_name, origin))")
+        trials, trial_count = scratch.save_counted(trials)
+        if trial_count:
+            refused = stage_delivery(reading.deliver_trials(trials), scratch).runs.where("outcome != 'ok'")
+            moves = scratch.save(attach(moves, trials.join(refused, [*RUN, "etl_trial"], "semi"), _MOVE, "anti"))
+        marks = resume_marks(moves, index, stored_marks, endpoint, scratch)
+        tried, made = union_all([tried, trials]), marks.where("moved_to IS NOT NULL").select(*_MOVE)
+        if attach(made, tried, _MOVE, "anti").isEmpty():
+            return marks

@@ -1,5 +1,7 @@
 """From HTTP attempts to one parsed answer per request."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shredline.functions.json_values import (
@@ -10,14 +12,16 @@ from shredline.functions.json_values import (
     parse_strictly,
     value_at,
 )
+from shredline.functions.oversized_json import is_well_formed
 from shredline.functions.sql_text import literal
 from shredline.operators.frames import RUN, newest, select
-from shredline.plans import ChainPaging, CursorPaging, Endpoint, LookupPaging, OffsetPaging
+from shredline.plans import ChainPaging, CursorPaging, Endpoint, LookupPaging, PagingRule
 from shredline.plans.paths import Steps, body_steps
 
 REQUEST = (*RUN, "request_key")
 SUCCEEDED = "http_status BETWEEN 200 AND 299"
 
+_COPY = ["response_id", "etl_copy"]
 _GAP = r"[ \t\r\n]*+"
 _EMPTY_BODY = rf"\A{_GAP}(\{{{_GAP}\}}|\[{_GAP}\]|null){_GAP}\z"
 
@@ -45,7 +49,8 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
     * ``document``: the parsed body of a successful response, for :func:`records_array`.
     * ``record_count``: the records at the entrypoint; null if the response is unreadable.
-    * ``fault``: why it is unreadable: timeout, status, malformed or no_entrypoint.
+    * ``fault``: why it is unreadable: timeout, status, malformed or no_entrypoint; or
+      beyond_limits if it is well-formed, but more than a VARIANT can hold.
     * ``state``: as a page it is blank (the listing has ended), filled or broken.
     * ``link``: the cursor or URL of the next page.
     """
@@ -57,7 +62,7 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         fault=f"""CASE
             WHEN http_status IS NULL THEN 'timeout'
             WHEN NOT {SUCCEEDED} THEN 'status'
-            WHEN document IS NULL THEN 'malformed'
+            WHEN document IS NULL THEN IF({is_well_formed("body")}, 'beyond_limits', 'malformed')
             WHEN record_count IS NULL THEN 'no_entrypoint'
         END""",
         state=f"""CASE
@@ -75,25 +80,45 @@ def parse_answers(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     return parse_pages(settle(responses), endpoint).drop("body")
 
 
+def from_answers(responses: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Narrow rows made from the answers in a Parquet landing table, without shuffling any body.
+
+    They are computed from every attempt, where it is read, and have to keep its ``response_id`` and
+    ``etl_copy``. Those of superseded and repeated attempts are dropped afterwards.
+    """
+    located = with_copy_numbers(responses)
+    keyed = select(located, *RUN, "response_id", "etl_copy", request_key=request_key("request"))
+    answers = newest(keyed, REQUEST, _COPY).select(*_COPY)
+    return compute(located).join(answers, _COPY).drop("etl_copy")
+
+
+def with_copy_numbers(responses: DataFrame) -> DataFrame:
+    """Add ``etl_copy``, which tells the copies of a response apart by their place in the landed files."""
+    return select(responses, "*", etl_copy="xxhash64(_metadata.file_path, _metadata.row_index)")
+
+
 def summarise_responses(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """What each response holds, without its content: all that paging needs, and cheap to shuffle."""
     return parse_pages(responses, endpoint).drop("body", "document")
 
 
+def is_unreadable(endpoint: Endpoint) -> str:
+    """Whether a parsed response is a failure. A blank page is none: it is how a paged listing ends."""
+    is_listing = endpoint.is_paged and not isinstance(endpoint.paging, LookupPaging)
+    return "state = 'broken'" if is_listing else "fault IS NOT NULL"
+
+
 def unreadable_answers(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The answers to fetch again, with their ``body``, ``fault`` and number of ``attempts``.
 
-    A blank page is not among them: it is how a paged listing ends. Readable bodies are dropped
-    before the attempts are shuffled.
+    Readable bodies are dropped before the attempts are shuffled.
     """
-    is_listing_page = isinstance(endpoint.paging, OffsetPaging | ChainPaging)
-    is_unreadable = "state = 'broken'" if is_listing_page else "fault IS NOT NULL"
     attempts = select(
         parse_pages(responses, endpoint),
         *(name for name in responses.columns if name not in ("request", "body")),
         request="string(request)",
-        body=f"IF({is_unreadable}, body, NULL)",
-        fault=f"IF({is_unreadable}, fault, NULL)",
+        body=f"IF({is_unreadable(endpoint)}, body, NULL)",
+        fault=f"IF({is_unreadable(endpoint)}, fault, NULL)",
     )
     return settle_counting_attempts(attempts).where("fault IS NOT NULL")
 
@@ -131,6 +156,9 @@ def _record_count(endpoint: Endpoint) -> str:
 
 def _link(endpoint: Endpoint) -> str:
     """A non-empty string at the link path; a cursor may also be an integer."""
+    if isinstance(endpoint.paging, PagingRule):
+        note = f"transform(array({value_at('document', DOCUMENT_TOP)}), page -> string({endpoint.paging.note('page')}))"
+        return f"IF(record_count IS NULL, NULL, {note}[0])"
     if not isinstance(endpoint.paging, ChainPaging):
         return literal(None)
     steps = DOCUMENT_TOP + body_steps(endpoint.paging.link_path)

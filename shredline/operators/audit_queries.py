@@ -1,39 +1,55 @@
-"""User-written audit SQL, evaluated for all runs in one query.
+"""User-written audit SQL: any SELECT, written as if the stages held a single run.
 
-A plain query is written as if the stages held a single run. It becomes a lateral subquery of the
-runs, which Spark turns into joins and aggregates keyed by run::
+``{table}`` is the model's stage, ``stage_<model>`` any stage of the endpoint, and a model's plain
+name its production table as it was before the load::
 
-    SELECT count(*) AS has_rows, every(price >= 0) AS prices_plausible FROM {table}
+    SELECT count(*) = 0 AS all_known FROM {table} AS sent
+    WHERE NOT EXISTS (SELECT 1 FROM products WHERE products.id = sent.product_id)
 
-Spark cannot do that through outer, semi or anti joins, or subqueries in expressions. A query that
-needs them keeps the runs apart itself: ``{run}`` stands for the columns that identify a run, and
+The query becomes a lateral subquery of the runs, which Spark turns into joins and aggregates keyed
+by run. It cannot do that if a *stage* is the optional side of an outer, semi or anti join, or is
+read by a subquery in an expression. Such a query is asked once for each run instead. With very
+many runs, let it keep them apart itself: ``{run}`` stands for the columns that identify a run, and
 ``{runs}`` for the table of all runs, those without rows included::
 
     SELECT {run}, count(*) = count(line_id) AS all_have_lines
     FROM {table} LEFT JOIN stage_lines USING ({run}, invoice_id) GROUP BY {run}
+
+An error that a run's data causes, such as a division by zero, fails that run alone. In the last
+step of a result column it is usually caught in place. Elsewhere, as inside an aggregate, the runs
+are halved until the one is found, which takes further queries.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import batched
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 
-from shredline.errors import DeclarationError
 from shredline.functions.sql_text import column_list, literal, quoted
-from shredline.operators.frames import RUN, select
+from shredline.operators.frames import RUN, query_over, select
 from shredline.plans import Endpoint, Model
+from shredline.session import concurrently
+from shredline.sinks.folders import Scratch, unique_name
 
 NO_RESULT = "audit query gave no row"
+ERROR = "audit query error"
+
+# The SQL states of errors that depend on the data: cardinality, data exceptions and raised errors.
+_DATA_ERROR = re.compile(r"\[([A-Z_.]+)\](?:(?!SQLSTATE).)*SQLSTATE: (?:21|22|P0)", re.DOTALL)
+_CANNOT_DECORRELATE = re.compile(r"\[(?:UNSUPPORTED_SUBQUERY|INTERNAL_ERROR)")
+_RUNS_AT_A_TIME = 8
+
 
+class AuditQuery:
+    """A model's audit query over the rows of some runs.
 
-def run_audit_query(
-    runs: DataFrame,
-    rows: Mapping[str, DataFrame],
-    endpoint: Endpoint,
-    audited: Model,
-    unit: Sequence[str] = RUN,
-) -> DataFrame:
-    """Evaluate a model's audit query on every run.
+    Its results have a row per result row, with the run and its ``checks``: the ``audit_name``,
+    ``audit_value`` and ``passed`` of each result column. Only 0 fails; null passes. A run without
+    a result row, or with an error, has one failed check that says so.
 
     Args:
         runs: The runs to audit, also those without rows.
@@ -41,57 +57,115 @@ def run_audit_query(
         endpoint: The endpoint whose stages the query may read.
         audited: The model that has the query.
         unit: The columns that identify a run.
-
-    Returns:
-        A row per result row, with ``checks``: the ``audit_name``, ``audit_value`` and ``passed``
-        of each result column. Only 0 fails; null passes. A run without a result row fails.
-
-    Raises:
-        DeclarationError: If the query has to keep the runs apart itself and does not.
+        published: The production tables that the query may read, by name.
     """
-    tables = {model.stage_name: rows[model.name].select(*unit, *model.columns) for model in endpoint.models}
-    query = audited.audit.strip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-    for name, text in {"table": audited.stage_name, "run": column_list(unit), "runs": "{runs}"}.items():
-        query = query.replace("{{" + name + "}}", text)
-    evaluate = _grouped_by_run if "{run}" in audited.audit else _for_each_run
-    results = evaluate(query, runs.select(*unit), tables)
-    checks = ", ".join(
-        _check(name, f"try_cast(result.{quoted(name)} AS double)")
-        for name in results.schema["result"].dataType.names
-    )
-    no_result = _check(NO_RESULT, "0D")
-    return select(results, *unit, checks=f"IF(result IS NULL, array({no_result}), array({checks}))")
-
-
-def _grouped_by_run(query: str, runs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    stages = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    grouped = runs.sparkSession.sql(f"WITH {stages} SELECT * FROM ({query}\n)", runs=runs, **tables)
-    checks = column_list(name for name in grouped.columns if name not in runs.columns)
-    return runs.join(select(grouped, *runs.columns, result=f"struct({checks})"), runs.columns, "left")
-
-
-def _for_each_run(query: str, runs: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    same_run = " AND ".join(f"staged.{name} = audited_run.{name}" for name in runs.columns)
-    stages = ", ".join(
-        f"{name} AS (SELECT * EXCEPT ({column_list(runs.columns)}) FROM {{{name}}} staged WHERE {same_run})"
-        for name in tables
-    )
-    lateral = f"""
-        SELECT audited_run.*, audit.result FROM {{runs}} AS audited_run
-        LEFT JOIN LATERAL (WITH {stages} SELECT struct(*) AS result FROM ({query}\n)) AS audit
-    """
-    refusal = DeclarationError(f"this audit query must join and group by {{run}} itself: {query}")
-    try:
-        results = runs.sparkSession.sql(lateral, runs=runs, **tables)
-    except AnalysisException as error:
-        if (error.getCondition() or "").startswith("UNSUPPORTED_SUBQUERY"):
-            raise refusal from error
-        raise
-    # Spark accepts a subquery inside the lateral one, but leaves it correlated and cannot run it.
-    if "outer(run_at#" in results._jdf.queryExecution().optimizedPlan().toString():
-        raise refusal
-    return results
+
+    def __init__(
+        self,
+        runs: DataFrame,
+        rows: Mapping[str, DataFrame],
+        endpoint: Endpoint,
+        audited: Model,
+        unit: Sequence[str] = RUN,
+        published: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        self._runs, self._unit, self._published = runs.select(*unit), list(unit), published or {}
+        self._stages = {
+            model.stage_name: rows[model.name].select(*unit, *model.columns, "etl_row_hash")
+            for model in endpoint.models
+        }
+        self._groups_by_run = "{run}" in audited.audit
+        self._text = audited.audit.strip("; \t\r\n") + "\n"
+        for name, text in {"table": audited.stage_name, "run": column_list(unit), "runs": "audited_runs"}.items():
+            self._text = self._text.replace(f"{{{name}}}", text)
+        self._names = [name for name in self._as_written("true").columns if name not in unit]
+
+    def evaluate(self, scratch: Scratch) -> DataFrame:
+        """The saved results for every run."""
+        folder = f"{scratch.path}/{unique_name('audit')}"
+        self._evaluate_share(folder, 1, 0)
+        checks = "array<struct<audit_name: string, audit_value: double, passed: boolean>>"
+        schema = select(self._runs, "*", checks=f"CAST(NULL AS {checks})").limit(0)
+        schema.write.mode("ignore").parquet(folder)
+        return scratch.spark.read.schema(schema.schema).option("recursiveFileLookup", "true").parquet(folder)
+
+    def for_all(self, condition: str = "true") -> DataFrame:
+        """The results for the runs that meet a condition, as one query."""
+        if self._groups_by_run:
+            results = select(self._as_written(condition), *self._unit, result=self._guarded_values())
+            return self._as_checks(self._runs.where(condition).join(results, self._unit, "left"))
+        same_run = " AND ".join(f"staged.{name} = audited_run.{name}" for name in self._unit)
+        stages = ", ".join(
+            f"{name} AS (SELECT * EXCEPT ({column_list(self._unit)}) FROM every_{name} staged WHERE {same_run})"
+            for name in self._stages
+        )
+        lateral = f"""
+            SELECT audited_run.*, audit.result FROM audited_runs AS audited_run
+            LEFT JOIN LATERAL (WITH {stages} SELECT {self._guarded_values()} AS result FROM ({self._text})) AS audit
+        """
+        tables = {f"every_{name}": rows.where(condition) for name, rows in self._stages.items()}
+        return self._as_checks(self._query(lateral, tables, condition))
+
+    def _evaluate_share(self, folder: str, shares: int, share: int) -> None:
+        condition = f"pmod(xxhash64({column_list(self._unit)}), {shares}) = {share}"
+        try:
+            _write_part(self.for_all(condition), folder)
+            return
+        except (PySparkException, Py4JJavaError) as error:
+            is_data_error = _DATA_ERROR.search(str(error))
+            if not is_data_error and not _CANNOT_DECORRELATE.search(str(error)):
+                raise
+        runs = self._runs.where(condition)
+        if is_data_error and runs.count() > 2:
+            for half in (share, share + shares):
+                self._evaluate_share(folder, 2 * shares, half)
+            return
+        spelled = select(runs, *self._unit[1:], run_at="unix_micros(run_at)")
+        for some in batched(spelled.toLocalIterator(), _RUNS_AT_A_TIME):
+            concurrently(runs.sparkSession, [partial(self._evaluate_run, folder, run) for run in some])
+
+    def _evaluate_run(self, folder: str, run: Row) -> None:
+        others = (f"{quoted(name)} = {literal(str(run[name]))}" for name in self._unit[1:])
+        condition = " AND ".join([f"run_at = timestamp_micros({run.run_at})", *others])
+        result = select(self._as_written(condition), result=self._guarded_values())
+        paired = self._query("SELECT * FROM audited_runs LEFT JOIN audit", {"audit": result}, condition)
+        try:
+            _write_part(self._as_checks(paired), folder)
+        except (PySparkException, Py4JJavaError) as error:
+            if not (found := _DATA_ERROR.search(str(error))):
+                raise
+            _write_part(select(self._runs.where(condition), "*", checks=_failure(f"{ERROR} {found[1]}")), folder)
+
+    def _as_written(self, condition: str) -> DataFrame:
+        hidden = [] if self._groups_by_run else self._unit
+        tables = {name: rows.where(condition).drop(*hidden) for name, rows in self._stages.items()}
+        return self._query(self._text, tables, condition)
+
+    def _query(self, text: str, tables: Mapping[str, DataFrame], condition: str) -> DataFrame:
+        named = {**self._published, **tables, "audited_runs": self._runs.where(condition)}
+        return query_over(self._runs.sparkSession, text, named)
+
+    def _guarded_values(self) -> str:
+        """Each result column as bytes, or null if computing it fails: ``try_to_binary`` catches any error."""
+        texts = (f"coalesce(string(try_cast({quoted(name)} AS double)), '')" for name in self._names)
+        return f"""array({", ".join(f"try_to_binary({text}, 'utf-8')" for text in texts)})"""
+
+    def _as_checks(self, results: DataFrame) -> DataFrame:
+        places = {name: f"result[{place}]" for place, name in enumerate(self._names)}
+        errors = (f"WHEN {value} IS NULL THEN {_failure(f'{ERROR} in {name}')}" for name, value in places.items())
+        checks = (_check(name, f"try_cast(string({value}) AS double)") for name, value in places.items())
+        no_result = f"WHEN result IS NULL THEN array({_check(NO_RESULT, '0D')})"
+        cases = f"CASE {no_result} {' '.join(errors)} ELSE array({', '.join(checks)}) END"
+        return select(results, *self._unit, checks=cases)
+
+
+def _write_part(results: DataFrame, folder: str) -> None:
+    results.write.parquet(f"{folder}/{unique_name('part')}")
 
 
 def _check(name: str, value: str) -> str:
     return f"named_struct('audit_name', {literal(name)}, 'audit_value', {value}, 'passed', NOT {value} <=> 0)"
+
+
+def _failure(name: str) -> str:
+    return f"array(named_struct('audit_name', {literal(name)}, 'audit_value', double(NULL), 'passed', false))"

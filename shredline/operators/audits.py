@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import column_list, literal, quoted
-from shredline.operators.audit_queries import run_audit_query
+from shredline.operators.audit_queries import AuditQuery
 from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.operators.shred import IS_VALID
 from shredline.plans import Endpoint
+from shredline.sinks.folders import Scratch
 
 
 def audit_grain(rows: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
@@ -92,22 +93,30 @@ def assess_runs(
 
 
 def apply_audit_queries(
-    assessed: DataFrame, rows: Mapping[str, DataFrame], endpoint: Endpoint, unit: Sequence[str] = RUN
+    assessed: DataFrame,
+    rows: Mapping[str, DataFrame],
+    endpoint: Endpoint,
+    scratch: Scratch,
+    unit: Sequence[str] = RUN,
+    published: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Give the outcome ``audit`` to the runs that fail a model's query, naming all failed checks.
 
     The queries see only runs that are ok so far, and so can rely on valid rows and distinct keys.
+    Those runs gain ``audit_values``, the least value of each check by its name.
     """
-    audited = [model for model in endpoint.models if model.audit]
-    if not audited:
+    if not any(model.audit for model in endpoint.models):
         return assessed
+    assessed = scratch.save(assessed)
     runs = assessed.where("outcome = 'ok'").select(*unit)
     sound = {name: attach(staged, runs, unit, "semi") for name, staged in rows.items()}
-    results = union_all(run_audit_query(runs, sound, endpoint, model, unit) for model in audited)
-    failures = aggregate(
-        results.selectExpr(*unit, "inline(checks)").where("NOT passed"),
+    queries = [AuditQuery(runs, sound, endpoint, model, unit, published) for model in endpoint.models if model.audit]
+    checks = union_all(query.evaluate(scratch) for query in queries).selectExpr(*unit, "inline(checks)")
+    verdicts = aggregate(
+        aggregate(checks, [*unit, "audit_name"], audit_value="min(audit_value)", passed="every(passed)"),
         unit,
-        _failed="array_join(sort_array(collect_set(audit_name)), ', ')",
+        _failed="nullif(array_join(sort_array(collect_list(IF(passed, NULL, audit_name))), ', '), '')",
+        audit_values="map_from_entries(collect_list(struct(audit_name, audit_value)))",
     )
     changed = {
         "outcome": "IF(_failed IS NULL, outcome, 'audit')",
@@ -115,7 +124,7 @@ def apply_audit_queries(
         "rows_published": "IF(_failed IS NULL, rows_published, 0)",
     }
     unchanged = (name for name in assessed.columns if name not in changed)
-    return select(assessed.join(failures, list(unit), "left"), *unchanged, **changed)
+    return select(assessed.join(verdicts, list(unit), "left"), *unchanged, "audit_values", **changed)
 
 
 def _row_findings(

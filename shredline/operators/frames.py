@@ -1,5 +1,6 @@
 """Small DataFrame helpers, and the columns that identify a run."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -58,6 +59,35 @@ def attach(rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "i
     return select(rows, "*", _join_key=key).join(keyed_details, "_join_key", how).drop("_join_key")
 
 
+def within(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows that lie in the range of some rows in one column, so that their scan can skip files."""
+    is_instant = dict(rows.dtypes)[column] == "timestamp"
+    value = F.unix_micros(column) if is_instant else F.col(column)
+    bounds = map(F.lit, rows.agg(F.min(value), F.max(value)).first())
+    return stored.where(F.col(column).between(*map(F.timestamp_micros, bounds) if is_instant else bounds))
+
+
+def matching(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys are among those of some rows. Files outside their range are skipped."""
+    return within(stored, rows, keys[0]).join(rows.select(*keys).distinct(), list(keys), "semi")
+
+
+def names_in(query: str) -> set[str]:
+    """The words of a SQL text in lower case: all the tables that it could name, and more."""
+    return set(re.findall(r"\w+", query.lower()))
+
+
+def query_over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Run a SELECT that calls some frames by name, without adding those names to the session."""
+    named = {name: frame for name, frame in tables.items() if name.lower() in names_in(query)}
+    if not named:
+        return spark.sql(query)
+    definitions = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{table_{name}}})" for name in named)
+    escaped = query.strip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+    frames = {f"table_{name}": frame for name, frame in named.items()}
+    return spark.sql(f"WITH {definitions} SELECT * FROM ({escaped}\n)", **frames)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a while. What a lost executor held is computed again."""
@@ -72,5 +102,11 @@ def names_frame(spark: SparkSession, column: str, names: Iterable[str]) -> DataF
     return spark.sql(f"SELECT explode(array({', '.join(map(literal, names))})) AS {quoted(column)}")
 
 
+def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """No rows, in columns of these names and Spark SQL types."""
+    nulls = _aliased({name: f"CAST(NULL AS {sql_type})" for name, sql_type in columns.items()})
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {quoted(name)}" for name, sql in expressions.items()]

@@ -1,68 +1,66 @@
 """Discovering which JSON paths occur in an endpoint's records, to declare and maintain models.
 
-No built-in function descends to an unknown depth, so the walk is the one step here that runs in
-Python. It counts within each Arrow batch, and only those counts are shuffled.
+A record is unfolded level by level inside one expression, until no object or array is left. Its
+values are counted before anything is shuffled.
 """
 
-from __future__ import annotations
+from collections.abc import Iterable
+from dataclasses import dataclass
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
-from itertools import chain
-from operator import getitem
-from typing import Any
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
+from shredline.functions.json_values import json_type, value_at
 from shredline.functions.naming import snake_cased
-from shredline.operators.answers import entry_steps, parse_pages
-from shredline.operators.frames import RUN, aggregate, select
-from shredline.plans import Endpoint, LookupPaging
-from shredline.plans.paths import EACH, ROOT, Steps
+from shredline.functions.oversized_json import MAX_DEPTH
+from shredline.operators.answers import extract_records, parse_pages
+from shredline.operators.frames import RUN, aggregate, evaluate_once, select
+from shredline.plans import Endpoint
+from shredline.plans.paths import EACH, ROOT, Step, Steps
 from shredline.sinks.folders import Scratch
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
 _IS_PLAIN = "json_type IN ('string', 'number', 'boolean')"
-_COUNTS = pa.schema(
-    {
-        "path": pa.string(),
-        "keys": pa.list_(pa.string()),
-        "json_type": pa.string(),
-        "value_count": pa.int64(),
-        "record_count": pa.int64(),
-    }
-)
+
+
+@dataclass(frozen=True)
+class _Spelling:
+    """How a walk names places, as SQL for what a ``member``, or element ``i`` of ``elements``, adds to a name."""
+
+    root: str
+    member: str
+    element: str
+
+
+_PATH = _Spelling(ROOT, "'.' || member.key", "'[*]'")
+
+# A trail is unambiguous: it has keys in hexadecimal, and an element's index from both ends.
+_TRAIL = _Spelling("", "'.' || hex(member.key)", "concat('[', i, ',', i - size(elements), ']')")
+_TRAIL_KEYS = r"transform(regexp_extract_all(trail, r'\.([0-9A-F]*)'), key -> string(unhex(key)))"
+_TRAIL_AS_PATH = rf"""'{ROOT}' || array_join(transform(
+    regexp_extract_all(trail, r'\.[0-9A-F]*|\[', 0),
+    step -> IF(step = '[', '[*]', '.' || string(unhex(substr(step, 2))))
+), '')"""
 
 
 def map_paths(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Every ``path`` and ``json_type`` in the records, with its ``value_count`` and ``record_count``."""
-    return aggregate(
-        _count_values(answers, endpoint),
-        ["path", "json_type"],
-        value_count="sum(value_count)",
-        record_count="sum(record_count)",
-    )
+    """Every ``path`` and ``json_type`` in the records, with its ``value_count`` and ``record_count``.
+
+    A key that contains a dot spells the same path as a nested one; a record with both counts once.
+    """
+    walked = evaluate_once(_records(answers, endpoint), found=_values(_PATH))
+    counted = walked.selectExpr("size(found) AS values", "posexplode(found || array_distinct(found)) AS (i, value)")
+    counts = aggregate(counted, ["value"], value_count="count_if(i < values)", record_count="count_if(i >= values)")
+    return _split(counts, "path").select("path", "json_type", "value_count", "record_count")
 
 
 def unread_paths(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Paths of plain values that no model of the endpoint reads, with who sent them and when."""
     read = [column.steps for model in endpoint.models for column in model.fields]
-    counts = _count_values(answers, endpoint, per=RUN, ignored=read)
+    found = select(_records(answers, endpoint), *RUN, value=f"explode({_values(_TRAIL, _trail_pattern(read))})")
+    plain = _split(found, "trail").where(f"{_IS_PLAIN} AND startswith(trail, '.')")
+    unindexed = select(plain, *RUN, trail=r"regexp_replace(trail, r'\[[^]]*]', '[')")
+    per_run = aggregate(unindexed, [*RUN, "trail"], value_count="count(*)")
     return aggregate(
-        counts.where(f"{_IS_PLAIN} AND get(keys, 0) IS NOT NULL"),
+        select(per_run, "*", path=_TRAIL_AS_PATH),
         ["path"],
         value_count="sum(value_count)",
         source_count="count(DISTINCT source_name)",
@@ -73,18 +71,13 @@ def unread_paths(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def suggest_columns(answers: DataFrame, endpoint: Endpoint, scratch: Scratch) -> DataFrame:
     """A draft model: for each plain value outside arrays, a name, its usual type and if it is optional."""
-    per_type = aggregate(
-        _count_values(answers, endpoint).where("NOT exists(keys, key -> key IS NULL)"),
-        ["path", "json_type"],
-        keys="min(keys)",
-        type_count="sum(value_count)",
-    )
-    is_record = f"path = '{ROOT}' AND json_type = 'object'"
+    found = select(_records(answers, endpoint), value=f"explode({_values(_TRAIL, ignored=']$')})")
     per_type, measured = scratch.save_measured(
-        per_type, records=f"coalesce(sum(IF({is_record}, type_count, 0)), 0)"
+        _split(aggregate(found, ["value"], type_count="count(*)"), "trail"),
+        records="coalesce(sum(IF(trail = '' AND json_type = 'object', type_count, 0)), 0)",
     )
     return aggregate(
-        per_type.where(f"{_IS_PLAIN} AND size(keys) > 0"),
+        select(per_type.where(f"{_IS_PLAIN} AND trail != ''"), "*", path=_TRAIL_AS_PATH, keys=_TRAIL_KEYS),
         ["path"],
         column_name=f"array_join(transform(min(keys), key -> {snake_cased('key')}), '_')",
         json_type="min(struct(-type_count, json_type)).json_type",
@@ -93,85 +86,53 @@ def suggest_columns(answers: DataFrame, endpoint: Endpoint, scratch: Scratch) ->
     )
 
 
-def _count_values(
-    answers: DataFrame, endpoint: Endpoint, per: Sequence[str] = (), ignored: Iterable[Steps] = ()
-) -> DataFrame:
-    """Partial counts by path and type. ``keys`` spells the path, with null for an array element."""
-    readable = select(parse_pages(answers, endpoint).where("record_count > 0"), "body", *per)
-    unwrap_arrays = not isinstance(endpoint.paging, LookupPaging)
-    records_of = partial(_records, entry=entry_steps(endpoint)[1:], unwrap_arrays=unwrap_arrays)
-    schema = StructType([*readable.schema[1:], *from_arrow_schema(_COUNTS)])
-    count = partial(_count_batches, records_of=records_of, ignored=frozenset(ignored))
-    return readable.mapInArrow(count, schema)
-
-
-class _Place:
-    """A path within records, which remembers the places beneath it."""
-
-    def __init__(self, path: str, keys: list[str | None], ignored: frozenset[Steps]) -> None:
-        self.path = path
-        self.keys = keys
-        self.is_ignored = () in ignored
-        self.tells_elements_apart = any(steps and isinstance(steps[0], int) for steps in ignored)
-        self._ignored = ignored
-        self._children: dict[Any, _Place] = {}
-
-    def child(self, step: str | tuple) -> _Place:
-        """The place of an object's key, or of an element given by all the steps that name it."""
-        if step not in self._children:
-            key, names = (step, (step,)) if isinstance(step, str) else (None, step)
-            path = f"{self.path}[*]" if key is None else f"{self.path}.{key}"
-            ignored = frozenset(steps[1:] for steps in self._ignored if steps[0] in names)
-            self._children[step] = _Place(path, [*self.keys, key], ignored)
-        return self._children[step]
-
-
-def _values(record: Any, root: _Place) -> Iterator[tuple[_Place, str]]:
-    pending = [(root, record)]
-    while pending:
-        place, value = pending.pop()
-        if place.is_ignored:
-            continue
-        json_type = _JSON_TYPES[type(value)]
-        yield place, json_type
-        if json_type == "object":
-            pending += [(place.child(key), member) for key, member in value.items()]
-        elif json_type == "array":
-            for at, element in enumerate(value):
-                names = (EACH, at, at - len(value)) if place.tells_elements_apart else (EACH,)
-                pending.append((place.child(names), element))
-
-
-def _records(body: str, entry: Steps, unwrap_arrays: bool) -> list[Any]:
-    found = reduce(getitem, entry, json.loads(body))
-    return found if unwrap_arrays and isinstance(found, list) else [found]
-
-
-def _tally(records: Iterable[Any], root: _Place) -> list[tuple]:
-    """Rows of counts for some records."""
-    value_counts, record_counts = Counter(), Counter()
-    for record in records:
-        values = list(_values(record, root))
-        value_counts.update(values)
-        # A key that contains a dot spells the same path as a nested one; the record counts once.
-        record_counts.update({(place.path, kind): (place, kind) for place, kind in values}.values())
-    return [(at.path, at.keys, kind, n, record_counts[at, kind]) for (at, kind), n in value_counts.items()]
-
-
-def _count_batches(
-    batches: Iterator[pa.RecordBatch], records_of: Callable[[str], list[Any]], ignored: frozenset[Steps]
-) -> Iterator[pa.RecordBatch]:
-    """Tally the bodies of each batch, grouped by the columns that follow the body."""
-    for batch in batches:
-        root = _Place(ROOT, [], ignored)
-        bodies = defaultdict(list)
-        for body, *group in zip(*(column.to_pylist() for column in batch.columns)):
-            bodies[tuple(group)].append(body)
-        rows = [
-            (*group, *counts)
-            for group, texts in bodies.items()
-            for counts in _tally(chain.from_iterable(map(records_of, texts)), root)
-        ]
-        if rows:
-            schema = pa.schema([*batch.schema.remove(0), *_COUNTS])
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+def _records(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    return extract_records(parse_pages(answers, endpoint).select(*RUN, "document", "record_count"), endpoint)
+
+
+def _values(spelling: _Spelling, ignored: str | None = None) -> str:
+    """An array with ``<JSON type>:<place>`` for each value in a ``record``, leaving out some places whole.
+
+    SQL has no loop that stops by itself. So levels are taken in ever longer stretches, and a
+    stretch is skipped once nothing is left open.
+    """
+
+    def node(place: str, value: str) -> str:
+        return f"named_struct('place', {place}, 'value', {value}, 'type', {json_type(value)})"
+
+    members = f"map_entries({value_at('open.value', (), 'map<string, variant>')})"
+    each_element = f"transform(elements, (element, i) -> {node(f'open.place || {spelling.element}', 'element')})"
+    children = f"""flatten(transform(walk.open, open -> IF(
+        open.type = 'object',
+        transform({members}, member -> {node(f"open.place || {spelling.member}", "member.value")}),
+        transform(array({value_at("open.value", (), "array<variant>")}), elements -> {each_element})[0]
+    )))"""
+    if ignored:
+        children = f"filter({children}, child -> NOT child.place RLIKE r'{ignored}')"
+
+    def after(found: str, level: str) -> str:
+        return f"""transform(array({level}), level -> named_struct(
+            'found', concat({found}, transform(level, node -> concat(node.type, ':', node.place))),
+            'open', filter(level, node -> node.type IN ('object', 'array'))
+        ))[0]"""
+
+    start = after("CAST(array() AS array<string>)", f"""array({node(f"'{spelling.root}'", "record")})""")
+    step = f"(walk, depth) -> IF(size(walk.open) = 0, walk, {after('walk.found', children)})"
+    stretch = f"(begun, levels) -> IF(size(begun.open) = 0, begun, aggregate(sequence(1, levels), begun, {step}))"
+    return f"aggregate(array(4, 32, {MAX_DEPTH}), {start}, {stretch}).found"
+
+
+def _split(values: DataFrame, place: str) -> DataFrame:
+    parts = {"json_type": "substring_index(value, ':', 1)", place: "substr(value, instr(value, ':') + 1)"}
+    return select(values, "*", **parts)
+
+
+def _trail_pattern(paths: Iterable[Steps]) -> str:
+    """A regular expression for the trails of the places at some paths."""
+
+    def spelled(step: Step) -> str:
+        if isinstance(step, str):
+            return rf"\.{step.encode().hex().upper()}"
+        return r"\[[^]]*]" if step is EACH else rf"\[\d+,{step}]" if step < 0 else rf"\[{step},-\d+]"
+
+    return f"^(?:{'|'.join(''.join(map(spelled, steps)) for steps in paths)})$"

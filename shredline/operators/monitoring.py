@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from shredline.functions.times import utc_day
-from shredline.operators.answers import REQUEST, SUCCEEDED, request_key
+from shredline.operators.answers import REQUEST, is_unreadable, request_key, summarise_responses
 from shredline.operators.frames import RUN, aggregate, attach, select
+from shredline.plans import Endpoint
 
 _SOURCE = ["endpoint_name", "source_name"]
 
@@ -51,29 +52,51 @@ def freshness(run_log: DataFrame) -> DataFrame:
     return sources.join(recent, _SOURCE, "left").fillna(0, ["failures_since"])
 
 
-def recovery_by_status(responses: DataFrame) -> DataFrame:
-    """For each ``http_status`` that is no success, whether asking again helped.
+def recovery_by_status(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """For each ``http_status`` of unreadable attempts, whether asking again helped.
 
-    ``attempts`` had that status, ``requests`` had such an attempt, and ``recovered`` counts those
-    requests whose last attempt succeeded. A null status is a timeout.
+    A null status is a timeout, and a successful one means a damaged body. A blank page, such as
+    status 400 at the end of a listing, is no failure.
+
+    Returns:
+        The failed ``attempts`` with that status; the ``requests`` that had one; how many of those
+        were ``retried`` after it; and how many ``recovered``, ending with a readable answer.
     """
-    keyed = select(responses, *RUN, "response_id", "http_status", request_key=request_key("request"))
+    keyed = select(
+        summarise_responses(responses, endpoint),
+        *RUN,
+        "response_id",
+        "http_status",
+        request_key=request_key("request"),
+        failed=is_unreadable(endpoint),
+    )
     per_status = aggregate(
-        keyed, [*REQUEST, "http_status"], attempts="count(DISTINCT response_id)", last_id="max(response_id)"
+        keyed,
+        [*REQUEST, "http_status", "failed"],
+        attempts="count(DISTINCT response_id)",
+        first_id="min(response_id)",
+        last_id="max(response_id)",
     )
-    endings = aggregate(per_status, REQUEST, ended_well=f"max_by({SUCCEEDED}, last_id)")
+    ending = f"max(struct(last_id, failed)) OVER (PARTITION BY {', '.join(REQUEST)})"
     return aggregate(
-        per_status.where(f"({SUCCEEDED}) IS NOT true").join(endings, list(REQUEST)),
+        select(per_status, "*", ending=ending).where("failed"),
         ["http_status"],
         attempts="sum(attempts)",
         requests="count(*)",
-        recovered="count_if(ended_well)",
+        retried="count_if(ending.last_id > first_id)",
+        recovered="count_if(NOT ending.failed)",
     )
 
 
 def landing_times(responses: DataFrame) -> DataFrame:
-    """How many ``runs`` had all their responses landed ``within_hours`` of 1, 2, 4, 8 and so on."""
+    """How many ``runs`` had all their responses landed ``within_hours`` of 1, 2, 4 and so on, until all had."""
     runs = aggregate(responses, RUN, micros="unix_micros(max(landed_at)) - unix_micros(run_at)")
     full_hours = "(greatest(micros, 1) - 1) div 3600000000"
-    within = f"IF({full_hours} = 0, 1, shiftleft(1L, length(bin({full_hours}))))"
-    return aggregate(select(runs, within_hours=within), ["within_hours"], runs="count(*)")
+    doublings = select(runs, doublings=f"IF({full_hours} = 0, 0, length(bin({full_hours})))")
+    counts = aggregate(doublings, ["doublings"], runs="count(*)")
+    gathered = aggregate(counts, [], counts="collect_list(struct(*))", most="max(doublings)")
+    return select(
+        select(gathered, "counts", step="explode(sequence(0, most))"),
+        within_hours="shiftleft(1L, step)",
+        runs="aggregate(counts, 0L, (total, each) -> total + IF(each.doublings <= step, each.runs, 0))",
+    )

@@ -7,6 +7,6 @@ there) are listed in parallel, at most one per page or record. The moves that re
 one chain per source, which starts at the stored mark.
 """
 
-from shredline.operators.resume.marks import carry_marks, possible_moves, resume_marks
+from shredline.operators.resume.marks import carry_marks, likely_moves, possible_moves, resume_marks
 
-__all__ = ["carry_marks", "possible_moves", "resume_marks"]
+__all__ = ["carry_marks", "likely_moves", "possible_moves", "resume_marks"]

@@ -6,7 +6,7 @@ from shredline.functions.hashing import key_text
 from shredline.functions.sql_text import literal
 from shredline.operators.answers import request_key
 from shredline.operators.chains import follow_links
-from shredline.operators.frames import RUN, select, union_all
+from shredline.operators.frames import RUN, aggregate, attach, select, union_all
 from shredline.operators.resume.chain_moves import chain_moves
 from shredline.operators.resume.offset_moves import offset_moves
 from shredline.operators.scans import PageIndex, resume_offset
@@ -37,6 +37,18 @@ def possible_moves(
     return list_moves(index, *scratch.save_counted(row_keys), endpoint.paging, scratch)
 
 
+def likely_moves(moves: DataFrame, starts: DataFrame, breadth: int) -> DataFrame:
+    """Up to ``breadth`` values of ``origin`` for each run: those that earlier runs came to last.
+
+    ``starts`` has the ``origin`` of each source before its first run.
+    """
+    reached = union_all([select(moves, "source_name", origin="mark", since="run_at"), starts])
+    first = aggregate(reached, ["source_name", "origin"], since="min(struct(since)).since")
+    open_moves = attach(moves, first, ["source_name", "origin"]).where("since IS NULL OR since < run_at")
+    rank = "row_number() OVER (PARTITION BY run_at, source_name ORDER BY since DESC, origin)"
+    return select(open_moves, *RUN, "origin", _rank=rank).where(f"_rank <= {breadth}").drop("_rank")
+
+
 def resume_marks(
     moves: DataFrame, index: PageIndex, stored: DataFrame, endpoint: Endpoint, scratch: Scratch
 ) -> DataFrame:

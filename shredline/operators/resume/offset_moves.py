@@ -28,12 +28,12 @@ def offset_moves(
         paging: The sizes of pages and blocks.
         scratch: Where the scans are saved.
     """
+    on_grid = is_page_offset("request", paging) if paging.aligned else "true"
     pages = index.pages.where(
-        f"""state != 'blank' AND {is_page_offset("request", paging)}
-        AND request > -{paging.page_size} AND request < {2 * _MARK_LIMIT}"""
+        f"state != 'blank' AND {on_grid} AND request > -{paging.page_size} AND request < {2 * _MARK_LIMIT}"
     )
     scans = scratch.save(_scans(pages, paging, scratch, index.size))
-    bad_rows = _bad_rows(pages, row_keys, row_count, scratch)
+    bad_rows = _bad_rows(pages, row_keys, row_count, paging, scratch)
 
     in_blocks = select(bad_rows, "*", first_page=_earlier_pages(paging, paging.block_pages))
     delivered = in_blocks.join(scans, [*RUN, "first_page"]).where(
@@ -44,7 +44,7 @@ def offset_moves(
     starts = select(
         attach(scans, last_bad, [*RUN, "last_block"], "left"),
         "*",
-        origin=f"explode(sequence(first_page, first_page + {paging.page_size - 1}))",
+        origin=f"explode(sequence(first_page, first_page + {(paging.page_size - 1) * paging.aligned}))",
     )
     accepted = starts.where(
         f"""origin < least(reached, {_MARK_LIMIT}) AND (
@@ -93,12 +93,15 @@ def _scans(pages: DataFrame, paging: OffsetPaging, scratch: Scratch, page_count:
     return select(scans, *RUN, "first_page", "last_block", reached="greatest(end_offset, later_end)")
 
 
-def _bad_rows(pages: DataFrame, row_keys: DataFrame, row_count: int, scratch: Scratch) -> DataFrame:
+def _bad_rows(
+    pages: DataFrame, row_keys: DataFrame, row_count: int, paging: OffsetPaging, scratch: Scratch
+) -> DataFrame:
     """Rows that spoil a scan which delivers them and gets as far as the page ``bad_once_read``."""
+    on_grids = select(pages, *RUN, "response_id", "request", grid=f"pmod(request, {paging.page_size})")
     rows = with_preceding(
-        row_keys.join(pages.select(*RUN, "response_id", "request"), "response_id"),
+        row_keys.join(on_grids, "response_id"),
         {"repeated_at": ("min", "request")},
-        by=[*RUN, "row_key"],
+        by=[*RUN, "grid", "row_key"],
         order=["request", "etl_position"],
         descending=True,
         scratch=scratch,

@@ -3,14 +3,15 @@
 Scans read only a narrow index of the pages, never their content.
 """
 
-from shredline.operators.scans.index import PageIndex, Scan
+from shredline.operators.scans.index import PAGE, PageIndex, Scan
 from shredline.operators.scans.links import chain_high_water, scan_chain
 from shredline.operators.scans.lookups import lookup_requests, lookup_responses, lookup_url, scan_lookups
 from shredline.operators.scans.offsets import is_page_offset, resume_offset, scan_offsets
-from shredline.plans import ChainPaging, OffsetPaging
+from shredline.plans import ChainPaging, OffsetPaging, PagingRule
 from shredline.sinks.folders import Scratch
 
 __all__ = [
+    "PAGE",
     "PageIndex",
     "Scan",
     "chain_high_water",
@@ -26,8 +27,10 @@ __all__ = [
 ]
 
 
-def scan_pages(index: PageIndex, paging: OffsetPaging | ChainPaging, scratch: Scratch) -> Scan:
+def scan_pages(index: PageIndex, paging: OffsetPaging | ChainPaging | PagingRule, scratch: Scratch) -> Scan:
     """Scan the runs of a paged listing."""
+    if isinstance(paging, PagingRule):
+        return paging.scan(index, scratch)
     if isinstance(paging, OffsetPaging):
         return scan_offsets(index, paging, scratch)
     return scan_chain(index, paging, scratch)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -30,10 +31,10 @@ class PageIndex:
     has_later_runs: bool
 
     @classmethod
-    def of(cls, answers: DataFrame, scratch: Scratch) -> PageIndex:
-        """The index of parsed answers, with every run starting from its first page."""
+    def of(cls, answers: DataFrame, scratch: Scratch, keep: Sequence[str] = ()) -> PageIndex:
+        """The index of parsed answers with the further columns in ``keep``. Every run starts from its first page."""
         pages, measured = scratch.save_measured(
-            answers.select(*PAGE, "state", "fault", "link"),
+            answers.select(*PAGE, "state", "fault", "link", *keep),
             size="count(*)",
             has_later_runs="NOT min(run_at) <=> max(run_at)",
         )

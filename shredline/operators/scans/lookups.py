@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shredline.functions.sql_text import literal
 from shredline.functions.urls import params_url, path_url
-from shredline.operators.frames import RUN, aggregate, attach, select
+from shredline.operators.frames import RUN, aggregate, attach, query_over, select
 from shredline.operators.scans.index import PAGE, PageIndex, Scan
 from shredline.plans import LookupPaging
 from shredline.sinks.folders import Scratch
@@ -27,11 +27,14 @@ def lookup_responses(responses: DataFrame, paging: LookupPaging) -> DataFrame:
     return responses.where(f"startswith(request, {literal(start)}) AND endswith(request, {literal(end)})")
 
 
-def lookup_requests(
-    spark: SparkSession, paging: LookupPaging, inputs: Mapping[str, DataFrame]
-) -> DataFrame:
+def lookup_requests(paging: LookupPaging, tables: Mapping[str, DataFrame], runs: DataFrame) -> DataFrame:
     """The run and ``request`` URL of each row of a lookup's query, repeats included."""
-    rows = spark.sql(paging.query, **inputs)
+    query, tables = paging.query, {**tables, "runs": runs}
+    for name in tables:
+        query = query.replace(f"{{{name}}}", name)
+    rows = query_over(runs.sparkSession, query, tables)
+    if "run_at" not in rows.columns:
+        rows = rows.distinct().join(runs, "source_name")
     values = [name for name in rows.columns if name not in RUN]
     return select(rows, *RUN, request=lookup_url(paging, values))
 

@@ -26,8 +26,10 @@ def scan_offsets(index: PageIndex, paging: OffsetPaging, scratch: Scratch) -> Sc
     after its own, and the scan ends at the least block that stops it or is only nominated.
     """
     pages = select(index.pages, "*", start=resume_offset("mark", paging))
-    first_page = f"(start - pmod(start - {paging.start_offset}, {paging.page_size}))"
-    counts = f"state != 'blank' AND request >= {first_page} AND {is_page_offset('request', paging)}"
+    into_page = f"pmod(start - {paging.start_offset}, {paging.page_size})" if paging.aligned else "0"
+    first_page = f"(start - {into_page})"
+    on_grid = f"pmod(request, {paging.page_size}) = pmod({first_page}, {paging.page_size})"
+    counts = f"state != 'blank' AND request >= {first_page} AND {on_grid}"
     pages = select(
         pages, "*", block=f"IF({counts}, (request - {first_page}) div {paging.block_size}, NULL)"
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shredline.functions.coercion import BLANK_COERCIONS, COERCIONS
+from shredline.functions.coercion import coerce
 from shredline.functions.hashing import row_hash
 from shredline.functions.json_values import (
     DOCUMENT_TOP,
@@ -14,8 +14,9 @@ from shredline.functions.json_values import (
     parse_strictly,
     value_at,
 )
+from shredline.functions.oversized_json import json_text
 from shredline.functions.sql_text import literal, quoted
-from shredline.operators.answers import records_array
+from shredline.operators.answers import from_answers, parse_pages, records_array
 from shredline.operators.frames import RUN, aggregate, evaluate_once, select
 from shredline.plans import Endpoint, Field, Model
 from shredline.plans.paths import EACH, Steps, starts_with, through_last_array
@@ -53,6 +54,11 @@ def shred(
     return _shred_records(rows, model, [*kept, "etl_position"], outer)
 
 
+def shred_answers(responses: DataFrame, endpoint: Endpoint, model: Model) -> DataFrame:
+    """The rows of :func:`shred` for all answers in a Parquet landing table. No body is shuffled."""
+    return from_answers(responses, lambda rows: shred(parse_pages(rows, endpoint), endpoint, model, ["etl_copy"]))
+
+
 def shred_column(table: DataFrame, column: str, model: Model, keep: Sequence[str] = ()) -> DataFrame:
     """Shred a column in which every row holds one record as JSON text.
 
@@ -98,7 +104,7 @@ def with_raw_json(rows: DataFrame, pages: DataFrame, endpoint: Endpoint, model:
             level += 1
         else:
             raw = value_at(raw, (step,))
-    paired = f"transform(_rows, _row -> named_struct('_row', _row, 'etl_raw_json', to_json({raw})))"
+    paired = f"transform(_rows, _row -> named_struct('_row', _row, 'etl_raw_json', {json_text(raw)}))"
     return unpacked.selectExpr(f"inline({paired})").select("_row.*", "etl_raw_json")
 
 
@@ -177,14 +183,14 @@ def _typed_values(model: Model, raw_values: Mapping[str, str]) -> tuple[str, dic
     All columns of a type go through one expression. With one each, the generated code of a wide
     model is too large for the JVM to compile, and runs slower.
     """
-    names_by_coercion = defaultdict(list)
+    names_by_type = defaultdict(list)
     for column in model.fields:
-        names_by_coercion[(BLANK_COERCIONS if column.blank else COERCIONS)[column.type]].append(column.name)
+        names_by_type[column.type, column.blank].append(column.name)
     arrays, places = [], {}
-    for coerce, names in names_by_coercion.items():
+    for number, (column_type, names) in enumerate(names_by_type.items()):
         raw = ", ".join(raw_values[name] for name in names)
-        arrays.append(f"'{coerce.__name__}', transform(array({raw}), raw -> {coerce('raw')})")
-        places |= {name: f"_typed.{coerce.__name__}[{place}]" for place, name in enumerate(names)}
+        arrays.append(f"'type{number}', transform(array({raw}), raw -> {coerce('raw', *column_type)})")
+        places |= {name: f"_typed.type{number}[{place}]" for place, name in enumerate(names)}
     return f"named_struct({', '.join(arrays)})", places
 
 

@@ -58,20 +58,26 @@ def stage_positions(watermarks: DataFrame, runs: DataFrame, endpoint_name: str)
 
 
 def commit_positions(watermarks: DataFrame, runs: DataFrame, endpoint_name: str) -> DataFrame:
-    """The rows to upsert once the runs are published: each source's last accepted position."""
-    published = aggregate(
-        runs.where("outcome = 'ok' AND high_water IS NOT NULL"),
+    """The rows to upsert once some runs are published: the mark after the last run of their sources.
+
+    ``runs`` are all logged runs, with ``is_new`` for those. If one of them was accepted by an
+    earlier load and is now refused, its source's mark goes back.
+    """
+    sources = aggregate(
+        runs,
         ["source_name"],
-        _position="max_by(high_water, run_at)",
-        _published_at="max(run_at)",
+        _position="max_by(mark_after, run_at)",
+        _has_new_runs="any(is_new)",
+        _published_at="max(run_at) FILTER (WHERE is_new AND outcome = 'ok' AND high_water IS NOT NULL)",
     )
+    joined = of_endpoint(watermarks, endpoint_name).join(sources.where("_has_new_runs"), "source_name")
     return select(
-        of_endpoint(watermarks, endpoint_name).join(published, "source_name"),
+        joined.where(f"_published_at IS NOT NULL OR NOT _position <=> {MARK}"),
         *WATERMARK_KEYS,
         "watermark_staged",
         "etl_created_at",
         watermark_committed="_position",
-        etl_updated_at="_published_at",
+        etl_updated_at="coalesce(_published_at, etl_updated_at)",
     )
 
 

@@ -12,7 +12,9 @@ from shredline.plans.paging import (
     NextUrlPaging,
     OffsetPaging,
     Paging,
+    PagingRule,
     SinglePage,
+    register_paging,
 )
 from shredline.plans.service import BasicAuth, BearerAuth, Registry, Service
 
@@ -29,8 +31,10 @@ __all__ = [
     "NextUrlPaging",
     "OffsetPaging",
     "Paging",
+    "PagingRule",
     "Registry",
     "Service",
     "SinglePage",
     "fields",
+    "register_paging",
 ]

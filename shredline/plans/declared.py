@@ -11,13 +11,7 @@ from typing import Any
 from shredline.errors import DeclarationError
 from shredline.plans.endpoint import Endpoint, Landing
 from shredline.plans.model import Field, Model
-from shredline.plans.paging import (
-    CursorPaging,
-    LookupPaging,
-    NextUrlPaging,
-    OffsetPaging,
-    SinglePage,
-)
+from shredline.plans.paging import PAGING_KINDS, Paging
 from shredline.plans.service import BasicAuth, BearerAuth, Registry, Service
 
 Reader = Callable[[Any], Any]
@@ -32,6 +26,11 @@ def registry_from_json(text: str) -> Registry:
     return _REGISTRY(declared)
 
 
+def declared_paging(declared: Mapping[str, Any]) -> Paging:
+    """The paging of a registered ``kind`` with its settings."""
+    return _PAGING(declared)
+
+
 def _object(kind: type, **nested: Reader) -> Reader:
     def read(declared: Any) -> Any:
         if not isinstance(declared, Mapping):
@@ -58,7 +57,7 @@ def _list(read_item: Reader) -> Reader:
     return read
 
 
-def _one_of(**kinds: type) -> Reader:
+def _one_of(kinds: Mapping[str, type]) -> Reader:
     def read(declared: Any) -> Any:
         settings = dict(declared) if isinstance(declared, Mapping) else {}
         kind = settings.pop("kind", None)
@@ -69,14 +68,8 @@ def _one_of(**kinds: type) -> Reader:
     return read
 
 
-_PAGING = _one_of(
-    single=SinglePage,
-    offset=OffsetPaging,
-    cursor=CursorPaging,
-    next_url=NextUrlPaging,
-    lookup=LookupPaging,
-)
-_AUTH = _one_of(bearer=BearerAuth, basic=BasicAuth)
+_PAGING = _one_of(PAGING_KINDS)
+_AUTH = _one_of({"bearer": BearerAuth, "basic": BasicAuth})
 _MODEL = _object(Model, fields=_list(_object(Field)))
 _ENDPOINT = _object(Endpoint, models=_list(_MODEL), landing=_object(Landing), paging=_PAGING)
 _SERVICE = _object(Service, endpoints=_list(_ENDPOINT), paging=_PAGING, auth=_AUTH)

@@ -8,7 +8,7 @@ from typing import Any
 
 from shredline.errors import DeclarationError
 from shredline.plans.model import Model, check_identifier
-from shredline.plans.paging import LookupPaging, Paging, SinglePage
+from shredline.plans.paging import LookupPaging, Paging, PagingRule, SinglePage
 from shredline.plans.paths import EACH, body_steps
 
 
@@ -67,7 +67,7 @@ class Endpoint:
             raise DeclarationError(f"entrypoint {self.entrypoint!r} must lead to a single value")
         if self.is_paged and self.landing.request_column is None:
             raise DeclarationError(f"paged endpoint {self.name} needs a request column")
-        if self.incremental and isinstance(self.paging, SinglePage | LookupPaging):
+        if self.incremental and isinstance(self.paging, SinglePage | LookupPaging | PagingRule):
             raise DeclarationError(f"endpoint {self.name} has no position to resume from")
 
     @property

@@ -20,9 +20,11 @@ SPARK_TYPES = {
     "str": "string",
     "bool": "boolean",
     "time": "timestamp",
+    "date": "date",
     "list": "string",
 }
 
+_DECIMAL = re.compile(r"decimal\(([1-9][0-9]?),([0-9]|[1-9][0-9])\)")
 _IDENTIFIER = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 _RESERVED = re.compile(r"etl_.*|response_id|source_name|run_at", re.IGNORECASE)
 
@@ -33,14 +35,22 @@ def check_identifier(name: str, kind: str) -> None:
         raise DeclarationError(f"{kind} name {name!r} must be a letter, then letters, digits or _")
 
 
+def decimal_digits(column_type: str) -> tuple[int, int] | None:
+    """The precision and scale of a type like ``decimal(18,2)``, if Spark has such a type."""
+    if match := _DECIMAL.fullmatch(column_type):
+        precision, scale = map(int, match.groups())
+        return (precision, scale) if scale <= precision <= 38 else None
+    return None
+
+
 @dataclass(frozen=True)
 class Field:
     """One column of a model.
 
     Attributes:
         name: The column's name.
-        type: ``int``, ``float``, ``str``, ``bool``, ``time``, or ``list`` for an array of plain
-            values that is kept as JSON text.
+        type: ``int``, ``float``, ``str``, ``bool``, ``time``, ``date``, ``decimal(18,2)`` with any
+            precision and scale, or ``list`` for an array of plain values that is kept as JSON text.
         path: Where the value lies in a record, such as ``root.items[*].sku``.
         key: Whether the column is part of the table's key.
         optional: Whether the value may be null or absent.
@@ -62,8 +72,8 @@ class Field:
         check_identifier(self.name, "column")
         if _RESERVED.fullmatch(self.name):
             raise DeclarationError(f"column name {self.name!r} is taken by the load's own columns")
-        if self.type not in SPARK_TYPES:
-            known = ", ".join(SPARK_TYPES)
+        if self.type not in SPARK_TYPES and not decimal_digits(self.type):
+            known = ", ".join([*SPARK_TYPES, "decimal(precision,scale)"])
             raise DeclarationError(f"column {self.name} has type {self.type!r}; known: {known}")
         if not self.path or not self.steps:
             raise DeclarationError(f"column {self.name} needs a path to a value inside the record")
@@ -85,7 +95,7 @@ class Field:
     @property
     def spark_type(self) -> str:
         """The column's type in Spark SQL."""
-        return SPARK_TYPES[self.type]
+        return SPARK_TYPES.get(self.type, self.type)
 
     @property
     def is_free_text(self) -> bool:

@@ -1,11 +1,18 @@
 """The ways in which an endpoint spreads its records over requests."""
 
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Literal
+from typing import TYPE_CHECKING, ClassVar, Literal
 
 from shredline.errors import DeclarationError
 from shredline.plans.paths import EACH, body_steps
 
+if TYPE_CHECKING:
+    from shredline.operators.scans import PageIndex, Scan
+    from shredline.sinks.folders import Scratch
+
 Resume = Literal["reread", "skip"]
 
 
@@ -26,13 +33,18 @@ class OffsetPaging:
         start_offset: Where a scan without a watermark starts.
         offset_param: The query parameter that carries the offset.
         limit_param: The query parameter that carries the page size.
+        aligned: Whether a resumed run asks for the same pages as the first, and skips the records
+            before its mark. Otherwise its pages begin at the mark itself.
     """
 
+    request_type: ClassVar[str] = "bigint"
+
     page_size: int
     block_pages: int = 5
     start_offset: int = 0
     offset_param: str = "offset"
     limit_param: str = "limit"
+    aligned: bool = True
 
     def __post_init__(self) -> None:
         if self.page_size < 1 or self.block_pages < 1 or self.start_offset < 0:
@@ -92,8 +104,10 @@ class LookupPaging:
     """One request for each row of a query; every whole body is one record.
 
     Attributes:
-        query: Spark SQL that gives ``source_name``, ``run_at`` and the values to look up.
-            ``{name}`` stands for an input table. A row with a null value makes no request.
+        query: Spark SQL that gives ``source_name``, ``run_at`` and the values to look up; without
+            ``run_at``, every run of the source looks them up. It may name production tables.
+            ``{name}`` is a table in the landing zone, and ``{runs}`` holds the endpoint's own runs.
+            A row with a null value makes no request.
         url: The request URL, with ``{column}`` placeholders if the values go into its path.
         value_in: Whether the values go into the path or become query parameters.
         max_concurrent: The most requests in flight for one source.
@@ -111,8 +125,44 @@ class LookupPaging:
             raise DeclarationError("max_concurrent must be at least 1")
 
 
+class PagingRule(ABC):
+    """A way of paging that the library does not have. Such endpoints are loaded from their first page.
+
+    Attributes:
+        request_type: The Spark SQL type of the landing table's request column.
+    """
+
+    request_type: ClassVar[str] = "string"
+
+    def note(self, body: str) -> str:
+        """SQL for what the scan must know of a readable page's VARIANT ``body``.
+
+        The index has it as text in its column ``link``.
+        """
+        return "NULL"
+
+    @abstractmethod
+    def scan(self, index: PageIndex, scratch: Scratch) -> Scan:
+        """Decide for all runs at once which pages each delivers, or why it fails."""
+
+
 ChainPaging = CursorPaging | NextUrlPaging
-Paging = SinglePage | OffsetPaging | ChainPaging | LookupPaging
+Paging = SinglePage | OffsetPaging | ChainPaging | LookupPaging | PagingRule
+
+# The kinds of paging that a declaration can select, by name.
+PAGING_KINDS: dict[str, type] = {
+    "single": SinglePage,
+    "offset": OffsetPaging,
+    "cursor": CursorPaging,
+    "next_url": NextUrlPaging,
+    "lookup": LookupPaging,
+}
+
+
+def register_paging(name: str, rule: type[PagingRule]) -> None:
+    """Let declarations select a rule by name. Their other settings become its arguments."""
+    if PAGING_KINDS.setdefault(name, rule) is not rule:
+        raise DeclarationError(f"the paging name {name!r} is taken")
 
 
 def _check_chain(link_path: str, resume: str) -> None:

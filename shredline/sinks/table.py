@@ -2,25 +2,26 @@
 
 Spark's plain Parquet tables have no MERGE, and overwriting one shows readers a mix of old and
 new. So a table here is a folder of Parquet files that are never changed, and a numbered list of
-the files that are current. A change writes new files and then the next list.
+the files that are current. A change writes new files and then the next list. Upserts keep
+each file to a range of keys, so that a change rewrites only the files around its keys.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shredline.errors import ConcurrentWriteError, UnknownNameError
-from shredline.functions.sql_text import quoted, schema_text
+from shredline.functions.sql_text import schema_text
+from shredline.operators.frames import empty_frame, matching
 from shredline.sinks.folders import Folder, unique_name
 
-_SMALL_FILE_BYTES = 4 << 20
-_FULL_FILE_BYTES = 32 << 20
+_SMALL_FILE_BYTES = 512 << 10
 _MAX_SMALL_FILES = 30
 
 
@@ -53,6 +54,11 @@ class Version:
         """The files that are cheaper to rewrite than to keep apart."""
         return {name for name, size in self.files.items() if size < _SMALL_FILE_BYTES}
 
+    @property
+    def large_files(self) -> set[str]:
+        """The other files."""
+        return self.files.keys() - self.small_files
+
     def followed_by(self, **changes: object) -> Version:
         """The next state, which differs from this one in the given attributes."""
         return replace(self, number=self.number + 1, **changes)
@@ -71,8 +77,7 @@ class Table:
         beyond = 1
         while not self._lacks(beyond):
             beyond *= 2
-        latest = bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks)
-        return Version(**json.loads(self._versions.read_text(f"{latest}.json"))) if latest else Version()
+        return self._version(bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._lacks))
 
     def exists(self) -> bool:
         """Whether anything was ever committed to the table."""
@@ -112,39 +117,71 @@ class Table:
         base = self.current()
         columns = {**base.columns, **dict(rows.dtypes)}
         combined = base.small_files if len(base.small_files) > _MAX_SMALL_FILES else set()
-        files = self._rewrite(base, combined) | self._write_files(rows)
+        files = self._rewrite(base, combined, _rebalanced) | self._write_files(rows)
         self.commit(base.followed_by(columns=columns, files=files), receipt)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], receipt: Receipt | None = None) -> None:
         """Add rows with distinct non-null keys, in place of the stored rows with those keys."""
         self.commit(self.prepare_upsert(self.current(), rows, keys), receipt)
 
-    def prepare_upsert(self, base: Version, rows: DataFrame, keys: Sequence[str]) -> Version:
-        """Write the files for an upsert into a state, and return the state to commit.
+    def replace(
+        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None, receipt: Receipt | None = None
+    ) -> None:
+        """Add rows in place of all stored rows with their keys, or with the keys of ``replaced``."""
+        self.commit(self.prepare_replace(self.current(), rows, keys, replaced), receipt)
+
+    def prepare_upsert(
+        self, base: Version, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None
+    ) -> Version:
+        """Like :meth:`prepare_replace` for distinct keys, with each new file sorted and a range of its own."""
+        return self.prepare_replace(
+            base, rows, keys, replaced, lambda frame: frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        )
+
+    def prepare_replace(
+        self,
+        base: Version,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replaced: DataFrame | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Version:
+        """Write the files for :meth:`replace` on a state, and return the state to commit.
 
         Only files that hold one of the keys are rewritten, and small ones, to keep them few.
         """
         columns = {**base.columns, **dict(rows.dtypes)}
-        kept, added = base.files, self._write_files(rows)
-        if kept and added:
-            new_keys = self._read_files(added, {key: columns[key] for key in keys})
-            touched = self._files_with_keys(base.files.keys() - base.small_files, new_keys)
-            kept = self._rewrite(base, touched | base.small_files, without=new_keys)
+        kept, added = base.files, self._write_files(arrange(rows) if arrange else rows)
+        if kept and (added or replaced is not None):
+            gone = (self._read_files(added, columns) if replaced is None else replaced).select(*keys)
+            touched = base.small_files | self._files_with_keys(base.large_files, gone)
+            widened, arrange = replace(base, columns=columns), arrange or _rebalanced
+            kept = self._rewrite(widened, touched, lambda old: arrange(old.join(gone, gone.columns, "anti")))
         return base.followed_by(columns=columns, files={**kept, **added})
 
+    def unused_files(self, keep_versions: int = 1) -> list[str]:
+        """The data files that none of the latest states needs, which a retention job may remove.
+
+        Ask while no job is writing to the table, since its files are in no state yet.
+        """
+        latest = self.current().number
+        states = map(self._version, range(max(1, latest - keep_versions + 1), latest + 1))
+        needed = {name for state in states for name in state.files}
+        names = [name for name in Folder(self.spark, self.path).file_sizes() if name.startswith("data-")]
+        folders = {name: Folder(self.spark, f"{self.path}/{name}") for name in names}
+        present = (f"{name}/{file}" for name, folder in folders.items() for file in folder.file_sizes())
+        return [f"{self.path}/{name}" for name in present if name not in needed]
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._versions.read_text(f"{number}.json"))) if number else Version()
+
     def _lacks(self, version_number: int) -> bool:
         return not self._versions.contains(f"{version_number}.json")
 
-    def _rewrite(self, base: Version, names: set[str], without: DataFrame | None = None) -> dict[str, int]:
-        """A state's files once some of them are written anew, leaving out the rows with some keys."""
+    def _rewrite(self, base: Version, names: set[str], change: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """A state's files once the rows of some of them are changed and written anew."""
         files = {name: size for name, size in base.files.items() if name not in names}
-        if not names:
-            return files
-        rows = self._read_files(names, base.columns)
-        if without is not None:
-            rows = rows.join(without, without.columns, "anti")
-        file_count = 1 + sum(base.files[name] for name in names) // _FULL_FILE_BYTES
-        return files | self._write_files(rows.coalesce(file_count))
+        return files | self._write_files(change(self._read_files(names, base.columns))) if names else files
 
     def _files_with_keys(self, names: set[str], keys: DataFrame) -> set[str]:
         if not names:
@@ -152,8 +189,7 @@ class Table:
         stored = self._read_files(names, dict(keys.dtypes)).selectExpr(
             "*", "substring_index(_metadata.file_path, '/', -2) AS _file"
         )
-        touched = stored.join(keys, keys.columns, "semi").select("_file").distinct()
-        return {row["_file"] for row in touched.collect()}
+        return {row["_file"] for row in matching(stored, keys, keys.columns).select("_file").distinct().collect()}
 
     def _write_files(self, rows: DataFrame) -> dict[str, int]:
         name = unique_name("data")
@@ -166,6 +202,9 @@ class Table:
     def _read_files(self, names: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in names]
         if not paths:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
+            return empty_frame(self.spark, columns)
         return self.spark.read.schema(schema_text(columns)).parquet(*paths)
+
+
+def _rebalanced(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shredline.operators.frames import names_in, query_over
 from shredline.plans import Endpoint, Model
-from shredline.sinks.folders import new_shared_path
+from shredline.sinks.folders import Folder, new_shared_path
 from shredline.sinks.table import Table
 
 
 class Warehouse:
-    """Names the stored tables under a folder. It holds no state of its own.
+    """Names the stored tables under a folder. All that it knows of them is in that folder.
 
     Attributes:
         watermark_lock: Taken to change the watermark table, which all endpoints share.
@@ -22,6 +23,8 @@ class Warehouse:
         self.spark = spark
         self.path = path.rstrip("/")
         self.watermark_lock = threading.Lock()
+        self._view_prefix: str | None = None
+        self._view_lock = threading.Lock()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
@@ -36,6 +39,33 @@ class Warehouse:
         """A model's production table."""
         return self.table(f"tables/{model.name}")
 
+    def history(self, model: Model) -> Table:
+        """Every accepted row of a model with its run, from which late runs are put in their place."""
+        return self.table(f"history/{model.name}")
+
+    def published(self, named_in: str | None = None) -> dict[str, DataFrame]:
+        """The current rows of the production tables by name: all of them, or those that a SQL text names."""
+        names = Folder(self.spark, f"{self.path}/tables").file_sizes().keys()
+        wanted = names if named_in is None else names & names_in(named_in)
+        tables = {name: self.table(f"tables/{name}") for name in wanted}
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a SELECT in which the name of each model stands for its production table as it is now."""
+        return query_over(self.spark, query, self.published(query))
+
+    def create_views(self, prefix: str = "") -> None:
+        """Let ``spark.sql`` name every production table. Loads through this object keep the views current."""
+        self._view_prefix = prefix
+        self.refresh_views()
+
+    def refresh_views(self) -> None:
+        """Point the views, if there are any, at the tables' current rows."""
+        if self._view_prefix is not None:
+            with self._view_lock:
+                for name, rows in self.published().items():
+                    rows.createOrReplaceTempView(self._view_prefix + name)
+
     def kept_stage(self, model: Model) -> Table:
         """The staged rows of runs that an audit refused, each with its run and load."""
         return self.table(f"kept/{model.stage_name}")

@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shredline.errors import SettingError
+from shredline.errors import DeclarationError, SettingError
+from shredline.functions.sql_text import literal
+from shredline.operators.answers import SUCCEEDED, settle
 from shredline.operators.frames import RUN, select
 from shredline.plans import (
     BearerAuth,
@@ -29,6 +31,7 @@ from shredline.plans import (
     Endpoint,
     LookupPaging,
     OffsetPaging,
+    PagingRule,
     Service,
 )
 from shredline.plans.paths import body_steps
@@ -71,13 +74,17 @@ class Fetcher:
 
     def fetch_runs(self, zone: LandingZone, runs: DataFrame) -> int:
         """Fetch a listing for each ``source_name``, ``run_at`` and ``mark``; count the attempts."""
+        if isinstance(self.endpoint.paging, PagingRule):
+            raise DeclarationError(f"endpoint {self.endpoint.name} has its own paging rule and can only be loaded")
         return self._land(zone, select(runs, *RUN, start="string(mark)", lane="0"))
 
     def fetch_lookups(self, zone: LandingZone, requests: DataFrame) -> int:
-        """Fetch each run's distinct ``request`` URLs that have not landed; count the attempts."""
+        """Fetch each run's distinct ``request`` URLs that have no successful answer yet; count the attempts."""
         wanted = requests.where("request IS NOT NULL").distinct()
         if zone.has_landed(self.endpoint):
-            wanted = wanted.join(zone.responses(self.endpoint), [*RUN, "request"], "anti")
+            is_foreign = f"NOT startswith(request, {literal(urljoin(self.service.base_url, '/'))})"
+            answered = settle(zone.responses(self.endpoint).drop("body")).where(f"{SUCCEEDED} OR {is_foreign}")
+            wanted = wanted.join(answered, [*RUN, "request"], "anti")
         lane = f"pmod(xxhash64(run_at, request), {self.endpoint.paging.max_concurrent})"
         return self._land(zone, select(wanted, *RUN, start="request", lane=lane))
 
@@ -138,7 +145,7 @@ class _Account:
             return str(offset), self._ask(self._url, {**self._endpoint.params, **params})
 
         start = int(mark) if re.fullmatch("[0-9]{1,18}", mark or "") else paging.start_offset
-        first_page = start - (start - paging.start_offset) % paging.page_size
+        first_page = start - (start - paging.start_offset) % paging.page_size * paging.aligned
         with ThreadPoolExecutor(paging.block_pages) as pool:
             for first in count(first_page, paging.block_size):
                 block = list(pool.map(ask, range(first, first + paging.block_size, paging.page_size)))

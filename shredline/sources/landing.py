@@ -5,8 +5,9 @@ Whatever the format, operators get *responses*: one row per HTTP attempt with ``
 attempts have greater ids, and rows with the same id are copies.
 """
 
+import re
+from collections.abc import Mapping
 from dataclasses import dataclass
-from string import Formatter
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from shredline.functions.sql_text import literal, quoted, schema_text
 from shredline.functions.times import utc_day
-from shredline.plans import Endpoint, LookupPaging, OffsetPaging
+from shredline.plans import Endpoint
 from shredline.sinks.folders import Folder
 
 # Times keep their microseconds. A damaged line stops the read, as skipping it would lose an attempt.
@@ -31,8 +32,7 @@ def landing_columns(endpoint: Endpoint) -> dict[str, str]:
     if endpoint.landing.endpoint_name:
         columns["endpoint_name"] = "string"
     if endpoint.landing.request_column:
-        is_offset = isinstance(endpoint.paging, OffsetPaging)
-        columns[endpoint.landing.request_column] = "bigint" if is_offset else "string"
+        columns[endpoint.landing.request_column] = getattr(endpoint.paging, "request_type", "string")
     return columns | {"http_status": "int", "landed_at": "timestamp", "body": "string"}
 
 
@@ -73,12 +73,10 @@ class LandingZone:
         """The rows of such a table as a stream of the files that are added to it."""
         return self._stream_reader(files_per_batch).schema(schema).parquet(self.table_location(name))
 
-    def inputs(self, endpoint: Endpoint) -> dict[str, DataFrame]:
-        """The tables that the query of a lookup endpoint names; none for other endpoints."""
-        if not isinstance(endpoint.paging, LookupPaging):
-            return {}
-        names = {name for _, name, _, _ in Formatter().parse(endpoint.paging.query) if name}
-        return {name: self.table(name) for name in names}
+    def inputs(self, endpoint: Endpoint, published: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The tables that the query of a lookup endpoint names: the published ones, and the others from here."""
+        names = set(re.findall(r"\{([A-Za-z]\w*)\}", endpoint.paging.query)) - {"runs", *published}
+        return {**published, **{name: self.table(name) for name in names}}
 
     def location(self, endpoint: Endpoint) -> str:
         """The path of the endpoint's landing table."""

@@ -6,10 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shredline.loading.load import audited_against
 from shredline.loading.reading import Delivery
 from shredline.loading.staging import Stage, stage_delivery
 from shredline.operators.answers import parse_pages
-from shredline.operators.frames import RUN, cached, newest, select, union_all
+from shredline.operators.frames import RUN, cached, matching, newest, select, union_all
 from shredline.plans import Endpoint, Model
 from shredline.session import concurrently
 from shredline.sinks.folders import Scratch
@@ -73,12 +74,10 @@ class StreamedLoads(ABC):
             return
         new = newest(responses, ["response_id"], ["response_id"])
         if log.exists():
-            # Narrowed to the batch's ids first, so that the whole log is only scanned, not shuffled.
-            seen = log.read().join(responses.select("response_id").distinct(), "response_id", "semi")
-            new = new.join(seen, "response_id", "anti")
+            new = new.join(matching(log.read(), responses, ["response_id"]), "response_id", "anti")
         with cached(parse_pages(new, self.endpoint)) as pages:
             delivery = Delivery.of_single_pages(self.endpoint, pages, LOAD)
-            stage = stage_delivery(delivery, scratch, LOAD)
+            stage = stage_delivery(replace(delivery, published=audited_against(self.warehouse, self.endpoint)), scratch)
             self._write(stage, pages.select(*responses.columns), receipt)
         log.append(stage.runs.drop("high_water"), receipt)
 
@@ -109,7 +108,7 @@ class UpsertingLoads(StreamedLoads):
     def _publish(self, table: Table, rows: DataFrame, model: Model, receipt: Receipt) -> None:
         versions = [select(rows, "*", etl_first_run_at="run_at", etl_loads="1L")]
         if table.exists():
-            versions.append(table.read().join(rows.select(*model.keys).distinct(), model.keys, "semi"))
+            versions.append(matching(table.read(), rows, model.keys))
         latest = newest(
             union_all(versions),
             model.keys,

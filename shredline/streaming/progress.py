@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from shredline.operators.answers import REQUEST, settle, summarise_responses
-from shredline.operators.frames import RUN, aggregate, select, union_all
+from shredline.operators.frames import RUN, aggregate, matching, select, union_all
 from shredline.operators.scans import PageIndex, is_page_offset, scan_chain
 from shredline.plans import ChainPaging, Endpoint, OffsetPaging
 from shredline.session import concurrently
@@ -49,8 +49,7 @@ class RunProgress:
         pages, paging = self.pages(), self.endpoint.paging
         attempts = [summarise_responses(responses, self.endpoint)]
         if pages.exists():
-            touched = responses.select(*RUN).distinct()
-            attempts.append(pages.read().join(touched, list(RUN), "semi").drop("request_key"))
+            attempts.append(matching(pages.read(), responses, RUN).drop("request_key"))
         index = PageIndex.of(settle(union_all(attempts)), scratch)
         progress = offset_progress if isinstance(paging, OffsetPaging) else chain_progress
         concurrently(

@@ -30,15 +30,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def landed(tmp_path_factory):
+def sample_dir(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def landed(tmp_path_factory, data_dir):
     """The sf0.01 tables with many odd runs added."""
     folder = tmp_path_factory.mktemp("landed")
-    write_with_odd_rows(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_with_odd_rows(os.path.join(data_dir, "sf0.01"), folder)
     return Landed(str(folder))
 
 
@@ -59,8 +66,9 @@ def configure(spark, request):
 
     def change(settings):
         for name, value in settings.items():
+            before = spark.conf.get(name, None)
             spark.conf.set(name, value)
-            request.addfinalizer(partial(spark.conf.unset, name))
+            request.addfinalizer(partial(spark.conf.set, name, before) if before else partial(spark.conf.unset, name))
 
     return change
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shredline import CursorPaging, OffsetPaging, catalog
+from shredline.catalog.bookings import BOOKINGS
 from shredline.plans.paths import body_steps
 from tests.building import Responses, watermark_table
 from tests.sequential.loader import Landed
@@ -34,7 +35,7 @@ def write_with_odd_rows(source_dir, folder):
     """Copy a folder of landed tables, adding odd runs to every listing and odd rows to the events."""
     chance, given = random.Random(7), Landed(source_dir)
     added = {"api_watermark": []}
-    for number, endpoint in enumerate(catalog.LISTINGS, 1):
+    for number, endpoint in enumerate([*catalog.LISTINGS, BOOKINGS], 1):
         runs = OddRuns(endpoint, _mutations_of(given, endpoint, chance), chance, first_id=number << 56)
         marks = runs.add_sources(12)
         added.setdefault(endpoint.landing.table, []).extend([runs.table(), runs.table().slice(0, 9)])
@@ -92,10 +93,11 @@ class OddRuns(Responses):
         chance = self._chance
         if isinstance(self._paging, OffsetPaging):
             size, pages = self._paging.page_size, chance.randrange(1, 4) + (where["run"] - 20) // 2
+            shift = 0 if self._paging.aligned else chance.choice([0, 0, 1, 2])
             for number in range(pages):
                 usual = size if number < pages - 1 else chance.randrange(size + 1)
                 length = chance.choice([usual] * 9 + [0, 1, size + 1, 3 * size])
-                offset = self._paging.start_offset + number * size
+                offset = self._paging.start_offset + shift + number * size
                 self._add_page(length, offset + chance.choice([0] * 12 + [1, -99, 7 * size]), None, where)
         elif self.endpoint.is_paged:
             names = [f"p{number}" for number in range(chance.randrange(1, 5) + (where["run"] - 20) // 2)]

@@ -6,12 +6,12 @@ jobs with it.
 
 from inspect import isfunction
 
-from tests.sequential import loads, reads, reports
+from tests.sequential import loads, reads, reports, warehousing
 
 # For each job by name, a function from landed tables to the rows that the job should return.
 EXPECTED = {
     name: function
-    for module in (loads, reads, reports)
+    for module in (loads, reads, reports, warehousing)
     for name, function in vars(module).items()
     if isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

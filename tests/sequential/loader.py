@@ -97,7 +97,7 @@ def scan_offsets(pages, paging, mark=None):
         return Scan(False)
     start = paging.start_offset if mark is None else int(mark)
     delivered = []
-    for first in count(start - (start - paging.start_offset) % paging.page_size, paging.block_size):
+    for first in count(start - (start - paging.start_offset) % paging.page_size * paging.aligned, paging.block_size):
         offsets = range(first, first + paging.block_size, paging.page_size)
         block = [pages[at] for at in offsets if at in pages and pages[at].state != "blank"]
         if any(page.state == "broken" for page in block):
@@ -218,17 +218,17 @@ def lookup_url(paging, **values):
 
 
 class Landed:
-    """A folder of landed tables."""
+    """A folder of landed tables, or those responses in it that are visible."""
 
-    def __init__(self, folder):
-        self.folder = folder
+    def __init__(self, folder, visible=lambda response: True):
+        self.folder, self._visible = folder, visible
 
     def table(self, name, columns=None):
         return pq.read_table(f"{self.folder}/{name}.parquet", columns=columns).to_pylist()
 
     def responses(self, endpoint):
         """Every distinct attempt, oldest first."""
-        rows = {row["response_id"]: row for row in self.table(endpoint.landing.table)}
+        rows = {row["response_id"]: row for row in filter(self._visible, self.table(endpoint.landing.table))}
         ordered = (rows[response_id] for response_id in sorted(rows))
         return [row for row in ordered if row.get("endpoint_name") == endpoint.landing.endpoint_name]
 
@@ -259,9 +259,9 @@ class Landed:
         by_run = self.pages_by_run(endpoint)
         return [Run(key, pages, endpoint, scan(pages, endpoint)) for key, pages in by_run.items()]
 
-    def resumed_runs(self, endpoint, audit=items_add_up):
+    def resumed_runs(self, endpoint, audit=items_add_up, from_stored=True):
         """Every run in run order, each scanned from the mark that the ones before it left."""
-        marks, runs = self.marks(endpoint), []
+        marks, runs = self.marks(endpoint) if from_stored else {}, []
         for key, pages in self.pages_by_run(endpoint).items():
             mark = marks.get(key[1])
             run = Run(key, pages, endpoint, scan(pages, endpoint, mark), audit)
@@ -270,9 +270,9 @@ class Landed:
             runs.append(run)
         return runs
 
-    def lookup_runs(self, endpoint):
+    def lookup_runs(self, endpoint, inputs=None):
         by_run, wanted, runs = self.pages_by_run(endpoint), defaultdict(set), []
-        for row in self.table("lookup_inputs"):
+        for row in self.table("lookup_inputs") if inputs is None else inputs:
             if row["ip"] is not None:
                 wanted[row["run_at"], row["source_name"]].add(lookup_url(endpoint.paging, ip=row["ip"]))
         for key in sorted(wanted):

@@ -1,6 +1,7 @@
 """Expected results of the jobs that load, merge and keep watermarks."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from shredline import catalog
@@ -8,8 +9,8 @@ from shredline.catalog import CHARGES, INVOICES, PRODUCTS, TICKERS, WEATHER, bil
 from shredline.catalog.payments import CHARGE
 from shredline.catalog.quotes import TICKER
 from shredline.catalog.shop import PRODUCT, REVIEW
-from tests.sequential.loader import Target
-from tests.sequential.values import row_hash
+from tests.sequential.loader import Run, Scan, Target
+from tests.sequential.values import as_int, find, row_hash
 
 ACTIONS = ("inserted", "updated", "unchanged")
 
@@ -31,6 +32,17 @@ load_transactions = _final_table(catalog.TRANSACTIONS, billing.TRANSACTION_ITEM)
 load_invoices = _final_table(INVOICES, billing.INVOICE_PAYMENT)
 publish_to_database = _final_table(catalog.POSTS)
 rebuild_tickers = _final_table(TICKERS)
+load_decimals_and_dates = _final_table(replace(INVOICES, models=[billing.EXACT_INVOICE]))
+
+
+def load_with_custom_paging(landed):
+    for key, pages in landed.pages_by_run(PRODUCTS).items():
+        total = as_int(find(pages[0].body, ["total"])) if 0 in pages and pages[0].readable else None
+        total = None if total is None or total < 0 else total
+        offsets = range(0, total or 0, 10)
+        whole = total is not None and all(at in pages and pages[at].state == "filled" for at in offsets)
+        run = Run(key, pages, PRODUCTS, Scan(whole, [pages[at] for at in offsets] if whole else []))
+        yield run.source, run.at, total, run.outcome, run.rows_published
 
 
 def load_lookups_by_path(landed):

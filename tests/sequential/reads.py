@@ -107,13 +107,13 @@ def unreadable_responses(landed):
 
 def retry_recovery(landed):
     for endpoint in catalog.LISTINGS:
-        ended_well = {(*page.run, page.request): page.succeeded for page in landed.answers(endpoint)}
-        failures = defaultdict(list)
-        for attempt in (Page(row, endpoint) for row in landed.responses(endpoint)):
-            if not attempt.succeeded:
-                failures[attempt.status].append((*attempt.run, attempt.request))
-        for status, asked in failures.items():
-            yield endpoint.name, status, len(asked), len(set(asked)), sum(map(ended_well.get, set(asked)))
+        attempts = [Page(row, endpoint) for row in landed.responses(endpoint)]
+        failed = {page for page in attempts if (page.state == "broken" if endpoint.is_paged else not page.readable)}
+        last = {(page.run, page.request): page for page in attempts}
+        for status in {page.status for page in failed}:
+            endings = {page: last[page.run, page.request] for page in failed if page.status == status}
+            answers, retried = set(endings.values()), {ending for page, ending in endings.items() if ending is not page}
+            yield endpoint.name, status, len(endings), len(answers), len(retried), len(answers - failed)
 
 
 def landing_delays(landed):
@@ -123,7 +123,8 @@ def landing_delays(landed):
             run = (row["run_at"], row["source_name"])
             while row["landed_at"] > row["run_at"] + timedelta(hours=hours[run]):
                 hours[run] *= 2
-        yield from ((endpoint.name, *counted) for counted in Counter(hours.values()).items())
+        for doublings in range(max(hours.values()).bit_length()):
+            yield endpoint.name, 2**doublings, sum(needed <= 2**doublings for needed in hours.values())
 
 
 def lookup_request_urls(landed):

@@ -3,8 +3,8 @@
 import hashlib
 import json
 import re
-from datetime import UTC, datetime
-from decimal import Decimal
+from datetime import UTC, date, datetime
+from decimal import Context, Decimal, DecimalException, Inexact, InvalidOperation
 
 ABSENT = object()
 
@@ -88,12 +88,29 @@ def as_time(value):
     return moment.replace(tzinfo=moment.tzinfo or UTC).astimezone(UTC)
 
 
+def as_date(value):
+    if as_time(value) is None or re.search("[1-9]", re.split("[Z+-]", value[10:])[0]):
+        return None
+    return date.fromisoformat(value[:10])
+
+
+def as_money(value):
+    text = str(value.exact if isinstance(value, Fraction) else value).strip(_WHITE_SPACE)
+    if not re.fullmatch(r"[-+.0-9Ee]+", text):
+        return None
+    try:
+        return Decimal(text).quantize(Decimal("0.01"), context=Context(18, traps=[Inexact, InvalidOperation])) + 0
+    except DecimalException:
+        return None
+
+
 def as_list(value):
     is_plain = isinstance(value, list) and not (value and isinstance(value[0], dict))
     return json.dumps(value) if is_plain else None
 
 
 READERS = {"int": as_int, "float": as_float, "str": as_str, "bool": as_bool, "time": as_time, "list": as_list}
+READERS |= {"date": as_date, "decimal(18,2)": as_money}
 
 
 def hash_text(values):

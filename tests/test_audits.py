@@ -3,9 +3,9 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from shredline import Field, Model
-from shredline.errors import DeclarationError
+from shredline import Field, Model, load_backlog
 from shredline.loading.staging import stage_backlog
 from shredline.operators.audits import audit_grain, duplicate_samples
 from tests.building import ITEM, Responses, endpoint_of, items
@@ -86,8 +86,12 @@ def test_a_query_without_a_result_row_fails(spark, scratch):
         FROM {table} LEFT JOIN stage_parts USING ({run}, id) GROUP BY {run}""",
         """SELECT {run}, count(id) = 0 AS complete FROM {runs}
         LEFT JOIN (SELECT * FROM {table} ANTI JOIN stage_parts USING ({run}, id)) USING ({run}) GROUP BY {run}""",
+        "SELECT count(*) = count(part) AS complete FROM {table} LEFT JOIN stage_parts USING (id)",
+        "SELECT count(*) = 0 AS complete FROM {table} ANTI JOIN stage_parts USING (id)",
+        "SELECT (SELECT count(*) FROM {table}) = (SELECT count(DISTINCT id) FROM stage_parts) AS complete",
+        "SELECT count(*) = 0 AS complete FROM {table} WHERE id NOT IN (SELECT id FROM stage_parts)",
     ],
-    ids=["cte", "union", "left join", "anti join"],
+    ids=["cte", "union", "left join by run", "anti join by run", "left join", "anti join", "scalar", "in"],
 )
 def test_a_query_across_stages_sees_one_run_at_a_time(spark, scratch, audit):
     with_parts = [{"id": key, "parts": [{"n": 1}, {"n": 2}]} for key in (1, 2)]
@@ -96,15 +100,34 @@ def test_a_query_across_stages_sees_one_run_at_a_time(spark, scratch, audit):
 
 
 @pytest.mark.parametrize(
-    "audit",
+    ("audit", "error"),
     [
-        "SELECT count(*) = count(part) AS complete FROM {table} LEFT JOIN stage_parts USING (id)",
-        "SELECT count(*) = 0 AS complete FROM {table} ANTI JOIN stage_parts USING (id)",
-        "SELECT count(*) = (SELECT count(DISTINCT id) FROM stage_parts) AS complete FROM {table}",
-        "SELECT count(*) = 0 AS complete FROM {table} WHERE id NOT IN (SELECT id FROM stage_parts)",
+        ("SELECT count(name) / count_if(id > 1) AS ratio FROM {table}", "in ratio"),
+        ("SELECT sum(1 / (id - 1)) AS ratio FROM {table}", "DIVIDE_BY_ZERO"),
+        ("SELECT {run}, count(name) / count_if(id > 1) AS ratio FROM {table} GROUP BY {run}", "in ratio"),
+        ("SELECT 1 / n AS ratio FROM (SELECT count_if(id > 1) AS n FROM {table})", "in ratio"),
     ],
-    ids=["left join", "anti join", "scalar subquery", "in subquery"],
+    ids=["of aggregates", "inside an aggregate", "by run", "last select"],
 )
-def test_a_query_that_spark_cannot_key_by_run_must_do_so_itself(spark, scratch, audit):
-    with pytest.raises(DeclarationError, match="join and group by {run}"):
-        messages(spark, scratch, audit, items(1))
+def test_an_error_in_a_query_refuses_only_the_run_that_causes_it(spark, scratch, audit, error):
+    found = messages(spark, scratch, audit, items(2), items(1), items(3), items(4))
+    assert found == [None, f"failed audits: audit query error {error}", None, None]
+
+
+def test_an_empty_run_may_divide_by_zero(spark, scratch):
+    found = messages(spark, scratch, "SELECT count(name) / count(*) FROM {table}", items(1), [])
+    assert found[0] is None and "audit query error" in found[1]
+
+
+def test_a_mistake_in_a_query_stops_the_load_instead_of_refusing_runs(spark, scratch):
+    with pytest.raises(AnalysisException, match="no_such_column"):
+        messages(spark, scratch, "SELECT max(no_such_column) FROM {table}", items(1))
+
+
+def test_a_query_compares_its_stage_with_production_as_it_was_before_the_load(spark, warehouse):
+    audit = """SELECT count(*) < 2 AS few_new FROM {table} AS sent
+        WHERE NOT EXISTS (SELECT 1 FROM items WHERE items.id = sent.id)"""
+    responses = Responses(endpoint_of(replace(ITEM, audit=audit))).add(items(1))
+    load_backlog(warehouse, responses.backlog(spark))
+    report = load_backlog(warehouse, responses.add(items(1, 2), run=2).add(items(1, 2, 3), run=3).backlog(spark))
+    assert_rows(report.runs.selectExpr("rows_published", "audit_values['few_new']"), [(2, 1.0), (0, 0.0)])

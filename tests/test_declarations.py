@@ -18,8 +18,10 @@ from shredline import (
     catalog,
     fields,
 )
+from shredline.catalog.counted_pages import CountedPages
 from shredline.errors import DeclarationError, UnknownNameError
 from shredline.functions.naming import snake_case
+from shredline.plans import register_paging
 from shredline.plans.declared import registry_from_json
 from shredline.plans.paths import path_text
 from tests.building import ITEM
@@ -127,3 +129,13 @@ def test_json_declares_the_same_as_python():
 def test_mistakes_in_json_are_named(text, complaint):
     with pytest.raises(DeclarationError, match=complaint):
         registry_from_json(text)
+
+
+def test_a_registered_paging_rule_is_selected_by_its_name():
+    register_paging("by_total", CountedPages)
+    [service] = registry_from_json(declaration(paging={"kind": "by_total", "page_size": 5})).services
+    assert service.endpoints[0].paging == CountedPages(5)
+    with pytest.raises(DeclarationError, match="offset, cursor, .*by_total"):
+        registry_from_json(declaration(paging={"kind": "by total"}))
+    with pytest.raises(DeclarationError, match="is taken"):
+        register_paging("offset", CountedPages)

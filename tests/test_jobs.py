@@ -27,15 +27,17 @@ from shredline.jobs import (
     shredding,
     sql,
     validation,
+    warehousing,
 )
 from shredline.plans.declared import registry_from_json
 from tests import sequential
 from tests.comparing import assert_rows, rows_of
+from tests.job_columns import COLUMNS, columns_of
 from tests.running import started_jobs
 from tests.sequential.loader import Target
 
 MODULES = (loads, incremental, recovery, database, paging, responses, lookups, discovery, shredding)
-MODULES += (validation, audits, merges, reports)
+MODULES += (validation, audits, merges, reports, warehousing)
 JOBS = [
     job
     for module in MODULES
@@ -66,6 +68,11 @@ def test_job_equals_the_sequential_loader(job, result, landed):
     assert_rows(result.drop(*free_columns), sequential.EXPECTED[job.__name__](landed))
 
 
+@for_jobs(*JOBS, loads.load_declared_endpoint, *(getattr(profiles, name) for name in COLUMNS if "approx_" in name))
+def test_job_keeps_the_names_and_types_of_its_columns(job, result):
+    assert columns_of(result) == COLUMNS[job.__name__]
+
+
 @for_jobs(*STATED_IN_SQL)
 def test_job_equals_its_sql(job, result, landed):
     with duckdb.connect() as connection:

@@ -38,3 +38,10 @@ def test_a_draft_model_takes_the_usual_type_of_each_plain_value(spark, scratch):
         suggest_columns(Responses(endpoint_of()).add(body).frame(spark), endpoint_of(), scratch),
         [("root.itemID", "item_id", "number", False, 2), ("root.meta.QRCode", "meta_qr_code", "string", True, 1)],
     )
+
+
+def test_a_key_with_half_a_surrogate_pair_stops_nothing(spark, scratch):
+    answers, endpoint = Responses(endpoint_of()).add({"a\ud83d": 1, "": 2, ":": 3}).frame(spark), endpoint_of()
+    draft = suggest_columns(answers, endpoint, scratch)
+    for found in (map_paths(answers, endpoint), unread_paths(answers, endpoint), draft):
+        assert_rows(found.where("path != 'root'").select("path"), [("root.a?",), ("root.",), ("root.:",)])

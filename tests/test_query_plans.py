@@ -1,25 +1,28 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
-import io
-from contextlib import redirect_stdout
-
 import pytest
 
-from shredline import catalog
+from shredline import OffsetPaging, catalog
 from shredline.catalog import billing, payments, shop, weather
-from shredline.jobs import audits, incremental, lookups, paging, profiles, shredding, validation
+from shredline.jobs import discovery, incremental, lookups, merges, paging, profiles, shredding, validation
 from shredline.jobs.common import backlog_of
 from shredline.loading.reading import Reading
 from shredline.loading.staging import stage_backlog
-from shredline.operators.audit_queries import run_audit_query
-from shredline.operators.frames import aggregate, attach
+from shredline.operators.audit_queries import AuditQuery
+from shredline.operators.frames import RUN, aggregate, attach
 from shredline.operators.merge import classify, net_changes
+from shredline.streaming import RunProgress, UpsertingLoads
+from tests.building import Responses, endpoint_of, items
+from tests.plans import plan_of, shuffled_columns
 
 
-def plan_of(frame):
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+@pytest.fixture
+def written_frames(spark, monkeypatch):
+    """The frames that are written from now on."""
+    frames, kind = [], type(spark.range(0))
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda frame: frames.append(frame) or writer(frame)))
+    return frames
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +32,7 @@ def as_if_nothing_were_small(configure):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.debug.maxToStringFields": "1000",
+        "spark.sql.maxMetadataStringLength": "2000",
     }
     configure(settings)
 
@@ -41,7 +45,6 @@ def as_if_nothing_were_small(configure):
         shredding.shred_event_props,
         validation.validate_custom_rules,
         profiles.approx_column_profile,
-        audits.audit_scorecard,
         lookups.lookup_enrich_inputs,
     ],
 )
@@ -56,9 +59,32 @@ def test_jobs_that_need_no_bodies_do_not_read_them(spark, sample_dir):
         assert "body" not in plan_of(job(spark, sample_dir))
 
 
-def test_jobs_that_need_no_records_do_not_shuffle_bodies(spark, sample_dir):
-    aggregates = [line for line in plan_of(paging.page_answers(spark, sample_dir)).splitlines() if "max_by" in line]
-    assert aggregates and not any("body" in line or "document" in line for line in aggregates)
+@pytest.mark.parametrize("job", [discovery.json_path_map, discovery.unmapped_paths])
+def test_paths_are_discovered_without_python_from_one_parse_per_endpoint(spark, sample_dir, job):
+    plan = plan_of(job(spark, sample_dir))
+    assert plan.count("parseJson") == 3 and "Python" not in plan and "Arrow" not in plan
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        paging.page_answers,
+        paging.scan_offset_pages,
+        shredding.shred_object_anchor,
+        shredding.shred_scalar_lists,
+        validation.validation_errors,
+        validation.validate_max_length,
+        validation.validate_custom_rules,
+        profiles.approx_key_counts,
+        profiles.approx_amount_quantiles,
+        merges.stale_target_rows,
+    ],
+)
+def test_jobs_with_narrow_results_do_not_shuffle_bodies(spark, sample_dir, written_frames, job):
+    frames = [job(spark, sample_dir), *written_frames]
+    shuffled = {name for frame in frames for name in shuffled_columns(frame)}
+    assert shuffled and not shuffled & {"body", "document"}
+    assert not any("max_by" in line and "body" in line for frame in frames for line in plan_of(frame).splitlines())
 
 
 def test_delivering_pages_does_not_shuffle_the_cached_documents(spark, sample_dir, scratch):
@@ -76,7 +102,7 @@ def test_a_backlog_is_merged_with_one_shuffle(spark, sample_dir, scratch, endpoi
 
 def test_an_audit_query_joins_stages_by_run(spark, sample_dir, scratch):
     stage = stage_backlog(backlog_of(spark, sample_dir, catalog.TRANSACTIONS), scratch)
-    plan = plan_of(run_audit_query(stage.runs, stage.tables, catalog.TRANSACTIONS, billing.TRANSACTION))
+    plan = plan_of(AuditQuery(stage.runs, stage.tables, catalog.TRANSACTIONS, billing.TRANSACTION).for_all())
     assert not any(node in plan for node in ("Cartesian", "NestedLoop", "SinglePartition"))
 
 
@@ -90,5 +116,31 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
 
 def test_a_later_load_skips_the_files_of_logged_runs(spark, sample_dir):
     backlog = backlog_of(spark, sample_dir, catalog.POSTS)
-    logged = backlog.where("run_at < '2025-02-01T00:00:00Z'").responses
-    assert "GreaterThanOrEqual(run_at" in plan_of(backlog.without(logged).responses)
+    due = backlog.where("run_at >= '2025-02-01T00:00:00Z'").responses.select(*RUN)
+    [body_scan] = [line for line in plan_of(backlog.only(due).responses).splitlines() if "body:" in line]
+    assert "GreaterThanOrEqual(run_at" in body_scan
+
+
+@pytest.mark.parametrize(
+    ("handler", "paging", "columns"),
+    [(UpsertingLoads, None, ["id", "response_id"]), (RunProgress, OffsetPaging(5), ["run_at"])],
+)
+def test_a_micro_batch_pushes_its_range_into_the_scans(spark, warehouse, written_frames, handler, paging, columns):
+    endpoint = endpoint_of(paging=paging)
+    for batch in (1, 2):
+        responses = Responses(endpoint, first_id=batch).add(items(batch), 0, run=batch)
+        handler(warehouse, endpoint)(responses.frame(spark), batch)
+    plans = "".join(map(plan_of, written_frames))
+    assert all(f"GreaterThanOrEqual({column}," in plans for column in columns)
+
+
+def test_the_inputs_of_a_hot_address_are_joined_in_several_tasks(spark, sample_dir, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    inputs = spark.read.parquet(f"{sample_dir}/lookup_inputs.parquet")
+    one = inputs.where("ip IS NOT NULL").limit(1)
+    hot = one.selectExpr("explode(sequence(1L, 50000)) AS input_id", "* EXCEPT (input_id)")
+    inputs.union(hot).repartition(8).write.parquet(f"{tmp_path}/lookup_inputs.parquet")
+    spark.read.parquet(f"{sample_dir}/lookup_responses.parquet").write.parquet(f"{tmp_path}/lookup_responses.parquet")
+    enriched = lookups.lookup_enrich_inputs(spark, str(tmp_path))
+    assert len(enriched.collect()) == inputs.count() + 50_000
+    assert "skew=true" in plan_of(enriched)
