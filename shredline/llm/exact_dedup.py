@@ -80,13 +80,15 @@ def _contested_salts(digested: DataFrame, salts: int) -> DataFrame:
 
 def _merge_salted_groups(local_groups: DataFrame, contested: DataFrame, salts: int) -> DataFrame:
     """Give each local group the winner of its salt. Only contested winners keep their ``content``."""
-    salted = beside(local_groups.withColumn("salt", _salt("local_winner", salts)), contested, ["digest", "salt"], "left")
+    placed = local_groups.withColumn("salt", _salt("local_winner", salts))
+    salted = beside(placed, contested, ["digest", "salt"], "left")
     equal = Window.partitionBy("digest", "salt", "content")
     merged = salted.withColumns(
         {"salt_winner": F.max("local_winner").over(equal), "salt_size": F.sum(F.size("members")).over(equal)}
     )
     goes_on = F.col("contested") & (F.col("local_winner") == F.col("salt_winner"))
-    return merged.select("digest", "members", "salt_winner", "salt_size", F.when(goes_on, F.col("content")).alias("content"))
+    content = F.when(goes_on, F.col("content")).alias("content")
+    return merged.select("digest", "members", "salt_winner", "salt_size", content)
 
 
 def _combine_salt_winners(salted: DataFrame) -> DataFrame:

@@ -91,4 +91,6 @@ def _runs(positions: Column) -> Column:
     """Ascending distinct positions as runs of consecutive ones."""
     starts = F.filter(positions, lambda position, i: ~F.get(positions, i - 1).eqNullSafe(position - 1))
     ends = F.filter(positions, lambda position, i: ~F.get(positions, i + 1).eqNullSafe(position + 1))
-    return F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("length")))
+    return F.zip_with(
+        starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("length"))
+    )

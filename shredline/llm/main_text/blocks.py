@@ -123,7 +123,7 @@ class _Builder:
         self.nodes.append([root, 0, 0, GROUP["root"], UNNAMED, 0, 0, 0])
         self.texts.append("")
         self._stack = [_Open("", root)]
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
         self._text(parts[0])
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if tag and (tag := tag.lower()) not in FRAME:
@@ -201,11 +201,11 @@ def _described(tag: str, attributes: str) -> tuple[bool, bool, int, str]:
     """Whether an element is hidden and whether it is a link, what its names suggest, and its class."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
-    words = _NAME_WORD.findall(" ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values]))
-    hint = max([_HINT_OF_WORD.get(word.lower(), NAMED) for word in words], default=UNNAMED)
+    names = " ".join([values[name] for name in ("class", "id", "role", "itemprop") if name in values])
+    hint = max([_HINT_OF_WORD.get(word.lower(), NAMED) for word in _NAME_WORD.findall(names)], default=UNNAMED)
     return hidden, tag == "a" and "href" in values, hint, values.get("class", "")
 
 
 def _decoded(text: str) -> str:
     """The text with its character references decoded. A number too long for Python names no character."""
-    return unescape(re.sub(r"&#\d{100,};?", "�", text) if "&#" in text else text)
+    return unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", text) if "&#" in text else text)

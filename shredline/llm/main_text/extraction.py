@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,9 @@ def extract_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     return rows.mapInArrow(partial(_extract, model=model), schema)
 
 
-def fit_content_model(labelled: DataFrame, max_pages: int = 1500, max_page_bytes: int = _LONGEST_EXAMPLE) -> ContentModel:
+def fit_content_model(
+    labelled: DataFrame, max_pages: int = 1500, max_page_bytes: int = _LONGEST_EXAMPLE
+) -> ContentModel:
     """Train on rows of ``html`` and its main ``text``, one block to a line.
 
     The model is fitted to a random sample of at most ``max_pages`` of the pages that have at most

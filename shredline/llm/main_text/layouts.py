@@ -45,7 +45,8 @@ class _Composer(random.Random):
     def _article(self) -> str:
         title = self._some({lambda: _tag(self.choice(["h1"] * 6 + ["h2"]), self._kept(self._line())): 0.85})
         title = self._perhaps_in(title, 0.2, "header", HEADER_NAMES)
-        style = self.choice([("p", "")] * 6 + [("p", self._obscure()), ("div", ""), ("div", self._obscure()), ("br", "")])
+        rarer_styles = [("p", self._obscure()), ("div", ""), ("div", self._obscure()), ("br", "")]
+        style = self.choice([("p", "")] * 6 + rarer_styles)
         section = self.choice([None] * 4 + [("section", ""), ("div", self._obscure())])
         parts = [self._passage(*style) for _ in range(self.choice([1, 1, 2, 3, 5]))]
         body = "".join(_tag(section[0], part, section[1]) if section else part for part in parts)
@@ -75,7 +76,8 @@ class _Composer(random.Random):
 
     def _masthead(self) -> str:
         name = _tag(self.choice(["div", "div", "h1", "h2"]), self.choice([self._link, self._words])())
-        return self._part(name + self._some({self._paragraph: 0.4, self._menu: 0.6, self._form: 0.1}), "header", HEADER_NAMES)
+        rest = self._some({self._paragraph: 0.4, self._menu: 0.6, self._form: 0.1})
+        return self._part(name + rest, "header", HEADER_NAMES)
 
     def _menu(self) -> str:
         return self._part(self._links(self._words), "nav")

@@ -180,7 +180,7 @@ def _shuffled_stream(sizes: DataFrame, sources: DataFrame, seed: int, scratch: S
 def _cut_into_blocks(stream: DataFrame, block_tokens: int) -> DataFrame:
     """The part of each reading in each block, as far as the source's quota reaches."""
     read = select(stream.where("offset < quota"), "*", end="least(offset + size, quota)")
-    spread = read.withColumn("block", F.expr(f"explode(sequence(offset div {block_tokens}, (end - 1) div {block_tokens}))"))
+    spread = select(read, "*", block=f"explode(sequence(offset div {block_tokens}, (end - 1) div {block_tokens}))")
     block_start = F.col("block") * block_tokens
     first = F.greatest("offset", block_start)
     return spread.withColumns(

@@ -88,4 +88,4 @@ def test_frames_are_encoded_as_the_library_does_and_decoded_again(spark, sample_
 
 def test_missing_and_unknown_ids_are_decoded(spark):
     rows = table(spark, [(None,), ([104, None, 2**40, 105, 0xC3],)], ids=pa.list_(pa.int64()))
-    assert_rows(Tokenizer(spark, BYTES).decode(rows).select("text"), [("",), ("h��i�",)])
+    assert_rows(Tokenizer(spark, BYTES).decode(rows).select("text"), [("",), ("h\ufffd\ufffdi\ufffd",)])

@@ -6,7 +6,7 @@ import string
 from shredline.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
-from tests.test_query_plans import plan_of
+from tests.plans import plan_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -36,7 +36,8 @@ PARTS = {
 LAYOUTS = {
     "landmarks": """<header><h1>Daily Paper</h1><p>{other}</p></header><nav><ul>{links}</ul></nav><main><article>{title}
         {story}</article></main><aside><p>{other}</p></aside><footer><p>{other}</p></footer>""",
-    "class names": """<div id="top-menu"><ul>{links}</ul></div><div class="cookieBanner">{other}<button>OK</button></div>
+    "class names": """<div id="top-menu"><ul>{links}</ul></div>
+        <div class="cookieBanner">{other}<button>OK</button></div>
         <div class="post">{title}<div class="post-body">{story}</div></div><div class="sidebar"><p>{other}</p></div>""",
     "long comments": """<article>{title}{story}</article>
         <section id="comments"><h2>Comments</h2>{remark}{remark}{remark}{remark}</section>""",
@@ -82,7 +83,7 @@ def extracted(model, *htmls):
         ('<p hidden>a</p><div style="display: none"><p>b</div><select><option>c</select><svg/>d', ["d"]),
         ("</div></p>a<b><p>b</b>c</p><p unfinished", ["a", "bc"]),
         ("a<!-- never closed <p>b", ["a"]),
-        ("&#" + "9" * 5000 + ";", ["�"]),
+        ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
     ids=range(9),
 )

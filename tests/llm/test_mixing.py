@@ -106,7 +106,8 @@ def test_whole_documents_come_as_often_as_they_are_read(spark, mix):
 
 
 def test_a_budget_beyond_all_ceilings_and_sources_without_weight(spark, mix):
-    weights = spark.createDataFrame([("a", 1.0), ("b", 0.0), ("z", 0.1), ("absent", 9.0)], "source string, weight double")
+    given = [("a", 1.0), ("b", 0.0), ("z", 0.1), ("absent", 9.0)]
+    weights = spark.createDataFrame(given, "source string, weight double")
     targets = dict(rows_of(mix_sources(mix.sizes, weights, budget_share=50).sources.select("source", "target")))
     assert targets == {source: 3 * TOTALS[source] * (source in ("a", "z")) for source in SOURCES}
 

@@ -50,12 +50,14 @@ def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
 
 
 def test_nulls_repeats_and_small_payloads(spark, tmp_path):
-    rows = [(1, None, "same"), (1, None, "same"), (2, "a b\r\nc", "same"), (None, "{", "same"), (3, "", "x"), (4, "", "x")]
+    rows = [(1, None, "same"), (1, None, "same"), (2, "a b\r\nc", "same"), (None, "{", "same")]
+    rows += [(3, "", "x"), (4, "", "x")]
     packages = write_packages(pages(spark, rows), str(tmp_path), min_revisit_bytes=2)
     records = resolve_revisits(read_records(read_index(packages)))
     assert_rows(
         records.select("page_id", "url", "refers_to", "payload_bytes"),
-        [*[(1, None, 2, 4)] * 2, (2, "a%20b%0D%0Ac", None, 4), (None, "{", None, 4), (3, "", None, 1), (4, "", None, 1)],
+        [(1, None, 2, 4), (1, None, 2, 4), (2, "a%20b%0D%0Ac", None, 4), (None, "{", None, 4)]
+        + [(3, "", None, 1), (4, "", None, 1)],
     )
 
 
