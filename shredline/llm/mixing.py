@@ -114,7 +114,9 @@ def mix_sources(
     planned, measured = scratch.save_measured(cumulative, blocks="coalesce(sum(blocks), 0)")
     active = planned.where("blocks > 0")
     blocks = _cut_into_blocks(_shuffled_stream(sizes, active, seed, scratch), block_tokens)
-    pieces = attach(blocks, _schedule(active, measured["blocks"]), ["source", "block"])
+    # Saved, since Spark would take the schedule to be as small as the sources, and broadcast it.
+    schedule = scratch.save(_schedule(active, measured["blocks"]))
+    pieces = attach(blocks, schedule, ["source", "block"])
     return Mix(
         sizes,
         planned.select("source", "source_size", "weight", "target"),
