@@ -72,17 +72,13 @@ class Load:
     """
 
     warehouse: Warehouse
-    backlog: Backlog
+    endpoint: Endpoint
     stage: Stage
+    arrivals: DataFrame
     scratch: Scratch
     load_id: str
     reset: bool
 
-    @property
-    def endpoint(self) -> Endpoint:
-        """The endpoint that is being loaded."""
-        return self.backlog.endpoint
-
     @classmethod
     def begin(cls, warehouse: Warehouse, backlog: Backlog, reset: bool = False) -> Load:
         """Prepare the tables, stage and audit the runs, and stage the positions that they reach."""
@@ -98,12 +94,16 @@ class Load:
             books.clear_marks()
         backlog = replace(backlog, published=audited_against(warehouse, endpoint, reset))
         log.info("%s: staging in %s", endpoint.name, scratch.path)
-        if endpoint.incremental:
-            stage = stage_from_marks(backlog, books.marks(before=due), scratch)
-            books.stage_marks(stage.runs)
-        else:
-            stage = stage_backlog(backlog, scratch)
-        return cls(warehouse, backlog, stage, scratch, unique_name("load"), reset)
+
+        def stage_runs() -> Stage:
+            if not endpoint.incremental:
+                return stage_backlog(backlog, scratch)
+            staged = stage_from_marks(backlog, books.marks(before=due), scratch)
+            books.stage_marks(staged.runs)
+            return staged
+
+        stage, arrivals = concurrently(warehouse.spark, [stage_runs, lambda: scratch.save(backlog.arrivals())])
+        return cls(warehouse, endpoint, stage, arrivals, scratch, unique_name("load"), reset)
 
     def publish(self, models: Sequence[Model] | None = None, keep_rows_of: Collection[str] = ()) -> None:
         """Merge the accepted runs into the tables of all models, or of some.
@@ -126,7 +126,7 @@ class Load:
     def finish(self) -> LoadReport:
         """Keep the stages of refused runs, log all runs, commit their marks and drop the stage."""
         books = Books(self.warehouse, self.endpoint)
-        runs = self.stage.runs.join(self.backlog.arrivals(), list(RUN), "left")
+        runs = self.stage.runs.join(self.arrivals, list(RUN), "left")
         write_log = partial(books.prepare_record, runs, self.load_id, replace_log=self.reset)
         keep = [partial(self._keep_refused, model) for model in self.endpoint.models]
         books.record(concurrently(self.warehouse.spark, [write_log, *keep])[0], self.load_id)

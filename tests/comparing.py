@@ -8,19 +8,19 @@ from decimal import Decimal
 def rows_of(frame):
     """A DataFrame's rows as tuples, with instants in UTC whatever the machine's time zone."""
     columns = (column.to_pylist() for column in frame.toArrow().columns)
-    return [tuple(map(_plain, row)) for row in zip(*columns)]
+    return [tuple(map(plain, row)) for row in zip(*columns)]
 
 
 def assert_rows(frame, expected):
     """Assert that a DataFrame has exactly these rows. Floats may differ in their last digits."""
     found = sorted(rows_of(frame), key=_sort_key)
-    wanted = sorted((tuple(map(_plain, row)) for row in expected), key=_sort_key)
+    wanted = sorted((tuple(map(plain, row)) for row in expected), key=_sort_key)
     for ours, theirs in zip(found, wanted):
         assert len(ours) == len(theirs) and all(map(_same, ours, theirs)), f"{ours} != {theirs}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def _plain(value):
+def plain(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC)
     return int(value) if isinstance(value, Decimal) and value == int(value) else value
