@@ -124,7 +124,8 @@ class _Join:
     def compare(self, candidates: DataFrame, spanning: bool) -> DataFrame:
         """The links ``a``, ``b``, ``jaccard`` in all tiles; if ``spanning``, only enough to connect the same."""
         bands = self._bands
-        seated = attach(self._seats(candidates), self._sets.drop("hub"), ["doc_id"])
+        # The hint keeps Spark from broadcasting the seats, whose number it cannot foresee.
+        seated = attach(self._seats(candidates), self._sets.drop("hub").hint("merge"), ["doc_id"])
         return seated.groupBy("tile").applyInArrow(
             lambda tile: _compare_tile(tile, bands, spanning), "a long, b long, jaccard double"
         )

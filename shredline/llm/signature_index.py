@@ -29,7 +29,9 @@ def shared_signatures(texts: DataFrame, bands: SizeBands, width: int, total: int
     """
     shards = total // _SIGNATURES_PER_SHARD + 1
     shards = max(shards, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    packets = texts.mapInArrow(partial(_pack, bands=bands, width=width, shards=shards), _PACKETS)
+    # Sorted, so that a task that is run again forms the same batches and takes the same routes.
+    ordered = texts.sortWithinPartitions("doc_id")
+    packets = ordered.mapInArrow(partial(_pack, bands=bands, width=width, shards=shards), _PACKETS)
     return packets.groupBy("route").applyInArrow(_repeated_occurrences, "signature long, doc_id long")
 
 
