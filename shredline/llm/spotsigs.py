@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shredline.llm.components import connected_components
 from shredline.llm.documents import identified_texts, let
 from shredline.operators.frames import aggregate, attach, newest, select
 from shredline.sinks.folders import Scratch
@@ -31,6 +32,7 @@ _WORD = "|".join(
         r"[\p{L}\p{M}\p{N}]+",
     ]
 )
+_BUCKET = ["partition", "signature"]
 _HEX_DIGITS = 16
 _ROUNDING = 1e-9
 
@@ -98,22 +100,48 @@ def matching_documents(documents: DataFrame, threshold: float = 0.8) -> tuple[Da
         The pairs ``a`` < ``b`` of class ids with their ``likeness``, and each ``doc_id`` with its ``class_id``.
     """
     scratch = Scratch.until_exit(documents.sparkSession)
+    members, classes = _classes(documents, scratch)
+    index = select(scratch.save(_pruned_index(classes, threshold)), "*", component="doc_id")
+    return _verified(_candidates(index, threshold), classes, threshold), members
+
+
+def matching_groups(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Each ``doc_id`` with its ``component_id``: the least id that the matches of :func:`matching_documents` reach.
+
+    Each set is first compared with the first set under each of its signatures. Sets that this
+    connects are never paired, so a large group of close copies costs time in proportion to its size.
+    """
+    scratch = Scratch.until_exit(documents.sparkSession)
+    members, classes = _classes(documents, scratch)
+    index = scratch.save(_pruned_index(classes, threshold))
+
+    def labelled(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
+        found = attach(rows, connected_components(links, scratch).withColumnRenamed("node", node), [node], "left")
+        return found.withColumn("component", F.coalesce("component", node))
+
+    spokes = attach(index, aggregate(index, _BUCKET, a="min(doc_id)"), _BUCKET).where("a != doc_id")
+    first = scratch.save(_verified(select(spokes, "a", b="doc_id").distinct(), classes, threshold))
+    rest = _verified(_candidates(labelled(index, "doc_id", first), threshold), classes, threshold)
+    return select(labelled(members, "class_id", first.union(rest)), "doc_id", component_id="component")
+
+
+def _classes(documents: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each document's ``class_id``, and the ``signatures`` of the document that names each class."""
     signed = identified_texts(documents).select("doc_id", spot_signatures(F.col("text")).alias("signatures"))
     digested = signed.withColumn("digest", F.sha2(to_fingerprint(F.col("signatures")), 256))
     fingerprints = scratch.save(newest(digested, ["doc_id"], ["digest"]))
     least = aggregate(fingerprints, ["digest"], class_id="min(doc_id)")
     members = attach(fingerprints.drop("signatures"), least, ["digest"]).select("doc_id", "class_id")
-    classes = scratch.save(fingerprints.join(select(least, doc_id="class_id"), "doc_id").drop("digest"))
+    return members, scratch.save(fingerprints.join(select(least, doc_id="class_id"), "doc_id").drop("digest"))
+
 
-    pairs = _candidates(scratch.save(_pruned_index(classes, threshold)), threshold)
+def _verified(pairs: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
     for side in "ab":
         pairs = attach(pairs, select(classes, **{side: "doc_id", f"of_{side}": "signatures"}), [side])
-    compared = pairs.select(
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-        likeness(F.col("of_a"), F.col("of_b"), threshold).alias("likeness"),
-    )
-    return compared.where(F.col("likeness") >= threshold), members
+    alike = likeness(F.col("of_a"), F.col("of_b"), threshold)
+    # As a generator, the likeness is computed once instead of again for the filter.
+    compared = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.explode(F.array(alike)))
+    return compared.toDF("a", "b", "likeness").where(F.col("likeness") >= threshold)
 
 
 def _pruned_index(classes: DataFrame, threshold: float) -> DataFrame:
@@ -128,10 +156,11 @@ def _pruned_index(classes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _candidates(index: DataFrame, threshold: float) -> DataFrame:
-    """Each set ``a`` with the longer sets ``b`` that it could still match from a shared signature on."""
-    reach = "explode(array(partition, partition + 1))"
-    shorter = select(index, "signature", a="doc_id", a_length="length", a_rest="rest", partition=reach)
-    longer = select(index, "signature", "partition", b="doc_id", b_length="length", b_rest="rest")
-    met = shorter.join(longer, ["partition", "signature"]).where("(a_length, a) < (b_length, b)")
+    """Each set ``a`` with the longer sets ``b`` of other components that it can match from a shared signature on."""
+    own = {"a": "doc_id", "a_length": "length", "a_rest": "rest", "a_component": "component"}
+    shorter = select(index, "signature", **own, partition="explode(array(partition, partition + 1))")
+    longer = select(index, *_BUCKET, "component", b="doc_id", b_length="length", b_rest="rest")
+    visits = attach(shorter, index.select(*_BUCKET, "component").distinct(), _BUCKET).where("component != a_component")
+    met = attach(visits, longer, [*_BUCKET, "component"]).where("(a_length, a) < (b_length, b)")
     needed = f"(a_length + b_length) * {threshold / (1 + threshold) - _ROUNDING}d"
     return met.where(f"least(a_rest, b_rest) >= {needed}").select("a", "b").distinct()

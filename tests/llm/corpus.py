@@ -18,7 +18,7 @@ ODD_TEXTS = [
     "One  two\tthree",
     "ÀÉ İstanbul ΣΊΣΥΦΟΣ straße K",
     "àé İstanbul ΣΊΣΥΦΟΣ straße k",
-    "no\u00a0break space \x00 nul \x1c\x85 and 😀 👩\u200d👩\u200d👧 漢字かな",
+    "no\u00a0break\u2003space \x00 nul \x1c\x85 and 😀 👩\u200d👩\u200d👧 漢字かな",
     "x" * 100_000,
 ]
 
