@@ -95,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     fetch = commands.add_parser("fetch", parents=[landing], help="ask live services and land their responses")
     fetch.set_defaults(command=_fetch)
-    load = commands.add_parser("load", parents=[landing], help="publish landed runs that are not yet loaded")
+    load = commands.add_parser("load", parents=[landing], help="publish runs that are new or have new responses")
     load.add_argument("--until", type=datetime.fromisoformat, help="leave later runs for another load")
     load.add_argument("--reset", action="store_true", help="rebuild the tables from all landed runs")
     load.set_defaults(command=_load)

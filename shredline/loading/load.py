@@ -67,8 +67,8 @@ class Load:
     """A load in its three steps: :meth:`begin`, :meth:`publish` and :meth:`finish`.
 
     It may stop anywhere and be started again from the warehouse alone. Until it finishes, its
-    runs are not logged and its marks not committed, so the next load stages the same rows, and
-    merging them a second time changes nothing. A stopped load leaves its stage tables in place.
+    runs are not logged and its marks not committed, so the next load takes the same runs again, in
+    place of whatever they have already published. A stopped load leaves its stage tables behind.
     """
 
     warehouse: Warehouse

@@ -1,4 +1,5 @@
 """The steps of a load as functions from DataFrames to DataFrames.
 
-Every operator works on all runs of all sources at once. None loops over runs, pages or rows.
+Every operator works on all runs of all sources at once. None loops over pages or rows, and only an
+audit query that Spark cannot key by run is asked run by run.
 """
