@@ -1,6 +1,6 @@
 """Finding documents with equal texts, however many copies one text has.
 
-Copies are combined in three steps: inside each batch, inside each salted group of a digest, and
+Copies are combined in three steps: inside each partition, inside each salted group of a digest, and
 among the winners of a digest's salts. A digest only brings texts together; every step compares
 them in full, so a collision cannot merge different documents. Texts are shuffled once, and a
 second time only if their digest has winners under several salts.
@@ -48,7 +48,8 @@ def exact_duplicates(
     """
     contents = identified_texts(documents).select("doc_id", normalise(F.col("text")).alias("content"))
     digested = contents.withColumn("digest", digest(F.col("content")))
-    local_groups = digested.mapInArrow(_combine_locally, _LOCAL_GROUPS)
+    # Sorted, so that copies meet in one batch and a task that is run again forms the same groups.
+    local_groups = digested.sortWithinPartitions("digest", "doc_id").mapInArrow(_combine_locally, _LOCAL_GROUPS)
     salted = _merge_salted_groups(local_groups, _contested_salts(digested, salts), salts)
     groups = _combine_salt_winners(Scratch.until_exit(documents.sparkSession).save(salted))
     members = groups.select(F.explode("members").alias("doc_id"), "keep_id", "group_size", "digest")
