@@ -42,7 +42,8 @@ def write_packages(
     Of pages with equal payloads, the one with the largest id is a ``response`` and the others
     ``revisit`` it. Null html is an empty payload. A null URL leaves the target out, and blanks in a
     URL are percent-encoded. Rows without an id are always responses; a repeated row is written
-    twice. A package appears whole under a name of its partition, so a task may be run again.
+    twice. A package appears whole under the name of its partition, and a task that is run again
+    leaves a finished one as it is.
 
     Args:
         pages: Rows with ``page_id``, ``url`` and ``html``.
@@ -89,7 +90,10 @@ def _write_package(batches: Batches, stem: str, date: str, records_per_member: i
             _write_member(package, f"data-{number:05d}", share, stem, date)
         resources = [{"path": member.filename, "bytes": member.file_size} for member in package.infolist()]
         package.writestr("datapackage.json", json.dumps({"profile": "data-package", "resources": resources}))
-    file_system.move(draft, target)
+    if file_system.get_file_info(target).is_file:
+        file_system.delete_file(draft)
+    else:
+        file_system.move(draft, target)
     yield pa.record_batch({"path": [path]})
 
 
