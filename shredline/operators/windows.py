@@ -14,7 +14,7 @@ from shredline.sinks.folders import Scratch
 MAX_WINDOW_ROWS = "spark.shredline.maxWindowRows"
 _DEFAULT_MAX_WINDOW_ROWS = 1_000_000
 
-Aggregate = tuple[Literal["sum", "min", "max"], str]
+Aggregate = tuple[Literal["sum", "min", "max", "bit_xor"], str]
 
 
 @dataclass(frozen=True)
@@ -33,14 +33,14 @@ class Split:
 
 
 def split_by_group_size(
-    rows: DataFrame, by: Sequence[str], limit: int, scratch: Scratch, at_most: int
+    rows: DataFrame, by: Sequence[str], limit: int, scratch: Scratch, at_most: int | None = None
 ) -> Split:
     """Set apart the groups of more than ``limit`` rows.
 
     ``at_most`` is a size that the caller knows no group to exceed. Groups are only counted if
     that does not already settle the matter.
     """
-    if at_most <= limit:
+    if at_most is not None and at_most <= limit:
         return Split(rows)
     sizes = aggregate(rows, by, _size="count(*)").where(f"_size > {limit}")
     large_groups, measured = scratch.save_measured(sizes, largest="max(_size)")
