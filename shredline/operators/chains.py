@@ -98,7 +98,7 @@ def _follow_by_joins(nodes: DataFrame, by: Sequence[str], scratch: Scratch, size
         further = select(path.join(jumps, on_node), *by, node="_to", step=f"step + {2 ** (doublings - 1)}")
         longer = aggregate(path.unionByName(further), on_node, step="min(step)")
         onward = select(jumps, *by, "_to", _via="node")
-        doubled = select(jumps, *on_node, _via="_to").join(onward, [*by, "_via"])
+        doubled = attach(select(jumps, *on_node, _via="_to"), onward, [*by, "_via"])
         (path, measured), jumps = concurrently(
             scratch.spark,
             [

@@ -9,10 +9,12 @@ from shredline.jobs.common import backlog_of
 from shredline.loading.reading import Reading
 from shredline.loading.staging import stage_backlog
 from shredline.operators.audit_queries import AuditQuery
+from shredline.operators.chains import follow_links
 from shredline.operators.frames import RUN, aggregate, attach
 from shredline.operators.merge import classify, net_changes
 from shredline.streaming import RunProgress, UpsertingLoads
 from tests.building import Responses, endpoint_of, items
+from tests.comparing import assert_rows
 from tests.plans import plan_of, shuffled_columns
 
 
@@ -144,3 +146,14 @@ def test_the_inputs_of_a_hot_address_are_joined_in_several_tasks(spark, sample_d
     enriched = lookups.lookup_enrich_inputs(spark, str(tmp_path))
     assert len(enriched.collect()) == inputs.count() + 50_000
     assert "skew=true" in plan_of(enriched)
+
+
+def test_the_pages_that_link_to_one_page_are_joined_in_several_tasks(spark, scratch, written_frames, tiny_group_limits):
+    nodes = spark.range(20_000, numPartitions=8).selectExpr(
+        "0 AS graph", "id AS node", "IF(id = 1, -1, 1) AS link", "id = 0 AS is_start"
+    )
+    path = follow_links(nodes, ["graph"], scratch, at_most=20_000)
+    assert_rows(path.select("node", "step"), [(0, 0), (1, 1)])
+    doubled = next(frame for frame in written_frames if "_to" in frame.columns)
+    assert len(doubled.collect()) == 19_999
+    assert "skew=true" in plan_of(doubled)
