@@ -12,15 +12,17 @@ null text is empty, a null role is ``unknown``, and equal rows are one turn. Row
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shredline.operators.frames import aggregate, attach, select
-from shredline.operators.windows import with_preceding
+from shredline.operators.windows import split_by_group_size, with_preceding
 from shredline.sinks.folders import Scratch
 
 _HASH = ["high", "low"]
+_ORDER = ["unnumbered", "turn", "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -43,8 +45,9 @@ CHATML = ChatTemplate()
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_row: int = 4096) -> DataFrame:
     """Render the conversations that no other one continues. Of equal ones, the least ``conv_id`` stays.
 
-    A conversation of more than ``turns_per_row`` turns goes on in further rows, so that no row
-    grows without bound.
+    Texts are shuffled once, by conversation; numbering, hashing and rendering all read that shuffle.
+    A conversation of more than ``turns_per_row`` turns takes a costlier way on which it can be
+    split, and goes on in further rows, so that no task and no row grows without bound.
 
     Returns:
         ``conv_id``; ``part``, from 0; the row's ``n_turns`` and ``text``; ``trained_spans``, the
@@ -52,14 +55,20 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML, turn
         the whole conversation was logged.
     """
     scratch = Scratch.until_exit(turns.sparkSession)
-    numbered, count = _numbered_turns(turns, scratch)
-    maximal = _maximal_conversations(numbered, count, scratch)
-    return _render(attach(numbered, maximal, ["conv_id"]), template, turns_per_row)
+    render = partial(_render, template=template, turns_per_row=turns_per_row)
+    split = split_by_group_size(_filled(turns), ["conv_id"], turns_per_row, scratch)
+    short = _numbered(split.small.repartition("conv_id"), turns_per_row, scratch)
+    hashes = _rolling_hashes(short, turns_per_row, scratch)
+    if split.large is None:
+        return render(short.join(_maximal_conversations(hashes), "conv_id"))
 
+    long = scratch.save(_numbered(split.large, split.largest, scratch))
+    maximal = _maximal_conversations(hashes.unionByName(_rolling_hashes(long, split.largest, scratch)))
+    return render(short.join(maximal, "conv_id")).unionByName(render(attach(long, maximal, ["conv_id"])))
 
-def _numbered_turns(turns: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The distinct turns with their ``position`` from 0, and a bound on their number."""
-    filled = select(
+
+def _filled(turns: DataFrame) -> DataFrame:
+    return select(
         turns.where("conv_id IS NOT NULL"),
         "conv_id",
         "turn",
@@ -67,25 +76,34 @@ def _numbered_turns(turns: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]
         role="coalesce(role, 'unknown')",
         text="coalesce(text, '')",
     )
-    order, count = ["unnumbered", "turn", "role", "text"], filled.count()
+
+
+def _numbered(turns: DataFrame, longest: int, scratch: Scratch) -> DataFrame:
+    """The distinct turns with their ``position`` from 0. Repeats are found in the order that numbering needs."""
+    equal = Window.partitionBy("conv_id", *_ORDER).orderBy("conv_id")
+    distinct = turns.withColumn("copy", F.row_number().over(equal)).where("copy = 1")
     counted = with_preceding(
-        filled.distinct(), {"earlier": ("sum", "1")}, by=["conv_id"], order=order, scratch=scratch, at_most=count
+        distinct, {"earlier": ("sum", "1")}, by=["conv_id"], order=_ORDER, scratch=scratch, at_most=longest
     )
-    return scratch.save(select(counted, "conv_id", "role", "text", position="coalesce(earlier, 0)")), count
+    return select(counted, "conv_id", "role", "text", position="coalesce(earlier, 0)")
 
 
-def _maximal_conversations(turns: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """``conv_id`` and ``n_copies`` of the conversations to keep, decided without moving a text.
+def _rolling_hashes(turns: DataFrame, longest: int, scratch: Scratch) -> DataFrame:
+    """Each turn without its text: its own hash, and that of the turns before it.
 
-    The hash of some turns is the sum of a 128-bit hash of each with its position. It rolls from
-    turn to turn, and that of a very long conversation can be summed in slices.
+    The hash of some turns is the XOR of a 128-bit hash of each with its position. It rolls from
+    turn to turn, and that of a very long conversation can be combined from slices.
     """
-    terms = {half: f"CAST(xxhash64({seed}, position, role, text) AS decimal(20))" for seed, half in enumerate(_HASH)}
+    terms = {half: f"xxhash64({seed}, position, role, text)" for seed, half in enumerate(_HASH)}
     hashed = select(turns, "conv_id", "position", **terms)
-    sums = {f"prefix_{half}": ("sum", half) for half in _HASH}
-    rolled = with_preceding(hashed, sums, by=["conv_id"], order=["position"], scratch=scratch, at_most=count)
-    proper_prefixes = select(rolled.where("position > 0"), **{half: f"string(prefix_{half})" for half in _HASH})
-    whole = aggregate(hashed, ["conv_id"], **{half: f"string(sum({half}))" for half in _HASH})
+    prefixes = {f"prefix_{half}": ("bit_xor", half) for half in _HASH}
+    return with_preceding(hashed, prefixes, by=["conv_id"], order=["position"], scratch=scratch, at_most=longest)
+
+
+def _maximal_conversations(hashes: DataFrame) -> DataFrame:
+    """``conv_id`` and ``n_copies`` of the conversations whose hash is no other one's prefix hash."""
+    proper_prefixes = select(hashes.where("position > 0"), **{half: f"prefix_{half}" for half in _HASH})
+    whole = aggregate(hashes, ["conv_id"], **{half: f"bit_xor({half})" for half in _HASH})
     distinct = aggregate(whole, _HASH, conv_id="min(conv_id)", n_copies="count(*)")
     return distinct.join(proper_prefixes.distinct(), _HASH, "anti").drop(*_HASH)
 

@@ -1,6 +1,7 @@
 """Collapsing snapshots and rendering conversations. All turns are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from shredline.llm.chat import ChatTemplate, format_conversations
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import table
+from tests.plans import plan_of
 
 pytestmark = pytest.mark.usefixtures("interpreted")
 
@@ -54,5 +56,24 @@ def test_a_very_long_conversation_goes_on_in_further_rows(spark, tiny_group_limi
     assert_rows(formatted, [(2, 0, "<u>0;<u>1;"), (2, 1, "<u>2;<u>3;"), (2, 2, "<u>4;")])
 
 
+def test_snapshots_collapse_between_short_and_very_long_conversations(spark):
+    logged = {1: "a", 2: "abc", 3: "xy", 4: "xy", 5: "z"}
+    rows = [(conv_id, turn, "u", text) for conv_id, texts in logged.items() for turn, text in enumerate(texts)]
+    repeated = [row for row in rows if row[0] == 3]
+    formatted = format_conversations(turns(spark, rows + repeated), BRIEF, turns_per_row=2)
+    expected = [(2, 0, "<u>a;<u>b;", 1), (2, 1, "<u>c;", 1), (3, 0, "<u>x;<u>y;", 2), (5, 0, "<u>z;", 1)]
+    assert_rows(formatted.select("conv_id", "part", "text", "n_copies"), expected)
+
+
+def test_texts_are_read_and_shuffled_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    formatted = format_conversations(spark.read.parquet(f"{sample_dir}/conversations.parquet"))
+    assert formatted.collect()
+    final = plan_of(formatted).split("== Initial Plan ==")[0]
+    shuffles = Counter(re.findall(r"- Exchange hashpartitioning\((\w+)", final))
+    # By conversation go the turns and the ids to keep; by hash go the whole conversations and the prefixes.
+    assert final.count("FileScan") == 1 and shuffles == {"conv_id": 2, "high": 2}, final
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
