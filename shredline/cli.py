@@ -1,4 +1,4 @@
-"""The command line: fetch responses, load them, and look at how the loads are doing."""
+"""The command line: fetch responses, load them, compact the warehouse, and look at how the loads are doing."""
 
 import argparse
 import logging
@@ -14,6 +14,7 @@ from shredline.errors import ShredlineError
 from shredline.loading import load_all, load_source
 from shredline.loading.alerts import alert_on_failure
 from shredline.loading.fetching import fetch_source
+from shredline.loading.publishing import compact_history
 from shredline.operators.frames import union_all
 from shredline.operators.monitoring import freshness
 from shredline.plans import Registry
@@ -34,6 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if getattr(options, "endpoint", None) and not options.source:
         parser.error("--endpoint needs --source")
+    if getattr(options, "keep_versions", 1) < 1:
+        parser.error("--keep-versions must be at least 1")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shredline").setLevel(logging.INFO)
     try:
@@ -69,6 +72,17 @@ def _load(spark: SparkSession, registry: Registry, options: argparse.Namespace)
     return 1 if summary.errors else 0
 
 
+def _compact(spark: SparkSession, registry: Registry, options: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, options.warehouse)
+    endpoints = [endpoint for service in registry.services for endpoint in service.endpoints]
+    for model in {model.name: model for endpoint in endpoints for model in endpoint.models}.values():
+        compact_history(warehouse, model)
+        for table in (warehouse.target(model), warehouse.history(model)):
+            for path in table.unused_files(options.keep_versions):
+                print(path)
+    return 0
+
+
 def _status(spark: SparkSession, registry: Registry, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
     tables = [warehouse.run_log(endpoint) for service in registry.services for endpoint in service.endpoints]
@@ -99,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--until", type=datetime.fromisoformat, help="leave later runs for another load")
     load.add_argument("--reset", action="store_true", help="rebuild the tables from all landed runs")
     load.set_defaults(command=_load)
+    compact = commands.add_parser("compact", parents=[common], help="shrink the histories and list unused files")
+    compact.add_argument("--keep-versions", type=int, default=1, help="how many states of a table count as in use")
+    compact.set_defaults(command=_compact)
     status = commands.add_parser("status", parents=[common], help="show the sources, failing ones first")
     status.add_argument("--rows", type=int, default=20, help="how many to show")
     status.set_defaults(command=_status)

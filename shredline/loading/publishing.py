@@ -20,6 +20,7 @@ from shredline.sinks.warehouse import Warehouse
 RUN_SPAN = {"count": "count(*)", "first": "min(unix_micros(run_at))", "last": "max(unix_micros(run_at))"}
 
 _SENDER = (*RUN, "etl_endpoint")
+_REVISION = ("etl_revision", "etl_row_hash")
 _LATEST_RUN = "latest run"
 
 
@@ -51,6 +52,18 @@ def merge_reporting_actions(
     return classified
 
 
+def compact_history(warehouse: Warehouse, model: Model) -> None:
+    """Rewrite a model's history by key range, without the entries that a later try of their run has replaced.
+
+    Nothing that a late run needs is lost. A row that many runs sent unchanged then lies beside its
+    copies and compresses to little, and a late run reads only the files around its keys.
+    """
+    history = warehouse.history(model)
+    if history.current().files:
+        latest = newest(history.read(), [*model.keys, *_SENDER], _REVISION).select(*history.current().columns)
+        history.overwrite(latest.repartitionByRange(*model.keys, *RUN).sortWithinPartitions(*model.keys, *RUN))
+
+
 @dataclass(frozen=True)
 class Publication:
     """Brings a model's table to what all accepted runs give in run order, whenever each was loaded.
@@ -60,7 +73,7 @@ class Publication:
     that it sends now or sent before are worked out anew from their history. That also undoes a run
     which a late response has spoiled.
 
-    The history only grows and is committed before the table, so a load may stop between the two.
+    A load only adds to the history, and commits it before the table, so it may stop between the two.
 
     Attributes:
         runs: All runs that the load takes, refused ones too.
@@ -128,7 +141,7 @@ class Publication:
         """The row that each key's history leaves. Entries without a run were in the table before any load."""
         keys = self.model.keys
         inherited = entries.where("run_at IS NULL").select(*self.model.columns, *ETL_COLUMNS)
-        latest = newest(entries.where("run_at IS NOT NULL"), [*keys, *_SENDER], ["etl_revision", "etl_row_hash"])
+        latest = newest(entries.where("run_at IS NOT NULL"), [*keys, *_SENDER], _REVISION)
         standing = newest(latest.where("etl_row_hash IS NOT NULL"), [*keys, *RUN], ["etl_revision"])
         changed = net_changes(classify(standing, self.model, self.scratch, count, inherited), self.model)
         return changed.unionByName(inherited.join(changed, keys, "anti"))

@@ -7,7 +7,7 @@ from shredline.cli import main
 from tests.sequential.loader import Landed
 
 
-def test_load_and_status(spark, sample_dir, tmp_path, capsys):
+def test_load_status_and_compact(spark, sample_dir, tmp_path, capsys):
     warehouse = ["--warehouse", str(tmp_path)]
     assert main(["status", *warehouse]) == 0
     assert "nothing has been loaded" in capsys.readouterr().out
@@ -19,6 +19,10 @@ def test_load_and_status(spark, sample_dir, tmp_path, capsys):
     assert main(["status", *warehouse]) == 0
     assert "forum-main" in capsys.readouterr().out
 
+    loaded = set(map(str, tmp_path.glob("history/posts/data-*/*.parquet")))
+    assert main(["compact", *warehouse]) == 0
+    assert loaded and set(capsys.readouterr().out.splitlines()) == loaded
+
 
 def test_a_load_that_stops_fails_the_command(spark, tmp_path):
     assert main(["load", "--warehouse", str(tmp_path), "--landing", str(tmp_path), "-s", "forum"]) == 1

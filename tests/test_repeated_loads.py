@@ -9,6 +9,7 @@ from shredline import Backlog, Landing, Load, LookupPaging, Model, OffsetPaging,
 from shredline.loading import staging
 from shredline.loading.bookkeeping import Books
 from shredline.loading.lenient import load_leniently
+from shredline.loading.publishing import compact_history
 from shredline.sinks import table as tables
 from shredline.sinks.table import Table
 from tests.building import ITEM, Responses, day, endpoint_of, items
@@ -55,6 +56,17 @@ def test_a_spoiled_run_is_undone_down_to_the_rows_that_no_load_wrote(spark, ware
     assert_rows(marks(warehouse), [(None, None)])
 
 
+def test_a_compacted_history_still_places_late_runs_and_undoes_spoiled_ones(spark, warehouse):
+    responses = Responses(endpoint_of()).add(named("first try", 1, 2), run=3).add(named("new", 1), run=5)
+    load_backlog(warehouse, responses.backlog(spark))
+    load_backlog(warehouse, responses.add(named("second try", 1), run=3).backlog(spark))
+    compact_history(warehouse, ITEM)
+    assert_rows(warehouse.history(ITEM).read().select("id", "name"), [(1, "second try"), (1, "new"), (2, None)])
+
+    load_backlog(warehouse, responses.add(named("old", 1, 2), run=2).add_text("cut off", run=5).backlog(spark))
+    assert_rows(published(warehouse, "name"), [(1, "second try", day(2), day(3)), (2, "old", day(2), None)])
+
+
 def test_responses_that_were_cleared_away_change_nothing(spark, warehouse):
     backlog = Responses(INCREMENTAL).add(items(*range(5)), 0).add(items(5), 5).backlog(spark)
     load_backlog(warehouse, backlog)
