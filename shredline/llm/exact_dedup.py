@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shredline.llm.batches import Batches, portions
 from shredline.llm.documents import ascii_lower, beside, identified_texts, without
-from shredline.operators.frames import attach
+from shredline.operators.frames import aggregate, attach
 from shredline.sinks.folders import Scratch
 
 _LOCAL_BYTES = 8 << 20
@@ -35,7 +35,7 @@ def exact_duplicates(
     """Group the documents whose normalised texts are identical. The largest ``doc_id`` of each stays.
 
     Null and empty texts are equal. Rows without an id are left out. A repeated row is reported,
-    and counted in its group, as often as it comes.
+    and counted in its group, as often as it comes. Different texts under one id are judged apart.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
@@ -57,8 +57,12 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
-    """One row for each text, with all its columns. Rows without an id pass."""
-    return without(documents, exact_duplicates(documents).where("NOT kept"))
+    """One row for each text, with all its columns. Rows without an id pass.
+
+    An id with several different texts keeps them all if one of them stays, so no text is ever lost.
+    """
+    decided = aggregate(exact_duplicates(documents), ["doc_id"], kept="bool_or(kept)")
+    return without(documents, decided.where("NOT kept"))
 
 
 def _salt(doc_id: str, salts: int) -> Column:
@@ -97,10 +101,11 @@ def _combine_salt_winners(salted: DataFrame) -> DataFrame:
     winners = salted.where("content IS NOT NULL").drop("members").repartition("digest").distinct()
     equal = Window.partitionBy("digest", "content")
     finals = winners.select(
+        "digest",
         "salt_winner",
         F.max("salt_winner").over(equal).alias("keep_id"),
         F.sum("salt_size").over(equal).alias("group_size"),
     )
-    return attach(salted.drop("content"), finals, ["salt_winner"], "left").withColumns(
+    return attach(salted.drop("content"), finals, ["digest", "salt_winner"], "left").withColumns(
         {"keep_id": F.coalesce("keep_id", "salt_winner"), "group_size": F.coalesce("group_size", "salt_size")}
     )

@@ -39,3 +39,11 @@ def test_the_filter_keeps_one_row_per_text_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_different_texts_under_one_id_are_judged_apart_and_none_is_lost(spark):
+    frame = documents(spark, [(1, "only here"), *((doc_id, "copied") for doc_id in range(1, 10))]).repartition(10)
+    first = exact_duplicates(frame).where("doc_id = 1")
+    assert_rows(first.select("keep_id", "group_size"), [(1, 1), (9, 9)])
+    kept = drop_exact_duplicates(frame).select("doc_id", "text")
+    assert_rows(kept, [(1, "only here"), (1, "copied"), (9, "copied")])
