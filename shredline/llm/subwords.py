@@ -22,6 +22,10 @@ from shredline.llm.batches import GOLDEN_GAMMA, portion_bounds, ranges, scramble
 
 NGRAM_LENGTHS = range(3, 7)
 
+# Zero vectors that a model averages into every text, about as many as 200 words have subwords. Without
+# them one chance n-gram decides a text of a few words, and such texts dominate the gradients.
+PADDING = 4000
+
 _EDGE_PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _HASHED_BYTES = 1 << 15
 _WORDS_AT_A_TIME = 1 << 14
@@ -37,7 +41,7 @@ class Bags(NamedTuple):
 
     Attributes:
         words: The distinct words of each text, text after text, by their numbers.
-        shares: For each of those, its occurrences over the number of subwords in its text.
+        shares: For each of those, its occurrences over the number of subwords in its padded text.
         words_per_text: How many of these entries each text has.
         subwords: The embedding rows of each word, word after word.
         subwords_per_word: How many each word has.
@@ -85,8 +89,11 @@ class Bags(NamedTuple):
         return zip((slice(first, first + _WORDS_AT_A_TIME) for first in firsts), subwords)
 
 
-def bags_of(texts: pa.Array | pa.ChunkedArray, rows: int) -> Bags:
-    """Split texts at white space, without case and without the punctuation around words."""
+def bags_of(texts: pa.Array | pa.ChunkedArray, rows: int, padding: int = 0) -> Bags:
+    """Split texts at white space, without case and without the punctuation around words.
+
+    Each text counts as having ``padding`` further subwords, whose vectors are zero.
+    """
     entries, distinct = [], pa.array([], texts.type)
     for start, end in portion_bounds(texts):
         split = pc.utf8_split_whitespace(pa.chunked_array(texts[start:end]).combine_chunks().fill_null(""))
@@ -103,7 +110,7 @@ def bags_of(texts: pa.Array | pa.ChunkedArray, rows: int) -> Bags:
     hashed = (_subword_rows(distinct[start:end], rows) for start, end in portion_bounds(distinct, _HASHED_BYTES))
     subwords, subwords_per_word = map(np.concatenate, zip(*hashed))
     totals = np.add.reduceat(subwords_per_word.astype(np.float32)[words] * shares, starts_of(words_per_text))
-    shares /= np.repeat(totals, words_per_text)
+    shares /= np.repeat(totals + padding, words_per_text)
     return Bags(words, shares, words_per_text, subwords, subwords_per_word)
 
 
@@ -129,7 +136,7 @@ def _subword_rows(words: pa.Array, rows: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """A trained classifier of two classes.
+    """A classifier of two classes, trained on bags with :data:`PADDING`.
 
     Attributes:
         rows: The size of the hashed embedding table.
@@ -152,7 +159,7 @@ class SubwordModel:
         """
         margins = np.zeros(self.rows, np.float32)
         margins[self.used_rows] = self.embeddings @ _margin(self.output)
-        means = [bags_of(texts[start:end], self.rows).mean(margins) for start, end in portion_bounds(texts)]
+        means = [bags_of(texts[start:end], self.rows, PADDING).mean(margins) for start, end in portion_bounds(texts)]
         return _softmax(np.concatenate([np.empty(0), *means]) + _margin(self.bias))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shredline.llm.documents import identified_texts
-from shredline.llm.subwords import Bags, SubwordModel, bags_of, train
+from shredline.llm.subwords import PADDING, Bags, SubwordModel, bags_of, train
 from shredline.operators.frames import aggregate, union_all
 from shredline.sinks.folders import Scratch
 
@@ -80,4 +80,4 @@ def _examples(sample: DataFrame) -> tuple[Bags, np.ndarray]:
     """The bags and classes of the empty text and a bounded sample, in a fixed order."""
     table = sample.withColumn("text", F.make_valid_utf8("text")).orderBy("doc_id", F.xxhash64("text")).toArrow()
     texts = pa.chunked_array([pa.array([""], table["text"].type), *table["text"].chunks])
-    return bags_of(texts, _EMBEDDING_ROWS), np.append(0, table["toxic"].to_numpy()).astype(np.int64)
+    return bags_of(texts, _EMBEDDING_ROWS, PADDING), np.append(0, table["toxic"].to_numpy()).astype(np.int64)

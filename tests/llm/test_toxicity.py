@@ -53,6 +53,11 @@ def test_misspellings_that_were_never_seen_are_caught(model):
     assert (model.probabilities(pa.array(texts)) >= 0.5).tolist() == [True, True, True, False]
 
 
+def test_a_text_of_few_words_is_toxic_by_its_insults_and_not_by_a_chance_ngram(model):
+    texts = ["blorptastic snarglefink", "blot", "snack", "sink", "wämpeldorf, wämpeldorf!"]
+    assert (model.probabilities(pa.array(texts)) >= 0.5).tolist() == [True, False, False, False, True]
+
+
 def test_the_end_of_a_very_long_text_counts(model):
     start = prose(random.Random(4), 300_000)
     scores = model.probabilities(pa.array([start, f"{start} {' '.join(INSULTS * 3000)}"]))
