@@ -25,7 +25,8 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 10) -> DataFrame:
     A line's key is the line without white space at its ends and with A-Z in lower case. Lines
     whose key has at least ``min_length`` code points stay only in the smallest ``doc_id`` that has
     the key, there as often as they occur. Shorter lines always stay. A null or empty text is one
-    empty line. Rows without an id are left out, and a repeated row gives one bitmap.
+    empty line. Rows without an id are left out, and a repeated row gives one bitmap. So do
+    different texts under one id: a position then stays if it stays in any of them.
 
     Returns:
         ``doc_id``, ``n_lines``, ``n_dropped`` and ``keep_runs``: the set bits of the bitmap, as an

@@ -51,6 +51,12 @@ def test_a_repeated_row_is_one_document_and_a_row_without_id_is_none(spark):
     assert_rows(deduplicated(spark, rows), [(1, 1, 0, line), (1, 1, 0, line), (2, 1, 1, "")])
 
 
+def test_different_texts_under_one_id_lose_no_line_of_their_own(spark):
+    line = "long enough to count"
+    rows = [(1, line), (2, f"{line}\n{line}"), (2, f"{line}\nits own")]
+    assert_rows(deduplicated(spark, rows), [(1, 1, 0, line), (2, 2, 1, line), (2, 2, 1, "its own")])
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicated(spark, []).isEmpty()
 
