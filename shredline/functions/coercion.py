@@ -21,13 +21,16 @@ _FALSE = r"(?i)\A(false|f|no|n|off|0)\z"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = r"([01][0-9]|2[0-3]):[0-5][0-9]"
 _OFFSET = rf"[+-]{_HOUR_MINUTE}"
-_DATE_TIME = rf"\A{_DATE}[T ]{_HOUR_MINUTE}:[0-5][0-9](\.[0-9]+)?(Z|{_OFFSET})?\z"
+_CLOCK = rf"{_DATE}[T ]{_HOUR_MINUTE}:[0-5][0-9](\.[0-9]+)?"
+_DATE_TIME = rf"\A{_CLOCK}(Z|{_OFFSET})?\z"
 _MIDNIGHT = rf"\A({_DATE})([T ]00:00:00(\.0+)?(Z|{_OFFSET})?)?\z"
 
 # JSON text up to the next comma or colon that is not inside a string.
 _UP_TO_SEPARATOR = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^",:]++)*+[,:])'
 # An escape, a stretch of printable ASCII or a stretch of anything else.
 _TEXT_PIECE = r"\\u....|\\.|[ -~&&[^\\]]+|[^ -~]+"
+# A JSON array of strings that need no escapes, and in which "," can only be the gap between two.
+_PLAIN_STRINGS = r'\A(\[(?:"(?!,)[ !#-\[\]-~]*+",?+)*+\])\z'
 
 
 def as_str(value: str) -> str:
@@ -74,6 +77,7 @@ def as_time(value: str) -> str:
     clock_micros = f"unix_micros(try_cast(concat({clock}, 'Z') AS timestamp))"
     offset_micros = f"bigint(CAST({offset} AS INTERVAL HOUR TO MINUTE)) * 60000000"
     return rf"""CASE
+        WHEN {text} RLIKE r'\A{_CLOCK}Z\z' THEN try_cast({text} AS timestamp)
         WHEN {text} RLIKE r'{_DATE_TIME}' THEN timestamp_micros({clock_micros} - {offset_micros})
         WHEN {text} RLIKE r'\A{_DATE}\z' THEN try_cast(concat({text}, 'T00:00:00Z') AS timestamp)
     END"""
@@ -111,7 +115,8 @@ def as_list(value: str) -> str:
     END"""
     items = f"transform({value_at(value, (), 'array<variant>')}, item -> {item_text})"
     text = f"concat('[', array_join({items}, ', '), ']')"
-    return f"CASE WHEN NOT {is_object(value, (0,))} THEN {_ascii_json(text)} END"
+    plain = f"""replace(get(regexp_extract_all(to_json({value}), r'{_PLAIN_STRINGS}'), 0), '","', '", "')"""
+    return f"CASE WHEN NOT {is_object(value, (0,))} THEN coalesce({plain}, {_ascii_json(text)}) END"
 
 
 def as_blank_str(value: str) -> str:

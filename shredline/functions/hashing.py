@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from itertools import groupby
 
 from shredline.functions.naming import ascii_lower
-from shredline.functions.sql_text import column_list
+from shredline.functions.sql_text import column_list, quoted
 from shredline.functions.value_text import value_text
 from shredline.plans import Field, Model
 
@@ -15,7 +15,13 @@ def hash_text(model: Model) -> str:
     Null is written as nothing, so a value that flips between null and "" is no change.
     """
     by_name = sorted(model.fields, key=lambda column: column.name)
-    return f"array_join({_texts(by_name)}, '|', '')"
+    parts = []
+    for is_plain, stretch in groupby(by_name, key=lambda column: column.type in ("str", "int")):
+        if is_plain:
+            parts += [f"coalesce({value_text(quoted(column.name), column.type)}, '')" for column in stretch]
+        else:
+            parts.append(f"array_join({_texts(stretch)}, '|', '')")
+    return f"concat_ws('|', {', '.join(parts)})"
 
 
 def row_hash(model: Model) -> str:

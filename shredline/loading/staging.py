@@ -23,6 +23,7 @@ OUTCOMES = ("ok", "read", "invalid", "grain", "audit")
 KEPT_OUTCOMES = ("grain", "audit")
 
 _MOVE = (*RUN, "origin")
+_MAX_BROADCAST_RUNS = 100_000
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,18 @@ class Stage:
 
     def accepted(self, model: Model) -> DataFrame:
         """A model's rows from the runs that may be published."""
-        refused = self.runs.where("outcome != 'ok'")
+        refused = self._runs_with(tuple(outcome for outcome in OUTCOMES if outcome != "ok"))
         return attach(self.tables[model.name], refused, self.unit, "anti")
 
     def kept(self, model: Model) -> DataFrame:
         """A model's rows from the runs that an audit refused."""
-        refused = self.runs.where(f"outcome IN {KEPT_OUTCOMES}")
-        return attach(self.tables[model.name], refused, self.unit, "semi")
+        return attach(self.tables[model.name], self._runs_with(KEPT_OUTCOMES), self.unit, "semi")
+
+    def _runs_with(self, outcomes: tuple[str, ...]) -> DataFrame:
+        """Spark cannot tell how few runs have these outcomes, and would shuffle a whole stage to find their rows."""
+        runs = self.runs.where(f"outcome IN {outcomes}").select(*self.unit)
+        are_few = sum(self.outcomes[outcome] for outcome in outcomes) <= _MAX_BROADCAST_RUNS
+        return runs.hint("broadcast") if are_few else runs
 
 
 def stage_delivery(delivery: Delivery, scratch: Scratch) -> Stage:

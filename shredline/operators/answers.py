@@ -67,6 +67,7 @@ def parse_pages(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         END""",
         state=f"""CASE
             WHEN http_status = 400 OR record_count = 0 THEN 'blank'
+            WHEN record_count > 1 THEN 'filled'
             WHEN document IS NOT NULL AND body RLIKE r'{_EMPTY_BODY}' THEN 'blank'
             WHEN record_count > 0 THEN 'filled'
             ELSE 'broken'

@@ -3,6 +3,9 @@
 Runs apply in run order: a new key is inserted, a stored row is replaced only if its hash differs,
 and nothing is deleted. Whether a row changes the table depends only on the row before it with
 the same key, so the whole backlog is merged with one shuffle.
+
+The columns that decide nothing travel as one struct, which each sort and window copies as a block
+of bytes. Apart, every one of those steps would take them out and put them back one by one.
 """
 
 from collections.abc import Sequence
@@ -35,9 +38,10 @@ def classify(
         The rows with ``etl_action`` (inserted, updated or unchanged), the ``etl_created_at`` of
         their key, and the stored values of columns that the model no longer has.
     """
-    versions = rows.select(*RUN, *model.columns, "etl_row_hash")
+    values = _packed([*model.columns, "etl_row_hash"], model)
+    versions = select(rows, *RUN, *model.keys, _hash="etl_row_hash", _values=values)
     history = {
-        "_previous": ("max", "struct(run_at, source_name, etl_row_hash)"),
+        "_previous": ("max", "struct(run_at, source_name, _hash)"),
         "_first_run_at": ("min", "run_at"),
     }
     retired, created_at = [], "coalesce(_first_run_at, run_at)"
@@ -46,20 +50,20 @@ def classify(
         retired = [name for name in stored.columns if name not in (*model.columns, *ETL_COLUMNS)]
         sent_again = stored.join(rows.select(*model.keys).distinct(), model.keys, "semi")
         kept = f"struct({column_list(['etl_created_at', *retired])})"
-        versions = union_all([versions, select(sent_again, *model.keys, "etl_row_hash", _own=kept)])
+        versions = union_all([versions, select(sent_again, *model.keys, _hash="etl_row_hash", _own=kept)])
         history["_stored"] = ("max", "_own")
         created_at = f"coalesce(_stored.etl_created_at, {created_at})"
     compared = with_preceding(
         versions, history, by=model.keys, order=RUN, scratch=scratch, at_most=run_count + 1
     )
     return select(
-        compared.where("run_at IS NOT NULL"),
+        compared.where("run_at IS NOT NULL").select("*", "_values.*"),
         *RUN,
         *model.columns,
         "etl_row_hash",
         etl_action="""CASE
             WHEN _previous IS NULL THEN 'inserted'
-            WHEN _previous.etl_row_hash = etl_row_hash THEN 'unchanged'
+            WHEN _previous._hash = _hash THEN 'unchanged'
             ELSE 'updated'
         END""",
         etl_created_at=created_at,
@@ -73,15 +77,17 @@ def net_changes(classified: DataFrame, model: Model) -> DataFrame:
     The rows are usually still partitioned by key. Where a hot key was split, Spark keeps only each
     part's last row before it shuffles.
     """
+    columns = [name for name in classified.columns if name not in (*RUN, "etl_action")]
     changes = select(
         classified.where("etl_action != 'unchanged'"),
-        "*",
+        *RUN,
+        *model.keys,
+        _values=_packed(columns, model),
         etl_updated_at="IF(etl_action = 'updated', run_at, NULL)",
-        _age=f"""row_number() OVER (
-            PARTITION BY {column_list(model.keys)} ORDER BY run_at DESC, source_name DESC
-        )""",
     )
-    return changes.where("_age = 1").drop(*RUN, "etl_action", "_age")
+    age = f"row_number() OVER (PARTITION BY {column_list(model.keys)} ORDER BY run_at DESC, source_name DESC)"
+    last = select(changes, "*", _age=age).where("_age = 1")
+    return select(last.select("*", "_values.*"), *columns, "etl_updated_at")
 
 
 def count_actions(classified: DataFrame, by: Sequence[str] = RUN) -> DataFrame:
@@ -110,3 +116,7 @@ def change_history(classified: DataFrame, model: Model, scratch: Scratch, run_co
         changes, "*", etl_version="int(coalesce(_earlier, 0) + 1)", etl_previous="_previous.columns"
     )
     return numbered.drop("_earlier", "_previous")
+
+
+def _packed(columns: Sequence[str], model: Model) -> str:
+    return f"struct({column_list(name for name in columns if name not in model.keys)})"

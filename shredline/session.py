@@ -1,7 +1,10 @@
 """The Spark session, and running independent Spark jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +25,11 @@ _DEFAULTS = {
 }
 _MAX_CONCURRENT_JOBS = 8
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+_LARGEST_COMPILED_METHOD = "8000"
+_limit_holders: Counter[SparkSession] = Counter()
+_limit_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +50,29 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@contextmanager
+def compilable_code(spark: SparkSession) -> Iterator[None]:
+    """Keep the code that Spark generates meanwhile small enough for the JVM to compile.
+
+    Spark fuses a stage into one method. For a wide table that exceeds 8,000 bytes, and the JVM
+    then only interprets it. The limit is lifted when the last thread leaves; one that the user has
+    set stays as it is.
+    """
+    with _limit_lock:
+        if holds := spark in _limit_holders or spark.conf.get(METHOD_LIMIT, None) is None:
+            spark.conf.set(METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+            _limit_holders[spark] += 1
+    try:
+        yield
+    finally:
+        if holds:
+            with _limit_lock:
+                _limit_holders[spark] -= 1
+                if not _limit_holders[spark]:
+                    del _limit_holders[spark]
+                    spark.conf.unset(METHOD_LIMIT)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs together and return their results in order."""
     jobs = list(jobs)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shredline.errors import ConcurrentWriteError, UnknownNameError
 from shredline.functions.sql_text import schema_text
 from shredline.operators.frames import empty_frame, matching
+from shredline.session import compilable_code
 from shredline.sinks.folders import Folder, unique_name
 
 _SMALL_FILE_BYTES = 512 << 10
@@ -195,7 +196,8 @@ class Table:
         name = unique_name("data")
         folder = Folder(self.spark, f"{self.path}/{name}")
         written = Observation()
-        rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder.path)
+        with compilable_code(rows.sparkSession):
+            rows.observe(written, F.expr("count(*) AS row_count")).write.parquet(folder.path)
         sizes = folder.file_sizes() if written.get["row_count"] else {}
         return {f"{name}/{file}": size for file, size in sizes.items()}
 

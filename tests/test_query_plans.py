@@ -1,5 +1,8 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 
 from shredline import OffsetPaging, catalog
@@ -9,11 +12,13 @@ from shredline.jobs.common import backlog_of
 from shredline.loading.reading import Reading
 from shredline.loading.staging import stage_backlog
 from shredline.operators.audit_queries import AuditQuery
+from shredline.operators.audits import assess_runs
 from shredline.operators.chains import follow_links
 from shredline.operators.frames import RUN, aggregate, attach
 from shredline.operators.merge import classify, net_changes
+from shredline.session import concurrently
 from shredline.streaming import RunProgress, UpsertingLoads
-from tests.building import Responses, endpoint_of, items
+from tests.building import ITEM, Responses, endpoint_of, items
 from tests.comparing import assert_rows
 from tests.plans import plan_of, shuffled_columns
 
@@ -102,6 +107,54 @@ def test_a_backlog_is_merged_with_one_shuffle(spark, sample_dir, scratch, endpoi
     assert plan_of(net_changes(classified, model)).count("Exchange") == 1
 
 
+@pytest.fixture
+def item_stage(spark, scratch):
+    """An accepted run, one with a repeated key, and one with invalid rows and a repeated key."""
+    responses = Responses(endpoint_of()).add(items(1, 2)).add(items(3, 3), run=2)
+    responses.add([*items(4), {"id": 4, "name": 4}, {}], run=3)
+    return stage_backlog(responses.backlog(spark), scratch)
+
+
+def test_a_stage_is_not_shuffled_to_set_a_few_refused_runs_apart(item_stage):
+    accepted, kept = item_stage.accepted(ITEM), item_stage.kept(ITEM)
+    assert not shuffled_columns(accepted) and not shuffled_columns(kept)
+    assert_rows(accepted.select("id"), [(1,), (2,)])
+    assert_rows(kept.select("id"), [(3,), (3,)])
+
+
+def test_very_many_refused_runs_are_not_broadcast(item_stage):
+    stage = replace(item_stage, outcomes={**item_stage.outcomes, "grain": 10**6})
+    assert "Broadcast" not in plan_of(stage.accepted(ITEM)) + plan_of(stage.kept(ITEM))
+
+
+def test_a_merge_carries_the_values_of_a_row_as_one_column(item_stage, scratch):
+    changes = net_changes(classify(item_stage.accepted(ITEM), ITEM, scratch, item_stage.run_count), ITEM)
+    assert shuffled_columns(changes) & set(ITEM.columns) == {"id"}
+    assert_rows(changes.select(*ITEM.columns), [(1, "item 1"), (2, "item 2")])
+
+
+def test_runs_are_assessed_without_sorting_their_rows(item_stage):
+    assessed = assess_runs(item_stage.runs.selectExpr(*RUN, "string(NULL) AS fault"), item_stage.tables, endpoint_of())
+    assert not any("Sort" in line and " id#" in line for line in plan_of(assessed).splitlines())
+    expected = [
+        ("ok", None),
+        ("grain", "repeated keys: 1, such as in items"),
+        ("invalid", "invalid rows: 2, such as items.id: missing"),
+    ]
+    assert_rows(assessed.select("outcome", "message"), expected)
+
+
+@pytest.mark.parametrize("own_limit", [None, "20000"])
+def test_tables_are_written_by_code_that_the_jvm_compiles(spark, warehouse, monkeypatch, configure, own_limit):
+    setting, kind, limits = "spark.sql.codegen.hugeMethodLimit", type(spark.range(0)), []
+    writer = kind.write.fget
+    monkeypatch.setattr(kind, "write", property(lambda frame: limits.append(spark.conf.get(setting)) or writer(frame)))
+    configure({setting: own_limit} if own_limit else {})
+    concurrently(spark, [partial(warehouse.target(model).overwrite, spark.range(3)) for model in (ITEM, shop.REVIEW)])
+    assert limits == [own_limit or "8000"] * 2
+    assert spark.conf.get(setting, None) == own_limit
+
+
 def test_an_audit_query_joins_stages_by_run(spark, sample_dir, scratch):
     stage = stage_backlog(backlog_of(spark, sample_dir, catalog.TRANSACTIONS), scratch)
     plan = plan_of(AuditQuery(stage.runs, stage.tables, catalog.TRANSACTIONS, billing.TRANSACTION).for_all())
